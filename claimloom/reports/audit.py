@@ -1,0 +1,228 @@
+"""Audits of the claim model: where each raw row went, how prices changed, and what could not be classified."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from claimloom.functions.money import COST, as_cost, cost
+from claimloom.operators import settlement
+from claimloom.operators.categories import TOTAL_LINE
+from claimloom.operators.facts import PatientTimelines
+from claimloom.operators.records import first_copies, union_all
+from claimloom.sources.code_maps import CodeMaps
+from claimloom.sources.layouts import ACCEPTED_KEY, ADJUSTMENTS, MAIN_CLAIMS, PHARMACY
+
+
+def _by_claim_type(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
+    return union_all(
+        [medical.withColumn("claim_type", F.lit("medical")), pharmacy.withColumn("claim_type", F.lit("pharmacy"))]
+    )
+
+
+def reconcile_raw_to_facts(
+    headers: DataFrame, fills: DataFrame, adjustments: DataFrame, timelines: PatientTimelines
+) -> DataFrame:
+    """Account for every raw header and fill, by release and by the first reason that keeps it from the facts.
+
+    The resends are all rows less the first copies, so no group of copies has to meet in one task.
+    """
+    group = ["claim_type", "release_num"]
+    firsts = _by_claim_type(
+        settlement.settle(first_copies(headers, MAIN_CLAIMS), adjustments, medical=True),
+        settlement.settle(first_copies(fills, PHARMACY), adjustments, medical=False).withColumn("pk", -F.col("id")),
+    )
+    unstaged = (
+        F.when(~settlement.is_accepted(), "rejected")
+        .when(settlement.is_accepted() & F.col("adjudicated_dt").isNull(), "undated")
+        .when(F.col("void_release").isNotNull(), "voided")
+    )
+    counted = [F.count("*").alias("row_count"), cost("net_liability_amt").alias("net_amt")]
+    of_firsts = (
+        timelines.mark_exclusions(firsts)
+        .groupBy(*group, F.coalesce(unstaged, "reason", F.lit("fact")).alias("disposition"))
+        .agg(*counted, cost(where=unstaged.isNull()).alias("cost"))
+    )
+    of_all = _by_claim_type(headers, fills).groupBy(*group).agg(*counted)
+
+    is_all, release = F.col("disposition").isNull(), Window.partitionBy(*group)
+    less_firsts = {
+        name: F.col(name) - F.when(is_all, F.sum(F.when(is_all, 0).otherwise(F.col(name))).over(release)).otherwise(0)
+        for name in ("row_count", "net_amt")
+    }
+    return (
+        union_all([of_firsts, of_all])
+        .withColumns(less_firsts)
+        .where(F.col("row_count") > 0)
+        .fillna("resent", "disposition")
+        .withColumns({"net_amt": as_cost("net_amt"), "cost": as_cost("cost")})
+    )
+
+
+def price_history(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Every price that each medical claim has had, from which release until which, and why it ended.
+
+    Corrections are first reduced to one per claim and release, which bounds the steps of a claim.
+    """
+    key = list(ACCEPTED_KEY)
+    per_release = (
+        first_copies(adjustments, ADJUSTMENTS)
+        .where(F.col("void_ind").isin(settlement.VOID, settlement.CORRECTION))
+        .groupBy(*key, "release_num", (F.col("void_ind") == settlement.VOID).alias("is_void"))
+        .agg(F.max("corrected_net_liability_amt").alias("price"))
+    )
+    correction = F.struct(F.col("release_num").alias("corrected_in"), "price")
+    per_claim = per_release.groupBy(*key).agg(
+        F.min(F.when(F.col("is_void"), F.col("release_num"))).alias("void_release"),
+        F.collect_list(F.when(~F.col("is_void"), correction)).alias("corrections"),
+    )
+    price = settlement.billed_price(settlement.has_placeholder_price())
+    billed = F.struct(F.lit(None).cast("bigint").alias("corrected_in"), price.alias("price"))
+    steps = (
+        settlement.accepted_claims(headers)
+        .join(per_claim, key, "left")
+        .withColumn("step", F.explode(F.coalesce(F.array_append("corrections", billed), F.array(billed))))
+        .groupBy(*key, "pk", "void_release", F.greatest("release_num", "step.corrected_in").alias("from_release"))
+        .agg(F.max("step")["price"].alias("adjusted_price_amt"))
+        .where(F.col("void_release").isNull() | (F.col("from_release") < F.col("void_release")))
+    )
+    in_order = Window.partitionBy(*key).orderBy("from_release")
+    is_first = F.row_number().over(in_order) == 1
+    is_change = is_first | ~F.col("adjusted_price_amt").eqNullSafe(F.lag("adjusted_price_amt").over(in_order))
+    repriced_in = F.lead("from_release").over(in_order)
+    end_reason = F.when(repriced_in.isNotNull(), "repriced").when(F.col("void_release").isNotNull(), "voided")
+    return (
+        steps.withColumn("is_change", is_change)
+        .where("is_change")
+        .select(
+            "pk",
+            "from_release",
+            F.coalesce(repriced_in, "void_release").alias("to_release"),
+            "adjusted_price_amt",
+            end_reason.alias("end_reason"),
+        )
+    )
+
+
+def restatement(headers: DataFrame, fills: DataFrame, adjustments: DataFrame, release: int | None) -> DataFrame:
+    """How the rows from ``release`` on changed each service month's cost: by new records, voids and corrections."""
+    is_earlier = F.coalesce(F.col("release_num") < F.lit(release), F.lit(False))
+    live_price = F.when(F.col("void_release").isNull(), F.coalesce("adjusted_price_amt", F.lit(0)))
+
+    def both_prices(records: DataFrame, medical: bool) -> DataFrame:
+        """Each record's price ``before`` and ``after``; null where it is not live."""
+        before = settlement.settle(records, adjustments.where(is_earlier), medical=medical)
+        records = before.select(*records.columns, F.when(is_earlier, live_price).alias("before"))
+        return settlement.settle(records, adjustments, medical=medical).withColumn("after", live_price)
+
+    added, voided = F.col("before").isNull(), F.col("after").isNull()
+    return (
+        _by_claim_type(
+            both_prices(settlement.accepted_claims(headers), medical=True),
+            both_prices(first_copies(fills, PHARMACY), medical=False),
+        )
+        .where(~(added & voided))
+        .withColumn("change", F.col("after") - F.col("before"))
+        .groupBy("claim_type", F.trunc("service_from_dt", "month").alias("service_month"))
+        .agg(
+            cost("before").alias("cost_before"),
+            F.count_if(added).alias("added_count"),
+            cost("after", added).alias("added_cost"),
+            F.count_if(voided).alias("voided_count"),
+            cost("before", voided).alias("voided_cost"),
+            cost("change").alias("repriced_cost"),
+            cost("after").alias("cost_after"),
+        )
+    )
+
+
+def uncategorized_claims(
+    claims: DataFrame, facility: DataFrame, professional: DataFrame, procedures: DataFrame
+) -> DataFrame:
+    """The live claims that lack the details to be categorized, judged by the three raw detail tables.
+
+    ``late_release`` is the release that brought the missing detail after all, too late to be staged.
+    """
+    for name, details in {"institutional": facility, "nips": professional, "procedure": procedures}.items():
+        earliest = settlement.accepted(details).groupBy(*ACCEPTED_KEY).agg(F.min("release_num").alias(name))
+        in_time = F.coalesce(F.col(name) <= F.col("release_num"), F.lit(False))
+        claims = claims.join(earliest, list(ACCEPTED_KEY), "left").withColumn(f"has_{name}", in_time)
+
+    def missing(name: str) -> Column:
+        return F.struct(F.lit(name).alias("missing_detail"), F.col(name).alias("late_release"))
+
+    is_facility = F.col("record_id_cd").isin("I", "O")
+    gap = F.when(is_facility, missing("institutional")).when(F.col("has_nips"), missing("procedure"))
+    return (
+        claims.where(~(F.col("has_nips") & F.col("has_procedure")) & ~(is_facility & F.col("has_institutional")))
+        .withColumn("gap", gap.otherwise(missing("nips")))
+        .select("pk", "recipient_id", "record_id_cd", "release_num", "adjusted_price_amt", "gap.*")
+    )
+
+
+def unmapped_codes(
+    procedures: DataFrame, revenue_lines: DataFrame, diagnoses: DataFrame, code_maps: CodeMaps
+) -> DataFrame:
+    """The codes on live detail rows that their lookup has no entry for, with how much and when they are used."""
+    service_lines = revenue_lines.where(F.col("revenue_cd") != TOTAL_LINE)
+    checks = [
+        ("procedure", procedures, ["proc_cd"]),
+        ("revenue", service_lines, ["revenue_cd"]),
+        ("grouper", diagnoses, ["diag_cd", "icd_version"]),
+    ]
+    unmapped = union_all(
+        rows.join(code_maps.lookup(map_name, key[0]), key, "left_anti").select(
+            F.lit(map_name).alias("map_name"), F.col(key[0]).alias("code"), *key[1:], "recipient_id", "release_num"
+        )
+        for map_name, rows, key in checks
+    )
+    return (
+        unmapped.fillna("", "icd_version")
+        .groupBy("map_name", "code", "icd_version")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("recipient_id").alias("patients"),
+            F.min("release_num").alias("first_release"),
+            F.max("release_num").alias("last_release"),
+        )
+    )
+
+
+def revenue_total_mismatches(claims: DataFrame, revenue_lines: DataFrame, key: Sequence[str] = ("pk",)) -> DataFrame:
+    """The facility claims whose total line differs from the sum of their service lines."""
+    is_total, charge = F.col("revenue_cd") == TOTAL_LINE, "revenue_total_charge_amt"
+    difference = (F.col("stated_total") - F.col("line_total")).cast(COST)
+    return (
+        revenue_lines.groupBy(*key)
+        .agg(
+            F.bool_or(is_total).alias("has_total"),
+            F.count_if(~is_total).alias("service_lines"),
+            cost(charge, is_total).alias("stated_total"),
+            cost(charge, ~is_total).alias("line_total"),
+        )
+        .where(F.col("has_total") & (difference != 0))
+        .join(claims, list(key))
+        .select("pk", "provider_id", "service_lines", "stated_total", "line_total", difference.alias("difference"))
+    )
+
+
+def duplicate_billing(claims: DataFrame, procedures: DataFrame, key: Sequence[str] = ("pk",)) -> DataFrame:
+    """The procedures that one provider billed for one patient and day under more than one document."""
+    service = ["recipient_id", "provider_id", "service_from_dt", "proc_cd"]
+    codes = procedures.where(F.col("proc_cd") != "").select(*key, "proc_cd").distinct()
+    first = F.min(F.struct("dcn", "cost"))
+    return (
+        claims.where((F.col("provider_id") != "") & F.col("service_from_dt").isNotNull())
+        .join(codes, list(key))
+        .groupBy(*service, "dcn")
+        .agg(F.count("*").alias("claims"), cost().alias("cost"))
+        .groupBy(*service)
+        .agg(
+            F.count("*").alias("documents"),
+            F.sum("claims").alias("claims"),
+            first["dcn"].alias("first_dcn"),
+            cost("cost").alias("cost"),
+            (cost("cost") - first["cost"]).cast(COST).alias("repeat_cost"),
+        )
+        .where(F.col("documents") > 1)
+    )

@@ -1,0 +1,41 @@
+"""The tables of a claims warehouse."""
+
+from claimloom.sources.layouts import DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, Layout
+from claimloom.sources.warehouse import Table
+
+
+def raw_table(layout: Layout) -> Table:
+    """Where a feed's records are loaded."""
+    return Table(f"raw_{layout.feed}", "release_num")
+
+
+def stage_table(layout: Layout) -> Table:
+    """Where a feed's live records are kept. Details lie with the release of their claim."""
+    return Table(f"stage_{layout.feed}", "claim_release" if layout in DETAIL_LAYOUTS else "release_num")
+
+
+def pruned_table(layout: Layout) -> Table:
+    """Where a detail table is kept once it is cut down to a list of claims."""
+    return Table(f"pruned_{layout.feed}")
+
+
+FEED_LINES = Table("feed_lines", "release_num")
+ROSTER = Table("patient_roster")
+CALENDAR = Table("release_calendar")
+CODE_MAPS = Table("code_maps")
+
+STAGED_CLAIMS = stage_table(MAIN_CLAIMS)
+STAGED_FILLS = stage_table(PHARMACY)
+STAGED_DIAGNOSES = stage_table(DIAGNOSIS)
+LOAD_AUDIT = Table("load_audit")
+STAGE_AUDIT = Table("stage_audit")
+
+CONDITIONS = Table("patient_conditions", "release_num")
+PREGNANCY = Table("patient_pregnancy", "release_num")
+MENTAL_HEALTH = Table("patient_mental_health", "release_num")
+RISK = Table("patient_risk", "release_num")
+RISK_HISTORY = Table("patient_risk_history")
+RISK_HISTORY_WIDE = Table("patient_risk_by_release")
+SNAPSHOT = Table("patient_snapshot", "release_num")
+SNAPSHOT_HISTORY = Table("patient_snapshot_history", "release_num")
+FACTS = Table("total_claims")

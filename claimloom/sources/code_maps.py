@@ -1,0 +1,131 @@
+"""The lookups and rule tables that give codes their meaning."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from claimloom.operators.records import union_all
+from claimloom.runtime import distinct_values
+
+CODE_MAP_SCHEMA = StructType(
+    [
+        StructField("entry_id", LongType()),
+        StructField("map_name", StringType()),
+        StructField("code", StringType()),
+        StructField("icd_version", StringType()),
+        StructField("category1", StringType()),
+        StructField("category2", StringType()),
+        StructField("category3", StringType()),
+        StructField("category2_rank", IntegerType()),
+        StructField("category3_rank", IntegerType()),
+        StructField("report_category", StringType()),
+        StructField("visit", IntegerType()),
+        StructField("ccs_category", StringType()),
+        StructField("chronic_indicator", IntegerType()),
+        StructField("group_name", StringType()),
+        StructField("incl_excl", StringType()),
+    ]
+)
+
+CATEGORIES = ["category1", "category2", "category3"]
+PRIMARY_RULES = "rules_primary"
+PREGNANCY_RULES = "rules_pregnancy"
+MENTAL_HEALTH_RULES = "rules_mental_health"
+RULE_MAPS = (PRIMARY_RULES, PREGNANCY_RULES, MENTAL_HEALTH_RULES)
+CATEGORY_MAPS = ("procedure", "revenue", "hcpcs", "report")
+
+# The key columns and the value columns of each map. A map's file has them in this order, after entry_id.
+MAP_COLUMNS = {
+    "procedure": (["code"], ["category2"]),
+    "revenue": (["code"], [*CATEGORIES, "category2_rank", "category3_rank"]),
+    "hcpcs": (["code", "category3"], []),
+    "report": (CATEGORIES, ["report_category", "visit"]),
+    "grouper": (["code", "icd_version"], ["ccs_category", "chronic_indicator"]),
+    **dict.fromkeys(RULE_MAPS, (["group_name", "code"], ["incl_excl"])),
+}
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+
+
+class CodeMaps:
+    """Join-ready lookups over a table of map entries.
+
+    Every lookup is a reduction of ``entries``. They are broadcast if ``stored_bytes``, the size of that
+    table's files, shows it to be small; otherwise Spark chooses the join by what it measures.
+    """
+
+    def __init__(self, entries: DataFrame, stored_bytes: int | None = None):
+        self.entries = entries
+        self._is_small = stored_bytes is not None and stored_bytes <= MAX_BROADCAST_BYTES
+
+    def lookup(self, map_name: str, code_as: str = "code") -> DataFrame:
+        """A map's keys and values, one row per key: the lowest ``entry_id`` counts."""
+        key, values = MAP_COLUMNS[map_name]
+        first = F.min(F.struct("entry_id", *values)).alias("first")
+        entries = self._of(map_name).groupBy(*key).agg(first).select(*key, *(f"first.{name}" for name in values))
+        return self._for_join(entries.withColumnRenamed("code", code_as))
+
+    def code_sets(self, map_name: str, set_rank: Column, code_as: str) -> DataFrame:
+        """The highest ``set_rank`` of each code among the sets that list it; unranked sets are ignored."""
+        ranked = self._of(map_name).groupBy(F.col("code").alias(code_as)).agg(F.max(set_rank).alias("set_rank"))
+        return self._for_join(ranked.dropna())
+
+    def rules(self, *map_names: str) -> DataFrame:
+        """How many entries of each rule group include and exclude each ``diag_cd``."""
+        effect = F.col("incl_excl")
+        entries = self._of(*map_names).where(effect.isin("I", "E")).dropna(subset=["group_name", "code"])
+        weights = entries.groupBy("map_name", "group_name", F.col("code").alias("diag_cd")).agg(
+            F.count_if(effect == "I").alias("includes"), F.count_if(effect == "E").alias("excludes")
+        )
+        return self._for_join(weights)
+
+    def groups(self, map_name: str) -> list[str]:
+        """The names of the groups that a rule table defines."""
+        return distinct_values(self._of(map_name), "group_name")
+
+    def _of(self, *map_names: str) -> DataFrame:
+        return self.entries.where(F.col("map_name").isin(*map_names))
+
+    def _for_join(self, lookup: DataFrame) -> DataFrame:
+        return F.broadcast(lookup) if self._is_small else lookup
+
+
+def read_map_file(spark: SparkSession, path: str, map_name: str) -> DataFrame:
+    """The entries of one map from a CSV file whose header must name the map's columns.
+
+    Codes stay text. An empty field is null and ``""`` is blank. Whole numbers may be written as ``7.00``.
+    """
+    key, values = MAP_COLUMNS[map_name]
+    numbers = [name for name in values if isinstance(CODE_MAP_SCHEMA[name].dataType, IntegerType)]
+    columns = [f"{name} {'decimal(12,2)' if name in numbers else 'string'}" for name in (*key, *values)]
+    entries = spark.read.csv(
+        path,
+        schema=", ".join(["entry_id bigint", *columns]),
+        header=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        multiLine=True,
+        escape='"',
+        # The default null marker is the empty string, which would turn a quoted blank into null as well.
+        nullValue="\0",
+    )
+    return entries.withColumn("map_name", F.lit(map_name)).to(CODE_MAP_SCHEMA)
+
+
+def read_map_files(spark: SparkSession, folder: str, map_names: Iterable[str] = CATEGORY_MAPS) -> DataFrame:
+    """The entries of the files ``<map_name>.csv`` in a folder, as one table."""
+    return union_all(read_map_file(spark, f"{folder}/{name}.csv", name) for name in map_names)
+
+
+def mark_shadowed(entries: DataFrame) -> DataFrame:
+    """Add ``shadowed``: whether an earlier entry of the map has the same key, so that this one never applies.
+
+    Keys that hold a null match nothing, and in rule tables every entry counts; neither is ever shadowed.
+    """
+    keys = [(name, key) for name, (key, _) in MAP_COLUMNS.items() if name not in RULE_MAPS]
+    keyed = entries.withColumn("key", F.coalesce(*(F.when(F.col("map_name") == n, F.array(*k)) for n, k in keys)))
+    whole_keys = keyed.where(F.forall("key", lambda part: part.isNotNull()))
+    firsts = whole_keys.groupBy("map_name", "key").agg(F.min("entry_id").alias("first_id"))
+    shadowed = F.coalesce(F.col("entry_id") > F.col("first_id"), F.lit(False))
+    return keyed.join(firsts, ["map_name", "key"], "left").select(*entries.columns, shadowed.alias("shadowed"))

@@ -1,0 +1,90 @@
+"""Listings and small control files on any file system that the cluster is configured for."""
+
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """One file or folder; ``uri`` carries its scheme."""
+
+    name: str
+    uri: str
+    is_folder: bool
+
+
+class Files:
+    """The few Hadoop file system calls that the DataFrame API does not offer."""
+
+    def __init__(self, spark: SparkSession):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def _locate(self, location: str):
+        path = self._path_class(location)
+        return path.getFileSystem(self._configuration), path
+
+    def qualify(self, location: str) -> str:
+        """A path as an absolute URI with its scheme."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toString()
+
+    def as_url(self, uri: str) -> str:
+        """A listed URI with special characters escaped, as a scan reports it in ``_metadata.file_path``."""
+        return self._path_class(uri).toUri().toString()
+
+    def exists(self, location: str) -> bool:
+        """Whether a file or folder is there."""
+        system, path = self._locate(location)
+        return system.exists(path)
+
+    def size(self, location: str) -> int:
+        """Bytes in a file, or in everything below a folder."""
+        system, path = self._locate(location)
+        return system.getContentSummary(path).getLength()
+
+    def entries(self, folder: str) -> list[Entry]:
+        """What lies directly in a folder, by name; nothing if the folder is absent."""
+        system, path = self._locate(folder)
+        if not system.exists(path):
+            return []
+        found = [(status.getPath().toString(), status.isDirectory()) for status in system.listStatus(path)]
+        return sorted(Entry(uri.rpartition("/")[2], uri, is_folder) for uri, is_folder in found)
+
+    def read_text(self, location: str) -> str:
+        """The content of a small UTF-8 file."""
+        system, path = self._locate(location)
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, location: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+        system, path = self._locate(location)
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(location)
+
+    def make_scratch(self, folder: str) -> str:
+        """Make a folder that must not exist yet and that goes when the application ends; return its URI."""
+        system, path = self._locate(self.qualify(folder))
+        if system.exists(path):
+            raise FileExistsError(folder)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return path.toString()
+
+    def discard_scratch(self, folder: str) -> None:
+        """Remove a folder early. Refuses any that :meth:`make_scratch` did not make in this application."""
+        system, path = self._locate(folder)
+        if not system.cancelDeleteOnExit(path):
+            raise ValueError(f"{folder} is not a scratch folder of this application.")
+        system.delete(path, True)

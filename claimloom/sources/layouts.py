@@ -1,0 +1,329 @@
+"""The fixed-width layouts of the twelve loadable feeds, and what identifies a record in each."""
+
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+CLAIM_KEY = ("dcn", "service_line_nbr", "rejection_status_cd", "recipient_id", "adjudicated_dt")
+# Fills and adjustments carry no status and count as accepted, so this key identifies an accepted claim.
+ACCEPTED_KEY = ("dcn", "service_line_nbr", "recipient_id", "adjudicated_dt")
+ACCEPTED_STATUS = "N"
+
+
+class Field(NamedTuple):
+    """One column of a feed and the number of characters it takes."""
+
+    name: str
+    width: int
+    data_type: DataType
+
+    @property
+    def is_typed(self) -> bool:
+        """Whether the field holds a date or number, and so can be malformed."""
+        return not isinstance(self.data_type, StringType)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A feed's fields, which follow each other without gaps from character 1.
+
+    ``key`` names the fields that identify a record, all of them if it is empty. ``number`` names the
+    surrogate number that a record gets when it is loaded, if it gets one.
+    """
+
+    feed: str
+    fields: tuple[Field, ...]
+    key: tuple[str, ...] = ()
+    number: str | None = None
+
+    @property
+    def names(self) -> list[str]:
+        """The field names in line order."""
+        return [field.name for field in self.fields]
+
+    @property
+    def record_key(self) -> list[str]:
+        """Records that agree on these fields are copies of each other."""
+        return list(self.key or self.names)
+
+    @property
+    def width(self) -> int:
+        """The length of a whole line."""
+        return sum(field.width for field in self.fields)
+
+    @property
+    def positions(self) -> list[tuple[Field, int]]:
+        """Each field with the position of its first character, counted from 1."""
+        return list(zip(self.fields, accumulate((field.width for field in self.fields), initial=1)))
+
+    @property
+    def typed_positions(self) -> list[tuple[Field, int]]:
+        """The positions of the date and number fields."""
+        return [(field, start) for field, start in self.positions if field.is_typed]
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the feed's raw table."""
+        number = [StructField(self.number, LongType())] if self.number else []
+        fields = [StructField(field.name, field.data_type) for field in self.fields]
+        return StructType([*number, *fields, StructField("release_num", LongType())])
+
+
+def _text(name: str, width: int) -> Field:
+    return Field(name, width, StringType())
+
+
+def _date(name: str) -> Field:
+    return Field(name, 10, DateType())
+
+
+def _money(name: str) -> Field:
+    return Field(name, 11, DecimalType(13, 2))
+
+
+def _quantity(name: str, width: int) -> Field:
+    return Field(name, width, DecimalType(14, 3))
+
+
+def _whole(name: str, width: int) -> Field:
+    return Field(name, width, IntegerType())
+
+
+_CLAIM_KEY_FIELDS = (
+    _text("dcn", 15),
+    _text("service_line_nbr", 2),
+    _text("rejection_status_cd", 1),
+    _text("recipient_id", 9),
+    _date("adjudicated_dt"),
+)
+_ACCEPTED_KEY_FIELDS = tuple(field for field in _CLAIM_KEY_FIELDS if field.name in ACCEPTED_KEY)
+
+MAIN_CLAIMS = Layout(
+    "main_claims",
+    (
+        *_CLAIM_KEY_FIELDS,
+        _date("service_from_dt"),
+        _date("service_thru_dt"),
+        _text("catg_of_service_cd", 3),
+        _text("record_id_cd", 1),
+        _text("provider_id", 12),
+        _text("provider_type_cd", 3),
+        _text("data_type_cd", 1),
+        _text("document_cd", 2),
+        _text("payee_id", 16),
+        _text("prior_approval_cd", 1),
+        _text("provider_npi", 10),
+        _money("encounter_price_amt"),
+        _money("net_liability_amt"),
+        _text("medicare_bill_provider_taxonomy", 10),
+        _text("provider_taxonomy", 10),
+        _money("provider_charge_amt"),
+        _money("copay_amt"),
+    ),
+    key=CLAIM_KEY,
+    number="pk",
+)
+
+PHARMACY = Layout(
+    "pharmacy",
+    (
+        *_ACCEPTED_KEY_FIELDS,
+        _date("service_from_dt"),
+        _text("catg_of_service_cd", 3),
+        _text("record_id_cd", 1),
+        _text("provider_id", 12),
+        _text("provider_type_cd", 3),
+        _text("data_type_cd", 1),
+        _text("document_cd", 2),
+        _text("payee_id", 16),
+        _text("prior_approval_cd", 1),
+        _text("national_drug_cd", 11),
+        _whole("drug_days_supply_nbr", 3),
+        _quantity("drug_quan_allow", 10),
+        _text("drug_specific_therapeutic_class_cd", 3),
+        _text("primary_care_provider_id", 12),
+        _text("provider_npi", 10),
+        _text("prescribing_practitioner_id", 12),
+        _text("prescription_nbr", 12),
+        _text("compound_cd", 1),
+        _text("refill_nbr", 2),
+        _whole("nbr_refills_auth", 2),
+        _text("drug_daw_cd", 1),
+        _date("prescription_dt"),
+        _text("prescribing_last_name", 15),
+        _text("label_name", 30),
+        _text("generic_cd_nbr", 5),
+        _text("drug_strength_desc", 10),
+        _text("generic_ind", 1),
+        _text("generic_sequence_nbr", 6),
+        _money("encounter_price_amt"),
+        _money("net_liability_amt"),
+        _money("copay_amt"),
+    ),
+    key=ACCEPTED_KEY,
+    number="id",
+)
+
+ADJUSTMENTS = Layout(
+    "adjustments",
+    (
+        *_ACCEPTED_KEY_FIELDS,
+        _money("corrected_net_liability_amt"),
+        _money("delta_net_liability_amt"),
+        _text("void_ind", 1),
+    ),
+)
+
+DIAGNOSIS = Layout(
+    "diagnosis",
+    (
+        *_CLAIM_KEY_FIELDS,
+        _text("diag_cd", 8),
+        _text("primary_diag_ind", 1),
+        _text("trauma_ind", 1),
+        _text("diag_prefix_cd", 1),
+        _text("poa_claim_cd", 1),
+        _text("icd_version", 2),
+    ),
+    key=(*CLAIM_KEY, "diag_cd", "diag_prefix_cd", "icd_version"),
+)
+
+INSTITUTIONAL = Layout(
+    "institutional",
+    (
+        *_CLAIM_KEY_FIELDS,
+        _text("bill_type_frequency_cd", 1),
+        _text("admission_source_cd", 2),
+        _text("admission_type_cd", 1),
+        _text("drg_group_cd", 3),
+        _text("pricing_cd", 1),
+        _date("admission_dt"),
+        _date("discharge_dt"),
+        _text("patient_status_cd", 2),
+        _text("provider_drg_assigned_cd", 7),
+        _text("ub_type_of_bill_cd", 3),
+        _text("outpatient_apl_grp", 2),
+        _text("apl_proc_group_cd", 5),
+        _text("grouper_version_nbr", 3),
+        _text("soi_cd", 1),
+        _whole("inpatient_admissions", 3),
+        _whole("covered_days", 5),
+        _text("admission_diag_cd", 8),
+        _text("icd_version", 2),
+    ),
+    key=CLAIM_KEY,
+)
+
+PROFESSIONAL = Layout(
+    "nips",
+    (
+        *_CLAIM_KEY_FIELDS,
+        _text("place_of_service_cd", 2),
+        _text("referring_practitioner_id", 12),
+        _text("originating_place_cd", 3),
+        _text("destination_place_cd", 3),
+        _quantity("allowed_units_quan", 7),
+        _quantity("total_units_quan", 10),
+        _text("special_physician_npi", 10),
+        _text("seq_line_nbr", 2),
+    ),
+    key=CLAIM_KEY,
+)
+
+PROCEDURE = Layout(
+    "procedure",
+    (
+        *_CLAIM_KEY_FIELDS,
+        _text("proc_cd", 8),
+        _text("proc_prefix_cd", 1),
+        _date("proc_dt"),
+        _text("primary_proc_ind", 1),
+        _text("proc_modifier_cd1", 2),
+        _text("proc_modifier_cd2", 2),
+        _text("proc_modifier_cd3", 2),
+        _text("proc_modifier_cd4", 2),
+        _text("icd_version", 2),
+        _text("seq_line_nbr", 2),
+    ),
+    key=(*CLAIM_KEY, "seq_line_nbr", "proc_cd"),
+)
+
+REVENUE = Layout(
+    "revenue_codes",
+    (
+        *_CLAIM_KEY_FIELDS,
+        _text("revenue_cd", 4),
+        _text("revenue_hcpcs_cd", 8),
+        _text("revenue_hcpcs_mod1_cd", 2),
+        _text("revenue_hcpcs_mod2_cd", 2),
+        _text("revenue_hcpcs_mod3_cd", 2),
+        _text("revenue_hcpcs_mod4_cd", 2),
+        _text("ndc_number1", 11),
+        _quantity("ndc_quantity1", 11),
+        _text("ndc_number2", 11),
+        _quantity("ndc_quantity2", 11),
+        _text("ndc_number3", 11),
+        _quantity("ndc_quantity3", 11),
+        _money("revenue_non_covered_charge_amt"),
+        _money("revenue_total_charge_amt"),
+        _text("seq_line_nbr", 3),
+        _text("eapg_cd", 5),
+        _text("eapg_type_cd", 2),
+        _text("eapg_catg_cd", 2),
+    ),
+    key=(*CLAIM_KEY, "seq_line_nbr", "revenue_cd"),
+)
+
+COMPOUND_DRUGS = Layout(
+    "compound_drugs",
+    (
+        *_ACCEPTED_KEY_FIELDS,
+        _text("national_drug_cd", 11),
+        _text("compound_disp_unit_cd", 1),
+        _text("compound_dosage_form_cd", 2),
+        _quantity("ingr_quan", 10),
+    ),
+)
+
+IMMUNIZATION = Layout(
+    "immunization",
+    (
+        _text("recipient_id", 9),
+        _date("immn_dt"),
+        _text("immn_typ", 4),
+        _text("imunz_typ_desc", 40),
+    ),
+)
+
+LEAD_TESTS = Layout(
+    "lead_tests",
+    (
+        _text("recipient_id", 9),
+        _text("lab_number", 16),
+        _date("collected_date"),
+        _date("birth_date"),
+        _text("test_result", 3),
+        _text("test_type", 1),
+        _text("confirm_level", 3),
+        _date("confirm_date"),
+    ),
+)
+
+RECIPIENT_FLAGS = Layout("recipient_flags", (_text("recipient_id", 9), _text("recipient_flag_cd", 2)))
+
+DETAIL_LAYOUTS = (DIAGNOSIS, INSTITUTIONAL, PROFESSIONAL, PROCEDURE, REVENUE)
+CLAIM_LAYOUTS = (MAIN_CLAIMS, PHARMACY, ADJUSTMENTS, *DETAIL_LAYOUTS)
+LAYOUTS = (*CLAIM_LAYOUTS, COMPOUND_DRUGS, IMMUNIZATION, LEAD_TESTS, RECIPIENT_FLAGS)
+# The vaccine registry extract is part of every delivery, but has no layout and is never loaded.
+EXPECTED_FEEDS = tuple(sorted([*(layout.feed for layout in LAYOUTS), "vaccine_registry"]))
