@@ -1 +1 @@
-"""Column expressions shared by operators and reports."""
+"""Column expressions and small DataFrame helpers that know nothing about where the data lies."""

@@ -1,6 +1,7 @@
 """Turning text, conditions and Python constants into column values."""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def translate(value: Column, table: Mapping) -> Column:
+    """What a short table gives for a value, or null."""
+    return F.create_map(*(F.lit(item) for entry in table.items() for item in entry))[value]
+
+
 def constant(value: list | dict, data_type: DataType | str) -> Column:
     """A nested Python value as one literal; dates may be given as such."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})

@@ -5,9 +5,9 @@ from collections.abc import Collection
 from claimloom.jobs.notes import UNCATEGORIZED_RELEASES
 from claimloom.operators.categories import categorize_pending, is_pending
 from claimloom.runtime import distinct_values
-from claimloom.sources.catalog import STAGED_CLAIMS
+from claimloom.schema.catalog import STAGED_CLAIMS
 from claimloom.sources.warehouse import Warehouse
-from claimloom.views import ClaimViews, WarehouseViews
+from claimloom.views import ClaimViews, StagedViews
 
 
 def categorize_staged_claims(views: ClaimViews, warehouse: Warehouse, releases: Collection[int] | None = None) -> None:
@@ -18,7 +18,7 @@ def categorize_staged_claims(views: ClaimViews, warehouse: Warehouse, releases:
     """
     pending = distinct_values(warehouse.read(STAGED_CLAIMS, releases).where(is_pending()), "release_num")
     if pending:
-        claims = categorize_pending(warehouse.read(STAGED_CLAIMS, pending), views.claim_details, views.tables.code_maps)
+        claims = categorize_pending(warehouse.read(STAGED_CLAIMS, pending), views.services, views.tables.code_maps)
         warehouse.replace_releases(STAGED_CLAIMS, claims, pending)
 
 
@@ -30,5 +30,5 @@ def categorize_new_releases(warehouse: Warehouse) -> None:
     releases = warehouse.note(UNCATEGORIZED_RELEASES, [])
     if releases:
         with warehouse.publishing():
-            categorize_staged_claims(WarehouseViews(warehouse, only=releases), warehouse, releases)
+            categorize_staged_claims(StagedViews(warehouse, only=releases), warehouse, releases)
             warehouse.set_note(UNCATEGORIZED_RELEASES, [])

@@ -1,10 +1,9 @@
 """Rebuilding the fact table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimloom.runtime import distinct_values
-from claimloom.sources.catalog import FACTS, STAGED_CLAIMS
+from claimloom.runtime import distinct_values, scratch_scope
+from claimloom.schema.catalog import FACTS, STAGED_CLAIMS
 from claimloom.sources.warehouse import Warehouse
 from claimloom.views import ClaimViews
 
@@ -16,11 +15,12 @@ def rebuild_facts(views: ClaimViews, warehouse: Warehouse) -> DataFrame:
     the prematurity cohort. Only releases with newly flagged claims are rewritten. A warehouse without
     staged claims gets those of ``views``.
     """
-    timelines = views.timelines.materialized()
-    with warehouse.publishing():
+    timelines = views.timelines
+    with warehouse.publishing(), scratch_scope(warehouse.spark):
+        timelines = timelines.materialized()
         if warehouse.has(STAGED_CLAIMS):
-            unflagged = warehouse.read(STAGED_CLAIMS).where(F.col("prematurity_flag") == 0)
-            newly_flagged = timelines.flag_newborn_care(unflagged).where(F.col("prematurity_flag") == 1)
+            unflagged = warehouse.read(STAGED_CLAIMS).where("prematurity_flag = 0")
+            newly_flagged = timelines.flag_newborn_care(unflagged).where("prematurity_flag = 1")
             releases = distinct_values(newly_flagged, "release_num")
             claims = timelines.flag_newborn_care(warehouse.read(STAGED_CLAIMS, releases))
             warehouse.replace_releases(STAGED_CLAIMS, claims, releases)

@@ -9,49 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import day_or_today
+from claimloom.functions.frames import constant_rows, union_all
 from claimloom.functions.money import total
-from claimloom.jobs.notes import MONTHLY_PROGRESS, STAGED_RELEASES
-from claimloom.operators.intake import number_records, unstored_records
-from claimloom.operators.records import constant_rows, union_all
-from claimloom.runtime import run_concurrently
-from claimloom.sources.catalog import LOAD_AUDIT, raw_table
+from claimloom.jobs.notes import CHANGED_RELEASES, HIGHEST_NUMBER, MONTHLY_PROGRESS
+from claimloom.operators.intake import first_deliveries, highest_number, number_records, parse_lines
+from claimloom.runtime import run_concurrently, scratch_scope
+from claimloom.schema.catalog import LOAD_AUDIT, raw_table
+from claimloom.schema.layouts import CLAIM_LAYOUTS, LAYOUTS, Layout
 from claimloom.sources.feeds import find_feed_files, read_lines
-from claimloom.sources.layouts import CLAIM_LAYOUTS, LAYOUTS, Layout
 from claimloom.sources.tables import SourceTables
 from claimloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def append_new_records(warehouse: Warehouse, layout: Layout, lines: DataFrame) -> DataFrame:
-    """Add the records of ``lines`` that the feed's raw table lacks, numbered if need be; return them as stored."""
-    table = raw_table(layout)
-    with warehouse.publishing():
-        warehouse.create(table, layout.schema)
-        stored = warehouse.read(table)
-        records = unstored_records(lines, layout, stored)
-        return warehouse.append(table, number_records(records, layout, stored) if layout.number else records)
-
-
-def _one_per_row(rows: DataFrame, layout: Layout, *counters: str) -> DataFrame:
-    ones = (F.lit(1).alias(name) for name in counters)
-    return rows.select("release_num", F.lit(layout.feed).alias("feed"), F.lit(True).alias("file_present"), *ones)
-
-
-def _append_audit(warehouse: Warehouse, tallies: Sequence[DataFrame], load_date: datetime.date | None) -> DataFrame:
-    entries = (
-        union_all(tallies)
-        .groupBy("release_num", F.concat(F.lit("raw_"), "feed").alias("table_name"))
-        .agg(
-            F.bool_or("file_present").alias("file_present"),
-            total("lines_read").alias("lines_read"),
-            total("inserted").alias("inserted"),
-        )
-        .withColumns({"ignored": F.col("lines_read") - F.col("inserted"), "load_date": day_or_today(load_date)})
-    )
-    return warehouse.append(LOAD_AUDIT, entries)
-
-
 def load_releases(
     warehouse: Warehouse, folders: Mapping[int, str], load_date: datetime.date | None = None
 ) -> DataFrame:
@@ -75,12 +46,11 @@ def load_releases(
             log.warning("Release %(release_num)s has no %(feed)s file.", entry)
 
     def load_feed(layout: Layout) -> DataFrame:
-        inserted = append_new_records(warehouse, layout, read_lines(spark, files[layout]))
-        return _one_per_row(inserted, layout, "inserted")
+        lines = read_lines(spark, files[layout])
+        return _tally(append_new_records(warehouse, layout, lines, one_release=len(folders) == 1), layout, "inserted")
 
     with warehouse.publishing():
-        for layout in LAYOUTS:
-            warehouse.create(raw_table(layout), layout.schema)
+        create_raw_tables(warehouse)
         inserted = run_concurrently(spark, *(partial(load_feed, layout) for layout in LAYOUTS if files[layout]))
         lines = read_lines(spark, [file for feed_files in files.values() for file in feed_files])
         tallies = [
@@ -96,6 +66,26 @@ def load_release(warehouse: Warehouse, release: int, folder: str, load_date: dat
     return load_releases(warehouse, {release: folder}, load_date)
 
 
+def create_raw_tables(warehouse: Warehouse) -> None:
+    """Create those of the twelve raw tables that do not exist yet."""
+    with warehouse.publishing():
+        for layout in LAYOUTS:
+            warehouse.create(raw_table(layout), layout.schema)
+
+
+def append_new_records(warehouse: Warehouse, layout: Layout, lines: DataFrame, one_release: bool = False) -> DataFrame:
+    """Add the records of ``lines`` that the feed's raw table lacks, numbered if need be; return them as stored."""
+    table = raw_table(layout)
+    before = warehouse.locations(table)
+    records = first_deliveries(parse_lines(lines, layout), layout, warehouse.read(table) if before else None)
+    with warehouse.publishing(), scratch_scope(warehouse.spark):
+        if layout.number:
+            records = number_records(records, layout, _highest_number_given(warehouse, layout))
+        inserted = warehouse.append(table, records, in_release_order=one_release or bool(layout.number))
+        warehouse.add_to_note(CHANGED_RELEASES, warehouse.releases(table, since=before))
+    return inserted
+
+
 def import_raw_tables(
     tables: SourceTables,
     warehouse: Warehouse,
@@ -108,8 +98,7 @@ def import_raw_tables(
     """
 
     def copy(layout: Layout) -> DataFrame:
-        copied = warehouse.replace(raw_table(layout), tables.raw(layout))
-        return _one_per_row(copied, layout, "lines_read", "inserted")
+        return _tally(warehouse.replace(raw_table(layout), tables.raw(layout)), layout, "lines_read", "inserted")
 
     absent = [layout for layout in layouts if not warehouse.has(raw_table(layout)) and tables.has(raw_table(layout))]
     if absent:
@@ -121,13 +110,42 @@ def import_raw_tables(
 def roll_back_release(warehouse: Warehouse, release: int, only: Layout | None = None) -> None:
     """Take a release out of all raw tables and the load audit, or out of ``only`` one raw table.
 
-    No data of other releases is read or moved. The stage tables keep their rows until the release is
-    staged again, which replaces them.
+    No data of other releases is moved, and the numbers of the removed headers and fills are not given out
+    again. The stage tables keep their rows until the next staging run, which undoes the release there too.
     """
+    layouts = [layout for layout in ([only] if only else LAYOUTS) if release in warehouse.releases(raw_table(layout))]
     with warehouse.publishing():
-        for layout in [only] if only else LAYOUTS:
+        for layout in layouts:
+            if layout.number:
+                warehouse.set_note(f"{HIGHEST_NUMBER}.{layout.feed}", _highest_number_given(warehouse, layout))
             warehouse.drop_releases(raw_table(layout), [release])
+        if layouts:
+            warehouse.add_to_note(CHANGED_RELEASES, [release])
+            warehouse.set_note(MONTHLY_PROGRESS, None)
         if only is None and warehouse.has(LOAD_AUDIT):
             warehouse.replace(LOAD_AUDIT, warehouse.read(LOAD_AUDIT).where(F.col("release_num") != release))
-        warehouse.set_note(STAGED_RELEASES, [r for r in warehouse.note(STAGED_RELEASES, []) if r != release])
-        warehouse.set_note(MONTHLY_PROGRESS, None)
+
+
+def _highest_number_given(warehouse: Warehouse, layout: Layout) -> int:
+    stored = highest_number(warehouse.read(raw_table(layout)), layout)
+    return max(stored, warehouse.note(f"{HIGHEST_NUMBER}.{layout.feed}", 0))
+
+
+def _tally(rows: DataFrame, layout: Layout, *counters: str) -> DataFrame:
+    """The rows of a feed as ones in some of the audit's counters."""
+    ones = (f"1 AS {name}" for name in counters)
+    return rows.selectExpr("release_num", f"'{layout.feed}' AS feed", "true AS file_present", *ones)
+
+
+def _append_audit(warehouse: Warehouse, tallies: Sequence[DataFrame], load_date: datetime.date | None) -> DataFrame:
+    entries = (
+        union_all(tallies)
+        .groupBy("release_num", F.concat(F.lit("raw_"), "feed").alias("table_name"))
+        .agg(
+            F.bool_or("file_present").alias("file_present"),
+            total("lines_read").alias("lines_read"),
+            total("inserted").alias("inserted"),
+        )
+        .withColumns({"ignored": F.col("lines_read") - F.col("inserted"), "load_date": day_or_today(load_date)})
+    )
+    return warehouse.append(LOAD_AUDIT, entries)

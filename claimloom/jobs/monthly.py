@@ -8,12 +8,12 @@ from functools import partial
 from claimloom.jobs import categorize, facts, load, profile, stage
 from claimloom.jobs.notes import MONTHLY_PROGRESS
 from claimloom.runtime import run_concurrently
-from claimloom.sources import catalog
+from claimloom.schema import catalog
+from claimloom.schema.layouts import LAYOUTS
 from claimloom.sources.feeds import release_folders
-from claimloom.sources.layouts import ADJUSTMENTS, LAYOUTS, MAIN_CLAIMS, PHARMACY
-from claimloom.sources.tables import SourceTables, WarehouseTables
+from claimloom.sources.tables import SourceTables
 from claimloom.sources.warehouse import Warehouse
-from claimloom.views import WarehouseViews
+from claimloom.views import PublishedViews, StagedViews
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +30,6 @@ def take_in_sources(sources: SourceTables, warehouse: Warehouse, load_date: date
         )
 
 
-def stage_loaded_releases(warehouse: Warehouse, load_date: datetime.date | None = None) -> None:
-    """Stage every release with headers, fills or adjustments that is not staged yet."""
-    tables = (catalog.raw_table(layout) for layout in (MAIN_CLAIMS, PHARMACY, ADJUSTMENTS))
-    loaded = {release for table in tables for release in warehouse.releases(table)}
-    stage.stage_releases(WarehouseTables(warehouse), warehouse, loaded, load_date)
-
-
 def run_releases(
     sources: SourceTables,
     delivery: str,
@@ -57,11 +50,11 @@ def run_releases(
     steps: dict[str, Callable[[], object]] = {
         "sources": lambda: take_in_sources(sources, warehouse, load_date),
         "load": lambda: load.load_releases(warehouse, folders, load_date),
-        "stage": lambda: stage_loaded_releases(warehouse, load_date),
+        "stage": lambda: stage.stage_loaded_releases(warehouse, load_date),
         "categorize": lambda: categorize.categorize_new_releases(warehouse),
-        "profile": lambda: profile.profile_patients(WarehouseViews(warehouse), warehouse),
-        "snapshot": lambda: profile.rebuild_snapshot(WarehouseViews(warehouse), warehouse),
-        "facts": lambda: facts.rebuild_facts(WarehouseViews(warehouse).with_snapshot(), warehouse),
+        "profile": lambda: profile.profile_patients(StagedViews(warehouse), warehouse),
+        "snapshot": lambda: profile.rebuild_snapshot(StagedViews(warehouse), warehouse),
+        "facts": lambda: facts.rebuild_facts(PublishedViews(warehouse), warehouse),
     }
     progress = warehouse.note(MONTHLY_PROGRESS) or {}
     done = progress["done"] if progress.get("releases") == list(folders) and not restart else []

@@ -1,5 +1,10 @@
 """The names of the notes in which jobs record their progress in a warehouse."""
 
+# The releases whose raw rows changed since the last staging run, all staged ones, and those not yet categorized.
+CHANGED_RELEASES = "changed_releases"
 STAGED_RELEASES = "staged_releases"
 UNCATEGORIZED_RELEASES = "uncategorized_releases"
+# Per feed: the highest header or fill number that was in use before a rollback.
+HIGHEST_NUMBER = "highest_number"
+# The releases of the last monthly run, and the steps that it finished.
 MONTHLY_PROGRESS = "monthly_progress"

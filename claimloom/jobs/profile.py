@@ -1,46 +1,54 @@
 """The per-patient tables of a release: three cohort tables, risk tiers, and the snapshot with its history.
 
-The four table jobs work for ``views.release``. Without a warehouse they return the rows; with one they
+The cohort and risk jobs work for ``views.release``. Without a warehouse they return the rows; with one they
 replace that release's rows in the stored table, keep all other releases, and return what they stored.
 """
 
+from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import union_all
 from claimloom.operators import cohorts, risk
-from claimloom.operators.records import union_all, upsert
+from claimloom.operators.records import upsert
 from claimloom.operators.snapshot import patient_snapshot
-from claimloom.runtime import run_concurrently
-from claimloom.sources import catalog
-from claimloom.sources.code_maps import MENTAL_HEALTH_RULES
-from claimloom.sources.layouts import DIAGNOSIS
-from claimloom.sources.warehouse import Table, Warehouse
+from claimloom.runtime import materialize, run_concurrently, scratch_scope
+from claimloom.schema import catalog
+from claimloom.schema.catalog import Table
+from claimloom.schema.code_maps import MENTAL_HEALTH_RULES, PREGNANCY_RULES, PRIMARY_RULES, RULE_MAPS
+from claimloom.sources.warehouse import Warehouse
 from claimloom.views import ClaimViews
 
+COHORT_TABLES = {
+    PRIMARY_RULES: catalog.CONDITIONS,
+    PREGNANCY_RULES: catalog.PREGNANCY,
+    MENTAL_HEALTH_RULES: catalog.MENTAL_HEALTH,
+}
+# The snapshot leaves the mental-health flags out.
+SNAPSHOT_RULES = (PRIMARY_RULES, PREGNANCY_RULES)
 
-def _deliver(rows: DataFrame, views: ClaimViews, warehouse: Warehouse | None, table: Table) -> DataFrame:
-    rows = rows.withColumn("release_num", views.release.number_column)
-    return rows if warehouse is None else warehouse.replace_releases(table, rows, [views.release.number])
-
-
-def diagnose(views: ClaimViews, warehouse: Warehouse | None = None) -> DataFrame:
-    """Six chronic-condition flags and one label for every roster patient."""
-    return _deliver(views.conditions, views, warehouse, catalog.CONDITIONS)
-
-
-def flag_pregnancy(views: ClaimViews, warehouse: Warehouse | None = None) -> DataFrame:
-    """The pregnancy flags of every roster patient."""
-    rows = cohorts.pregnancy_flags(views.tables.roster, views.details(DIAGNOSIS), views.tables.code_maps)
-    return _deliver(rows, views, warehouse, catalog.PREGNANCY)
 
+def diagnose(
+    views: ClaimViews, warehouse: Warehouse | None = None, rule_maps: Sequence[str] = RULE_MAPS
+) -> dict[str, DataFrame]:
+    """The cohort table of each rule table, with a row per roster patient, from one pass over the diagnoses.
 
-def flag_mental_health(views: ClaimViews, warehouse: Warehouse | None = None) -> DataFrame:
-    """Every roster patient with a 0/1 column for each mental-health group. A new group adds a column."""
-    rules = views.tables.code_maps.rules(MENTAL_HEALTH_RULES)
-    rows = cohorts.cohort_flags(views.tables.roster, views.details(DIAGNOSIS), rules, views.mental_health_columns)
-    return _deliver(rows, views, warehouse, catalog.MENTAL_HEALTH)
+    The mental-health table has a 0/1 column for each group in its rules, so a new group adds a column.
+    """
+    patients = views.roster_with_cohorts(*rule_maps).select(*cohorts.PATIENT_COLUMNS, *rule_maps)
+    if len(rule_maps) > 1:
+        patients = materialize(patients)
+    flaggers = {
+        PRIMARY_RULES: cohorts.primary_conditions,
+        PREGNANCY_RULES: cohorts.pregnancy_flags,
+        MENTAL_HEALTH_RULES: lambda rows: cohorts.cohort_flags(rows, MENTAL_HEALTH_RULES, views.mental_health_columns),
+    }
+    jobs = (partial(_deliver, flaggers[name](patients), views, warehouse, COHORT_TABLES[name]) for name in rule_maps)
+    with warehouse.publishing() if warehouse else nullcontext():
+        return dict(zip(rule_maps, run_concurrently(views.tables.spark, *jobs), strict=True))
 
 
 def assess_risk(views: ClaimViews, warehouse: Warehouse | None = None, high_wins: bool = False) -> DataFrame:
@@ -49,11 +57,13 @@ def assess_risk(views: ClaimViews, warehouse: Warehouse | None = None, high_wins
     return _deliver(rows, views, warehouse, catalog.RISK)
 
 
-def profile_patients(views: ClaimViews, warehouse: Warehouse, mental_health: bool = True) -> None:
+def profile_patients(
+    views: ClaimViews, warehouse: Warehouse, rule_maps: Sequence[str] = RULE_MAPS, high_wins: bool = False
+) -> None:
     """Store the cohort tables and the risk table of a release together."""
-    jobs = [assess_risk, diagnose, flag_pregnancy, *([flag_mental_health] if mental_health else [])]
-    with warehouse.publishing():
-        run_concurrently(warehouse.spark, *(partial(job, views, warehouse) for job in jobs))
+    jobs = [partial(assess_risk, views, warehouse, high_wins), partial(diagnose, views, warehouse, rule_maps)]
+    with warehouse.publishing(), scratch_scope(warehouse.spark):
+        run_concurrently(warehouse.spark, *jobs)
 
 
 def rebuild_snapshot(views: ClaimViews, warehouse: Warehouse) -> DataFrame:
@@ -81,10 +91,16 @@ def all_snapshots(warehouse: Warehouse) -> DataFrame:
     return union_all(warehouse.read(table).withColumn("stored_in", F.lit(name)) for name, table in tables.items())
 
 
-def rebuild_risk_history(views: ClaimViews, warehouse: Warehouse) -> DataFrame:
+def rebuild_risk_history(views: ClaimViews, warehouse: Warehouse, high_wins: bool = False) -> DataFrame:
     """Store every patient's tier at each release date in long and in wide form, and return the long one."""
     releases = views.tables.releases
+    tiers = risk.risk_history(views.tables.roster, views.events, releases, high_wins)
     with warehouse.publishing():
-        history = warehouse.replace(catalog.RISK_HISTORY, risk.risk_history(views.tables.roster, views.events, releases))
+        history = warehouse.replace(catalog.RISK_HISTORY, tiers)
         warehouse.replace(catalog.RISK_HISTORY_WIDE, risk.risk_by_release(history, releases))
     return history
+
+
+def _deliver(rows: DataFrame, views: ClaimViews, warehouse: Warehouse | None, table: Table) -> DataFrame:
+    rows = rows.withColumn("release_num", views.release.number_column)
+    return rows if warehouse is None else warehouse.replace_releases(table, rows, [views.release.number])

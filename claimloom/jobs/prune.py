@@ -1,40 +1,46 @@
 """Cutting the detail tables down to a list of claims, for extracts and retention."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import union_all
 from claimloom.operators import linking
-from claimloom.operators.records import union_all
-from claimloom.runtime import materialize, run_concurrently
-from claimloom.sources.catalog import pruned_table, raw_table
-from claimloom.sources.layouts import ACCEPTED_KEY, Layout
+from claimloom.runtime import materialize, run_concurrently, scratch_scope
+from claimloom.schema.catalog import pruned_table, raw_table
+from claimloom.schema.layouts import ACCEPTED_KEY, DETAIL_LAYOUTS, MAIN_CLAIMS, Layout
+from claimloom.sources.tables import SourceTables
 from claimloom.sources.warehouse import Warehouse
+from claimloom.views import ClaimViews
 
 
-def prune_detail_tables(
-    warehouse: Warehouse, details: Mapping[Layout, DataFrame], headers: DataFrame, keep: DataFrame
-) -> DataFrame:
-    """Store the rows of each detail table that belong to the claims in ``keep``, with their ``pk``.
+def roster_claims(views: ClaimViews) -> DataFrame:
+    """The usual list of claims to keep: the live ones of roster patients."""
+    return views.by_patient.join(views.headers, views.tables.roster, "pk", "left_semi")
+
+
+def prune_detail_tables(tables: SourceTables, warehouse: Warehouse, keep: DataFrame) -> DataFrame:
+    """Store the rows of each raw detail table that belong to the claims in ``keep``, with their ``pk``.
 
     Returns, per table and release, the rows that were kept, dropped for having no header at all
     (unlinked), and dropped because their header is not on the list (unlisted).
     """
-    keep = materialize(keep.select(*ACCEPTED_KEY, "pk"))
+    details = {layout: tables.raw(layout) for layout in DETAIL_LAYOUTS}
 
-    def prune(layout: Layout) -> DataFrame:
-        kept = warehouse.replace(pruned_table(layout), linking.prune_details(details[layout], keep))
-        return kept.select(F.lit(raw_table(layout).name).alias("table_name"), "release_num")
+    def prune(layout: Layout, claims: DataFrame, claim_count: int) -> DataFrame:
+        stored = warehouse.replace(pruned_table(layout), linking.rows_of_claims(details[layout], claims, claim_count))
+        return stored.select(F.lit(raw_table(layout).name).alias("table_name"), "release_num")
 
-    with warehouse.publishing():
-        kept = union_all(run_concurrently(warehouse.spark, *(partial(prune, layout) for layout in details)))
+    with warehouse.publishing(), scratch_scope(warehouse.spark):
+        listed = materialize(keep.select(*ACCEPTED_KEY, "pk"))
+        size = listed.count()
+        kept = union_all(run_concurrently(warehouse.spark, *(partial(prune, d, listed, size) for d in details)))
 
-    inputs = linking.count_unlinked({raw_table(layout).name: rows for layout, rows in details.items()}, headers)
     unlisted = F.col("input_rows") - F.col("kept_rows") - F.col("unlinked_rows")
     return (
-        inputs.join(kept.groupBy(*kept.columns).agg(F.count("*").alias("kept_rows")), kept.columns, "left")
+        linking.count_unlinked(details, tables.raw(MAIN_CLAIMS))
+        .join(kept.groupBy(*kept.columns).agg(F.count("*").alias("kept_rows")), kept.columns, "left")
         .fillna(0, "kept_rows")
         .select(*kept.columns, "kept_rows", "unlinked_rows", unlisted.alias("unlisted_rows"))
     )

@@ -9,27 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.dates import day_or_today
+from claimloom.functions.frames import constant_rows, union_all
 from claimloom.functions.money import total
-from claimloom.jobs.notes import STAGED_RELEASES, UNCATEGORIZED_RELEASES
-from claimloom.operators import linking, settlement
+from claimloom.jobs.notes import CHANGED_RELEASES, STAGED_RELEASES, UNCATEGORIZED_RELEASES
+from claimloom.operators import settlement
 from claimloom.operators.categories import as_newly_staged
-from claimloom.operators.records import constant_rows, first_copies, union_all
-from claimloom.runtime import distinct_values, materialize, run_concurrently
-from claimloom.sources.catalog import STAGE_AUDIT, STAGED_CLAIMS, stage_table
-from claimloom.sources.layouts import (
-    ACCEPTED_KEY,
-    ADJUSTMENTS,
-    DETAIL_LAYOUTS,
-    DIAGNOSIS,
-    MAIN_CLAIMS,
-    PHARMACY,
-    Layout,
-)
-from claimloom.sources.tables import SourceTables
+from claimloom.operators.linking import link_to_claims
+from claimloom.operators.lookups import add_diagnosis_groups
+from claimloom.operators.records import first_copies, new_records
+from claimloom.runtime import distinct_values, materialize, run_concurrently, scratch_scope
+from claimloom.schema.catalog import STAGE_AUDIT, linked_table, raw_table, stage_table
+from claimloom.schema.layouts import ACCEPTED_KEY, ADJUSTMENTS, DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, Layout
+from claimloom.sources.tables import SourceTables, WarehouseTables
 from claimloom.sources.warehouse import Warehouse
 
 AUDITED_LAYOUTS = (MAIN_CLAIMS, *DETAIL_LAYOUTS)
 AUDIT_SCHEMA = "release_num bigint, table_name string, change_type string, nrows bigint, load_date date"
+_OWNER_COLUMNS = [*ACCEPTED_KEY, "pk", "release_num"]
 
 
 def stage_releases(
@@ -37,111 +33,153 @@ def stage_releases(
     warehouse: Warehouse,
     releases: Iterable[int],
     load_date: datetime.date | None = None,
-    again: bool = False,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Stage releases, and return how many rows each inserted into and deleted from the six claim tables.
 
     Staging a release inserts its accepted claims with the details known so far, and its fills. It then
     deletes whatever has been voided and reprices whatever has been corrected, in any release. Releases
-    that are already staged are skipped, unless they are to be built ``again`` from the raw tables.
+    that are already staged are skipped.
+
+    ``rebuild`` stages those afresh too. That happens by itself if the past changed, by a rollback or by a
+    release that comes out of order, because its voids, corrections and details can affect claims of any age.
     """
-    releases = sorted(set(releases))
-    staged = set(warehouse.note(STAGED_RELEASES, []))
-    new = [release for release in releases if again or release not in staged]
-    with warehouse.publishing():
+    releases, staged = set(releases), set(warehouse.note(STAGED_RELEASES, []))
+    unseen = (releases - staged).union(warehouse.note(CHANGED_RELEASES, []))
+    past_changed = bool(staged and unseen) and min(unseen) <= max(staged)
+    kept = set() if rebuild or past_changed else staged
+    new = sorted((releases | staged) - kept)
+    with warehouse.publishing(), scratch_scope(warehouse.spark):
         warehouse.create(STAGE_AUDIT, StructType.fromDDL(AUDIT_SCHEMA))
         if new:
-            counts = _StagingRun(tables, warehouse, new, sorted(staged - set(new))).run()
+            counts = _StagingRun(tables, warehouse, new, sorted(kept)).run()
             others = warehouse.read(STAGE_AUDIT).where(~F.col("release_num").isin(new))
             warehouse.replace(STAGE_AUDIT, others.unionByName(counts.withColumn("load_date", day_or_today(load_date))))
-            warehouse.set_note(STAGED_RELEASES, sorted({*staged, *new}))
-            warehouse.set_note(UNCATEGORIZED_RELEASES, sorted({*warehouse.note(UNCATEGORIZED_RELEASES, []), *new}))
-    return warehouse.read(STAGE_AUDIT).where(F.col("release_num").isin(releases))
+            warehouse.add_to_note(STAGED_RELEASES, new)
+            warehouse.add_to_note(UNCATEGORIZED_RELEASES, new)
+            warehouse.set_note(CHANGED_RELEASES, [])
+    return warehouse.read(STAGE_AUDIT).where(F.col("release_num").isin(sorted(releases)))
+
+
+def stage_loaded_releases(
+    warehouse: Warehouse, load_date: datetime.date | None = None, rebuild: bool = False
+) -> DataFrame:
+    """Stage every release that has headers, fills or adjustments in the warehouse; see :func:`stage_releases`."""
+    tables = (raw_table(layout) for layout in (MAIN_CLAIMS, PHARMACY, ADJUSTMENTS))
+    loaded = {release for table in tables for release in warehouse.releases(table)}
+    return stage_releases(WarehouseTables(warehouse), warehouse, loaded, load_date, rebuild)
 
 
 class _StagingRun:
-    """Stages any number of releases in one pass, with the outcome of staging them one after the other.
+    """Stages the ``new`` releases in one pass, with the outcome of staging them one after the other.
 
-    It writes the partitions of the ``new`` releases, and of ``earlier`` ones only where something changes.
+    They all come after the ``earlier`` ones. Of those it reads the adjustments and the keys of headers and
+    fills, but no raw details: the few that still wait for their claim are in the linked tables of the last
+    run. An earlier release is rewritten only if something in it changes.
     """
 
     def __init__(self, tables: SourceTables, warehouse: Warehouse, new: Sequence[int], earlier: Sequence[int]):
-        self.tables = tables.up_to(max([*new, *earlier]))
+        self.tables = tables.up_to(new[-1])
         self.warehouse = warehouse
         self.new, self.earlier = list(new), list(earlier)
+        self.is_unseen = F.col("release_num") > earlier[-1] if earlier else F.lit(True)
 
     def run(self) -> DataFrame:
         """Update the seven stage tables and return the audit counts."""
-        spark = self.warehouse.spark
-        claims, claim_releases = self._settle(MAIN_CLAIMS)
-        voids = claims.dropna(subset="void_release").select(*ACCEPTED_KEY, "pk", "release_num", "void_release")
-        voided, *_ = run_concurrently(
+        fates, _ = run_concurrently(self.warehouse.spark, self._stage_medical_care, self._stage_fills)
+        return self._count(union_all(fates))
+
+    def _stage_medical_care(self) -> list[DataFrame]:
+        """Update the six claim tables, and return the :func:`_fates` of the rows that came or went."""
+        spark, raw_headers = self.warehouse.spark, self.tables.raw(MAIN_CLAIMS)
+        arriving = self._arriving(settlement.accepted(raw_headers), MAIN_CLAIMS)
+        voids = settlement.voids(self.tables.raw(ADJUSTMENTS))
+        owners, adjustments = run_concurrently(
             spark,
-            partial(materialize, voids),
-            partial(self._store_live, MAIN_CLAIMS, claims, claim_releases),
-            lambda: self._store_live(PHARMACY, *self._settle(PHARMACY)),
+            partial(materialize, arriving.select(*_OWNER_COLUMNS).join(voids, list(ACCEPTED_KEY), "left")),
+            self._link_adjustments,
         )
-        headers = [self.warehouse.read(STAGED_CLAIMS, self.new), voided]
-        header_fates = self._fates(MAIN_CLAIMS, union_all(headers).withColumnRenamed("release_num", "claim_release"))
-        detail_fates = run_concurrently(spark, *(partial(self._stage_details, d, voided) for d in DETAIL_LAYOUTS))
-        return self._count(union_all([header_fates, *detail_fates]))
-
-    def _settle(self, layout: Layout) -> tuple[DataFrame, list[int]]:
-        """The settled claims or fills, voided ones included, of the releases that must be written."""
-        medical = layout is MAIN_CLAIMS
-        raw, adjustments = self.tables.raw(layout), self.tables.raw(ADJUSTMENTS)
-        firsts = settlement.with_status(settlement.accepted_claims(raw)) if medical else first_copies(raw, layout)
-        arriving = firsts.where(F.col("release_num").isin(self.new))
-        records, adjusted = [as_newly_staged(arriving) if medical else arriving], []
+        news = adjustments.where(self.is_unseen & F.col("claim_release").isin(self.earlier))
+        return run_concurrently(
+            spark,
+            partial(self._stage_claims, arriving, owners, news),
+            *(partial(self._stage_details, layout, owners, news) for layout in DETAIL_LAYOUTS),
+        )
+
+    def _arriving(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """The headers or fills whose first copy is in a new release."""
         if self.earlier:
-            news = adjustments.where(F.col("release_num").isin(self.new) | (F.col("release_num") > self.earlier[-1]))
-            stored = self.warehouse.read(stage_table(layout), self.earlier)
-            touched = stored.join(news.select(*ACCEPTED_KEY).distinct(), list(ACCEPTED_KEY), "left_semi")
-            adjusted = distinct_values(touched, "release_num")
-            records.append(self.warehouse.read(stage_table(layout), adjusted))
-        return settlement.settle(union_all(records), adjustments, medical=medical), [*self.new, *adjusted]
-
-    def _store_live(self, layout: Layout, settled: DataFrame, releases: Sequence[int]) -> None:
+            unseen, seen = rows.where(self.is_unseen), rows.where(~self.is_unseen)
+            firsts = new_records(unseen, seen, ACCEPTED_KEY, ["release_num", layout.number])
+        else:
+            firsts = first_copies(rows, layout)
+        return firsts.where(F.col("release_num").isin(self.new))
+
+    def _link_adjustments(self) -> DataFrame:
+        owners = settlement.accepted_claims(self.tables.raw(MAIN_CLAIMS)).select(*_OWNER_COLUMNS)
+        adjustments = first_copies(self.tables.raw(ADJUSTMENTS), ADJUSTMENTS)
+        return self.warehouse.replace(linked_table(ADJUSTMENTS), link_to_claims(adjustments, owners))
+
+    def _link_details(self, layout: Layout, owners: DataFrame) -> DataFrame:
+        candidates = settlement.accepted(self.tables.raw(layout).where(self.is_unseen))
+        if self.earlier:
+            waiting = self.warehouse.read(linked_table(layout)).where("pk IS NULL")
+            candidates = candidates.union(waiting.select(*candidates.columns))
+        return self.warehouse.replace(linked_table(layout), link_to_claims(first_copies(candidates, layout), owners))
+
+    def _stage_fills(self) -> None:
+        adjusted = []
+        if self.earlier:
+            news = self.tables.raw(ADJUSTMENTS).where(self.is_unseen).select(*ACCEPTED_KEY).distinct()
+            stored = self.warehouse.read(stage_table(PHARMACY))
+            adjusted = distinct_values(stored.join(news, list(ACCEPTED_KEY), "left_semi"), "release_num")
+        self._settle_and_store(PHARMACY, self._arriving(self.tables.raw(PHARMACY), PHARMACY), adjusted)
+
+    def _stage_claims(self, arriving: DataFrame, owners: DataFrame, news: DataFrame) -> DataFrame:
+        """``news`` holds the new adjustments of the claims that earlier runs staged."""
+        came_or_went, adjusted = [owners], []
+        if self.earlier:
+            adjusted = distinct_values(news, "claim_release")
+            came_or_went.append(self.warehouse.read(stage_table(MAIN_CLAIMS), adjusted).join(_voided(news), "pk"))
+        self._settle_and_store(MAIN_CLAIMS, as_newly_staged(settlement.with_status(arriving)), adjusted)
+        return _fates(MAIN_CLAIMS, union_all(came_or_went).withColumnRenamed("release_num", "claim_release"))
+
+    def _settle_and_store(self, layout: Layout, arriving: DataFrame, adjusted: Sequence[int]) -> None:
+        table = stage_table(layout)
+        records = union_all([arriving, self.warehouse.read(table, adjusted)]) if adjusted else arriving
+        settled = settlement.settle(records, self.tables.raw(ADJUSTMENTS), medical=layout is MAIN_CLAIMS)
         live = settlement.drop_voided(settled)
         columns = dict.fromkeys([*layout.schema.names, "adjusted_price_amt", "price_rule", *live.columns])
-        self.warehouse.replace_releases(stage_table(layout), live.select(*columns), releases)
-
-    def _stage_details(self, layout: Layout, voided: DataFrame) -> DataFrame:
-        """Update one detail table, and return the fate of each row that came or went."""
-        table, raw = stage_table(layout), self.tables.raw(layout)
-        arriving = linking.live_details(raw, layout, self.warehouse.read(STAGED_CLAIMS, self.new))
-        staying = [settlement.with_status(arriving).select("pk", *layout.schema.names, "claim_release")]
-        leaving = [linking.live_details(raw, layout, voided.where(F.col("release_num").isin(self.new)), values=())]
-        changed = self._changed_releases(layout, voided) if self.earlier else []
+        self.warehouse.replace_releases(table, live.select(*columns), [*self.new, *adjusted])
+
+    def _stage_details(self, layout: Layout, owners: DataFrame, news: DataFrame) -> DataFrame:
+        arriving = self._link_details(layout, owners).where("release_num <= claim_release")
+        came_or_went = [arriving]
+        rows = settlement.with_status(arriving.where("void_release IS NULL"))
+        rows = rows.select("pk", *layout.schema.names, "claim_release")
+        changed = self._changed_releases(layout, news) if self.earlier else []
         if changed:
-            stored = self.warehouse.read(table, changed)
-            staying.append(stored.join(voided, "pk", "left_anti"))
-            leaving.append(stored)
-
-        rows = union_all(staying)
+            stored = self.warehouse.read(stage_table(layout), changed)
+            came_or_went.append(stored.join(_voided(news), "pk"))
+            rows = union_all([rows, stored.join(_voided(news), "pk", "left_anti")])
         if layout is DIAGNOSIS:
-            rows = linking.add_diagnosis_groups(rows, self.tables.code_maps)
-        self.warehouse.replace_releases(table, rows, [*self.new, *changed])
-        deleted = union_all(leaving).join(voided.select("pk", "void_release"), "pk")
-        return self._fates(layout, union_all([self.warehouse.read(table, self.new), deleted]))
+            rows = add_diagnosis_groups(rows, self.tables.code_maps)
+        self.warehouse.replace_releases(stage_table(layout), rows, [*self.new, *changed])
+        return _fates(layout, union_all(came_or_went))
 
-    def _changed_releases(self, layout: Layout, voided: DataFrame) -> list[int]:
+    def _changed_releases(self, layout: Layout, news: DataFrame) -> list[int]:
         """The earlier releases that lose details to a void, or whose ungrouped diagnoses now have a group."""
-        changed = voided.where(F.col("release_num").isin(self.earlier)).select("release_num")
+        changed = news.where(F.col("void_ind") == settlement.VOID).select("claim_release")
         if layout is DIAGNOSIS:
-            ungrouped = self.warehouse.read(stage_table(layout), self.earlier).where(F.col("ccs_category").isNull())
-            regrouped = linking.add_diagnosis_groups(ungrouped, self.tables.code_maps).dropna(subset="ccs_category")
+            ungrouped = self.warehouse.read(stage_table(layout)).where("ccs_category IS NULL")
+            regrouped = add_diagnosis_groups(ungrouped, self.tables.code_maps).dropna(subset="ccs_category")
             changed = changed.union(regrouped.select("claim_release"))
-        return distinct_values(changed, "release_num")
-
-    @staticmethod
-    def _fates(layout: Layout, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(stage_table(layout).name).alias("table_name"), "claim_release", "void_release")
+        return distinct_values(changed, "claim_release")
 
     def _count(self, fates: DataFrame) -> DataFrame:
         """A row is inserted with its claim's release, and deleted by the first new release that sees its void."""
         seen_from = F.greatest("claim_release", "void_release")
-        deleted_in = F.least(F.array_min(F.filter(F.lit(self.new), lambda r: r >= seen_from)), F.lit(self.new[-1]))
+        deleted_in = F.array_min(F.filter(F.lit(self.new), lambda release: release >= seen_from))
         releases = {
             "Insert": F.when(F.col("claim_release").isin(self.new), F.col("claim_release")),
             "Delete": F.when(F.col("void_release").isNotNull(), deleted_in),
@@ -164,3 +202,12 @@ class _StagingRun:
             .groupBy("release_num", "table_name", "change_type")
             .agg(total("nrows").alias("nrows"))
         )
+
+
+def _voided(linked_adjustments: DataFrame) -> DataFrame:
+    return settlement.voids(linked_adjustments, key=["pk"])
+
+
+def _fates(layout: Layout, rows: DataFrame) -> DataFrame:
+    """For each row of a stage table: the release of its claim, and the one that voided the claim, if any."""
+    return rows.select(F.lit(stage_table(layout).name).alias("table_name"), "claim_release", "void_release")

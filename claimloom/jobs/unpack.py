@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.filesystem import Files
+from claimloom.schema.layouts import EXPECTED_FEEDS
 from claimloom.sources.archives import DEFAULT_MEMBERS, extract_members, find_archive
 from claimloom.sources.feeds import FeedFile, find_feed_files, read_numbered_lines
-from claimloom.sources.files import Files
-from claimloom.sources.layouts import EXPECTED_FEEDS
 
 log = logging.getLogger(__name__)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.money import cost
 from claimloom.operators.ordering import with_positions
-from claimloom.operators.skew import HotKeys
+from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import materialize
 
 PROVIDER = ["provider_type_cd", "provider_id"]
@@ -27,7 +27,7 @@ MIN_VARIANCE = 1e-4
 def _with_peer_totals(rows: DataFrame, key: list[str], amounts: list[str]) -> DataFrame:
     """Add ``peer_<amount>``: the amount summed over all other rows with the same key."""
     totals = rows.groupBy(*key).agg(*(F.sum(name).alias(f"peer_{name}") for name in amounts))
-    joined = HotKeys(rows, key).join(rows, totals, "provider_id")
+    joined = BalancedJoin(key, rows).join(rows, totals, "provider_id")
     return joined.withColumns({f"peer_{name}": F.col(f"peer_{name}") - F.col(name) for name in amounts})
 
 

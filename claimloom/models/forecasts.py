@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import lookback_start
+from claimloom.functions.frames import union_all
 from claimloom.functions.money import cost
 from claimloom.functions.values import flag
 from claimloom.models.learning import learn_probability, learn_value
 from claimloom.operators.cohorts import CONDITIONS, count_evidence
-from claimloom.operators.records import union_all
+from claimloom.operators.lookups import add_diagnosis_groups
 from claimloom.runtime import materialize
-from claimloom.sources.code_maps import PRIMARY_RULES
+from claimloom.schema.code_maps import PRIMARY_RULES
+from claimloom.schema.layouts import DIAGNOSIS
 from claimloom.views import ClaimViews
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
@@ -76,8 +78,8 @@ class PatientHistory:
 
     def morbidity(self) -> list[DataFrame]:
         """The breadth of past diagnoses, and the past evidence for each chronic condition."""
-        key = self.views.detail_key
-        past = self.views.grouped_diagnoses().join(self.views.claims.where(self.is_past).select(*key), key)
+        past = self.views.details(DIAGNOSIS).of(self.views.headers.where(self.is_past))
+        past = add_diagnosis_groups(past, self.views.tables.code_maps)
         is_chronic = F.col("chronic_indicator") == 1
         groups = past.groupBy("recipient_id", "ccs_category").agg(F.bool_or(is_chronic).alias("is_chronic"))
         breadth = {"groups": F.count("ccs_category"), "chronic_groups": F.count_if("is_chronic")}

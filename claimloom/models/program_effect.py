@@ -13,7 +13,7 @@ from claimloom.functions.dates import month_window
 from claimloom.functions.money import total
 from claimloom.operators.risk import count_days, risk_tier
 from claimloom.reports.costs import YEAR_WINDOWS, costs_around_program_date, followed_for_a_year
-from claimloom.sources.tables import Release
+from claimloom.schema.releases import Release
 
 AGE_BANDS = (4, 12)
 COST_BANDS = (100, 1_000, 10_000, 100_000)

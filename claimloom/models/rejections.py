@@ -7,9 +7,9 @@ from claimloom.functions.values import flag
 from claimloom.models.learning import learn_probability
 from claimloom.operators.records import first_copies
 from claimloom.operators.settlement import is_accepted
-from claimloom.operators.skew import HotKeys
+from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import distinct_values, materialize
-from claimloom.sources.layouts import MAIN_CLAIMS
+from claimloom.schema.layouts import MAIN_CLAIMS
 
 # Each of these columns enters the model as the rejection rate of its value in the training releases.
 RATED_COLUMNS = ("provider_id", "recipient_id", "billing_codes")
@@ -52,7 +52,7 @@ def _with_rate(rows: DataFrame, lines: DataFrame, column: str, base_rate: float)
         return F.coalesce(in_all - F.coalesce(F.get(name, "fold"), F.lit(0)), F.lit(0))
 
     rate = (outside_own_fold("rejected") + PRIOR_ROWS * base_rate) / (outside_own_fold("seen") + PRIOR_ROWS)
-    rated = HotKeys(lines, [column]).join(rows, history, "pk", "left")
+    rated = BalancedJoin([column], lines).join(rows, history, "pk", "left")
     return rated.select(*rows.columns, F.log(rate).alias(f"{column}_rate"))
 
 

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.records import union_all
+from claimloom.functions.frames import union_all
 from claimloom.runtime import materialize
 
 USE_COLUMNS = ["inpatient_claims", "outpatient_claims", "other_claims", "fills"]
@@ -39,7 +40,7 @@ def _learn_centers(points: DataFrame, segments: int) -> list[Point]:
     """Weighted k-means on the distinct points, repeated with a new seed if a segment ends up empty."""
     size = points.count()
     if size <= segments:
-        return [tuple(row.features) for row in points.limit(segments).collect()]
+        return [tuple(row.features.toArray().tolist()) for row in points.limit(segments).collect()]
     # The start is drawn per partition, so a layout that depends only on the points makes reruns agree.
     arranged = points.repartition(size // POINTS_PER_TASK + 1, *USE_COLUMNS).sortWithinPartitions(*USE_COLUMNS)
     for seed in SEEDS:
@@ -52,6 +53,7 @@ def _learn_centers(points: DataFrame, segments: int) -> list[Point]:
 def use_segments(roster: DataFrame, claims: DataFrame, fills: DataFrame, segments: int = 6) -> DataFrame:
     """Every roster patient's service counts and ``segment``, numbered from the lightest use to the heaviest."""
     patients = materialize(service_use(roster, claims, fills))
-    points = patients.groupBy(*USE_COLUMNS).count().withColumn("features", F.array(*map(F.log1p, USE_COLUMNS)))
+    features = array_to_vector(F.array(*map(F.log1p, USE_COLUMNS)))
+    points = patients.groupBy(*USE_COLUMNS).count().withColumn("features", features)
     centers = sorted(_learn_centers(materialize(points), segments), key=lambda center: (sum(center), center))
     return patients.withColumn("segment", _nearest(centers) if centers else F.lit(0))

@@ -1,26 +1,31 @@
 """The three-level service category, report category and use counts of medical claims.
 
-Each detail table is reduced to one row per claim before it meets the claims, so no claim is multiplied
-and all joins share one key.
+All joins between claims and details share one key, so each table is shuffled by it once. The code maps have
+one row per key, so nothing multiplies a claim.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Callable
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import length_of_stay
-from claimloom.functions.values import digits_as_int
-from claimloom.sources.code_maps import CATEGORIES, CodeMaps
-from claimloom.sources.layouts import INSTITUTIONAL, PROCEDURE, PROFESSIONAL, REVENUE
+from claimloom.functions.frames import named, union_all
+from claimloom.functions.values import digits_as_int, translate
+from claimloom.operators.details import Details, came_in_time, summarize_per_claim
+from claimloom.operators.lookups import CodeMaps
+from claimloom.schema.code_maps import CATEGORIES
+from claimloom.schema.layouts import INSTITUTIONAL, PROCEDURE, PROFESSIONAL, REVENUE, Layout
 
 USE_COUNTS = ["service_count", "procedure_count", "visit_inpatient_days"]
 CATEGORY_TYPES = {
     **dict.fromkeys([*CATEGORIES, "report_category"], "string"),
     **dict.fromkeys(["visit", *USE_COUNTS], "int"),
 }
+# The values of record_id_cd that mark facility claims.
+INPATIENT_RECORD = "I"
+OUTPATIENT_RECORD = "O"
 
 # Professional claims: the third level by procedure code and by place of service.
 TELEPHONE_CODES = [*map(str, range(99441, 99450)), "G0425", "G0426", "G0427"]
@@ -47,62 +52,43 @@ HCPCS_SETS = {
 }
 UNCLASSIFIED = "UNCLASSIFIED"
 UNCLASSIFIED_RANK = 15
+# From the most important line of a claim to the least.
+LINE_ORDER = ["category2_rank", "category3_rank", "category3", "category2"]
 
 
-@dataclass(frozen=True)
-class ClaimDetails:
-    """The live rows of the four detail tables, and the columns that tie them to their claim."""
+class ServiceDetails(NamedTuple):
+    """The four detail tables that say what service a claim is for."""
 
-    professional: DataFrame
-    facility: DataFrame
-    procedures: DataFrame
-    revenue_lines: DataFrame
-    key: Sequence[str] = ("pk",)
+    professional: Details
+    facility: Details
+    procedures: Details
+    revenue_lines: Details
 
     @classmethod
-    def read_with(cls, details: Callable[..., DataFrame], key: Sequence[str]) -> Self:
-        """Gather the tables from a function that takes a layout and the non-key fields needed of it."""
-        return cls(
-            details(PROFESSIONAL, "place_of_service_cd"),
-            details(INSTITUTIONAL, "ub_type_of_bill_cd"),
-            details(PROCEDURE),
-            details(REVENUE, "revenue_hcpcs_cd"),
-            key,
-        )
-
-    def places(self) -> DataFrame:
-        """The place of service of each claim with professional detail."""
-        return self.professional.select(*self.key, "place_of_service_cd", F.lit(True).alias("has_professional"))
-
-    def bill_types(self) -> DataFrame:
-        """The bill type of each claim with facility detail."""
-        return self.facility.select(*self.key, "ub_type_of_bill_cd", F.lit(True).alias("has_facility"))
-
-    def procedure_summary(self) -> DataFrame:
-        """Per claim: its number of ``procedures``, and the ``proc_cd`` that is first by sequence number and code."""
-        sequence = digits_as_int(F.col("seq_line_nbr"))
-        first = F.min(F.struct(sequence.isNull(), sequence, "proc_cd"))
-        return self.procedures.groupBy(*self.key).agg(
-            F.count("*").alias("procedures"), first["proc_cd"].alias("proc_cd")
-        )
-
-    def revenue_summary(self, code_maps: CodeMaps) -> DataFrame:
-        """Per claim: its line counts, whether any line is emergency care, and its most important line."""
-        code = F.col("revenue_cd")
-        return (
-            categorize_lines(self.revenue_lines, code_maps)
-            .groupBy(*self.key)
-            .agg(
-                F.count("*").alias("lines"),
-                F.count_if(code != TOTAL_LINE).alias("service_lines"),
-                F.bool_or(code.isin(EMERGENCY_REVENUE_CODES)).alias("has_emergency_line"),
-                F.min(F.struct("category2_rank", "category3_rank", "category3", "category2")).alias("top_line"),
-            )
-        )
-
-
-def _translate(value: Column, table: Mapping) -> Column:
-    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[value]
+    def read_with(cls, details: Callable[[Layout], Details]) -> Self:
+        """Gather the tables from a function that opens one by its layout."""
+        return cls(*map(details, (PROFESSIONAL, INSTITUTIONAL, PROCEDURE, REVENUE)))
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that tie the rows of all four to their claim."""
+        return self.professional.key
+
+
+def is_facility_claim() -> Column:
+    """Whether a header is that of an inpatient or outpatient facility claim."""
+    return F.col("record_id_cd").isin(INPATIENT_RECORD, OUTPATIENT_RECORD)
+
+
+def is_pending() -> Column:
+    """Whether a staged claim has no category yet."""
+    return F.col("category1").isNull()
+
+
+def as_newly_staged(claims: DataFrame) -> DataFrame:
+    """Add the columns that later steps fill in: no category, one encounter each and no newborn flag."""
+    blanks = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in CATEGORY_TYPES.items())
+    return claims.selectExpr("*", *blanks, "1 AS encounter", "0 AS prematurity_flag")
 
 
 def categorize_lines(lines: DataFrame, code_maps: CodeMaps) -> DataFrame:
@@ -111,12 +97,12 @@ def categorize_lines(lines: DataFrame, code_maps: CodeMaps) -> DataFrame:
     A HCPCS code set beats the revenue code even if it makes the line less important (a higher rank).
     """
     rank_of_set = {name: rank for name, (_, rank) in HCPCS_SETS.items()}
-    code_sets = code_maps.code_sets("hcpcs", _translate(F.col("category3"), rank_of_set), "revenue_hcpcs_cd")
+    code_sets = code_maps.code_sets("hcpcs", translate(F.col("category3"), rank_of_set), "revenue_hcpcs_cd")
     revenue = code_maps.lookup("revenue", "revenue_cd").drop("category1").withColumn("decided_by", F.lit("revenue"))
     set_rank = F.col("set_rank")
     by_set_and_default = {
-        "category2": (_translate(set_rank, {rank: level for level, rank in HCPCS_SETS.values()}), UNCLASSIFIED),
-        "category3": (_translate(set_rank, {rank: name for name, rank in rank_of_set.items()}), UNCLASSIFIED),
+        "category2": (translate(set_rank, {rank: level for level, rank in HCPCS_SETS.values()}), UNCLASSIFIED),
+        "category3": (translate(set_rank, {rank: name for name, rank in rank_of_set.items()}), UNCLASSIFIED),
         "category2_rank": (set_rank, UNCLASSIFIED_RANK),
         "category3_rank": (set_rank, UNCLASSIFIED_RANK),
         "decided_by": (F.when(set_rank.isNotNull(), "hcpcs"), "default"),
@@ -125,21 +111,147 @@ def categorize_lines(lines: DataFrame, code_maps: CodeMaps) -> DataFrame:
     return lines.join(revenue, "revenue_cd", "left").join(code_sets, "revenue_hcpcs_cd", "left").withColumns(decided)
 
 
+def categorize(
+    claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps, floor_at_zero: bool = False
+) -> DataFrame:
+    """Set the category columns of every claim in one pass: as professional, else outpatient, else inpatient.
+
+    A claim that lacks the details for all three stays, with nulls. ``floor_at_zero`` counts 0 services
+    instead of -1 for an outpatient claim without revenue lines.
+    """
+    lines = union_all([details.procedures.records(), _ranked_lines(details, code_maps)])
+    rows = summarize_per_claim(claims, lines, details.key, _procedure_summary() | _line_counts() | _top_line())
+    rows = _with_field(rows, details.professional, "place_of_service_cd")
+    rows = _with_field(rows, details.facility, "ub_type_of_bill_cd")
+    facility_type = F.when(F.col("has_institutional"), F.col("record_id_cd"))
+    category = (
+        F.when(F.col("has_nips") & (F.col("procedures") > 0), _professional_category())
+        .when(facility_type == OUTPATIENT_RECORD, _outpatient_category(floor_at_zero))
+        .when(facility_type == INPATIENT_RECORD, _inpatient_category())
+    )
+    categorized = _with_category(_with_procedure_service(rows, code_maps), category, code_maps)
+    return categorized.select(*dict.fromkeys([*claims.columns, *CATEGORY_TYPES]))
+
+
+def categorize_pending(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
+    """Categorize the staged claims that have no category yet. A categorized claim is never revisited."""
+    return claims.where(~is_pending()).unionByName(categorize(claims.where(is_pending()), details, code_maps))
+
+
+def categorize_professional(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
+    """Classify the claims that have professional detail and a procedure, whatever their record type."""
+    placed = _with_field(claims, details.professional, "place_of_service_cd").where("has_nips")
+    rows = summarize_per_claim(placed, details.procedures.records(), details.key, _procedure_summary())
+    rows = _with_procedure_service(rows.where("procedures > 0"), code_maps)
+    return _with_category(rows, _professional_category(), code_maps).select(
+        "pk", "proc_cd", "place_of_service_cd", *CATEGORIES, "report_category", "visit"
+    )
+
+
+def categorize_outpatient(
+    claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps, floor_at_zero: bool = False
+) -> DataFrame:
+    """Classify outpatient facility claims by their most important revenue line, and count their services."""
+    outpatient = _with_facility_detail(claims.where(F.col("record_id_cd") == OUTPATIENT_RECORD), details)
+    rows = summarize_per_claim(outpatient, _ranked_lines(details, code_maps), details.key, _line_counts() | _top_line())
+    return _with_category(rows, _outpatient_category(floor_at_zero), code_maps).select(
+        "pk", *CATEGORIES, "report_category", "visit", "service_count"
+    )
+
+
+def categorize_outpatient_lines(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
+    """Classify every revenue line of the outpatient facility claims."""
+    outpatient = _with_facility_detail(claims.where(F.col("record_id_cd") == OUTPATIENT_RECORD), details)
+    columns = ["pk", "seq_line_nbr", "revenue_cd", "revenue_hcpcs_cd", "revenue_total_charge_amt"]
+    return categorize_lines(details.revenue_lines.of(outpatient, *columns).select(*columns), code_maps).select(
+        *columns, "category2", "category3", "category2_rank", "category3_rank", "decided_by"
+    )
+
+
+def categorize_inpatient(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
+    """Classify inpatient claims by facility and emergency origin, and count services, procedures and days."""
+    inpatient = claims.where(F.col("record_id_cd") == INPATIENT_RECORD)
+    stays = _with_field(inpatient, details.facility, "ub_type_of_bill_cd").where("has_institutional")
+    lines = union_all([details.procedures.records(), details.revenue_lines.records()])
+    rows = summarize_per_claim(stays, lines, details.key, _procedure_summary() | _line_counts())
+    return _with_category(rows, _inpatient_category(), code_maps).select("pk", *CATEGORY_TYPES)
+
+
+def classify_facility_care(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
+    """The claims that :func:`categorize` takes as facility care, with just enough to tell which are acute.
+
+    All get their ``category1``, and the outpatient ones their ``report_category``. Of three detail tables this
+    only needs to know when they first had a row, so it reads and shuffles far less than a full categorization.
+    """
+    facility_care = (
+        _with_facility_detail(claims.where(is_facility_claim()), details)
+        .join(details.professional.first_release("nips_release"), details.key, "left")
+        .join(details.procedures.first_release("procedure_release"), details.key, "left")
+        .where(~(came_in_time("nips_release") & came_in_time("procedure_release")))
+    )
+    rows = summarize_per_claim(facility_care, _ranked_lines(details, code_maps), details.key, _line_counts() | _top_line())
+    category = F.when(F.col("record_id_cd") == OUTPATIENT_RECORD, _outpatient_category())
+    return _with_category(rows, category, code_maps).fillna("INPATIENT", "category1")
+
+
+def _with_field(claims: DataFrame, details: Details, field: str) -> DataFrame:
+    """Add a field of a detail table with one row per claim, and ``has_<feed>``: whether that row is live."""
+    rows = details.records(field).selectExpr(*details.key, field, "release_num AS detail_release")
+    joined = claims.join(rows, details.key, "left")
+    return joined.withColumn(f"has_{details.layout.feed}", came_in_time("detail_release")).drop("detail_release")
+
+
+def _with_facility_detail(claims: DataFrame, details: ServiceDetails) -> DataFrame:
+    joined = claims.join(details.facility.first_release("facility_release"), details.key)
+    return joined.where(came_in_time("facility_release")).drop("facility_release")
+
+
+def _with_procedure_service(claims: DataFrame, code_maps: CodeMaps) -> DataFrame:
+    services = code_maps.lookup("procedure", "proc_cd").withColumnRenamed("category2", "procedure_service")
+    return claims.join(services, "proc_cd", "left")
+
+
+def _ranked_lines(details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
+    lines = categorize_lines(details.revenue_lines.records("revenue_hcpcs_cd"), code_maps)
+    return lines.select(*details.key, "release_num", "revenue_cd", F.struct(*LINE_ORDER).alias("line"))
+
+
+def _top_line() -> dict[str, Column]:
+    return {"top_line": F.min("line")}
+
+
+def _line_counts() -> dict[str, Column]:
+    code = F.col("revenue_cd")
+    return {
+        "lines": F.count(code),
+        "service_lines": F.count_if(code != TOTAL_LINE),
+        "has_emergency_line": F.bool_or(code.isin(EMERGENCY_REVENUE_CODES)),
+    }
+
+
+def _procedure_summary() -> dict[str, Column]:
+    """The number of procedures, and the code that is first by sequence number; unnumbered ones come last."""
+    sequence = digits_as_int(F.col("seq_line_nbr"))
+    first = F.min_by("proc_cd", F.when(F.col("proc_cd").isNotNull(), F.struct(sequence.isNull(), sequence, "proc_cd")))
+    return {"procedures": F.count("proc_cd"), "proc_cd": first}
+
+
 def _category(level1: str, level2: Column, level3: Column, **counts: Column) -> Column:
     """The three levels and the three use counts as one value; a count that is not given is 0."""
-    levels = [level.alias(name) for name, level in zip(CATEGORIES, (F.lit(level1), level2, level3))]
-    return F.struct(*levels, *(counts.get(name, F.lit(0)).cast("int").alias(name) for name in USE_COUNTS))
+    levels = dict(zip(CATEGORIES, (F.lit(level1), level2, level3), strict=True))
+    use = {name: counts[name].cast("int") if name in counts else F.lit(0) for name in USE_COUNTS}
+    return F.struct(*named(levels | use))
 
 
 def _professional_category() -> Column:
     code, place = F.col("proc_cd"), F.col("place_of_service_cd")
-    service = F.coalesce("procedure_category", F.lit("OTHER"))
+    service = F.coalesce("procedure_service", F.lit("OTHER"))
     visit = F.coalesce(
         F.when(code.isin(TELEPHONE_CODES), "TELEPHONE_VISIT"),
-        _translate(place, VISIT_BY_PLACE),
+        translate(place, VISIT_BY_PLACE),
         F.lit("OTHER_OUTPATIENT_VISIT"),
     )
-    consult = F.coalesce(_translate(place, CONSULT_BY_PLACE), F.lit("OTHER_CONSULT"))
+    consult = F.coalesce(translate(place, CONSULT_BY_PLACE), F.lit("OTHER_CONSULT"))
     mental_health = F.when(code.startswith("H"), "COMMUNITY_HEALTH_PROF").otherwise("MENTAL_HEALTH_PROF")
     detail = (
         F.when(service == "OUTPATIENT_VISIT", visit)
@@ -151,9 +263,9 @@ def _professional_category() -> Column:
     return _category("NIPS", service, detail)
 
 
-def _outpatient_category(floor_at_zero: bool) -> Column:
+def _outpatient_category(floor_at_zero: bool = False) -> Column:
     # One line is taken to be the total line, unless it is the only one. A claim without lines so gets -1.
-    lines = F.coalesce("lines", F.lit(0))
+    lines = F.col("lines")
     services = F.when(lines == 1, 1).otherwise(lines - 1)
     return _category(
         "OUTPATIENT",
@@ -171,109 +283,13 @@ def _inpatient_category() -> Column:
         "INPATIENT",
         facility,
         F.when(F.col("has_emergency_line"), "EMERGENCY_IP").otherwise(F.concat(facility, F.lit("_IP"))),
-        service_count=F.coalesce("service_lines", F.lit(0)),
-        procedure_count=F.coalesce("procedures", F.lit(0)),
+        service_count=F.col("service_lines"),
+        procedure_count=F.col("procedures"),
         visit_inpatient_days=length_of_stay(F.col("service_from_dt"), F.col("service_thru_dt")),
     )
 
 
-def _mapped_procedures(details: ClaimDetails, code_maps: CodeMaps) -> DataFrame:
-    services = code_maps.lookup("procedure", "proc_cd").withColumnRenamed("category2", "procedure_category")
-    return details.procedure_summary().join(services, "proc_cd", "left")
-
-
-def _apply(claims: DataFrame, category: Column, code_maps: CodeMaps) -> DataFrame:
-    """Replace the category columns by ``category`` and its report category and visit, if it has them."""
-    claims = claims.drop(*CATEGORY_TYPES)
-    categorized = claims.withColumn("category", category).select(*claims.columns, "category.*")
+def _with_category(claims: DataFrame, category: Column, code_maps: CodeMaps) -> DataFrame:
+    """Replace the category columns by ``category``, with its report category and visit if it has them."""
+    categorized = claims.drop(*CATEGORY_TYPES).withColumn("category", category).select("*", "category.*")
     return categorized.join(code_maps.lookup("report"), CATEGORIES, "left")
-
-
-def categorize_professional(claims: DataFrame, details: ClaimDetails, code_maps: CodeMaps) -> DataFrame:
-    """Classify the claims that have professional detail and a procedure, whatever their record type."""
-    key = list(details.key)
-    rows = claims.join(details.places(), key).join(_mapped_procedures(details, code_maps), key)
-    return _apply(rows, _professional_category(), code_maps).select(
-        "pk", "proc_cd", "place_of_service_cd", *CATEGORIES, "report_category", "visit"
-    )
-
-
-def facility_claims(claims: DataFrame, details: ClaimDetails, record_type: str) -> DataFrame:
-    """The inpatient (``I``) or outpatient (``O``) claims that have facility detail, with their bill type."""
-    return claims.where(F.col("record_id_cd") == record_type).join(details.bill_types(), list(details.key))
-
-
-def categorize_outpatient(
-    claims: DataFrame, details: ClaimDetails, code_maps: CodeMaps, floor_at_zero: bool = False
-) -> DataFrame:
-    """Classify outpatient facility claims by their most important revenue line, and count their services."""
-    rows = facility_claims(claims, details, "O").join(details.revenue_summary(code_maps), list(details.key), "left")
-    return _apply(rows, _outpatient_category(floor_at_zero), code_maps).select(
-        "pk", *CATEGORIES, "report_category", "visit", "service_count"
-    )
-
-
-def categorize_outpatient_lines(claims: DataFrame, details: ClaimDetails, code_maps: CodeMaps) -> DataFrame:
-    """Classify every revenue line of the outpatient facility claims."""
-    lines = details.revenue_lines.join(facility_claims(claims, details, "O"), list(details.key), "left_semi")
-    return categorize_lines(lines, code_maps).select(
-        "pk",
-        "seq_line_nbr",
-        "revenue_cd",
-        "revenue_hcpcs_cd",
-        "revenue_total_charge_amt",
-        "category2",
-        "category3",
-        "category2_rank",
-        "category3_rank",
-        "decided_by",
-    )
-
-
-def categorize_inpatient(claims: DataFrame, details: ClaimDetails, code_maps: CodeMaps) -> DataFrame:
-    """Classify inpatient claims by facility and emergency origin, and count services, procedures and days."""
-    key = list(details.key)
-    rows = (
-        facility_claims(claims, details, "I")
-        .join(details.revenue_summary(code_maps), key, "left")
-        .join(details.procedure_summary(), key, "left")
-    )
-    return _apply(rows, _inpatient_category(), code_maps).select("pk", *CATEGORY_TYPES)
-
-
-def categorize(claims: DataFrame, details: ClaimDetails, code_maps: CodeMaps, floor_at_zero: bool = False) -> DataFrame:
-    """Set the category columns of every claim in one pass: as professional, else outpatient, else inpatient.
-
-    A claim that lacks the details for all three stays, with nulls. ``floor_at_zero`` counts 0 services
-    instead of -1 for an outpatient claim without revenue lines.
-    """
-    key = list(details.key)
-    rows = (
-        claims.join(details.places(), key, "left")
-        .join(details.bill_types(), key, "left")
-        .join(_mapped_procedures(details, code_maps), key, "left")
-        .join(details.revenue_summary(code_maps), key, "left")
-    )
-    facility_type = F.when(F.col("has_facility"), F.col("record_id_cd"))
-    category = (
-        F.when(F.col("has_professional") & (F.col("procedures") > 0), _professional_category())
-        .when(facility_type == "O", _outpatient_category(floor_at_zero))
-        .when(facility_type == "I", _inpatient_category())
-    )
-    return _apply(rows, category, code_maps).select(*dict.fromkeys([*claims.columns, *CATEGORY_TYPES]))
-
-
-def is_pending() -> Column:
-    """Whether a staged claim has no category yet."""
-    return F.col("category1").isNull()
-
-
-def categorize_pending(claims: DataFrame, details: ClaimDetails, code_maps: CodeMaps) -> DataFrame:
-    """Categorize the staged claims that have no category yet. A categorized claim is never revisited."""
-    return claims.where(~is_pending()).unionByName(categorize(claims.where(is_pending()), details, code_maps))
-
-
-def as_newly_staged(claims: DataFrame) -> DataFrame:
-    """Add the columns that later steps fill in: no category, one encounter each and no newborn flag."""
-    blanks = {name: F.lit(None).cast(data_type) for name, data_type in CATEGORY_TYPES.items()}
-    return claims.withColumns({**blanks, "encounter": F.lit(1), "prematurity_flag": F.lit(0)})

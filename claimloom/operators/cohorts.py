@@ -7,9 +7,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import named
 from claimloom.functions.money import ratio
 from claimloom.functions.values import flag
-from claimloom.sources.code_maps import PREGNANCY_RULES, PRIMARY_RULES, CodeMaps
+from claimloom.operators.details import Details
+from claimloom.schema.code_maps import PREGNANCY_RULES, PRIMARY_RULES, RULE_MAPS
 
 # The flag column of each rule group.
 CONDITIONS = {
@@ -21,6 +23,7 @@ CONDITIONS = {
     "SCD": "scd",
 }
 PREGNANCY_GROUPS = {"Antenatal_care": "antenatal_care", "Delivery": "delivery", "Abortive": "abortive"}
+# The roster columns that the cohort tables repeat.
 PATIENT_COLUMNS = ["recipient_id", "program_age", "gender", "program_date"]
 MAX_PREMATURITY_AGE = 3
 MIN_PREGNANCY_AGE = 11
@@ -61,46 +64,97 @@ def diagnosis_counts(diagnoses: DataFrame) -> DataFrame:
     return diagnoses.groupBy("recipient_id", "diag_cd", "icd_version").agg(F.count("*").alias("icd_count"))
 
 
+def only_ruled_codes(diagnoses: Details, rules: DataFrame) -> Details:
+    """The few diagnoses whose code has a rule, picked out in the scan."""
+    return diagnoses.transform(lambda rows: rows.join(rules, "diag_cd", "left_semi"))
+
+
+def blur_other_codes(diagnoses: Details, rules: DataFrame) -> Details:
+    """All diagnoses, with null for each code that has no rule.
+
+    Those rows then only show that their claim has a diagnosis, and merge into one before the shuffle.
+    """
+    has_rule = F.col("diag_cd").isin(rules.select("diag_cd"))
+    code = {name: F.when(F.col("has_rule"), F.col(name)) for name in ("diag_cd", "diag_prefix_cd", "icd_version")}
+    return diagnoses.transform(lambda rows: rows.withColumn("has_rule", has_rule).withColumns(code))
+
+
 def count_evidence(diagnoses: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``inclusions`` and ``exclusions`` per patient, rule group and any further columns.
 
-    The semi join looks redundant, but Spark can push it below the joins and aggregates that made
-    ``diagnoses``, so that only the few codes that have a rule are ever shuffled.
+    Diagnoses without a rule fall into a null group.
     """
+    effect = F.col("incl_excl")
     return (
-        diagnoses.join(rules, "diag_cd", "left_semi")
-        .join(rules, "diag_cd")
+        diagnoses.join(rules, "diag_cd", "left")
         .groupBy("recipient_id", "map_name", "group_name", *by)
-        .agg(F.sum("includes").alias("inclusions"), F.sum("excludes").alias("exclusions"))
+        .agg(F.count_if(effect == "I").alias("inclusions"), F.count_if(effect == "E").alias("exclusions"))
     )
 
 
-def cohort_evidence(diagnoses: DataFrame, rules: DataFrame, criteria: CohortCriteria = STANDARD_CRITERIA) -> DataFrame:
+def cohort_evidence(diagnoses: Details, rules: DataFrame, criteria: CohortCriteria = STANDARD_CRITERIA) -> DataFrame:
     """The evidence, its ``ratio`` and ``is_member`` for each patient and rule group with any evidence."""
-    return count_evidence(diagnoses, rules).withColumns({"ratio": inclusion_ratio(), "is_member": criteria.is_met()})
+    evidence = count_evidence(only_ruled_codes(diagnoses, rules).live(), rules)
+    return evidence.withColumns({"ratio": inclusion_ratio(), "is_member": criteria.is_met()})
 
 
-def cohort_flags(
-    roster: DataFrame,
-    diagnoses: DataFrame,
-    rules: DataFrame,
-    columns: Mapping[str, str],
-    criteria: CohortCriteria = STANDARD_CRITERIA,
+def with_cohorts(
+    roster: DataFrame, diagnoses: Details, rules: DataFrame, criteria: CohortCriteria = STANDARD_CRITERIA
 ) -> DataFrame:
-    """Every roster patient with one 0/1 column per rule group; ``columns`` names the column of each group."""
-    patients = roster.select(*PATIENT_COLUMNS)
-    if not columns:
-        return patients
-    members = count_evidence(diagnoses, rules).where(criteria.is_met())
-    flags = [F.max(flag(F.col("group_name") == group)).alias(column) for group, column in columns.items()]
-    flagged = patients.join(members.groupBy("recipient_id").agg(*flags), "recipient_id", "left")
-    return flagged.fillna(0, list(columns.values()))
+    """Add a column per rule table that lists the groups a patient belongs to; null without any of ``diagnoses``.
+
+    One pass over the diagnoses decides all groups of all rule tables.
+    """
+    group = F.when(criteria.is_met(), F.col("group_name"))
+    groups = {name: F.collect_list(F.when(F.col("map_name") == name, group)) for name in RULE_MAPS}
+    memberships = count_evidence(diagnoses.live(), rules).groupBy("recipient_id").agg(*named(groups))
+    return roster.join(memberships, "recipient_id", "left")
+
+
+def cohort_flags(patients: DataFrame, map_name: str, columns: Mapping[str, str]) -> DataFrame:
+    """Turn the cohorts of one rule table into a 0/1 column each; ``columns`` names the column of each group."""
+    flags = {column: flag(F.array_contains(map_name, group)) for group, column in columns.items()}
+    return patients.withColumns(flags).drop(*RULE_MAPS)
+
+
+def condition_flags(patients: DataFrame) -> DataFrame:
+    """The six chronic-condition flags of patients with their cohorts."""
+    prematurity = F.when(has_outgrown_prematurity(), 0).otherwise(F.col("prematurity"))
+    return cohort_flags(patients, PRIMARY_RULES, CONDITIONS).withColumn("prematurity", prematurity)
+
+
+def primary_conditions(patients: DataFrame) -> DataFrame:
+    """The condition flags, ``icd_list`` ('1' with any diagnosis) and the one label that a patient is reported under.
+
+    The cohorts must come from all diagnoses, and not only from those that have a rule.
+    """
+    label = (
+        F.when(~F.col("is_diagnosed"), "NA")
+        .when(F.col("scd") == 1, "SCD")
+        .when(F.col("prematurity") == 1, "Prematurity")
+        .when(F.greatest("epilepsy", "brain_injury") == 1, "Neurological")
+        .when(F.col("diabetes") == 1, "Diabetes")
+        .when(F.col("asthma") == 1, "Asthma")
+        .otherwise("Other")
+    )
+    return (
+        condition_flags(patients.withColumn("is_diagnosed", F.col(PRIMARY_RULES).isNotNull()))
+        .withColumns({"icd_list": flag(F.col("is_diagnosed")).cast("string"), "diagnosis_category": label})
+        .drop("is_diagnosed")
+    )
+
+
+def pregnancy_flags(patients: DataFrame) -> DataFrame:
+    """Three pregnancy-related flags of patients with their cohorts, and ``preg_flag`` where age and gender agree."""
+    is_plausible = (F.col("program_age") >= MIN_PREGNANCY_AGE) & (F.col("gender") == "Female")
+    is_pregnant = (F.greatest(*PREGNANCY_GROUPS.values()) == 1) & is_plausible
+    return cohort_flags(patients, PREGNANCY_RULES, PREGNANCY_GROUPS).withColumn("preg_flag", flag(is_pregnant))
 
 
 def flag_columns(groups: Iterable[str]) -> dict[str, str]:
     """A safe and distinct column name for each group name found in a rule table."""
     columns: dict[str, str] = {}
-    taken = {*PATIENT_COLUMNS, "release_num"}
+    taken = {*PATIENT_COLUMNS, *RULE_MAPS, "release_num"}
     for group in groups:
         name = re.sub(r"[^0-9a-z]+", "_", group.lower()).strip("_") or "group"
         while name in taken:
@@ -116,46 +170,3 @@ def flags_by_group(flags: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     values = F.array(*columns.values()).cast("array<int>")
     pairs = F.explode(F.map_from_arrays(groups, values)).alias("group_name", "flag")
     return flags.select("recipient_id", pairs, "release_num")
-
-
-def diagnosis_label() -> Column:
-    """The one condition that a patient is reported under, by priority."""
-    return (
-        F.when(F.col("icd_list") == "0", "NA")
-        .when(F.col("scd") == 1, "SCD")
-        .when(F.col("prematurity") == 1, "Prematurity")
-        .when(F.greatest("epilepsy", "brain_injury") == 1, "Neurological")
-        .when(F.col("diabetes") == 1, "Diabetes")
-        .when(F.col("asthma") == 1, "Asthma")
-        .otherwise("Other")
-    )
-
-
-def primary_conditions(
-    roster: DataFrame,
-    diagnoses: DataFrame,
-    code_maps: CodeMaps,
-    diagnosed: DataFrame | None = None,
-    criteria: CohortCriteria = STANDARD_CRITERIA,
-) -> DataFrame:
-    """Six chronic-condition flags and one label per roster patient; ``icd_list`` is '1' with any diagnosis.
-
-    ``diagnosed`` may name the patients with any diagnosis where that is cheaper than going by ``diagnoses``.
-    """
-    flags = cohort_flags(roster, diagnoses, code_maps.rules(PRIMARY_RULES), CONDITIONS, criteria)
-    listed = (diagnoses if diagnosed is None else diagnosed).select("recipient_id").distinct()
-    prematurity = F.when(has_outgrown_prematurity(), 0).otherwise(F.col("prematurity"))
-    return (
-        flags.join(listed.withColumn("icd_list", F.lit("1")), "recipient_id", "left")
-        .withColumns({"prematurity": prematurity, "icd_list": F.coalesce("icd_list", F.lit("0"))})
-        .withColumn("diagnosis_category", diagnosis_label())
-    )
-
-
-def pregnancy_flags(
-    roster: DataFrame, diagnoses: DataFrame, code_maps: CodeMaps, criteria: CohortCriteria = STANDARD_CRITERIA
-) -> DataFrame:
-    """Three pregnancy-related flags per roster patient, and ``preg_flag`` where age and gender agree."""
-    flags = cohort_flags(roster, diagnoses, code_maps.rules(PREGNANCY_RULES), PREGNANCY_GROUPS, criteria)
-    is_plausible = (F.col("program_age") >= MIN_PREGNANCY_AGE) & (F.col("gender") == "Female")
-    return flags.withColumn("preg_flag", flag((F.greatest(*PREGNANCY_GROUPS.values()) == 1) & is_plausible))

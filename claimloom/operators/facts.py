@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import month_window
 from claimloom.operators.categories import USE_COUNTS
-from claimloom.operators.skew import HotKeys
+from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import materialize
-from claimloom.sources.code_maps import CATEGORIES
+from claimloom.schema.code_maps import CATEGORIES
 
 NEWBORN_DAYS = 90
 RETENTION_MONTHS = 24
@@ -72,10 +72,10 @@ def patient_limits(patients: DataFrame, calendar: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PatientTimelines:
-    """Places claims against their patient's :func:`patient_limits`, spreading out patients with very many."""
+    """Places claims against their patient's :func:`patient_limits`."""
 
     limits: DataFrame
-    hot_patients: HotKeys
+    by_patient: BalancedJoin
 
     def materialized(self) -> Self:
         """The same timelines with the limits computed once, for jobs that use them several times."""
@@ -88,7 +88,7 @@ class PatientTimelines:
         """
         day = F.col("service_from_dt")
         is_newborn, is_expired = ~is_fill() & (day <= F.col("newborn_until")), day < F.col("retained_from")
-        return self.hot_patients.join(rows, self.limits, "pk", "left").select(
+        return self.by_patient.join(rows, self.limits, "pk", "left").select(
             *rows.columns,
             F.when(is_newborn, "newborn").when(is_expired, "retention").alias("reason"),
             F.when(is_newborn, F.col("newborn_until")).when(is_expired, F.col("retained_from")).alias("limit_date"),

@@ -8,16 +8,16 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import union_all
 from claimloom.functions.money import total
-from claimloom.operators.records import union_all
-from claimloom.operators.skew import ROWS_PER_SLICE, HotKeys
+from claimloom.operators.skew import ROWS_PER_SLICE, BalancedJoin
 from claimloom.runtime import materialize
 
 
 def _with_least_neighbour(links: DataFrame, end: str, other_end: str, salted: bool) -> DataFrame:
     """Add ``least``: the least node that the link's ``end`` points to, or that end itself."""
     least = links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
-    joined = HotKeys(links, [end]).join(links, least, other_end, "left") if salted else links.join(least, end, "left")
+    joined = BalancedJoin([end], links).join(links, least, other_end, "left") if salted else links.join(least, end, "left")
     return joined.withColumn("least", F.coalesce("least", end))
 
 

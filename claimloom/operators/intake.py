@@ -1,34 +1,43 @@
-"""From delivered lines to the records that a raw table does not hold yet."""
-
-from collections.abc import Sequence
+"""From delivered lines to typed records, and on to those that a raw table does not hold yet."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.values import field_text, parse_value
 from claimloom.operators.ordering import with_positions
-from claimloom.operators.records import new_records
-from claimloom.sources.feeds import parse_lines
-from claimloom.sources.layouts import Layout
+from claimloom.operators.records import first_rows, new_records
+from claimloom.schema.layouts import Layout
+
+DELIVERY_ORDER = ["release_num", "line_id"]
 
 
-def unstored_records(
-    lines: DataFrame, layout: Layout, stored: DataFrame, values: Sequence[str] | None = None
-) -> DataFrame:
-    """The parsed first line, by release and then position, of each record key that ``stored`` lacks.
+def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """One typed record, with its ``line_id`` and ``release_num``, per line of the layout's feed.
 
-    ``values`` limits the non-key fields that are parsed.
+    No line is refused: a short one gives blank fields, and a malformed date or number gives null.
     """
-    records, order = parse_lines(lines, layout), ["release_num", "line_id"]
-    if values is not None:
-        records = records.select(*order, *layout.record_key, *values)
-    return new_records(records, stored, layout.record_key, order)
+    line = F.col("line_text")
+    texts = [field_text(line, start, field.width).alias(field.name) for field, start in layout.positions]
+    values = {field.name: parse_value(F.col(field.name), field.data_type) for field in layout.fields if field.is_typed}
+    return lines.where(F.col("feed") == layout.feed).select("line_id", "release_num", *texts).withColumns(values)
+
 
+def first_deliveries(records: DataFrame, layout: Layout, stored: DataFrame | None = None) -> DataFrame:
+    """Each parsed record once, from the first line that brought it, unless ``stored`` holds its record key."""
+    if stored is None:
+        return first_rows(records, layout.record_key, DELIVERY_ORDER)
+    return new_records(records, stored, layout.record_key, DELIVERY_ORDER)
 
-def number_records(records: DataFrame, layout: Layout, stored: DataFrame) -> DataFrame:
-    """Give new headers or fills consecutive numbers above all stored ones, by release and then record key.
+
+def number_records(records: DataFrame, layout: Layout, highest: int) -> DataFrame:
+    """Give new headers or fills the consecutive numbers after ``highest``, by release and then record key.
 
     The order depends on the records alone, so the numbers are the same however the input was split.
     """
-    highest = stored.agg(F.greatest(F.max(layout.number), F.lit(0))).scalar()
     placed = with_positions(records, ["release_num", *layout.record_key])
-    return placed.select((highest + F.col("position")).alias(layout.number), *records.columns)
+    return placed.select((F.col("position") + highest).alias(layout.number), *records.columns)
+
+
+def highest_number(stored: DataFrame, layout: Layout) -> int:
+    """The highest number among stored headers or fills, 0 without any."""
+    return stored.agg(F.max(layout.number)).first()[0] or 0

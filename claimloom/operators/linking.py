@@ -1,68 +1,41 @@
-"""Tying detail rows and adjustments to the claim headers that they belong to."""
+"""Tying every raw detail row and adjustment, live or not, to the claim header that it belongs to."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import union_all
 from claimloom.functions.money import total
-from claimloom.operators.records import first_copies, union_all
-from claimloom.operators.settlement import accepted, is_accepted
-from claimloom.operators.skew import HotKeys
-from claimloom.sources.code_maps import CodeMaps
-from claimloom.sources.layouts import ACCEPTED_KEY, CLAIM_KEY, MAIN_CLAIMS, Layout
+from claimloom.operators.records import first_copies
+from claimloom.operators.settlement import is_accepted, with_status
+from claimloom.operators.skew import BalancedJoin
+from claimloom.schema.catalog import raw_table
+from claimloom.schema.layouts import ACCEPTED_KEY, CLAIM_KEY, MAIN_CLAIMS, Layout
 
 
-def attach_to_claims(details: DataFrame, claims: DataFrame) -> DataFrame:
-    """The accepted detail rows that came with or before one of ``claims``, with its ``pk`` and ``claim_release``.
+def link_to_claims(records: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add the columns of each record's accepted claim, with its release as ``claim_release``; null without one."""
+    return records.join(claims.withColumnRenamed("release_num", "claim_release"), list(ACCEPTED_KEY), "left")
 
-    A claim is staged once, with the details known by then, so later ones never count.
-    """
-    owners = claims.select(*ACCEPTED_KEY, "pk", F.col("release_num").alias("claim_release"))
-    return details.join(owners, list(ACCEPTED_KEY)).where(F.col("release_num") <= F.col("claim_release"))
-
-
-def live_details(
-    details: DataFrame, layout: Layout, claims: DataFrame, values: Sequence[str] | None = None
-) -> DataFrame:
-    """The first copies in a raw detail table that count for ``claims``; ``values`` limits the non-key fields."""
-    return attach_to_claims(first_copies(accepted(details), layout, values), claims)
-
-
-def claims_with_details(details: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row per claim that has any live row in a raw detail table, found without deduplicating the rows."""
-    earliest = accepted(details).groupBy(*ACCEPTED_KEY).agg(F.min("release_num").alias("release_num"))
-    return attach_to_claims(earliest, claims)
 
-
-def add_diagnosis_groups(diagnoses: DataFrame, code_maps: CodeMaps) -> DataFrame:
-    """Set ``ccs_category`` and ``chronic_indicator`` by code and version; a row that has a group keeps it."""
-    grouper = code_maps.lookup("grouper", code_as="diag_cd")
-    key, values = ["diag_cd", "icd_version"], ["ccs_category", "chronic_indicator"]
-    if "ccs_category" not in diagnoses.columns:
-        return diagnoses.join(grouper, key, "left").select(*diagnoses.columns, *values)
-    applies = F.col("ccs_category").isNull() & F.col("entry").isNotNull()
-    return (
-        diagnoses.join(grouper.select(*key, F.struct(*values).alias("entry")), key, "left")
-        .withColumns({name: F.when(applies, F.col(f"entry.{name}")).otherwise(F.col(name)) for name in values})
-        .select(*diagnoses.columns)
-    )
+def _claim_keys(layout: Layout, rows: DataFrame) -> DataFrame:
+    keyed = rows if "rejection_status_cd" in layout.names else with_status(rows)
+    return keyed.select(F.lit(raw_table(layout).name).alias("table_name"), *CLAIM_KEY, "release_num")
 
 
-def _linked_counts(tables: Mapping[str, DataFrame], headers: DataFrame) -> DataFrame:
+def _linked_counts(tables: Mapping[Layout, DataFrame], headers: DataFrame) -> DataFrame:
     """Rows per table, claim key and release, with the ``pk`` and ``header_release`` of the key's header.
 
     Counting comes first, so a key with very many rows joins as a few. Undated keys cannot match and are
     still spread by their other four fields.
     """
-    keys = union_all(
-        rows.select(F.lit(name).alias("table_name"), *CLAIM_KEY, "release_num") for name, rows in tables.items()
-    )
-    firsts = first_copies(headers, MAIN_CLAIMS, values=()).withColumnRenamed("release_num", "header_release")
+    keys = union_all(_claim_keys(layout, rows) for layout, rows in tables.items())
+    firsts = first_copies(headers, MAIN_CLAIMS).select(*CLAIM_KEY, "pk", F.col("release_num").alias("header_release"))
     return keys.groupBy(*keys.columns).count().join(firsts, list(CLAIM_KEY), "left")
 
 
-def link_report(tables: Mapping[str, DataFrame], headers: DataFrame) -> DataFrame:
+def link_report(tables: Mapping[Layout, DataFrame], headers: DataFrame) -> DataFrame:
     """Per table and claim key: its header of any status, its rows, and how many came after the header."""
     is_late = F.col("release_num") > F.col("header_release")
     return (
@@ -72,20 +45,21 @@ def link_report(tables: Mapping[str, DataFrame], headers: DataFrame) -> DataFram
     )
 
 
-def prune_details(details: DataFrame, keep: DataFrame) -> DataFrame:
-    """All rows, resends and late ones too, of the accepted claims in ``keep``, with their ``pk``.
-
-    The copies of one row are all alike, so the only thing to spread them by is where they were read.
-    """
-    rows = details.drop("pk").where(is_accepted())
-    kept = HotKeys(rows, ACCEPTED_KEY).join(rows, keep.select(*ACCEPTED_KEY, "pk"), F.spark_partition_id())
-    return kept.select("pk", *rows.columns)
-
-
-def count_unlinked(tables: Mapping[str, DataFrame], headers: DataFrame) -> DataFrame:
+def count_unlinked(tables: Mapping[Layout, DataFrame], headers: DataFrame) -> DataFrame:
     """Per table and release: its ``input_rows``, and the ``unlinked_rows`` that have no header of any status."""
     return (
         _linked_counts(tables, headers)
         .groupBy("table_name", "release_num")
         .agg(total("count").alias("input_rows"), total("count", F.col("pk").isNull()).alias("unlinked_rows"))
     )
+
+
+def rows_of_claims(details: DataFrame, claims: DataFrame, claim_count: int | None = None) -> DataFrame:
+    """All rows of a stored detail table, resends and late ones too, that belong to some accepted claims.
+
+    Each gets its claim's ``pk``. The copies of one row are all alike, so the only thing to spread them by is
+    the file split that they were read from.
+    """
+    rows = details.drop("pk").where(is_accepted())
+    by_claim = BalancedJoin(ACCEPTED_KEY, rows, claim_count)
+    return by_claim.join(rows, claims.select(*ACCEPTED_KEY, "pk"), F.spark_partition_id()).select("pk", *rows.columns)

@@ -1,4 +1,4 @@
-"""Ranks, running totals and medians over groups that are too large for one task."""
+"""Ranks, running totals and medians over a few groups that are each too large for one task."""
 
 from collections.abc import Sequence
 
@@ -7,30 +7,60 @@ from pyspark.sql import functions as F
 
 from claimloom.runtime import materialize
 
+ROWS_PER_BLOCK = 100_000
 
-def with_positions(
-    rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (), amount: str | None = None
-) -> DataFrame:
-    """Add each row's ``position`` from 1 within its group, and the ``group_size``.
 
-    With ``amount``, also add its ``running_total`` and ``group_total``. The rows are cut into sorted
-    ranges of about equal size; each range is numbered on its own and shifted by the totals of the ranges
-    before it. Where the cuts fall does not change the result as long as ``order`` has no ties.
-    """
-    labels = {"_group": F.struct(*group) if group else F.lit(0), "_range": F.spark_partition_id()}
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumns(labels))
-    measures = [("position", "group_size", F.lit(1))]
-    if amount:
-        measures.append(("running_total", "group_total", F.coalesce(amount, F.lit(0))))
+def number_runs(rows: DataFrame, run: Column, group: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``position`` from 1 within its group, and the ``group_size``, to rows that are in order.
 
+    The rows of a group that share a value of ``run``, such as a file split, must follow each other in one
+    partition. Each run is numbered where it lies and shifted by the sizes of the runs before it, so no row
+    is shuffled. What is broadcast has one row per run.
+    """
+    labels = {"_group": F.struct(*group) if group else F.lit(0), "_run": run}
+    placed = materialize(rows.withColumns({**labels, "_ordinal": F.monotonically_increasing_id()}))
+    runs = placed.groupBy(*labels).agg(F.count("*").alias("size"), F.max("_ordinal").alias("last_ordinal"))
     whole_group = Window.partitionBy("_group")
-    in_range = Window.partitionBy(*labels).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = ranged.groupBy(*labels).agg(*(F.sum(value).alias(running) for running, _, value in measures))
-    for running, whole, _ in measures:
-        before = F.sum(running).over(whole_group.orderBy("_range")) - F.col(running)
-        offsets = offsets.withColumns({running: before, whole: F.sum(running).over(whole_group)})
-    shifted = {running: F.col(running) + F.sum(value).over(in_range) for running, _, value in measures}
-    return ranged.join(offsets, list(labels)).withColumns(shifted).drop(*labels)
+    shifts = runs.select(
+        *labels,
+        (F.sum("size").over(whole_group.orderBy("_run")) - F.col("last_ordinal")).alias("_shift"),
+        F.sum("size").over(whole_group).alias("group_size"),
+    )
+    shifted = placed.join(F.broadcast(shifts), list(labels))
+    return shifted.withColumn("position", F.col("_ordinal") + F.col("_shift")).drop(*labels, "_ordinal", "_shift")
+
+
+def with_positions(rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``position`` from 1 by ``order`` within its group, and the ``group_size``.
+
+    The rows are cut into sorted ranges of about equal size. Where the cuts fall does not change the result,
+    as long as ``order`` has no ties.
+    """
+    ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    return number_runs(ranges, F.spark_partition_id(), group)
+
+
+def with_running_total(
+    rows: DataFrame, amount: str, group: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """Add the ``running_total`` of an amount by ``position``, and its ``group_total``; groups must not be null.
+
+    Each block of positions is summed on its own and shifted by the totals of the blocks before it.
+    """
+    block = [*group, "_block"]
+    blocks = rows.withColumn("_block", F.floor(F.col("position") / rows_per_block))
+    whole_group = Window.partitionBy(*group)
+    shifts = (
+        blocks.groupBy(*block)
+        .agg(F.sum(amount).alias("_sum"))
+        .select(
+            *block,
+            F.sum("_sum").over(whole_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_shift"),
+            F.sum("_sum").over(whole_group).alias("group_total"),
+        )
+    )
+    running = F.coalesce("_shift", F.lit(0)) + F.sum(amount).over(Window.partitionBy(*block).orderBy("position"))
+    return blocks.join(shifts, block).select(*rows.columns, running.alias("running_total"), "group_total")
 
 
 def middle_mean(value: str, first: Column, last: Column, size: Column) -> Column:

@@ -1,59 +1,43 @@
-"""Whole-record operations: dropping resends, fitting rows to a schema and combining tables."""
+"""Keeping each record once, however often it was sent.
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+All of these combine copies before the shuffle, so a record with any number of copies sends one row per task.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
-
-from claimloom.functions.values import constant
-from claimloom.sources.layouts import Layout
-
-
-def empty_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows, in a form that the optimizer removes from any plan."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:
-    """A short list of records, such as one per release, as a table inside the plan; absent fields are null."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), ArrayType(struct))))
+from collections.abc import Collection, Sequence
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+from claimloom.functions.frames import union_all
+from claimloom.schema.layouts import Layout
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order; null keys are equal.
-
-    Spark applies the limit before the shuffle too, so a key with any number of rows sends one per task.
-    """
+    """The first row of each key in the given order; null keys are equal."""
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def first_copies(rows: DataFrame, layout: Layout, values: Sequence[str] | None = None) -> DataFrame:
+def first_copies(rows: DataFrame, layout: Layout, values: Collection[str] | None = None) -> DataFrame:
     """Each record of a raw table once: from its lowest release, and there the least row, nulls last.
 
-    Key fields that the caller has fixed by a filter may be left out of ``rows``. With ``values``, the
-    result holds only the key, ``release_num`` and those fields, and the scan skips every field that
-    cannot change which of their values comes first.
+    Key fields that the caller has fixed by a filter may be left out of ``rows``. Copies without a number are
+    compared field by field. ``values`` names the non-key fields that the caller needs of them, so that the
+    fields after the last of those are not read at all.
     """
     key = [name for name in layout.record_key if name in rows.columns]
-    others = [name for name in layout.names if name not in layout.record_key]
-    wanted = others if values is None else [name for name in others if name in values]
     if layout.number:
-        tie_break, wanted = [layout.number], [layout.number, *wanted]
-    elif wanted:
-        tie_break = others[: others.index(wanted[-1]) + 1]
-    else:
-        return rows.groupBy(*key).agg(F.min("release_num").alias("release_num"))
-    firsts = first_rows(rows, key, ["release_num", *map(F.asc_nulls_last, tie_break)])
-    return firsts if values is None else firsts.select(*key, *wanted, "release_num")
+        return first_rows(rows, key, ["release_num", layout.number])
+
+    fields = layout.value_fields
+    while fields and values is not None and fields[-1].name not in values:
+        fields.pop()
+    copies, first_release = rows.groupBy(*key), F.min("release_num").alias("release_num")
+    if not fields:
+        return copies.agg(first_release)
+    order = ", ".join(f"{field.name} IS NULL, {field.name}" if field.is_typed else field.name for field in fields)
+    firsts = copies.agg(first_release, F.expr(f"min(struct(release_num, {order})) AS first_copy"))
+    return firsts.selectExpr(*key, *(f"first_copy.{field.name}" for field in fields), "release_num")
 
 
 def new_records(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -65,15 +49,10 @@ def new_records(incoming: DataFrame, stored: DataFrame, key: Sequence[str], orde
     record = F.struct(*(name for name in incoming.columns if name not in key)).alias("_record")
     contenders = union_all([incoming.select(*key, record), stored.select(*key)])
     winners = first_rows(contenders, key, [F.asc_nulls_first(f"_record.{name}") for name in order])
-    return winners.where(F.col("_record").isNotNull()).select(*key, "_record.*").select(*incoming.columns)
+    return winners.where("_record IS NOT NULL").select(*key, "_record.*").select(*incoming.columns)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows whose key is not among them."""
-    return union_all([incoming, stored.join(incoming, list(key), "left_anti")])
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Fit rows to a table by shared column names: other columns are dropped or null, and NaN becomes null."""
-    floats = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]
-    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats}).to(schema.toNullable())
+    """The incoming rows, and the stored rows whose key is not among them; null keys are equal."""
+    both = union_all([incoming, stored.withColumn("_stored", F.lit(True))])
+    return first_rows(both, key, [F.asc_nulls_first("_stored")]).drop("_stored")

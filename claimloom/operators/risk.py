@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import LOOKBACK_MONTHS, in_lookback, lookback_start
 from claimloom.functions.values import constant
-from claimloom.sources.tables import Release
+from claimloom.schema.releases import Release
 
 CURRENT = "Current"
 # The roster column of each anchor; the date of the release itself is the anchor named Current.

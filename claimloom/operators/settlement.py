@@ -4,6 +4,7 @@ A claim is *live* if it was accepted, has an adjudication date and was never voi
 was never voided. Of a record that was sent several times, only the first copy counts.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.money import PRICE
 from claimloom.operators.records import first_copies
-from claimloom.sources.layouts import ACCEPTED_KEY, ACCEPTED_STATUS, ADJUSTMENTS, MAIN_CLAIMS, PHARMACY
+from claimloom.schema.layouts import ACCEPTED_KEY, ACCEPTED_STATUS, ADJUSTMENTS, MAIN_CLAIMS, PHARMACY
 
+# The values of void_ind that have an effect.
 VOID = "Y"
 CORRECTION = ""
 # Immunization claims can carry these stand-in encounter prices, which were never paid.
@@ -30,7 +32,12 @@ def accepted(rows: DataFrame) -> DataFrame:
 
     Leaving the status out lets claims, details and adjustments share one partitioning.
     """
-    return rows.where(is_accepted() & F.col("adjudicated_dt").isNotNull()).drop("rejection_status_cd")
+    return rows.where(is_accepted()).where("adjudicated_dt IS NOT NULL").drop("rejection_status_cd")
+
+
+def with_status(rows: DataFrame) -> DataFrame:
+    """Put back the status that :func:`accepted` left out."""
+    return rows.withColumn("rejection_status_cd", F.lit(ACCEPTED_STATUS))
 
 
 def accepted_claims(headers: DataFrame) -> DataFrame:
@@ -38,6 +45,11 @@ def accepted_claims(headers: DataFrame) -> DataFrame:
     return first_copies(accepted(headers), MAIN_CLAIMS)
 
 
+def voids(adjustments: DataFrame, key: Sequence[str] = ACCEPTED_KEY) -> DataFrame:
+    """The key of each voided claim or fill, with the ``void_release`` that first voided it."""
+    return adjustments.where(F.col("void_ind") == VOID).groupBy(*key).agg(F.min("release_num").alias("void_release"))
+
+
 def summarize_adjustments(adjustments: DataFrame) -> DataFrame:
     """Per claim or fill: its first ``void_release``, its latest ``correction`` and its ``adjustments`` count.
 
@@ -58,9 +70,8 @@ def summarize_adjustments(adjustments: DataFrame) -> DataFrame:
 
 def has_placeholder_price() -> Column:
     """Whether a medical claim is an immunization with a stand-in price."""
-    return F.col("encounter_price_amt").isin(*PLACEHOLDER_PRICES) & F.col("catg_of_service_cd").isin(
-        *IMMUNIZATION_SERVICES
-    )
+    is_immunization = F.col("catg_of_service_cd").isin(*IMMUNIZATION_SERVICES)
+    return is_immunization & F.col("encounter_price_amt").isin(*PLACEHOLDER_PRICES)
 
 
 def billed_price(is_placeholder: Column) -> Column:
@@ -73,7 +84,7 @@ def settle(records: DataFrame, adjustments: DataFrame, *, medical: bool) -> Data
     """Give each claim or fill its ``adjusted_price_amt``, ``price_rule``, ``void_release`` and ``adjustments``.
 
     A correction beats every other rule, even if its amount is null. Only ``medical`` claims have
-    placeholder prices. Records that were settled before are settled afresh.
+    placeholder prices. Records that were priced before are priced afresh.
     """
     corrected = F.col("correction").isNotNull()
     is_placeholder = has_placeholder_price() if medical else F.lit(False)
@@ -88,27 +99,19 @@ def settle(records: DataFrame, adjustments: DataFrame, *, medical: bool) -> Data
 
 def drop_voided(settled: DataFrame) -> DataFrame:
     """The settled records that are live."""
-    return settled.where(F.col("void_release").isNull()).drop("void_release", "adjustments")
+    return settled.where("void_release IS NULL").drop("void_release", "adjustments")
 
 
-def live_claims(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Every live medical claim once, with all header columns and its settled price."""
-    claims = drop_voided(settle(accepted_claims(headers), adjustments, medical=True))
-    return with_status(claims).select(*headers.columns, "adjusted_price_amt", "price_rule")
+def live_headers(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Every live medical claim once, for work that needs no price and so only has to read the voids."""
+    return accepted_claims(headers).join(voids(adjustments), list(ACCEPTED_KEY), "left_anti")
 
 
-def live_claim_keys(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """The key, ``pk`` and ``release_num`` of every live claim: all that linking needs, without any pricing."""
-    voids = adjustments.where(F.col("void_ind") == VOID).select(*ACCEPTED_KEY).distinct()
-    return first_copies(accepted(headers), MAIN_CLAIMS, values=()).join(voids, list(ACCEPTED_KEY), "left_anti")
+def live_claims(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Every live medical claim once, with all header columns and its settled price."""
+    return with_status(drop_voided(settle(accepted_claims(headers), adjustments, medical=True)))
 
 
 def live_fills(fills: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Every live fill once, with all feed columns and its settled price. Undated fills match no adjustment."""
-    settled = settle(first_copies(fills, PHARMACY), adjustments, medical=False)
-    return drop_voided(settled).select(*fills.columns, "adjusted_price_amt", "price_rule")
-
-
-def with_status(rows: DataFrame) -> DataFrame:
-    """Put back the status that :func:`accepted` left out."""
-    return rows.withColumn("rejection_status_cd", F.lit(ACCEPTED_STATUS))
+    return drop_voided(settle(first_copies(fills, PHARMACY), adjustments, medical=False))

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import union_all
 from claimloom.functions.values import constant
-from claimloom.operators.records import first_rows, union_all
-from claimloom.operators.skew import HotKeys
+from claimloom.operators.records import first_rows
+from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import materialize
 
 BANDS = 48
@@ -59,7 +60,7 @@ def _search(sets: DataFrame, words: Sequence[str], band_width: int, threshold: f
     others = buckets.select("bucket", F.col("owner").alias("match"), *(F.col(w).alias(f"other_{w}") for w in words))
     shared = _bit_count([F.col(word).bitwiseAND(F.col(f"other_{word}")) for word in words])
     similarity = shared / _bit_count([F.col(word).bitwiseOR(F.col(f"other_{word}")) for word in words])
-    pairs = HotKeys(seekers, ["bucket"], SETS_PER_SLICE).join(seekers, others, "owner")
+    pairs = BalancedJoin(["bucket"], seekers, rows_per_slice=SETS_PER_SLICE).join(seekers, others, "owner")
     close = pairs.where((similarity >= threshold) & (F.col("owner") != F.col("match")))
     return close.select("owner", "match", shared.alias("shared"), similarity.alias("similarity"))
 
@@ -86,7 +87,7 @@ def close_matches(
     sets = materialize(owners.groupBy(*words).agg(*ends))
     twin = F.when(F.col("owner") == F.col("first"), F.col("last")).otherwise(F.col("first"))
     repeated = sets.where(F.col("first") != F.col("last")).drop("items")
-    matches = HotKeys(owners, words).join(owners, repeated, "owner")
+    matches = BalancedJoin(words, owners).join(owners, repeated, "owner")
     matches = matches.select("owner", twin.alias("match"), F.size("items").alias("shared"), F.lit(1.0).alias("similarity"))
 
     def band_width(similarity: float) -> int:

@@ -1,39 +1,52 @@
 """Joins that stay balanced when a few keys, such as a placeholder patient, hold much of a table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 100_000
+MAX_BROADCAST_ROWS = 200_000
+ROWS_PER_SLICE = 50_000
 MAX_SLICES = 50_000
-# Bounds the broadcast at 12 bytes a key. Further keys are joined unsalted, with the same result.
+# Bounds the broadcast list of hot keys, at 12 bytes a key. Further keys are joined unsalted, with the same result.
 MAX_HOT_KEYS = 100_000
 
 
-class HotKeys:
-    """The keys with too many rows for one task, and into how many slices to cut each.
+@dataclass(frozen=True)
+class BalancedJoin:
+    """Joins many rows to a lookup without sending all rows of a key to one task.
 
-    The counts only steer where rows go, never what a join returns. They can therefore come from a cheap
-    stand-in for the joined rows, such as the key column of the raw table that they derive from.
+    ``lookup_rows`` is a counted upper bound on the size of the lookup. If it is small, the lookup is broadcast
+    and the rows do not move at all. Otherwise the join is salted: each key with too many rows is cut into
+    slices, and its lookup rows are copied to every slice.
+
+    The rows per key are counted in ``tally``. They only steer where rows go, never what the join returns, so
+    a cheap stand-in for the joined rows will do, such as the raw table that they derive from.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE):
-        self.key = list(key)
-        counts = rows.groupBy(F.xxhash64(*key).alias("_hot_key")).count().where(F.col("count") > rows_per_slice)
-        hottest = counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_HOT_KEYS)
-        slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
-        self._slices = F.broadcast(hottest.select("_hot_key", slices.alias("_slices")))
+    key: Sequence[str]
+    tally: DataFrame
+    lookup_rows: int | None = None
+    rows_per_slice: int = ROWS_PER_SLICE
 
-    def join(self, rows: DataFrame, other: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
-        """Join on the key, dealing a hot key's ``rows`` out by ``spread_by`` and copying ``other`` to each slice."""
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+        """Join on the key. ``spread_by`` deals a hot key's rows out, and must not change if a task is repeated."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"A salted join cannot keep unmatched rows of the copied side: {how}.")
-        slices = F.coalesce("_slices", F.lit(1))
-        dealt = self._salted(rows, F.pmod(F.hash(spread_by), slices))
-        copied = self._salted(other, F.explode(F.sequence(F.lit(0), slices - 1)))
+            raise ValueError(f"A balanced join cannot keep unmatched rows of the lookup: {how}.")
+        if self.lookup_rows is not None and self.lookup_rows <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(lookup), list(self.key), how)
+        hot_keys, slices = self._hot_keys(), F.coalesce("_slices", F.lit(1))
+        dealt = self._salted(rows, hot_keys, F.pmod(F.hash(spread_by), slices))
+        copied = self._salted(lookup, hot_keys, F.explode(F.sequence(F.lit(0), slices - 1)))
         return dealt.join(copied, [*self.key, "_salt"], how).drop("_salt")
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_hot_key", F.xxhash64(*self.key)).join(self._slices, "_hot_key", "left")
+    def _hot_keys(self) -> DataFrame:
+        counts = self.tally.groupBy(F.xxhash64(*self.key).alias("_hot_key")).count()
+        hottest = counts.where(F.col("count") > self.rows_per_slice).orderBy(F.desc("count"), "_hot_key")
+        slices = F.least(F.ceil(F.col("count") / self.rows_per_slice), F.lit(MAX_SLICES)).cast("int")
+        return F.broadcast(hottest.limit(MAX_HOT_KEYS).select("_hot_key", slices.alias("_slices")))
+
+    def _salted(self, rows: DataFrame, hot_keys: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_hot_key", F.xxhash64(*self.key)).join(hot_keys, "_hot_key", "left")
         return marked.select(*rows.columns, salt.alias("_salt"))

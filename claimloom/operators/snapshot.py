@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.operators.cohorts import CONDITIONS
 from claimloom.operators.risk import TIER_COLUMNS
-from claimloom.sources.tables import Release
+from claimloom.schema.releases import Release
 
 PROFILE_COLUMNS = [*CONDITIONS.values(), "diagnosis_category", "preg_flag", *TIER_COLUMNS.values()]
 

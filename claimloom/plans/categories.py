@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.jobs.categorize import categorize_staged_claims
 from claimloom.operators import categories
 from claimloom.reports import audit
-from claimloom.sources.catalog import STAGED_CLAIMS
-from claimloom.sources.layouts import DIAGNOSIS, INSTITUTIONAL, PROCEDURE, PROFESSIONAL, REVENUE
+from claimloom.schema.catalog import STAGED_CLAIMS
+from claimloom.schema.layouts import DIAGNOSIS, PROCEDURE, REVENUE
 from claimloom.sources.warehouse import Warehouse
-from claimloom.views import open_views
+from claimloom.views import ClaimViews, open_views
 
 
 def categorize_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged claim with its three-level service category, report category and use counts."""
     views, warehouse = open_views(spark, folder), Warehouse.scratch(spark)
-    staged = warehouse.replace(STAGED_CLAIMS, views.claims)
-    categorize_staged_claims(views.with_claims(staged), warehouse)
+    warehouse.replace(STAGED_CLAIMS, views.claims)
+    categorize_staged_claims(views, warehouse)
     columns = ["pk", "recipient_id", "service_from_dt", *categories.CATEGORY_TYPES, "encounter"]
     return warehouse.read(STAGED_CLAIMS).select(*columns)
 
@@ -23,31 +23,31 @@ def categorize_claims(spark: SparkSession, folder: str) -> DataFrame:
 def categorize_professional(spark: SparkSession, folder: str) -> DataFrame:
     """Professional claims classified by procedure code and place of service."""
     views = open_views(spark, folder)
-    return categories.categorize_professional(views.claim_keys, views.claim_details, views.tables.code_maps)
+    return categories.categorize_professional(views.headers, views.services, views.tables.code_maps)
 
 
 def categorize_outpatient(spark: SparkSession, folder: str) -> DataFrame:
     """Outpatient facility claims classified by their most important revenue line, with their service count."""
     views = open_views(spark, folder)
-    return categories.categorize_outpatient(views.claims, views.claim_details, views.tables.code_maps)
+    return categories.categorize_outpatient(views.headers, views.services, views.tables.code_maps)
 
 
 def categorize_inpatient(spark: SparkSession, folder: str) -> DataFrame:
     """Inpatient claims classified by facility and emergency origin, with service, procedure and day counts."""
     views = open_views(spark, folder)
-    return categories.categorize_inpatient(views.claims, views.claim_details, views.tables.code_maps)
+    return categories.categorize_inpatient(views.headers, views.services, views.tables.code_maps)
 
 
 def outpatient_line_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Every outpatient revenue line classified, so that charges can be split by service."""
     views = open_views(spark, folder)
-    return categories.categorize_outpatient_lines(views.claims, views.claim_details, views.tables.code_maps)
+    return categories.categorize_outpatient_lines(views.headers, views.services, views.tables.code_maps)
 
 
 def uncategorized_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The staged claims that stay without a category, with the missing detail and whether it came too late."""
     views = open_views(spark, folder)
-    return audit.uncategorized_claims(views.claims, *map(views.tables.raw, (INSTITUTIONAL, PROFESSIONAL, PROCEDURE)))
+    return audit.uncategorized_claims(views.claims, ClaimViews(views.tables).services)
 
 
 def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.jobs import profile
 from claimloom.operators import cohorts
 from claimloom.reports import care, patterns
-from claimloom.sources.code_maps import PRIMARY_RULES, RULE_MAPS
-from claimloom.sources.layouts import DIAGNOSIS
+from claimloom.schema.code_maps import MENTAL_HEALTH_RULES, PREGNANCY_RULES, PRIMARY_RULES, RULE_MAPS
+from claimloom.schema.layouts import DIAGNOSIS
 from claimloom.sources.warehouse import Warehouse
-from claimloom.views import open_views
+from claimloom.views import ClaimViews, open_views
 
 
 def diagnosis_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's staged diagnoses counted by code and version over all time."""
-    return cohorts.diagnosis_counts(open_views(spark, folder).details(DIAGNOSIS))
+    return cohorts.diagnosis_counts(open_views(spark, folder).details(DIAGNOSIS).live())
 
 
 def cohort_evidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,28 +22,31 @@ def cohort_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_evidence(views.details(DIAGNOSIS), views.tables.code_maps.rules(*RULE_MAPS))
 
 
+def _store_cohort_table(views: ClaimViews, rule_map: str) -> DataFrame:
+    return profile.diagnose(views, Warehouse.scratch(views.tables.spark), [rule_map])[rule_map]
+
+
 def diagnose_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Six chronic-condition flags and one label for every roster patient."""
-    return profile.diagnose(open_views(spark, folder), Warehouse.scratch(spark))
+    return _store_cohort_table(open_views(spark, folder), PRIMARY_RULES)
 
 
 def pregnancy_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every roster patient's flags for pregnancy-related diagnoses."""
-    return profile.flag_pregnancy(open_views(spark, folder), Warehouse.scratch(spark))
+    return _store_cohort_table(open_views(spark, folder), PREGNANCY_RULES)
 
 
 def mental_health_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every roster patient's flag for each mental-health group that the rule table defines."""
     views = open_views(spark, folder)
-    stored = profile.flag_mental_health(views, Warehouse.scratch(spark))
-    return cohorts.flags_by_group(stored, views.mental_health_columns)
+    return cohorts.flags_by_group(_store_cohort_table(views, MENTAL_HEALTH_RULES), views.mental_health_columns)
 
 
 def cohort_entry_dates(spark: SparkSession, folder: str) -> DataFrame:
     """When each patient first qualified for each chronic condition, and how often exclusion codes undid it."""
     views = open_views(spark, folder)
     rules = views.tables.code_maps.rules(PRIMARY_RULES)
-    return care.cohort_entry_dates(views.claims, views.details(DIAGNOSIS), rules, views.detail_key)
+    return care.cohort_entry_dates(views.headers, views.details(DIAGNOSIS), rules)
 
 
 def comorbidity_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +56,7 @@ def comorbidity_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_diagnosis_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The diagnosis codes most often billed together, as candidates for new cohort rules."""
-    views = open_views(spark, folder)
-    return patterns.frequent_pairs(views.details(DIAGNOSIS), views.detail_key)
+    return patterns.frequent_pairs(open_views(spark, folder).details(DIAGNOSIS))
 
 
 def similar_patients(spark: SparkSession, folder: str) -> DataFrame:

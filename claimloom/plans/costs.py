@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.jobs.facts import rebuild_facts
 from claimloom.reports import costs, tiers
+from claimloom.schema.layouts import DIAGNOSIS
 from claimloom.sources.warehouse import Warehouse
 from claimloom.views import open_views
 
@@ -57,7 +58,7 @@ def high_cost_patients(spark: SparkSession, folder: str) -> DataFrame:
 def diagnosis_group_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Medical cost by the diagnosis group of each claim's principal diagnosis."""
     views = open_views(spark, folder)
-    return costs.diagnosis_group_costs(views.claims, views.grouped_diagnoses("primary_diag_ind"), views.detail_key)
+    return costs.diagnosis_group_costs(views.claims, views.details(DIAGNOSIS), views.tables.code_maps)
 
 
 def top_drugs_by_condition(spark: SparkSession, folder: str) -> DataFrame:

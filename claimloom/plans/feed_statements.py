@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import DataType
 
-from claimloom.sources.layouts import LAYOUTS, Layout
+from claimloom.schema.layouts import LAYOUTS, Layout
 
 _SHAPES = {
     "date": "[0-9]{4}-[0-9][0-9]?-[0-9][0-9]?",

@@ -5,15 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import union_all
 from claimloom.jobs.review import set_aside_faulty_lines
-from claimloom.operators.intake import number_records, unstored_records
-from claimloom.operators.records import first_rows, union_all
+from claimloom.operators.intake import DELIVERY_ORDER, first_deliveries, highest_number, number_records, parse_lines
 from claimloom.reports import care, feeds
 from claimloom.runtime import run_concurrently, scratch_folder
-from claimloom.sources import layouts
-from claimloom.sources.catalog import raw_table
-from claimloom.sources.feeds import parse_lines
-from claimloom.sources.layouts import Layout
+from claimloom.schema import layouts
+from claimloom.schema.catalog import raw_table
+from claimloom.schema.layouts import Layout
 from claimloom.sources.tables import open_tables
 from claimloom.sources.warehouse import Warehouse
 
@@ -80,8 +79,7 @@ def parse_revenue_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _build_raw_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    records = first_rows(_parse(spark, folder, layout), layout.record_key, ["release_num", "line_id"])
-    return Warehouse.scratch(spark).append(raw_table(layout), records)
+    return Warehouse.scratch(spark).append(raw_table(layout), first_deliveries(_parse(spark, folder, layout), layout))
 
 
 def load_compound_drug_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +108,8 @@ def number_new_claims(spark: SparkSession, folder: str) -> DataFrame:
 
     def number(layout: Layout) -> DataFrame:
         stored = tables.raw(layout)
-        records = unstored_records(tables.feed_lines, layout, stored, values=())
-        return number_records(records, layout, stored).select(
+        keys = parse_lines(tables.feed_lines, layout).select(*DELIVERY_ORDER, *layout.record_key)
+        return number_records(first_deliveries(keys, layout, stored), layout, highest_number(stored, layout)).select(
             "line_id",
             F.lit(layout.feed).alias("feed"),
             "release_num",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.models import billing_outliers, forecasts, program_effect, rejections, segments
-from claimloom.sources.layouts import MAIN_CLAIMS
+from claimloom.schema.layouts import MAIN_CLAIMS
 from claimloom.sources.tables import open_tables
 from claimloom.views import open_views
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.reports import providers
-from claimloom.sources.layouts import ADJUSTMENTS, MAIN_CLAIMS, PHARMACY, PROFESSIONAL
+from claimloom.schema.layouts import ADJUSTMENTS, MAIN_CLAIMS, PHARMACY, PROFESSIONAL
 from claimloom.sources.tables import open_tables
 from claimloom.views import open_views
 
@@ -29,5 +29,4 @@ def provider_billing_groups(spark: SparkSession, folder: str) -> DataFrame:
 def provider_referral_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Providers scored by their standing in the network of patient referrals."""
     views = open_views(spark, folder)
-    referrals = views.details(PROFESSIONAL, "referring_practitioner_id")
-    return providers.referral_rank(views.claims, referrals, views.detail_key)
+    return providers.referral_rank(views.headers, views.details(PROFESSIONAL))

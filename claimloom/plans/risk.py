@@ -53,7 +53,7 @@ def program_risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def patient_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The current patient table: roster data with conditions, label, pregnancy flag and five risk tiers."""
     views, warehouse = open_views(spark, folder), Warehouse.scratch(spark)
-    profile.profile_patients(views, warehouse, mental_health=False)
+    profile.profile_patients(views, warehouse, profile.SNAPSHOT_RULES)
     return profile.rebuild_snapshot(views, warehouse)
 
 

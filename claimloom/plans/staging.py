@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.jobs.prune import prune_detail_tables
+from claimloom.functions.frames import union_all
+from claimloom.jobs.prune import prune_detail_tables, roster_claims
 from claimloom.jobs.stage import stage_releases
-from claimloom.operators import linking, settlement
-from claimloom.operators.records import union_all
+from claimloom.operators import linking
 from claimloom.reports import audit
 from claimloom.runtime import distinct_values
-from claimloom.sources import catalog
-from claimloom.sources.layouts import ADJUSTMENTS, DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, PROCEDURE, REVENUE
+from claimloom.schema import catalog
+from claimloom.schema.layouts import ADJUSTMENTS, DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, PROCEDURE, REVENUE
 from claimloom.sources.tables import open_tables
 from claimloom.sources.warehouse import Warehouse
 from claimloom.views import open_views
@@ -51,18 +51,14 @@ def stage_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
 def link_claim_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each claim key of the detail tables and adjustments with its header, showing orphans and late arrivals."""
     tables = open_tables(spark, folder)
-    rows = {layout: tables.raw(layout) for layout in DETAIL_LAYOUTS}
-    rows[ADJUSTMENTS] = settlement.with_status(tables.raw(ADJUSTMENTS))
-    named = {catalog.raw_table(layout).name: table for layout, table in rows.items()}
-    return linking.link_report(named, tables.raw(MAIN_CLAIMS))
+    rows = {layout: tables.raw(layout) for layout in (*DETAIL_LAYOUTS, ADJUSTMENTS)}
+    return linking.link_report(rows, tables.raw(MAIN_CLAIMS))
 
 
 def prune_orphan_details(spark: SparkSession, folder: str) -> DataFrame:
     """What cutting the detail tables down to the live claims of roster patients keeps and drops."""
     views = open_views(spark, folder)
-    keep = views.hot_patients.join(views.claim_keys, views.tables.roster, "pk", "left_semi")
-    details = {layout: views.tables.raw(layout) for layout in DETAIL_LAYOUTS}
-    return prune_detail_tables(Warehouse.scratch(spark), details, views.tables.raw(MAIN_CLAIMS), keep)
+    return prune_detail_tables(views.tables, Warehouse.scratch(spark), roster_claims(views))
 
 
 def raw_to_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,11 +82,10 @@ def release_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The facility claims whose total line disagrees with the sum of their service lines."""
     views = open_views(spark, folder)
-    lines = views.details(REVENUE, "revenue_total_charge_amt")
-    return audit.revenue_total_mismatches(views.claims, lines, views.detail_key)
+    return audit.revenue_total_mismatches(views.headers, views.details(REVENUE))
 
 
 def duplicate_billing(spark: SparkSession, folder: str) -> DataFrame:
     """The services billed under more than one document for the same patient, provider, day and procedure."""
     views = open_views(spark, folder)
-    return audit.duplicate_billing(views.claims, views.details(PROCEDURE), views.detail_key)
+    return audit.duplicate_billing(views.claims, views.details(PROCEDURE))

@@ -1,17 +1,17 @@
 """Audits of the claim model: where each raw row went, how prices changed, and what could not be classified."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import union_all
 from claimloom.functions.money import COST, as_cost, cost
 from claimloom.operators import settlement
-from claimloom.operators.categories import TOTAL_LINE
+from claimloom.operators.categories import TOTAL_LINE, ServiceDetails, is_facility_claim
+from claimloom.operators.details import Details, came_in_time, summarize_per_claim
 from claimloom.operators.facts import PatientTimelines
-from claimloom.operators.records import first_copies, union_all
-from claimloom.sources.code_maps import CodeMaps
-from claimloom.sources.layouts import ACCEPTED_KEY, ADJUSTMENTS, MAIN_CLAIMS, PHARMACY
+from claimloom.operators.lookups import CodeMaps
+from claimloom.operators.records import first_copies
+from claimloom.schema.layouts import ACCEPTED_KEY, ADJUSTMENTS, MAIN_CLAIMS, PHARMACY
 
 
 def _by_claim_type(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
@@ -136,48 +136,44 @@ def restatement(headers: DataFrame, fills: DataFrame, adjustments: DataFrame, re
     )
 
 
-def uncategorized_claims(
-    claims: DataFrame, facility: DataFrame, professional: DataFrame, procedures: DataFrame
-) -> DataFrame:
-    """The live claims that lack the details to be categorized, judged by the three raw detail tables.
+def uncategorized_claims(claims: DataFrame, raw_details: ServiceDetails) -> DataFrame:
+    """The live claims that lack the details to be categorized, judged by the raw detail tables.
 
     ``late_release`` is the release that brought the missing detail after all, too late to be staged.
     """
-    for name, details in {"institutional": facility, "nips": professional, "procedure": procedures}.items():
-        earliest = settlement.accepted(details).groupBy(*ACCEPTED_KEY).agg(F.min("release_num").alias(name))
-        in_time = F.coalesce(F.col(name) <= F.col("release_num"), F.lit(False))
-        claims = claims.join(earliest, list(ACCEPTED_KEY), "left").withColumn(f"has_{name}", in_time)
+    for details in (raw_details.facility, raw_details.professional, raw_details.procedures):
+        claims = claims.join(details.first_release(details.layout.feed), details.key, "left")
 
-    def missing(name: str) -> Column:
-        return F.struct(F.lit(name).alias("missing_detail"), F.col(name).alias("late_release"))
+    def missing(feed: str) -> Column:
+        return F.struct(F.lit(feed).alias("missing_detail"), F.col(feed).alias("late_release"))
 
-    is_facility = F.col("record_id_cd").isin("I", "O")
-    gap = F.when(is_facility, missing("institutional")).when(F.col("has_nips"), missing("procedure"))
+    is_facility, has_nips = is_facility_claim(), came_in_time("nips")
+    gap = F.when(is_facility, missing("institutional")).when(has_nips, missing("procedure")).otherwise(missing("nips"))
     return (
-        claims.where(~(F.col("has_nips") & F.col("has_procedure")) & ~(is_facility & F.col("has_institutional")))
-        .withColumn("gap", gap.otherwise(missing("nips")))
+        claims.where(~(has_nips & came_in_time("procedure")) & ~(is_facility & came_in_time("institutional")))
+        .withColumn("gap", gap)
         .select("pk", "recipient_id", "record_id_cd", "release_num", "adjusted_price_amt", "gap.*")
     )
 
 
-def unmapped_codes(
-    procedures: DataFrame, revenue_lines: DataFrame, diagnoses: DataFrame, code_maps: CodeMaps
-) -> DataFrame:
+def _unmapped_rows(details: Details, code_maps: CodeMaps, map_name: str, code: str, *more_keys: str) -> DataFrame:
+    """The live rows whose code is not in a map. They are picked out in the scan, so only these few are shuffled."""
+    known = code_maps.keys(map_name, code_as=code)
+    rows = details.transform(lambda rows: rows.join(known, [code, *more_keys], "left_anti")).live()
+    return rows.selectExpr(f"'{map_name}' AS map_name", f"{code} AS code", *more_keys, "recipient_id", "release_num")
+
+
+def unmapped_codes(procedures: Details, revenue_lines: Details, diagnoses: Details, code_maps: CodeMaps) -> DataFrame:
     """The codes on live detail rows that their lookup has no entry for, with how much and when they are used."""
-    service_lines = revenue_lines.where(F.col("revenue_cd") != TOTAL_LINE)
-    checks = [
-        ("procedure", procedures, ["proc_cd"]),
-        ("revenue", service_lines, ["revenue_cd"]),
-        ("grouper", diagnoses, ["diag_cd", "icd_version"]),
+    service_lines = revenue_lines.transform(lambda rows: rows.where(F.col("revenue_cd") != TOTAL_LINE))
+    unmapped = [
+        _unmapped_rows(procedures, code_maps, "procedure", "proc_cd"),
+        _unmapped_rows(service_lines, code_maps, "revenue", "revenue_cd"),
+        _unmapped_rows(diagnoses, code_maps, "grouper", "diag_cd", "icd_version"),
     ]
-    unmapped = union_all(
-        rows.join(code_maps.lookup(map_name, key[0]), key, "left_anti").select(
-            F.lit(map_name).alias("map_name"), F.col(key[0]).alias("code"), *key[1:], "recipient_id", "release_num"
-        )
-        for map_name, rows, key in checks
-    )
     return (
-        unmapped.fillna("", "icd_version")
+        union_all(unmapped)
+        .fillna("", "icd_version")
         .groupBy("map_name", "code", "icd_version")
         .agg(
             F.count("*").alias("row_count"),
@@ -188,32 +184,32 @@ def unmapped_codes(
     )
 
 
-def revenue_total_mismatches(claims: DataFrame, revenue_lines: DataFrame, key: Sequence[str] = ("pk",)) -> DataFrame:
+def revenue_total_mismatches(claims: DataFrame, revenue_lines: Details) -> DataFrame:
     """The facility claims whose total line differs from the sum of their service lines."""
     is_total, charge = F.col("revenue_cd") == TOTAL_LINE, "revenue_total_charge_amt"
+    totals = {
+        "has_total": F.bool_or(is_total),
+        "service_lines": F.count_if(~is_total),
+        "stated_total": cost(charge, is_total),
+        "line_total": cost(charge, ~is_total),
+    }
     difference = (F.col("stated_total") - F.col("line_total")).cast(COST)
     return (
-        revenue_lines.groupBy(*key)
-        .agg(
-            F.bool_or(is_total).alias("has_total"),
-            F.count_if(~is_total).alias("service_lines"),
-            cost(charge, is_total).alias("stated_total"),
-            cost(charge, ~is_total).alias("line_total"),
-        )
+        summarize_per_claim(claims, revenue_lines.records(charge), revenue_lines.key, totals)
         .where(F.col("has_total") & (difference != 0))
-        .join(claims, list(key))
         .select("pk", "provider_id", "service_lines", "stated_total", "line_total", difference.alias("difference"))
     )
 
 
-def duplicate_billing(claims: DataFrame, procedures: DataFrame, key: Sequence[str] = ("pk",)) -> DataFrame:
+def duplicate_billing(claims: DataFrame, procedures: Details) -> DataFrame:
     """The procedures that one provider billed for one patient and day under more than one document."""
     service = ["recipient_id", "provider_id", "service_from_dt", "proc_cd"]
-    codes = procedures.where(F.col("proc_cd") != "").select(*key, "proc_cd").distinct()
+    codes = procedures.transform(lambda rows: rows.where("proc_cd <> ''"))
     first = F.min(F.struct("dcn", "cost"))
     return (
-        claims.where((F.col("provider_id") != "") & F.col("service_from_dt").isNotNull())
-        .join(codes, list(key))
+        codes.of(claims.where("provider_id <> '' AND service_from_dt IS NOT NULL"))
+        .select(*dict.fromkeys([*codes.key, *service, "dcn", "adjusted_price_amt"]))
+        .distinct()
         .groupBy(*service, "dcn")
         .agg(F.count("*").alias("claims"), cost().alias("cost"))
         .groupBy(*service)

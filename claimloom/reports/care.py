@@ -4,14 +4,13 @@ All of them first reduce claims to one row per patient and day, so the windows a
 bounded by the calendar, however many claims a patient has.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.money import cost, ratio, total
 from claimloom.functions.values import comma_list, digits_as_int
-from claimloom.operators.cohorts import STANDARD_CRITERIA, CohortCriteria, count_evidence
+from claimloom.operators.cohorts import STANDARD_CRITERIA, CohortCriteria, count_evidence, only_ruled_codes
+from claimloom.operators.details import Details
 from claimloom.operators.risk import count_days, event_type, leading_event
 
 READMISSION_DAYS = 30
@@ -24,15 +23,11 @@ def _at_most(days: str, limit: int) -> Column:
 
 
 def cohort_entry_dates(
-    claims: DataFrame,
-    diagnoses: DataFrame,
-    rules: DataFrame,
-    key: Sequence[str] = ("pk",),
-    criteria: CohortCriteria = STANDARD_CRITERIA,
+    claims: DataFrame, diagnoses: Details, rules: DataFrame, criteria: CohortCriteria = STANDARD_CRITERIA
 ) -> DataFrame:
     """When each patient first qualified for each rule group, and how often later exclusion codes undid it."""
     cohort, day = ["recipient_id", "group_name"], F.col("service_from_dt")
-    dated = diagnoses.join(claims.where(day.isNotNull()).select(*key, day), list(key))
+    dated = only_ruled_codes(diagnoses, rules).of(claims.where(day.isNotNull()))
     so_far = Window.partitionBy(*cohort).orderBy(day)
     qualifies, is_exit = F.col("qualifies"), F.col("qualified_before") & ~F.col("qualifies")
     return (
@@ -179,9 +174,8 @@ def screening_status(roster: DataFrame, doses: DataFrame, lead_tests: DataFrame,
         .agg(F.count_distinct("immn_dt", "immn_typ").alias("vaccine_doses"), F.max("immn_dt").alias("last_vaccine_dt"))
     )
     level = F.coalesce(digits_as_int(F.col("confirm_level")), digits_as_int(F.col("test_result")))
-    lead = lead_tests.groupBy("recipient_id").agg(
-        F.count_distinct(F.nullif("lab_number", F.lit(""))).alias("lead_tests"), F.max(level).alias("highest_lead_level")
-    )
+    tests = F.count_distinct(F.nullif("lab_number", F.lit("")))
+    lead = lead_tests.groupBy("recipient_id").agg(tests.alias("lead_tests"), F.max(level).alias("highest_lead_level"))
     flags = (
         markers.where(F.col("recipient_flag_cd") != "")
         .groupBy("recipient_id")

@@ -1,16 +1,18 @@
 """Cost reports. Each sums facts per patient or group first, so no window or join sees a patient's single claims."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import WINDOW_DAYS
+from claimloom.functions.frames import named
 from claimloom.functions.money import PRICE, as_cost, cost, ratio, total
+from claimloom.operators.details import Details, summarize_per_claim
 from claimloom.operators.facts import is_fill
-from claimloom.operators.ordering import middle_mean, with_positions
-from claimloom.sources.code_maps import CATEGORIES
-from claimloom.sources.tables import Release
+from claimloom.operators.lookups import CodeMaps, add_diagnosis_groups
+from claimloom.operators.ordering import middle_mean, with_positions, with_running_total
+from claimloom.runtime import materialize
+from claimloom.schema.code_maps import CATEGORIES
+from claimloom.schema.releases import Release
 
 YEAR_WINDOWS = 12
 
@@ -45,7 +47,7 @@ def patient_window_costs(facts: DataFrame, roster: DataFrame) -> DataFrame:
     return (
         facts.dropna(subset="month_window")
         .groupBy("recipient_id", window)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .agg(*named(measures))
         .join(roster.select("recipient_id"), "recipient_id")
         .withColumn("gap_end", F.coalesce(F.lead(window).over(in_order) - 1, window))
         .select("recipient_id", F.posexplode(F.sequence(window, "gap_end")).alias("step", "month_window"), *measures)
@@ -75,7 +77,8 @@ def pre_post_costs(patients: DataFrame, facts: DataFrame, release: Release) -> D
     group = ["diagnosis_category", "program_risk", "engaged"]
     changes = (
         costs_around_program_date(followed_for_a_year(patients, release), facts)
-        .withColumns({"engaged": F.col("engagement_date").isNotNull(), "change": F.col("post_cost") - F.col("pre_cost")})
+        .withColumn("engaged", F.col("engagement_date").isNotNull())
+        .withColumn("change", F.col("post_cost") - F.col("pre_cost"))
         .select(*group, "recipient_id", "pre_cost", "post_cost", "change")
     )
     position = F.col("position")
@@ -114,7 +117,7 @@ def category_rollup(facts: DataFrame) -> DataFrame:
     depth = (len(CATEGORIES) - F.bit_count(F.grouping_id())).alias("depth")
     return (
         per_patient.rollup(*CATEGORIES)
-        .agg(depth, *(measure.alias(name) for name, measure in measures.items()))
+        .agg(depth, *named(measures))
         .fillna("ALL", CATEGORIES)
         .select("depth", *CATEGORIES, *measures)
     )
@@ -157,8 +160,9 @@ def high_cost_patients(patients: DataFrame, facts: DataFrame, top_percent: int =
         .agg(cost().alias("cost"))
         .join(patients.select("recipient_id", "diagnosis_category"), "recipient_id")
     )
+    ranked = with_positions(yearly, [F.desc("cost"), "recipient_id"], ["service_year"])
     return (
-        with_positions(yearly, [F.desc("cost"), "recipient_id"], ["service_year"], amount="cost")
+        with_running_total(ranked, "cost", ["service_year"])
         .where((F.col("position") - 1) * 100 < F.col("group_size") * top_percent)
         .select(
             "service_year",
@@ -171,42 +175,42 @@ def high_cost_patients(patients: DataFrame, facts: DataFrame, top_percent: int =
     )
 
 
-def diagnosis_group_costs(claims: DataFrame, diagnoses: DataFrame, key: Sequence[str] = ("pk",)) -> DataFrame:
+def diagnosis_group_costs(claims: DataFrame, diagnoses: Details, code_maps: CodeMaps) -> DataFrame:
     """The cost of all live claims, each under the diagnosis group of its principal diagnosis."""
-    group = F.coalesce("ccs_category", F.lit("UNMAPPED")).alias("ccs_category")
-    by_priority = F.struct(F.col("primary_diag_ind") != "Y", "diag_cd", "icd_version", group, "chronic_indicator")
+    by_priority = F.struct(F.col("primary_diag_ind") != "Y", "diag_cd", "icd_version")
+    records = diagnoses.records("primary_diag_ind")
+    principal = summarize_per_claim(claims, records, diagnoses.key, {"principal": F.min(by_priority)})
+    group = F.coalesce("ccs_category", F.when(F.col("diag_cd").isNull(), "NONE").otherwise("UNMAPPED"))
     return (
-        claims.join(diagnoses.groupBy(*key).agg(F.min(by_priority).alias("principal")), list(key), "left")
-        .groupBy(F.coalesce("principal.ccs_category", F.lit("NONE")).alias("ccs_category"))
+        add_diagnosis_groups(principal.select("recipient_id", "adjusted_price_amt", "principal.*"), code_maps)
+        .groupBy(group.alias("ccs_category"))
         .agg(
             F.count("*").alias("claims"),
             F.count_distinct("recipient_id").alias("patients"),
             cost().alias("cost"),
-            cost(where=F.col("principal.chronic_indicator") == 1).alias("chronic_cost"),
+            cost(where=F.col("chronic_indicator") == 1).alias("chronic_cost"),
         )
     )
 
 
 def top_drugs(patients: DataFrame, fills: DataFrame, top: int = 10) -> DataFrame:
     """The costliest drugs of each label, with their share of the label's whole drug cost."""
-    label = Window.partitionBy("diagnosis_category")
-    return (
+    drug = ["diagnosis_category", "national_drug_cd"]
+    drugs = materialize(
         fills.where(F.col("national_drug_cd") != "")
         .groupBy("recipient_id", "national_drug_cd")
         .agg(F.count("*").alias("fills"), cost().alias("cost"))
         .join(patients.select("recipient_id", "diagnosis_category"), "recipient_id")
-        .groupBy("diagnosis_category", "national_drug_cd")
+        .groupBy(*drug)
         .agg(F.sum("fills").alias("fills"), F.count("*").alias("patients"), cost("cost").alias("cost"))
-        .select(
-            "diagnosis_category",
-            "national_drug_cd",
-            F.row_number().over(label.orderBy(F.desc("cost"), "national_drug_cd")).alias("cost_rank"),
-            "fills",
-            "patients",
-            "cost",
-            ratio(F.col("cost"), F.sum("cost").over(label)).alias("cost_share"),
-        )
+    )
+    by_cost = Window.partitionBy("diagnosis_category").orderBy(F.desc("cost"), "national_drug_cd")
+    share = ratio(F.col("cost"), F.col("label_cost"))
+    return (
+        drugs.withColumn("cost_rank", F.row_number().over(by_cost))
         .where(F.col("cost_rank") <= top)
+        .join(drugs.groupBy("diagnosis_category").agg(F.sum("cost").alias("label_cost")), "diagnosis_category")
+        .select(*drug, "cost_rank", "fills", "patients", "cost", share.alias("cost_share"))
     )
 
 
@@ -233,6 +237,6 @@ def price_quantiles(claims: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def patient_fact_totals(snapshot: DataFrame, facts: DataFrame) -> DataFrame:
     """Each snapshot patient's label, pregnancy flag and main tiers, with the number and cost of their facts."""
     measures = {"medical_facts": F.count_if(~is_fill()), "pharmacy_facts": F.count_if(is_fill()), "cost": cost()}
-    totals = facts.groupBy("recipient_id").agg(*(measure.alias(name) for name, measure in measures.items()))
+    totals = facts.groupBy("recipient_id").agg(*named(measures))
     profile = ["recipient_id", "release_num", "diagnosis_category", "preg_flag", "current_risk", "program_risk"]
     return snapshot.select(*profile).join(totals, "recipient_id", "left").fillna(0, list(measures))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.money import total
 from claimloom.functions.values import comma_list, constant, field_text, is_malformed
-from claimloom.sources.layouts import EXPECTED_FEEDS, LAYOUTS, Layout
+from claimloom.schema.layouts import EXPECTED_FEEDS, LAYOUTS, Layout
 
 MIN_USABLE_FEEDS = 11
 

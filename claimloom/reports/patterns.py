@@ -1,19 +1,18 @@
 """Diagnoses that occur together, on one claim or in one patient."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import empty_rows
 from claimloom.functions.values import comma_list
-from claimloom.operators.records import empty_rows
+from claimloom.operators.details import Details
+from claimloom.operators.lookups import CodeMaps
 from claimloom.operators.similarity import close_matches
+from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import distinct_values, materialize
-from claimloom.sources.code_maps import CodeMaps
-
-MAX_BROADCAST_CODES = 1_000_000
 
 
 def comorbidity_sets(diagnoses: DataFrame, min_patients: int = 5, one_in: int = 100) -> DataFrame:
@@ -40,22 +39,21 @@ def comorbidity_sets(diagnoses: DataFrame, min_patients: int = 5, one_in: int =
     )
 
 
-def frequent_pairs(diagnoses: DataFrame, key: Sequence[str] = ("pk",), one_in: int = 5000) -> DataFrame:
+def frequent_pairs(diagnoses: Details, one_in: int = 5000) -> DataFrame:
     """The pairs of diagnosis codes that are on at least one in ``one_in`` coded claims, with exact counts.
 
     A pair is at most as frequent as its rarer code, so only frequent codes are paired. Their number
     depends on ``one_in`` and the mean codes per claim, not on the size of the data; that bounds the work
     for any one claim. Claims with the same codes are paired once, and pairs are summed before the shuffle.
     """
-    claim = dict.fromkeys([*key, "pk"])
-    codes = materialize(diagnoses.where(F.col("diag_cd") != "").select(*claim, "diag_cd").distinct()["pk", "diag_cd"])
-    coded_claims = codes.select("pk").distinct().count()
-    needed = math.ceil(coded_claims / one_in)
+    coded = diagnoses.live().where("diag_cd <> ''")
+    codes = materialize(coded.dropDuplicates([*diagnoses.key, "diag_cd"]).select("pk", "diag_cd"))
+    code_uses, coded_claims = codes.agg(F.count("*"), F.count_distinct("pk")).first()
+    needed = max(math.ceil(coded_claims / one_in), 1)
     frequent = codes.groupBy("diag_cd").count().where(F.col("count") >= needed).select("diag_cd")
-    if codes.count() <= MAX_BROADCAST_CODES * needed:
-        frequent = F.broadcast(frequent)
     return (
-        codes.join(frequent, "diag_cd", "left_semi")
+        BalancedJoin(["diag_cd"], codes, lookup_rows=code_uses // needed)
+        .join(codes, frequent, "pk", "left_semi")
         .groupBy("pk")
         .agg(F.sort_array(F.collect_list("diag_cd")).alias("codes"))
         .where(F.size("codes") > 1)

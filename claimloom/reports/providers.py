@@ -1,18 +1,18 @@
 """Reports on providers: their billing record, their reach, and the networks that they form."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import union_all
 from claimloom.functions.money import cost, total
 from claimloom.operators import settlement
+from claimloom.operators.details import Details
 from claimloom.operators.graphs import connected_components, page_rank
 from claimloom.operators.ordering import discrete_median
-from claimloom.operators.records import first_copies, union_all
-from claimloom.operators.skew import HotKeys
+from claimloom.operators.records import first_copies
+from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import materialize
-from claimloom.sources.layouts import MAIN_CLAIMS
+from claimloom.schema.layouts import MAIN_CLAIMS
 
 ALL_GROUPS = "(all)"
 
@@ -64,28 +64,29 @@ def billing_groups(headers: DataFrame, fills: DataFrame) -> DataFrame:
     identifiers = ["payee_id", "provider_npi"]
     billed = union_all(rows.select("provider_id", *identifiers) for rows in (headers, fills))
     uses = materialize(billed.where(F.col("provider_id") != "").groupBy(*billed.columns).count())
+    use_count = uses.count()
 
     links = uses.unpivot("provider_id", identifiers, "kind", "identifier").where(F.col("identifier") != "")
     least = links.groupBy("kind", "identifier").agg(F.min("provider_id").alias("dst"))
-    edges = HotKeys(links, ["kind", "identifier"]).join(links, least, "provider_id")
-    groups = connected_components(edges.select(F.col("provider_id").alias("src"), "dst"))
+    edges = BalancedJoin(["kind", "identifier"], links, len(identifiers) * use_count).join(links, least, "provider_id")
+    groups = connected_components(edges.withColumnRenamed("provider_id", "src")).toDF("provider_id", "group_id")
 
     members = (
         uses.groupBy("provider_id")
         .agg(total("count").alias("rows"))
-        .join(groups.toDF("provider_id", "group_id"), "provider_id", "left")
+        .join(groups, "provider_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "provider_id"))
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"), total("rows").alias("group_rows"))
-    sized = HotKeys(groups.toDF("provider_id", "group_id"), ["group_id"]).join(members, sizes, "provider_id")
+    sized = BalancedJoin(["group_id"], groups, use_count).join(members, sizes, "provider_id")
     return sized.select("provider_id", "group_id", "group_size", "group_rows")
 
 
-def referral_rank(claims: DataFrame, professional: DataFrame, key: Sequence[str] = ("pk",)) -> DataFrame:
+def referral_rank(claims: DataFrame, professional: Details) -> DataFrame:
     """The PageRank of providers in the network of referrals, each weighted by the patients referred."""
     src, dst = F.col("referring_practitioner_id"), F.col("provider_id")
     referrals = (
-        claims.join(professional.select(*key, src), list(key))
+        professional.of(claims, "referring_practitioner_id")
         .where((src != "") & (dst != "") & (src != dst))
         .groupBy(src.alias("src"), dst.alias("dst"))
         .agg(F.count_distinct("recipient_id").alias("weight"))

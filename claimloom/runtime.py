@@ -5,21 +5,27 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from claimloom.sources.files import Files
+from claimloom.filesystem import Files
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share most of their generated code, which is more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression takes most of the time spent on building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_METADATA_ROWS = 100_000
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also runs on any session of the caller's."""
@@ -43,30 +49,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in the shared folder. It lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/claimloom-{label}-{uuid.uuid4().hex}"
-    return Files(spark).make_scratch(folder)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table and read that instead.
-
-    The copy outlives lost executors, cuts the lineage and tells the planner its true size.
-    """
-    return _copy_to(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
+    """Make a new folder in the shared folder. It lasts until its :func:`scratch_scope` or the application ends."""
+    folder = Files(spark).make_scratch(f"{shared_folder(spark).rstrip('/')}/claimloom-{label}-{uuid.uuid4().hex}")
+    _scoped_folders.get([]).append(folder)
+    return folder
 
 
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but read through ``spark`` and removed when the block ends."""
-    folder = scratch_folder(spark, "rows")
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long run does not pile them up."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
     try:
-        yield _copy_to(rows, folder, spark)
+        yield
     finally:
-        Files(spark).discard_scratch(folder)
+        _scoped_folders.reset(token)
+        for folder in made:
+            Files(spark).discard_scratch(folder)
+
 
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in a scratch folder, and read that instead.
 
-def _copy_to(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    The copy outlives lost executors, cuts the lineage and tells the planner its true size. It is read through
+    ``spark`` if that is given, which takes a micro-batch out of the restricted session of its stream.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -88,5 +97,5 @@ def distinct_values(rows: DataFrame, column: str) -> list:
 def run_concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that the small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,7 +1,15 @@
 """The tables of a claims warehouse."""
 
-from claimloom.sources.layouts import DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, Layout
-from claimloom.sources.warehouse import Table
+from typing import NamedTuple
+
+from claimloom.schema.layouts import DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, Layout
+
+
+class Table(NamedTuple):
+    """A stored table and the column of release numbers that it is partitioned by, if any."""
+
+    name: str
+    release_column: str | None = None
 
 
 def raw_table(layout: Layout) -> Table:
@@ -9,6 +17,11 @@ def raw_table(layout: Layout) -> Table:
     return Table(f"raw_{layout.feed}", "release_num")
 
 
+def linked_table(layout: Layout) -> Table:
+    """Where staging keeps the details or adjustments that it tied to a claim, and those that still wait for one."""
+    return Table(f"linked_{layout.feed}")
+
+
 def stage_table(layout: Layout) -> Table:
     """Where a feed's live records are kept. Details lie with the release of their claim."""
     return Table(f"stage_{layout.feed}", "claim_release" if layout in DETAIL_LAYOUTS else "release_num")
@@ -20,8 +33,14 @@ def pruned_table(layout: Layout) -> Table:
 
 
 FEED_LINES = Table("feed_lines", "release_num")
+FEED_LINE_SCHEMA = "line_id bigint, release_num bigint, feed string, line_text string"
 ROSTER = Table("patient_roster")
+ROSTER_SCHEMA = (
+    "recipient_id string, gender string, program_age int, dob date, program_date date, "
+    "initial_enrollment_date date, engagement_date date, randomization_date date, initial_release bigint"
+)
 CALENDAR = Table("release_calendar")
+CALENDAR_SCHEMA = "release_num bigint, release_date date"
 CODE_MAPS = Table("code_maps")
 
 STAGED_CLAIMS = stage_table(MAIN_CLAIMS)

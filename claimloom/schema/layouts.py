@@ -57,6 +57,11 @@ class Layout:
         """Records that agree on these fields are copies of each other."""
         return list(self.key or self.names)
 
+    @property
+    def value_fields(self) -> list[Field]:
+        """The fields in which copies of a record can differ."""
+        return [field for field in self.fields if field.name not in self.record_key]
+
     @property
     def width(self) -> int:
         """The length of a whole line."""

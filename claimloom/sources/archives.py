@@ -16,9 +16,9 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from claimloom.operators.records import constant_rows
-from claimloom.sources.files import Files
-from claimloom.sources.layouts import EXPECTED_FEEDS
+from claimloom.filesystem import Files
+from claimloom.functions.frames import constant_rows
+from claimloom.schema.layouts import EXPECTED_FEEDS
 
 DEFAULT_MEMBERS = {f"{feed}.out": feed for feed in EXPECTED_FEEDS}
 _BLOCK_BYTES = 1024 * 1024

@@ -1,25 +1,27 @@
-"""Fixed-width feed files: finding them, reading their lines and cutting the lines into typed records.
+"""Fixed-width feed files: finding them and reading their lines in order.
 
-A delivery is a folder with one subfolder per release, named by its number, that holds one file per feed.
+A delivery is a folder with one subfolder per release, named by its number, that holds one file per feed. A
+large feed may instead be a folder of parts, which follow each other in name order. Both levels may also be
+named as Spark partitions, such as ``release_num=25/feed=diagnosis``.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.values import field_text, parse_value
-from claimloom.operators.records import empty_rows
-from claimloom.sources.files import Files
-from claimloom.sources.layouts import EXPECTED_FEEDS, Layout
+from claimloom.filesystem import Entry, Files
+from claimloom.functions.frames import constant_rows, empty_rows
+from claimloom.operators.ordering import number_runs
 
 # One byte is one character, so field positions hold whatever bytes a name contains.
 FEED_ENCODING = "ISO-8859-1"
+_LINE_SCHEMA = "line_id struct<part:int,split:bigint,ordinal:bigint>, release_num bigint, feed string, line_text string"
 
 
 class FeedFile(NamedTuple):
-    """The file of one feed in one release."""
+    """The file, or one of the parts, of a feed in a release."""
 
     release_num: int
     feed: str
@@ -28,8 +30,11 @@ class FeedFile(NamedTuple):
 
 def release_folders(spark: SparkSession, delivery: str, releases: Iterable[int] | None = None) -> dict[int, str]:
     """The folder of each release in a delivery, or of the chosen releases, which must all be there."""
-    entries = Files(spark).entries(delivery)
-    found = {int(e.name): e.uri for e in entries if e.is_folder and e.name.removeprefix("-").isdecimal()}
+    files = Files(spark)
+    if not files.exists(delivery):
+        raise FileNotFoundError(f"{delivery} does not exist.")
+    folders = {entry.name.removeprefix("release_num="): entry for entry in files.entries(delivery) if entry.is_folder}
+    found = {int(name): entry.uri for name, entry in folders.items() if name.removeprefix("-").isdecimal()}
     chosen = sorted(found if releases is None else releases)
     if absent := [release for release in chosen if release not in found]:
         raise FileNotFoundError(f"{delivery} has no folder for releases {absent}.")
@@ -37,55 +42,44 @@ def release_folders(spark: SparkSession, delivery: str, releases: Iterable[int]
 
 
 def find_feed_files(spark: SparkSession, folders: Mapping[int, str]) -> list[FeedFile]:
-    """The files of expected feeds in the folder of each release."""
+    """The files in the folder of each release, whether or not their feed is expected. Hidden files are skipped."""
     files = Files(spark)
+
+    def visible(folder: str) -> list[Entry]:
+        return [entry for entry in files.entries(folder) if not entry.name.startswith((".", "_"))]
+
     return [
-        FeedFile(release, entry.name, entry.uri)
+        FeedFile(release, feed.name.removeprefix("feed="), part.uri)
         for release, folder in folders.items()
-        for entry in files.entries(folder)
-        if entry.name in EXPECTED_FEEDS and not entry.is_folder
+        for feed in visible(folder)
+        for part in (visible(feed.uri) if feed.is_folder else [feed])
+        if not part.is_folder
     ]
 
 
 def read_lines(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
     """The ``line_id``, ``release_num``, ``feed`` and ``line_text`` of every line, in one splittable scan.
 
-    ``line_id`` sorts the lines of a file by position: it pairs the byte offset of the line's file split
-    with a number that rises within the split, which needs neither a shuffle nor a second pass.
+    ``line_id`` sorts the lines of a feed by position without a shuffle or a second pass. It holds the number
+    of the file, the byte offset of the file split, and a number that rises within the split.
     """
     if not files:
-        columns = "line_id struct<split:bigint,ordinal:bigint>, release_num bigint, feed string, line_text string"
-        return empty_rows(spark, columns)
+        return empty_rows(spark, _LINE_SCHEMA)
+    as_url = Files(spark).as_url
+    listing = [{"url": as_url(file.uri), "part": part, **file._asdict()} for part, file in enumerate(files)]
+    origins = constant_rows(spark, listing, "url string, part int, release_num bigint, feed string")
     lines = spark.read.text([file.uri for file in files]).select(
-        F.struct(
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("ordinal"),
-        ).alias("line_id"),
         F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_name").alias("feed"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("ordinal"),
         F.decode(F.col("value").cast("binary"), FEED_ENCODING).alias("line_text"),
     )
-    as_url = Files(spark).as_url
-    release_of = F.map_from_arrays(F.lit([as_url(file.uri) for file in files]), F.lit([f.release_num for f in files]))
-    return lines.select("line_id", release_of[F.col("url")].cast("bigint").alias("release_num"), "feed", "line_text")
+    line_id = F.struct("part", "split", "ordinal").alias("line_id")
+    return lines.join(F.broadcast(origins), "url").select(line_id, "release_num", "feed", "line_text")
 
 
 def read_numbered_lines(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
-    """The lines of the files with ``line_no`` counting from 1 in each, numbered split by split."""
-    split = ["release_num", "feed", "split"]
-    lines = read_lines(spark, files).select("release_num", "feed", "line_id.*", "line_text")
-    so_far = Window.partitionBy("release_num", "feed").orderBy("split")
-    offsets = lines.groupBy(*split).count().withColumn("offset", F.sum("count").over(so_far) - F.col("count"))
-    line_no = F.col("offset") + F.row_number().over(Window.partitionBy(*split).orderBy("ordinal"))
-    return lines.join(offsets, split).select("release_num", "feed", line_no.alias("line_no"), "line_text")
-
-
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """One typed record, with its ``line_id`` and ``release_num``, per line of the layout's feed.
-
-    No line is refused: a short one gives blank fields, and a malformed date or number gives null.
-    """
-    line = F.col("line_text")
-    texts = [field_text(line, start, field.width).alias(field.name) for field, start in layout.positions]
-    values = {field.name: parse_value(F.col(field.name), field.data_type) for field in layout.fields if field.is_typed}
-    return lines.where(F.col("feed") == layout.feed).select("line_id", "release_num", *texts).withColumns(values)
+    """The lines of the files with a ``line_no`` that counts from 1 in each release and feed."""
+    split = F.struct("line_id.part", "line_id.split")
+    numbered = number_runs(read_lines(spark, files), split, group=["release_num", "feed"])
+    return numbered.select("release_num", "feed", F.col("position").alias("line_no"), "line_text")

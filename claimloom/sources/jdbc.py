@@ -5,8 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.records import conform
-from claimloom.runtime import materialized
+from claimloom.functions.frames import conform
+from claimloom.runtime import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ class Database:
 
         Each connection commits on its own, so the table needs a unique key if a failed run is to be repeated.
         """
-        with materialized(conform(rows, self._load(dbtable=table).schema), self.spark) as fitted:
+        with scratch_scope(self.spark):
+            fitted = materialize(conform(rows, self._load(dbtable=table).schema))
             options = self._options(dbtable=table, numPartitions=self.connections, batchsize=self.batch_rows)
             fitted.write.save(format="jdbc", mode="append", **options)
             return fitted.count()

@@ -1,46 +1,24 @@
 """The source tables: raw claims, waiting feed lines, the roster, the release calendar and the code maps."""
 
 import copy
-import datetime
 from functools import cached_property
-from typing import NamedTuple, Self
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.records import empty_rows, union_all
+from claimloom.filesystem import Files
+from claimloom.functions.frames import empty_rows, union_all
+from claimloom.operators.intake import parse_lines
+from claimloom.operators.lookups import CodeMaps
 from claimloom.runtime import collect_metadata
-from claimloom.sources import catalog
-from claimloom.sources.code_maps import CODE_MAP_SCHEMA, CodeMaps
-from claimloom.sources.feeds import parse_lines
-from claimloom.sources.files import Files
-from claimloom.sources.layouts import MAIN_CLAIMS, Layout
-from claimloom.sources.warehouse import Table, Warehouse
-
-FEED_LINE_SCHEMA = "line_id bigint, release_num bigint, feed string, line_text string"
-CALENDAR_SCHEMA = "release_num bigint, release_date date"
-ROSTER_SCHEMA = (
-    "recipient_id string, gender string, program_age int, dob date, program_date date, "
-    "initial_enrollment_date date, engagement_date date, randomization_date date, initial_release bigint"
-)
-
-
-class Release(NamedTuple):
-    """A numbered delivery and its date. The date is None if the calendar lacks it, both without any claims."""
-
-    number: int | None
-    date: datetime.date | None
-
-    @property
-    def number_column(self) -> Column:
-        """The number as the column ``release_num``."""
-        return F.lit(self.number).cast("bigint").alias("release_num")
-
-    @property
-    def date_column(self) -> Column:
-        """The date as a constant."""
-        return F.lit(self.date and self.date.isoformat()).cast("date")
+from claimloom.schema import catalog
+from claimloom.schema.catalog import Table
+from claimloom.schema.code_maps import CODE_MAP_SCHEMA
+from claimloom.schema.layouts import MAIN_CLAIMS, Layout
+from claimloom.schema.releases import Release
+from claimloom.sources.warehouse import Warehouse
 
 
 class SourceTables:
@@ -50,6 +28,7 @@ class SourceTables:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._last_release: int | None = None
+        self._opened: dict[Table, DataFrame] = {}
 
     def up_to(self, release: int) -> Self:
         """The same tables as they stood before any later release was loaded."""
@@ -74,17 +53,17 @@ class SourceTables:
     @property
     def feed_lines(self) -> DataFrame:
         """The lines of delivered feed files that are not loaded yet."""
-        return self._read(catalog.FEED_LINES, FEED_LINE_SCHEMA)
+        return self._read(catalog.FEED_LINES, catalog.FEED_LINE_SCHEMA)
 
     @property
     def roster(self) -> DataFrame:
         """One row per patient of the care program."""
-        return self._read(catalog.ROSTER, ROSTER_SCHEMA)
+        return self._read(catalog.ROSTER, catalog.ROSTER_SCHEMA)
 
     @property
     def calendar(self) -> DataFrame:
         """The date of every release, loaded or not."""
-        return self._read(catalog.CALENDAR, CALENDAR_SCHEMA)
+        return self._read(catalog.CALENDAR, catalog.CALENDAR_SCHEMA)
 
     @cached_property
     def releases(self) -> list[Release]:
@@ -109,7 +88,10 @@ class SourceTables:
         return [f"{self.folder}/{table.name}.parquet"]
 
     def _read(self, table: Table, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*self._locations(table))
+        """Opening a table lists all its files, so each is opened only once."""
+        if table not in self._opened:
+            self._opened[table] = self.spark.read.schema(schema).parquet(*self._locations(table))
+        return self._opened[table]
 
 
 class WarehouseTables(SourceTables):
@@ -139,4 +121,4 @@ class WarehouseTables(SourceTables):
 def open_tables(spark: SparkSession, folder: str) -> SourceTables:
     """The source tables in a folder, which is either a warehouse or holds them as ``<name>.parquet``."""
     warehouse = Warehouse(spark, folder)
-    return SourceTables(spark, folder) if warehouse.is_empty else WarehouseTables(warehouse)
+    return WarehouseTables(warehouse) if warehouse.table_names else SourceTables(spark, folder)

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables that jobs change by writing first and publishing afterwards.
+"""A folder of plain Parquet tables that jobs change by writing first and publishing afterwards.
 
 Parquet has no update or delete, and an overwrite in place loses the table if it stops midway. So Spark
 writes every change to a new folder, and a small numbered JSON listing then names the folders that make
@@ -11,30 +11,25 @@ A warehouse has one writer at a time.
 import copy
 import json
 import logging
+import threading
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from string import Formatter
-from typing import Any, NamedTuple, Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.records import conform, empty_rows
+from claimloom.filesystem import Files
+from claimloom.functions.frames import conform, empty_rows
 from claimloom.runtime import scratch_folder
-from claimloom.sources.files import Files
+from claimloom.schema.catalog import Table
 
 log = logging.getLogger(__name__)
 
 
-class Table(NamedTuple):
-    """A stored table and the column of release numbers that it is partitioned by, if any."""
-
-    name: str
-    release_column: str | None = None
-
-
 def _release_of(folder: str) -> int | None:
     value = folder.rpartition("=")[2]
     return None if value == "__HIVE_DEFAULT_PARTITION__" else int(value)
@@ -47,7 +42,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
-        self._in_block = False
+        self._in_block, self._note_lock = False, threading.Lock()
         self._version, self._state = 0, {"tables": {}, "notes": {}}
         listings = [entry for entry in self._files.entries(f"{self.root}/_published") if entry.name.endswith(".json")]
         if listings:
@@ -56,13 +51,13 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """An empty warehouse in the cluster's shared folder that lasts until the application ends."""
+        """An empty warehouse in a scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     @property
-    def is_empty(self) -> bool:
-        """Whether no table has been created."""
-        return not self._state["tables"]
+    def table_names(self) -> list[str]:
+        """The tables that have been created."""
+        return sorted(self._state["tables"])
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -74,9 +69,9 @@ class Warehouse:
             raise LookupError(f"{self.root} has no table {table.name}.")
         return StructType.fromJson(self._state["tables"][table.name]["schema"])
 
-    def releases(self, table: Table) -> list[int]:
-        """The releases that have rows in a partitioned table."""
-        return sorted({_release_of(folder) for folder in self._folders(table)})
+    def releases(self, table: Table, since: Collection[str] = ()) -> list[int]:
+        """The releases that have rows in a partitioned table, or got some ``since`` it had the given locations."""
+        return sorted({_release_of(location) for location in self.locations(table) if location not in since})
 
     def locations(self, table: Table) -> list[str]:
         """The folders that hold the table's Parquet files."""
@@ -124,15 +119,23 @@ class Warehouse:
         with self.publishing():
             self._state["notes"][name] = value
 
+    def add_to_note(self, name: str, releases: Iterable[int]) -> None:
+        """Add releases to a note that lists some."""
+        with self._note_lock:
+            self.set_note(name, sorted({*self.note(name, []), *releases}))
+
     def create(self, table: Table, schema: StructType) -> None:
         """Create an empty table, unless it exists."""
         if not self.has(table):
             self._define(table, schema, [])
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows by the columns that they share with the table, and return them as stored."""
+    def append(self, table: Table, rows: DataFrame, in_release_order: bool = False) -> DataFrame:
+        """Add rows by the columns that they share with the table, and return them as stored.
+
+        Rows that are already ``in_release_order``, or all of one release, are written without regrouping them.
+        """
         rows = conform(rows, self.schema(table) if self.has(table) else rows.schema)
-        written = self._write(table, rows)
+        written = self._write(table, rows, regroup=not in_release_order)
         self._define(table, rows.schema, self._folders(table) + written)
         return self._scan(table, written, rows.schema)
 
@@ -203,4 +206,4 @@ class Warehouse:
             return empty_rows(self.spark, schema)
         base = f"{self.root}/{table.name}"
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{f}" for f in folders))
-        return rows.select(*schema.names)
+        return rows.to(schema.toNullable())

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, for checking them on another engine.
 
-Each ``sql/<name>.sql`` file beside the queries holds one SELECT in DuckDB's dialect over the source tables.
-A line ``-- uses: a, b`` names other files that it reads as if they were tables.
+Each file ``plans/sql/<name>.sql`` holds one SELECT in DuckDB's dialect over the source tables. A line
+``-- uses: a, b`` names other statements that it reads as if they were tables.
 """
 
 import re
@@ -9,16 +9,11 @@ from importlib.resources import files
 
 from claimloom.plans.feed_statements import FEED_STATEMENTS
 
-_PACKAGES = ("claimloom.plans", "claimloom.streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def _text(name: str) -> str:
-    for package in _PACKAGES:
-        file = files(package) / "sql" / f"{name}.sql"
-        if file.is_file():
-            return file.read_text(encoding="utf-8")
-    return FEED_STATEMENTS[name]
+    return FEED_STATEMENTS.get(name) or (files("claimloom.plans") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def _used_by(text: str) -> dict[str, str]:

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.dates import week_start
+from claimloom.functions.frames import union_all
 from claimloom.functions.money import cost, total
 from claimloom.operators import settlement
 from claimloom.operators.categories import TOTAL_LINE
-from claimloom.operators.records import first_copies, union_all
-from claimloom.sources.layouts import ACCEPTED_KEY, ADJUSTMENTS, CLAIM_KEY, MAIN_CLAIMS, REVENUE
-from claimloom.sources.warehouse import Table, Warehouse
-from claimloom.streaming.keyed import KeyedTable, recompute_touched_keys
+from claimloom.operators.records import first_copies
+from claimloom.schema.catalog import Table
+from claimloom.schema.layouts import ACCEPTED_KEY, ADJUSTMENTS, CLAIM_KEY, MAIN_CLAIMS, REVENUE
+from claimloom.sources.warehouse import Warehouse
+from claimloom.streaming.keyed import KeyedTable, recompute_touched_claims
 from claimloom.streaming.runner import first_arrivals, start_job
 
 LEDGER = KeyedTable("claim_ledger", ACCEPTED_KEY)
@@ -39,8 +41,7 @@ def start_ledger(
     priced_by = ["encounter_price_amt", "net_liability_amt", "catg_of_service_cd"]
     accepted = headers.where(settlement.is_accepted()).select("pk", *CLAIM_KEY, *priced_by, "release_num")
     streams = {MAIN_CLAIMS: accepted, ADJUSTMENTS: adjustments}
-    dated = {layout: rows.dropna(subset="adjudicated_dt") for layout, rows in streams.items()}
-    return recompute_touched_keys(dated, settle_ledger, LEDGER, warehouse, every)
+    return recompute_touched_claims(streams, settle_ledger, LEDGER, warehouse, every)
 
 
 def read_ledger(warehouse: Warehouse) -> DataFrame:
@@ -52,7 +53,7 @@ def read_ledger(warehouse: Warehouse) -> DataFrame:
 def match_revenue_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each claim key with revenue lines or a facility header: which side is there, and its lines and charges."""
     key = list(CLAIM_KEY)
-    firsts = first_copies(headers, MAIN_CLAIMS, ["record_id_cd"]).withColumnRenamed("release_num", "header_release")
+    firsts = first_copies(headers, MAIN_CLAIMS).withColumnRenamed("release_num", "header_release")
     charges = cost("revenue_total_charge_amt", F.col("revenue_cd") != TOTAL_LINE)
     per_release = (
         first_copies(lines, REVENUE, ["revenue_total_charge_amt"])
@@ -79,8 +80,7 @@ def start_assembly(
 ) -> StreamingQuery:
     """Keep :data:`MATCHES` current as headers and revenue lines arrive in any order."""
     streams = {MAIN_CLAIMS: headers.select("pk", *CLAIM_KEY, "record_id_cd", "release_num"), REVENUE: lines}
-    dated = {layout: rows.dropna(subset="adjudicated_dt") for layout, rows in streams.items()}
-    return recompute_touched_keys(dated, match_revenue_lines, MATCHES, warehouse, every)
+    return recompute_touched_claims(streams, match_revenue_lines, MATCHES, warehouse, every)
 
 
 def start_weekly_volume(headers: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from claimloom.functions.frames import union_all
 from claimloom.functions.money import total
-from claimloom.jobs.load import append_new_records
-from claimloom.operators.records import union_all
-from claimloom.runtime import materialized, run_concurrently
-from claimloom.sources.catalog import raw_table
-from claimloom.sources.layouts import LAYOUTS
-from claimloom.sources.warehouse import Table, Warehouse
+from claimloom.jobs.load import append_new_records, create_raw_tables
+from claimloom.runtime import distinct_values, materialize, run_concurrently
+from claimloom.schema.catalog import Table, raw_table
+from claimloom.schema.layouts import LAYOUTS
+from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming.runner import start_job
 
 LINE_COUNTS = Table("streamed_line_counts")
@@ -28,15 +28,15 @@ def start_feed_load(lines: DataFrame, warehouse: Warehouse, every: str | None =
     spark = warehouse.spark
     with warehouse.publishing():
         warehouse.create(LINE_COUNTS, StructType.fromDDL("release_num bigint, feed string, lines_read bigint"))
-        for layout in LAYOUTS:
-            warehouse.create(raw_table(layout), layout.schema)
+        create_raw_tables(warehouse)
 
     def load(batch: DataFrame) -> None:
         # Sorted by feed, so that each feed's scan can skip the pages of the others.
-        with materialized(batch.sortWithinPartitions("feed"), spark) as arrived:
-            counts = arrived.groupBy("release_num", "feed").agg(F.count("*").alias("lines_read"))
-            loads = [partial(append_new_records, warehouse, layout, arrived) for layout in LAYOUTS]
-            run_concurrently(spark, *loads, partial(warehouse.append, LINE_COUNTS, counts))
+        arrived = materialize(batch.sortWithinPartitions("feed"), spark)
+        counts = arrived.groupBy("release_num", "feed").agg(F.count("*").alias("lines_read"))
+        feeds = distinct_values(warehouse.append(LINE_COUNTS, counts), "feed")
+        layouts = [layout for layout in LAYOUTS if layout.feed in feeds]
+        run_concurrently(spark, *(partial(append_new_records, warehouse, layout, arrived) for layout in layouts))
 
     loadable = lines.where(F.col("feed").isin([layout.feed for layout in LAYOUTS]))
     return start_job("feed_load", loadable, warehouse, load, every)
@@ -45,11 +45,11 @@ def start_feed_load(lines: DataFrame, warehouse: Warehouse, every: str | None =
 def feed_load_counts(warehouse: Warehouse) -> DataFrame:
     """Per release and feed: the lines that the stream has read, and the rows that the raw table holds."""
     stored = [
-        warehouse.read(raw_table(layout)).select("release_num", F.lit(layout.feed).alias("feed"), F.lit(1).alias("rows"))
+        warehouse.read(raw_table(layout)).selectExpr("release_num", f"'{layout.feed}' AS feed", "1 AS stored_rows")
         for layout in LAYOUTS
     ]
     return (
         union_all([warehouse.read(LINE_COUNTS), *stored])
         .groupBy("release_num", "feed")
-        .agg(total("lines_read").alias("lines_read"), total("rows").alias("stored_rows"))
+        .agg(total("lines_read").alias("lines_read"), total("stored_rows").alias("stored_rows"))
     )

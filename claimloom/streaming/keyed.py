@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.operators.records import first_copies, first_rows, union_all
-from claimloom.sources.layouts import Layout
-from claimloom.sources.warehouse import Table, Warehouse
+from claimloom.functions.frames import union_all
+from claimloom.operators.records import first_copies, first_rows
+from claimloom.operators.skew import BalancedJoin
+from claimloom.schema.catalog import Table
+from claimloom.schema.layouts import Layout
+from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming.runner import start_job
 
 
@@ -48,28 +51,49 @@ class KeyedTable:
         return first_rows(warehouse.read(Table(self.name)), self.key, [F.desc("_change")]).where("_kept")
 
 
-def recompute_touched_keys(
+def claim_filter(touched: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a stored table down to the rows of the claims in ``touched``, itself a stored table.
+
+    The claims' range of adjudication dates lets the scan skip the files of other periods. What remains is
+    shuffled only if the claims are too many to broadcast.
+    """
+    count, first_day, last_day = touched.selectExpr(
+        "count(*)", "CAST(min(adjudicated_dt) AS string)", "CAST(max(adjudicated_dt) AS string)"
+    ).first()
+    in_period = F.col("adjudicated_dt").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    keys = touched.select(*key).distinct()
+
+    def own_rows(stored: DataFrame) -> DataFrame:
+        rows = stored.where(in_period)
+        return BalancedJoin(key, rows, count).join(rows, keys, F.spark_partition_id(), "left_semi")
+
+    return own_rows
+
+
+def recompute_touched_claims(
     streams: Mapping[Layout, DataFrame],
     compute: Callable[..., DataFrame],
     result: KeyedTable,
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``result`` equal to ``compute`` over all rows that the streams have brought, in whatever order.
+    """Keep ``result`` equal to ``compute`` over all dated rows that the streams have brought, in whatever order.
 
-    Arrived rows are held in a table, and each batch recomputes the keys that it touches from their held
-    rows. That suits rules that need all of a key's rows: in the state store those would be one value of
-    unbounded size. A batch scans the held rows, but shuffles them only if it is too large to broadcast.
+    Arrived rows are held in a table, and each batch recomputes the claims that it touches from their held
+    rows. That suits rules that need all of a claim's rows: in the state store those would be one value of
+    unbounded size.
     """
-    held, key = Table(f"{result.name}_inputs"), list(result.key)
+    held = Table(f"{result.name}_inputs")
+
+    def merge(parts: Mapping[Layout, DataFrame]) -> DataFrame:
+        return union_all(rows.withColumn("feed", F.lit(layout.feed)) for layout, rows in parts.items())
 
-    def part(rows: DataFrame, layout: Layout) -> DataFrame:
-        return rows.where(F.col("feed") == layout.feed).select(*streams[layout].columns, "feed")
+    def split(rows: DataFrame) -> dict[Layout, DataFrame]:
+        return {layout: rows.where(F.col("feed") == layout.feed).to(streams[layout].schema) for layout in streams}
 
     def apply(batch: DataFrame) -> None:
-        arrived = warehouse.append(held, union_all(first_copies(part(batch, layout), layout) for layout in streams))
-        touched = warehouse.read(held).join(arrived.select(*key).distinct(), key, "left_semi")
-        result.upsert(warehouse, compute(*(part(touched, layout).drop("feed") for layout in streams)))
+        firsts = {layout: first_copies(rows, layout) for layout, rows in split(batch).items()}
+        touched = claim_filter(warehouse.append(held, merge(firsts)), result.key)
+        result.upsert(warehouse, compute(*split(touched(warehouse.read(held))).values()))
 
-    merged = union_all(rows.withColumn("feed", F.lit(layout.feed)) for layout, rows in streams.items())
-    return start_job(result.name, merged, warehouse, apply, every)
+    return start_job(result.name, merge(streams).dropna(subset="adjudicated_dt"), warehouse, apply, every)

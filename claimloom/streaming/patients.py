@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.dates import in_lookback
-from claimloom.operators import cohorts, linking, risk, settlement
-from claimloom.operators.categories import ClaimDetails, categorize
-from claimloom.operators.records import first_rows, union_all
-from claimloom.runtime import materialize, materialized
-from claimloom.sources.code_maps import PRIMARY_RULES
-from claimloom.sources.layouts import ACCEPTED_KEY, Layout
-from claimloom.sources.tables import Release, SourceTables
+from claimloom.functions.frames import union_all
+from claimloom.operators import cohorts, risk, settlement
+from claimloom.operators.categories import ServiceDetails, classify_facility_care
+from claimloom.operators.details import RawDetails, attach_to_claims
+from claimloom.operators.records import upsert
+from claimloom.runtime import materialize
+from claimloom.schema.code_maps import PRIMARY_RULES
+from claimloom.schema.layouts import ACCEPTED_KEY
+from claimloom.schema.releases import Release
+from claimloom.sources.tables import SourceTables
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming.keyed import KeyedTable
+from claimloom.streaming.keyed import KeyedTable, claim_filter
 from claimloom.streaming.runner import start_job
 from claimloom.views import ClaimViews
 
@@ -32,7 +35,7 @@ def start_cohort_registry(
     """
     rules = views.tables.code_maps.rules(PRIMARY_RULES)
     ruled = settlement.accepted(diagnoses).join(rules, "diag_cd", "left_semi")
-    live = linking.attach_to_claims(ruled, materialize(views.claim_keys.select(*ACCEPTED_KEY, "pk", "release_num")))
+    live = attach_to_claims(ruled, materialize(views.headers.select(*ACCEPTED_KEY, "pk", "release_num")))
     distinct = live.select("recipient_id", "pk", "diag_cd", "diag_prefix_cd", "icd_version").dropDuplicates()
     is_too_old = (F.col("group_name") == "Prematurity") & cohorts.has_outgrown_prematurity()
 
@@ -65,15 +68,11 @@ def _claim_states(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
 
 
 def _acute_claims(claims: DataFrame, tables: SourceTables) -> DataFrame:
-    """The emergency and inpatient ones among some live claims, categorized by their own detail rows only."""
-
-    def details(layout: Layout, *values: str) -> DataFrame:
-        own_rows = tables.raw(layout).join(claims.select(*ACCEPTED_KEY), list(ACCEPTED_KEY), "left_semi")
-        return linking.live_details(own_rows, layout, claims, values)
-
-    categorized = categorize(claims, ClaimDetails.read_with(details, ACCEPTED_KEY), tables.code_maps)
-    columns = [*ACCEPTED_KEY, "pk", "service_from_dt", "service_thru_dt", "category1", "report_category"]
-    return categorized.where(risk.event_type().isNotNull()).select(*columns)
+    """The emergency and inpatient ones among some live claims, judged by their own detail rows only."""
+    own_rows = claim_filter(claims, ACCEPTED_KEY)
+    details = ServiceDetails.read_with(lambda layout: RawDetails(own_rows(tables.raw(layout)), layout, claims))
+    acute = classify_facility_care(claims, details, tables.code_maps).where(risk.event_type().isNotNull())
+    return acute.select(*ACCEPTED_KEY, "pk", "service_from_dt", "service_thru_dt", "category1", "report_category")
 
 
 def _tiers(patients: DataFrame, acute_claims: DataFrame, anchor: Release) -> DataFrame:
@@ -108,13 +107,12 @@ def start_current_risk(
 
     def update_tiers(batch: DataFrame) -> None:
         is_first_batch = not ACUTE_CLAIMS.exists(warehouse)
-        with materialized(batch, warehouse.spark) as touched:
-            changes = _acute_claims(touched.where(is_candidate), tables)
-            if not is_first_batch:
-                outdated = ACUTE_CLAIMS.read(warehouse).join(touched, list(ACCEPTED_KEY), "left_semi")
-                withdrawals = outdated.select(*ACCEPTED_KEY)
-                changes = first_rows(union_all([changes, withdrawals]), ACCEPTED_KEY, [F.asc_nulls_last("pk")])
-            changed = ACUTE_CLAIMS.upsert(warehouse, changes, keep=F.col("pk").isNotNull())
+        touched = materialize(batch, warehouse.spark)
+        changes = _acute_claims(touched.where(is_candidate), tables)
+        if not is_first_batch:
+            outdated = ACUTE_CLAIMS.read(warehouse).join(touched, list(ACCEPTED_KEY), "left_semi")
+            changes = upsert(outdated.select(*ACCEPTED_KEY), changes, ACCEPTED_KEY)
+        changed = ACUTE_CLAIMS.upsert(warehouse, changes, keep=F.col("pk").isNotNull())
         patients, acute = tables.roster.select("recipient_id"), ACUTE_CLAIMS.read(warehouse)
         if not is_first_batch:
             affected = changed.select("recipient_id").distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from claimloom.runtime import scratch_scope
 from claimloom.sources.warehouse import Warehouse
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -71,7 +72,7 @@ def start_job(
             # Spark saves the state of a batch only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.publishing():
+        with warehouse.publishing(), scratch_scope(warehouse.spark):
             apply(batch)
             warehouse.set_note(last_batch, number)
 

@@ -1,25 +1,27 @@
 """The claim model as lazy DataFrames, each defined in terms of the ones before it.
 
-:class:`ClaimViews` derives everything from the raw tables on demand. :class:`WarehouseViews` offers the
-same names but reads whatever the monthly jobs have already stored, so one report runs on either.
+:class:`ClaimViews` derives everything from the raw tables on demand. Its two subclasses offer the same names
+but read what the monthly jobs have already stored, so one job or report runs on any of them.
 """
 
 from collections.abc import Collection
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimloom.operators import categories, cohorts, linking, risk, settlement
-from claimloom.operators.categories import ClaimDetails
+from claimloom.functions.frames import union_all
+from claimloom.operators import categories, cohorts, risk, settlement
+from claimloom.operators.categories import ServiceDetails
+from claimloom.operators.details import Details, RawDetails, StagedDetails
 from claimloom.operators.facts import PatientTimelines, patient_limits
-from claimloom.operators.records import union_all
-from claimloom.operators.skew import HotKeys
-from claimloom.sources import catalog
-from claimloom.sources.code_maps import MENTAL_HEALTH_RULES
-from claimloom.sources.layouts import ACCEPTED_KEY, ADJUSTMENTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, Layout
-from claimloom.sources.tables import Release, SourceTables, WarehouseTables, open_tables
+from claimloom.operators.lookups import add_diagnosis_groups
+from claimloom.operators.skew import BalancedJoin
+from claimloom.runtime import materialize
+from claimloom.schema import catalog
+from claimloom.schema.code_maps import MENTAL_HEALTH_RULES, PRIMARY_RULES
+from claimloom.schema.layouts import ADJUSTMENTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, Layout
+from claimloom.schema.releases import Release
+from claimloom.sources.tables import SourceTables, WarehouseTables, open_tables
 from claimloom.sources.warehouse import Warehouse
 
 COST_FACT_COLUMNS = ["pk", "recipient_id", "month_window", "service_from_dt", "adjusted_price_amt"]
@@ -28,24 +30,20 @@ COST_FACT_COLUMNS = ["pk", "recipient_id", "month_window", "service_from_dt", "a
 class ClaimViews:
     """Live claims, categories, cohorts, risk and facts, derived from the source tables."""
 
-    # The columns that tie details to claims. Linking leaves both partitioned by these, so joins on them are free.
-    detail_key = list(ACCEPTED_KEY)
-
     def __init__(self, tables: SourceTables, release: Release | None = None):
         """``release`` is the release to report as of; by default the highest one with claims."""
         self.tables = tables
-        if release is not None:
-            self.release = release
-
-    def with_claims(self, staged: DataFrame) -> Self:
-        """Take the live claims from a stored table instead of settling them again."""
-        self.claims = self.claim_keys = staged
-        return self
+        self._release = release
 
     @cached_property
     def release(self) -> Release:
         """The release that results are stamped with, and whose date is the as-of date."""
-        return self.tables.current_release()
+        return self._release or self.tables.current_release()
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """The live medical claims, for work that needs no price."""
+        return settlement.live_headers(self.tables.raw(MAIN_CLAIMS), self.tables.raw(ADJUSTMENTS))
 
     @cached_property
     def claims(self) -> DataFrame:
@@ -53,49 +51,40 @@ class ClaimViews:
         live = settlement.live_claims(self.tables.raw(MAIN_CLAIMS), self.tables.raw(ADJUSTMENTS))
         return categories.as_newly_staged(live)
 
-    @cached_property
-    def claim_keys(self) -> DataFrame:
-        """The key, ``pk`` and release of the live medical claims."""
-        return settlement.live_claim_keys(self.tables.raw(MAIN_CLAIMS), self.tables.raw(ADJUSTMENTS))
-
     @cached_property
     def fills(self) -> DataFrame:
         """The live drug claims with their settled prices."""
         return settlement.live_fills(self.tables.raw(PHARMACY), self.tables.raw(ADJUSTMENTS))
 
-    def details(self, layout: Layout, *values: str) -> DataFrame:
-        """The live rows of a detail table: their record key, release, claim and the further fields asked for."""
-        return linking.live_details(self.tables.raw(layout), layout, self.claim_keys, values)
+    def details(self, layout: Layout) -> Details:
+        """One of the five detail tables."""
+        return RawDetails(self.tables.raw(layout), layout, self.headers)
 
     def grouped_diagnoses(self, *values: str) -> DataFrame:
-        """The live diagnoses with their diagnosis group and chronic indicator."""
-        return linking.add_diagnosis_groups(self.details(DIAGNOSIS, *values), self.tables.code_maps)
-
-    @cached_property
-    def diagnosed(self) -> DataFrame:
-        """Rows that name every patient with a live diagnosis."""
-        return linking.claims_with_details(self.tables.raw(DIAGNOSIS), self.claim_keys)
+        """The live diagnoses with their diagnosis group, their chronic indicator and the further fields asked for."""
+        return add_diagnosis_groups(self.details(DIAGNOSIS).live(*values), self.tables.code_maps)
 
     @cached_property
-    def claim_details(self) -> ClaimDetails:
-        """What categorizing needs of the four service detail tables."""
-        return ClaimDetails.read_with(self.details, self.detail_key)
+    def services(self) -> ServiceDetails:
+        """The four detail tables that claims are categorized by."""
+        return ServiceDetails.read_with(self.details)
 
     @cached_property
     def categorized(self) -> DataFrame:
         """The live medical claims with their categories and use counts."""
-        return categories.categorize(self.claims, self.claim_details, self.tables.code_maps)
+        return categories.categorize(self.claims, self.services, self.tables.code_maps)
 
     @cached_property
     def events(self) -> DataFrame:
-        """One emergency or inpatient event per patient and day. Only facility claims can be one."""
-        return risk.acute_events(self.categorized.where(F.col("record_id_cd").isin("I", "O")))
+        """One emergency or inpatient event per patient and day."""
+        return risk.acute_events(categories.classify_facility_care(self.headers, self.services, self.tables.code_maps))
 
-    @cached_property
-    def conditions(self) -> DataFrame:
-        """The chronic conditions and label of every roster patient."""
-        roster, code_maps = self.tables.roster, self.tables.code_maps
-        return cohorts.primary_conditions(roster, self.details(DIAGNOSIS), code_maps, self.diagnosed)
+    def roster_with_cohorts(self, *map_names: str) -> DataFrame:
+        """The roster with each patient's cohorts by some rule tables; see :func:`.cohorts.with_cohorts`."""
+        rules = self.tables.code_maps.rules(*map_names)
+        # Only the label of the primary conditions asks whether a patient has any diagnosis at all.
+        narrow = cohorts.blur_other_codes if PRIMARY_RULES in map_names else cohorts.only_ruled_codes
+        return cohorts.with_cohorts(self.tables.roster, narrow(self.details(DIAGNOSIS), rules), rules)
 
     @cached_property
     def mental_health_columns(self) -> dict[str, str]:
@@ -104,20 +93,21 @@ class ClaimViews:
 
     @cached_property
     def patients(self) -> DataFrame:
-        """The roster with each patient's ``prematurity`` flag and ``diagnosis_category``."""
-        labels = self.conditions.select("recipient_id", "prematurity", "diagnosis_category")
-        return self.tables.roster.join(labels, "recipient_id")
+        """The roster with condition flags and label. Reports use it several times, so it is computed at once."""
+        return materialize(cohorts.primary_conditions(self.roster_with_cohorts(PRIMARY_RULES)))
 
     @cached_property
-    def hot_patients(self) -> HotKeys:
-        """The patients with so many claims that a join by patient has to spread them."""
+    def by_patient(self) -> BalancedJoin:
+        """Joins single claims and fills to a table with one row per roster patient."""
         billed = union_all(self.tables.raw(layout).select("recipient_id") for layout in (MAIN_CLAIMS, PHARMACY))
-        return HotKeys(billed, ["recipient_id"])
+        return BalancedJoin(["recipient_id"], billed, self.tables.roster.count())
 
     @cached_property
     def timelines(self) -> PatientTimelines:
-        """The per-patient limits and time axis of the facts."""
-        return PatientTimelines(patient_limits(self.patients, self.tables.calendar), self.hot_patients)
+        """The per-patient limits and time axis of the facts, which need the prematurity flag but no label."""
+        rules = self.tables.code_maps.rules(PRIMARY_RULES)
+        diagnoses = cohorts.only_ruled_codes(self.details(DIAGNOSIS), rules)
+        return self._timelines_of(cohorts.condition_flags(cohorts.with_cohorts(self.tables.roster, diagnoses, rules)))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -127,43 +117,72 @@ class ClaimViews:
     @cached_property
     def cost_facts(self) -> DataFrame:
         """The patient, time and price of the facts, which need no categories and so no service details."""
-        return self.timelines.facts(self.claims, self.fills).select(*COST_FACT_COLUMNS)
+        return self._timelines_of(self.patients).facts(self.claims, self.fills).select(*COST_FACT_COLUMNS)
 
+    def _timelines_of(self, patients: DataFrame) -> PatientTimelines:
+        return PatientTimelines(patient_limits(patients, self.tables.calendar), self.by_patient)
 
-class WarehouseViews(ClaimViews):
-    """The claim model on the stage tables of a warehouse, as far as its jobs have brought them."""
 
-    detail_key = ["pk"]
+class StagedViews(ClaimViews):
+    """The claim model on the stage tables of a warehouse."""
 
     def __init__(self, warehouse: Warehouse, release: Release | None = None, only: Collection[int] | None = None):
         """``only`` narrows the claims and their details to some releases, whose partitions alone are read."""
         super().__init__(WarehouseTables(warehouse), release)
         self.warehouse, self._only = warehouse, only
-        self.claims = self.claim_keys = self.categorized = warehouse.read(catalog.STAGED_CLAIMS, only)
-        self.fills = warehouse.read(catalog.STAGED_FILLS, only)
 
-    def details(self, layout: Layout, *values: str) -> DataFrame:
-        """The staged rows of a detail table; Spark reads only the columns that are used."""
-        return self.warehouse.read(catalog.stage_table(layout), self._only)
+    @cached_property
+    def claims(self) -> DataFrame:
+        """The staged claims, which are stored with their prices and categories."""
+        return self.warehouse.read(catalog.STAGED_CLAIMS, self._only)
 
-    def grouped_diagnoses(self, *values: str) -> DataFrame:
-        """The staged diagnoses, which are stored with their groups."""
-        return self.details(DIAGNOSIS)
+    @cached_property
+    def headers(self) -> DataFrame:
+        """The staged claims."""
+        return self.claims
 
     @cached_property
-    def diagnosed(self) -> DataFrame:
-        """The staged diagnoses."""
-        return self.details(DIAGNOSIS)
+    def categorized(self) -> DataFrame:
+        """The staged claims."""
+        return self.claims
+
+    @cached_property
+    def fills(self) -> DataFrame:
+        """The staged fills."""
+        return self.warehouse.read(catalog.STAGED_FILLS, self._only)
 
-    def with_snapshot(self) -> Self:
-        """Take the patients' flags and labels from the stored snapshot, which must be up to date."""
-        self.patients = self.warehouse.read(catalog.SNAPSHOT)
-        return self
+    def details(self, layout: Layout) -> Details:
+        """One of the five staged detail tables."""
+        return StagedDetails(self.warehouse.read(catalog.stage_table(layout), self._only), layout)
 
-    def with_facts(self) -> Self:
-        """Take the facts from the stored fact table, which must be up to date."""
-        self.facts = self.cost_facts = self.warehouse.read(catalog.FACTS)
-        return self
+    @cached_property
+    def events(self) -> DataFrame:
+        """The acute events by the stored categories."""
+        return risk.acute_events(self.claims)
+
+
+class PublishedViews(StagedViews):
+    """The claim model on a warehouse whose patient snapshot, and fact table if it is used, are up to date."""
+
+    @cached_property
+    def patients(self) -> DataFrame:
+        """The stored snapshot."""
+        return self.warehouse.read(catalog.SNAPSHOT)
+
+    @cached_property
+    def timelines(self) -> PatientTimelines:
+        """The limits and time axis by the stored snapshot."""
+        return self._timelines_of(self.patients)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The stored fact table."""
+        return self.warehouse.read(catalog.FACTS)
+
+    @cached_property
+    def cost_facts(self) -> DataFrame:
+        """The stored fact table."""
+        return self.facts.select(*COST_FACT_COLUMNS)
 
 
 def open_views(spark: SparkSession, folder: str) -> ClaimViews:
@@ -171,5 +190,5 @@ def open_views(spark: SparkSession, folder: str) -> ClaimViews:
     tables = open_tables(spark, folder)
     results = (catalog.STAGED_FILLS, catalog.SNAPSHOT, catalog.FACTS)
     if isinstance(tables, WarehouseTables) and all(map(tables.has, results)):
-        return WarehouseViews(tables.warehouse).with_snapshot().with_facts()
+        return PublishedViews(tables.warehouse)
     return ClaimViews(tables)
