@@ -31,6 +31,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the claims, never broadcasting either.
+
+    Claim keys compress so well that the planner takes millions of them for a small table. Both sides mostly
+    come sorted by the key from dropping their resends, so merging them is also the cheapest way.
+    """
+    return left.join(right.hint("merge"), on if isinstance(on, Column) else list(on), how)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out over all cores before a step that multiplies them; Spark sizes tasks only by their input."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Fit rows to a table by shared column names: other columns are dropped or null, and NaN becomes null."""
     floats = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from claimloom.operators.categories import categorize_pending
 from claimloom.runtime import distinct_values, scratch_scope
 from claimloom.schema.catalog import FACTS, STAGED_CLAIMS
 from claimloom.sources.warehouse import Warehouse
@@ -25,5 +26,6 @@ def rebuild_facts(views: ClaimViews, warehouse: Warehouse) -> DataFrame:
             claims = timelines.flag_newborn_care(warehouse.read(STAGED_CLAIMS, releases))
             warehouse.replace_releases(STAGED_CLAIMS, claims, releases)
         else:
-            warehouse.replace(STAGED_CLAIMS, timelines.flag_newborn_care(views.categorized))
+            claims = categorize_pending(views.claims, views.services, views.tables.code_maps)
+            warehouse.replace(STAGED_CLAIMS, timelines.flag_newborn_care(claims))
         return warehouse.replace(FACTS, timelines.facts(warehouse.read(STAGED_CLAIMS), views.fills))

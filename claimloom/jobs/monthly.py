@@ -5,6 +5,8 @@ import logging
 from collections.abc import Callable, Iterable
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from claimloom.jobs import categorize, facts, load, profile, stage
 from claimloom.jobs.notes import MONTHLY_PROGRESS
 from claimloom.runtime import run_concurrently
@@ -18,15 +20,24 @@ from claimloom.views import PublishedViews, StagedViews
 log = logging.getLogger(__name__)
 
 
-def take_in_sources(sources: SourceTables, warehouse: Warehouse, load_date: datetime.date | None = None) -> None:
-    """Store the current roster, calendar and code maps, and any raw tables that the warehouse lacks."""
+def take_in_sources(
+    sources: SourceTables,
+    warehouse: Warehouse,
+    load_date: datetime.date | None = None,
+    code_maps: DataFrame | None = None,
+) -> None:
+    """Store the current roster, calendar and code maps, and any raw tables that the warehouse lacks.
+
+    ``code_maps`` takes the place of the table of that name, for maps that are kept elsewhere.
+    """
+    entries = sources.code_maps.entries if code_maps is None else code_maps
     with warehouse.publishing():
         run_concurrently(
             warehouse.spark,
             partial(load.import_raw_tables, sources, warehouse, LAYOUTS, load_date),
             partial(warehouse.replace, catalog.ROSTER, sources.roster),
             partial(warehouse.replace, catalog.CALENDAR, sources.calendar),
-            partial(warehouse.replace, catalog.CODE_MAPS, sources.code_maps.entries),
+            partial(warehouse.replace, catalog.CODE_MAPS, entries),
         )
 
 
@@ -37,6 +48,7 @@ def run_releases(
     output: str,
     load_date: datetime.date | None = None,
     restart: bool = False,
+    code_maps: DataFrame | None = None,
 ) -> Warehouse:
     """Bring the warehouse at ``output`` up to date with releases from the feed folder ``delivery``.
 
@@ -48,7 +60,7 @@ def run_releases(
     warehouse = Warehouse(sources.spark, output)
     folders = release_folders(sources.spark, delivery, releases)
     steps: dict[str, Callable[[], object]] = {
-        "sources": lambda: take_in_sources(sources, warehouse, load_date),
+        "sources": lambda: take_in_sources(sources, warehouse, load_date, code_maps),
         "load": lambda: load.load_releases(warehouse, folders, load_date),
         "stage": lambda: stage.stage_loaded_releases(warehouse, load_date),
         "categorize": lambda: categorize.categorize_new_releases(warehouse),

@@ -94,10 +94,13 @@ def all_snapshots(warehouse: Warehouse) -> DataFrame:
 def rebuild_risk_history(views: ClaimViews, warehouse: Warehouse, high_wins: bool = False) -> DataFrame:
     """Store every patient's tier at each release date in long and in wide form, and return the long one."""
     releases = views.tables.releases
-    tiers = risk.risk_history(views.tables.roster, views.events, releases, high_wins)
-    with warehouse.publishing():
-        history = warehouse.replace(catalog.RISK_HISTORY, tiers)
-        warehouse.replace(catalog.RISK_HISTORY_WIDE, risk.risk_by_release(history, releases))
+    with warehouse.publishing(), scratch_scope(warehouse.spark):
+        use = materialize(risk.use_by_release(views.tables.roster, views.events, releases))
+        history, _ = run_concurrently(
+            warehouse.spark,
+            partial(warehouse.replace, catalog.RISK_HISTORY, risk.risk_history(use, releases, high_wins)),
+            partial(warehouse.replace, catalog.RISK_HISTORY_WIDE, risk.wide_risk_history(use, releases, high_wins)),
+        )
     return history
 
 

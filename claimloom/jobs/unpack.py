@@ -55,9 +55,10 @@ def unpack_releases(
         files.create_text(f"{target}/{UNPACKED_MARKER}", f"{archive}\n")
 
     outcomes = {release: "unpacked" if archive else "no archive" for release, archive in archives.items()}
+    found = [file for file in find_feed_files(spark, targets) if file.feed in EXPECTED_FEEDS]
     results = [
-        UnpackedRelease(release, outcomes.get(release, "skipped"), find_feed_files(spark, {release: target}))
-        for release, target in targets.items()
+        UnpackedRelease(release, outcomes.get(release, "skipped"), [f for f in found if f.release_num == release])
+        for release in targets
     ]
     for result in results:
         if result.missing_feeds:

@@ -26,8 +26,8 @@ MIN_VARIANCE = 1e-4
 
 def _with_peer_totals(rows: DataFrame, key: list[str], amounts: list[str]) -> DataFrame:
     """Add ``peer_<amount>``: the amount summed over all other rows with the same key."""
-    totals = rows.groupBy(*key).agg(*(F.sum(name).alias(f"peer_{name}") for name in amounts))
-    joined = BalancedJoin(key, rows).join(rows, totals, "provider_id")
+    totals = materialize(rows.groupBy(*key).agg(*(F.sum(name).alias(f"peer_{name}") for name in amounts)))
+    joined = BalancedJoin(key, rows, totals.count()).join(rows, totals, "provider_id")
     return joined.withColumns({f"peer_{name}": F.col(f"peer_{name}") - F.col(name) for name in amounts})
 
 
@@ -48,11 +48,9 @@ def _price_and_mix(services: DataFrame) -> DataFrame:
 
 def provider_signals(categorized: DataFrame) -> DataFrame:
     """Per provider and type: its size, and each signal with the variance that chance alone would give it."""
-    claims = materialize(
-        categorized.where(F.col("provider_id") != "").select(
-            *PROVIDER, "recipient_id", F.coalesce("category3", F.lit("UNCATEGORIZED")).alias("service"), "adjusted_price_amt"
-        )
-    )
+    service = F.coalesce("category3", F.lit("UNCATEGORIZED")).alias("service")
+    billed = categorized.where(F.col("provider_id") != "")
+    claims = materialize(billed.select(*PROVIDER, "recipient_id", service, "adjusted_price_amt"))
     log_price = F.log(F.col("adjusted_price_amt").cast("double"))
     services = claims.groupBy(*PROVIDER, "service").agg(
         F.count("*").alias("claims"),
@@ -90,7 +88,11 @@ def _standardized(signals: DataFrame) -> dict[str, Column]:
     sizes = {"price": F.lit(0.0), "mix": F.log("claims"), "volume": F.log("patients")}
     fits = [
         F.struct(
-            F.avg(name), F.regr_avgx(name, size), F.regr_slope(name, size), F.var_pop(name), F.regr_r2(name, size),
+            F.avg(name),
+            F.regr_avgx(name, size),
+            F.regr_slope(name, size),
+            F.var_pop(name),
+            F.regr_r2(name, size),
             F.avg(f"{name}_noise"),
         )
         for name, size in sizes.items()
@@ -100,7 +102,8 @@ def _standardized(signals: DataFrame) -> dict[str, Column]:
         mean, mean_size, slope, variance, explained, noise = (round(value or 0.0, 9) for value in fit)
         real_variance = max(variance * (1 - explained) - noise, variance * (1 - explained) / 4, MIN_VARIANCE)
         excess = F.col(name) - (mean + slope * (size - mean_size))
-        scores[f"{name}_z"] = F.round(F.coalesce(excess / F.sqrt(real_variance + F.col(f"{name}_noise")), F.lit(0.0)), 6)
+        deviation = F.sqrt(real_variance + F.col(f"{name}_noise"))
+        scores[f"{name}_z"] = F.round(F.coalesce(excess / deviation, F.lit(0.0)), 6)
     return scores
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import lookback_start
-from claimloom.functions.frames import union_all
+from claimloom.functions.frames import named, union_all
 from claimloom.functions.money import cost
 from claimloom.functions.values import flag
 from claimloom.models.learning import learn_probability, learn_value
-from claimloom.operators.cohorts import CONDITIONS, count_evidence
+from claimloom.operators.cohorts import CONDITIONS
 from claimloom.operators.lookups import add_diagnosis_groups
 from claimloom.runtime import materialize
 from claimloom.schema.code_maps import PRIMARY_RULES
@@ -76,25 +76,28 @@ class PatientHistory:
         }
         return self._summarize(self.views.events, amounts, F.max(flag(self.is_next_year)).alias("label"))
 
-    def morbidity(self) -> list[DataFrame]:
+    def morbidity(self) -> DataFrame:
         """The breadth of past diagnoses, and the past evidence for each chronic condition."""
+        code_maps = self.views.tables.code_maps
         past = self.views.details(DIAGNOSIS).of(self.views.headers.where(self.is_past))
-        past = add_diagnosis_groups(past, self.views.tables.code_maps)
-        is_chronic = F.col("chronic_indicator") == 1
-        groups = past.groupBy("recipient_id", "ccs_category").agg(F.bool_or(is_chronic).alias("is_chronic"))
+        included = F.when(F.col("incl_excl") == "I", F.col("group_name"))
+        inclusions = {name: F.count_if(included == group) for group, name in CONDITIONS.items()}
+        groups = (
+            add_diagnosis_groups(past, code_maps)
+            .join(code_maps.rules(PRIMARY_RULES), "diag_cd", "left")
+            .groupBy("recipient_id", "ccs_category")
+            .agg(F.bool_or(F.col("chronic_indicator") == 1).alias("is_chronic"), *named(inclusions))
+        )
         breadth = {"groups": F.count("ccs_category"), "chronic_groups": F.count_if("is_chronic")}
-        evidence = count_evidence(past, self.views.tables.code_maps.rules(PRIMARY_RULES))
-        conditions = {
-            name: F.sum(F.when(F.col("group_name") == group, F.col("inclusions"))) for group, name in CONDITIONS.items()
-        }
-        return [self._summarize(groups, breadth), self._summarize(evidence, conditions)]
+        return self._summarize(groups, breadth | {name: F.sum(name) for name in inclusions})
 
     def table(self, parts: Sequence[DataFrame]) -> DataFrame:
         """Every roster patient with ``is_test``, demographics and the columns of ``parts``, 0 where absent."""
         rows = self.demographics()
         for part in parts:
             rows = rows.join(part, "recipient_id", "left")
-        return materialize(rows.fillna(0).withColumn("is_test", F.right("recipient_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)))
+        is_test = F.right("recipient_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
+        return materialize(rows.fillna(0).withColumn("is_test", is_test))
 
     @staticmethod
     def _summarize(rows: DataFrame, amounts: Mapping[str, Column], *outcomes: Column) -> DataFrame:
@@ -110,7 +113,7 @@ def _features(patients: DataFrame) -> list[str]:
 def forecast_acute_use(views: ClaimViews) -> DataFrame:
     """Every roster patient's ``probability`` of an emergency or inpatient event, beside the true ``label``."""
     history = PatientHistory(views)
-    patients = history.table([history.spending(), history.acute_care(), *history.morbidity()])
+    patients = history.table([history.spending(), history.acute_care(), history.morbidity()])
     probability = learn_probability(patients.where(~F.col("is_test")), _features(patients), "label", ACUTE_PENALTY)
     return patients.select("recipient_id", "is_test", "label", probability.alias("probability"))
 
@@ -121,7 +124,7 @@ def forecast_annual_cost(views: ClaimViews) -> DataFrame:
     The model is fitted to ln(1 + cost), so it predicts a typical cost and not the mean.
     """
     history = PatientHistory(views)
-    patients = history.table([history.spending(), *history.morbidity()])
+    patients = history.table([history.spending(), history.morbidity()])
     training = patients.where(~F.col("is_test")).withColumn("label", F.log1p(F.greatest("actual_cost", F.lit(0))))
     predicted = F.expm1(F.greatest(learn_value(training, _features(patients), "label", COST_PENALTY), F.lit(0.0)))
     return patients.select("recipient_id", "is_test", "actual_cost", predicted.alias("predicted_cost"))

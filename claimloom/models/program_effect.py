@@ -50,7 +50,7 @@ def patient_outcomes(patients: DataFrame, facts: DataFrame, events: DataFrame, r
             "recipient_id",
             F.col("engagement_date").isNotNull().alias("engaged"),
             "diagnosis_category",
-            risk_tier("pre_use.ed_days", "pre_use.ip_days", high_wins=True).alias("prior_risk"),
+            risk_tier(F.col("pre_use"), high_wins=True).alias("prior_risk"),
             _band("program_age", AGE_BANDS).alias("age_band"),
             _band("pre_cost", COST_BANDS).alias("cost_band"),
             F.inline(F.array(*outcomes)).alias("outcome", "pre", "post"),
@@ -77,18 +77,21 @@ def matched_effect(outcomes: DataFrame) -> DataFrame:
         )
 
     strata = outcomes.groupBy("outcome", *STRATUM).agg(
-        arm(F.col("engaged")).alias("engaged"), arm(~F.col("engaged")).alias("control"), F.var_samp(change).alias("spread")
+        arm(F.col("engaged")).alias("engaged"),
+        arm(~F.col("engaged")).alias("control"),
+        F.var_samp(change).alias("spread"),
     )
     engaged, controls = F.col("engaged.size"), F.col("control.size")
     is_matched = (engaged > 0) & (controls > 0)
     # A stratum of one pair has no spread within its arms; the spread across both is a cautious stand-in.
-    variance = F.coalesce(F.try_divide(F.col("engaged.squares") + F.col("control.squares"), engaged + controls - 2), "spread")
+    squares = F.col("engaged.squares") + F.col("control.squares")
+    variance = F.coalesce(F.try_divide(squares, engaged + controls - 2), "spread")
 
     def weighted_sum(value: Column) -> Column:
         return F.sum(F.when(is_matched, engaged * value))
 
     matched = total("engaged.size", is_matched)
-    means = {f"{arm_name}_{year}": f"{arm_name}.{year}" for arm_name in ("engaged", "control") for year in ("pre", "post")}
+    means = {f"{side}_{year}": f"{side}.{year}" for side in ("engaged", "control") for year in ("pre", "post")}
     effect = F.col("engaged_post") - F.col("engaged_pre") - F.col("control_post") + F.col("control_pre")
     return (
         strata.withColumn("diagnosis_category", F.explode(F.array("diagnosis_category", F.lit(ALL_PATIENTS))))

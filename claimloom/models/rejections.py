@@ -45,14 +45,14 @@ def _with_rate(rows: DataFrame, lines: DataFrame, column: str, base_rate: float)
         F.array(*(F.count_if((F.col("fold") == fold) & is_counted) for fold in range(FOLDS))).alias(name)
         for name, is_counted in {"seen": F.lit(True), "rejected": F.col("label") == 1}.items()
     ]
-    history = lines.dropna(subset="fold").groupBy(column).agg(*counts)
+    history = materialize(lines.dropna(subset="fold").groupBy(column).agg(*counts))
 
     def outside_own_fold(name: str) -> Column:
         in_all = sum((F.col(name)[fold] for fold in range(FOLDS)), F.lit(0))
         return F.coalesce(in_all - F.coalesce(F.get(name, "fold"), F.lit(0)), F.lit(0))
 
     rate = (outside_own_fold("rejected") + PRIOR_ROWS * base_rate) / (outside_own_fold("seen") + PRIOR_ROWS)
-    rated = BalancedJoin([column], lines).join(rows, history, "pk", "left")
+    rated = BalancedJoin([column], lines, history.count()).join(rows, history, "pk", "left")
     return rated.select(*rows.columns, F.log(rate).alias(f"{column}_rate"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import length_of_stay
 from claimloom.functions.frames import named, union_all
 from claimloom.functions.values import digits_as_int, translate
-from claimloom.operators.details import Details, came_in_time, summarize_per_claim
+from claimloom.operators.details import Details, summarize_per_claim
 from claimloom.operators.lookups import CodeMaps
 from claimloom.schema.code_maps import CATEGORIES
 from claimloom.schema.layouts import INSTITUTIONAL, PROCEDURE, PROFESSIONAL, REVENUE, Layout
@@ -74,6 +74,10 @@ class ServiceDetails(NamedTuple):
         """The columns that tie the rows of all four to their claim."""
         return self.professional.key
 
+    def mark(self, claims: DataFrame) -> DataFrame:
+        """Mark which of the three details that decide the kind of a claim it has; see :meth:`.Details.mark`."""
+        return self.procedures.mark(self.professional.mark(self.facility.mark(claims)))
+
 
 def is_facility_claim() -> Column:
     """Whether a header is that of an inpatient or outpatient facility claim."""
@@ -119,29 +123,35 @@ def categorize(
     A claim that lacks the details for all three stays, with nulls. ``floor_at_zero`` counts 0 services
     instead of -1 for an outpatient claim without revenue lines.
     """
-    lines = union_all([details.procedures.records(), _ranked_lines(details, code_maps)])
+    lines = union_all([_ranked_procedures(details), _ranked_lines(details, code_maps)])
     rows = summarize_per_claim(claims, lines, details.key, _procedure_summary() | _line_counts() | _top_line())
-    rows = _with_field(rows, details.professional, "place_of_service_cd")
-    rows = _with_field(rows, details.facility, "ub_type_of_bill_cd")
+
+    rows = details.professional.mark(_with_procedure_service(rows, code_maps), "place_of_service_cd")
+    rows = rows.withColumn("as_professional", F.when(F.expr("has_nips AND procedures > 0"), _professional_category()))
+
+    rows = details.facility.mark(rows, "ub_type_of_bill_cd")
     facility_type = F.when(F.col("has_institutional"), F.col("record_id_cd"))
-    category = (
-        F.when(F.col("has_nips") & (F.col("procedures") > 0), _professional_category())
-        .when(facility_type == OUTPATIENT_RECORD, _outpatient_category(floor_at_zero))
-        .when(facility_type == INPATIENT_RECORD, _inpatient_category())
+    category = F.coalesce(
+        "as_professional",
+        F.when(facility_type == OUTPATIENT_RECORD, _outpatient_category(floor_at_zero)),
+        F.when(facility_type == INPATIENT_RECORD, _inpatient_category()),
     )
-    categorized = _with_category(_with_procedure_service(rows, code_maps), category, code_maps)
-    return categorized.select(*dict.fromkeys([*claims.columns, *CATEGORY_TYPES]))
+    return _with_category(rows, category, code_maps).select(*dict.fromkeys([*claims.columns, *CATEGORY_TYPES]))
 
 
 def categorize_pending(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
     """Categorize the staged claims that have no category yet. A categorized claim is never revisited."""
-    return claims.where(~is_pending()).unionByName(categorize(claims.where(is_pending()), details, code_maps))
+    # The many columns that no rule reads go through the joins packed into one, which is much cheaper to copy.
+    inputs = [*details.key, "release_num", "record_id_cd", "service_from_dt", "service_thru_dt"]
+    pending = claims.where(is_pending()).drop(*CATEGORY_TYPES).select(*inputs, F.struct("*").alias("stored"))
+    categorized = categorize(pending, details, code_maps).select("stored.*", *CATEGORY_TYPES)
+    return claims.where(~is_pending()).unionByName(categorized)
 
 
 def categorize_professional(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
     """Classify the claims that have professional detail and a procedure, whatever their record type."""
-    placed = _with_field(claims, details.professional, "place_of_service_cd").where("has_nips")
-    rows = summarize_per_claim(placed, details.procedures.records(), details.key, _procedure_summary())
+    placed = details.professional.mark(claims, "place_of_service_cd").where("has_nips")
+    rows = summarize_per_claim(placed, _ranked_procedures(details), details.key, _procedure_summary())
     rows = _with_procedure_service(rows.where("procedures > 0"), code_maps)
     return _with_category(rows, _professional_category(), code_maps).select(
         "pk", "proc_cd", "place_of_service_cd", *CATEGORIES, "report_category", "visit"
@@ -152,7 +162,7 @@ def categorize_outpatient(
     claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps, floor_at_zero: bool = False
 ) -> DataFrame:
     """Classify outpatient facility claims by their most important revenue line, and count their services."""
-    outpatient = _with_facility_detail(claims.where(F.col("record_id_cd") == OUTPATIENT_RECORD), details)
+    outpatient = _facility_claims(claims, details, OUTPATIENT_RECORD)
     rows = summarize_per_claim(outpatient, _ranked_lines(details, code_maps), details.key, _line_counts() | _top_line())
     return _with_category(rows, _outpatient_category(floor_at_zero), code_maps).select(
         "pk", *CATEGORIES, "report_category", "visit", "service_count"
@@ -161,7 +171,7 @@ def categorize_outpatient(
 
 def categorize_outpatient_lines(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
     """Classify every revenue line of the outpatient facility claims."""
-    outpatient = _with_facility_detail(claims.where(F.col("record_id_cd") == OUTPATIENT_RECORD), details)
+    outpatient = _facility_claims(claims, details, OUTPATIENT_RECORD)
     columns = ["pk", "seq_line_nbr", "revenue_cd", "revenue_hcpcs_cd", "revenue_total_charge_amt"]
     return categorize_lines(details.revenue_lines.of(outpatient, *columns).select(*columns), code_maps).select(
         *columns, "category2", "category3", "category2_rank", "category3_rank", "decided_by"
@@ -170,9 +180,8 @@ def categorize_outpatient_lines(claims: DataFrame, details: ServiceDetails, code
 
 def categorize_inpatient(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
     """Classify inpatient claims by facility and emergency origin, and count services, procedures and days."""
-    inpatient = claims.where(F.col("record_id_cd") == INPATIENT_RECORD)
-    stays = _with_field(inpatient, details.facility, "ub_type_of_bill_cd").where("has_institutional")
-    lines = union_all([details.procedures.records(), details.revenue_lines.records()])
+    stays = _facility_claims(claims, details, INPATIENT_RECORD, "ub_type_of_bill_cd")
+    lines = union_all([_ranked_procedures(details), details.revenue_lines.records()])
     rows = summarize_per_claim(stays, lines, details.key, _procedure_summary() | _line_counts())
     return _with_category(rows, _inpatient_category(), code_maps).select("pk", *CATEGORY_TYPES)
 
@@ -183,27 +192,16 @@ def classify_facility_care(claims: DataFrame, details: ServiceDetails, code_maps
     All get their ``category1``, and the outpatient ones their ``report_category``. Of three detail tables this
     only needs to know when they first had a row, so it reads and shuffles far less than a full categorization.
     """
-    facility_care = (
-        _with_facility_detail(claims.where(is_facility_claim()), details)
-        .join(details.professional.first_release("nips_release"), details.key, "left")
-        .join(details.procedures.first_release("procedure_release"), details.key, "left")
-        .where(~(came_in_time("nips_release") & came_in_time("procedure_release")))
-    )
-    rows = summarize_per_claim(facility_care, _ranked_lines(details, code_maps), details.key, _line_counts() | _top_line())
+    rows = details.mark(claims.where(is_facility_claim()))
+    rows = rows.where("has_institutional AND NOT (has_nips AND has_procedure)")
+    rows = summarize_per_claim(rows, _ranked_lines(details, code_maps), details.key, _line_counts() | _top_line())
     category = F.when(F.col("record_id_cd") == OUTPATIENT_RECORD, _outpatient_category())
     return _with_category(rows, category, code_maps).fillna("INPATIENT", "category1")
 
 
-def _with_field(claims: DataFrame, details: Details, field: str) -> DataFrame:
-    """Add a field of a detail table with one row per claim, and ``has_<feed>``: whether that row is live."""
-    rows = details.records(field).selectExpr(*details.key, field, "release_num AS detail_release")
-    joined = claims.join(rows, details.key, "left")
-    return joined.withColumn(f"has_{details.layout.feed}", came_in_time("detail_release")).drop("detail_release")
-
-
-def _with_facility_detail(claims: DataFrame, details: ServiceDetails) -> DataFrame:
-    joined = claims.join(details.facility.first_release("facility_release"), details.key)
-    return joined.where(came_in_time("facility_release")).drop("facility_release")
+def _facility_claims(claims: DataFrame, details: ServiceDetails, record_type: str, *values: str) -> DataFrame:
+    """The inpatient or the outpatient claims that have facility detail, with some of its fields."""
+    return details.facility.mark(claims.where(F.col("record_id_cd") == record_type), *values).where("has_institutional")
 
 
 def _with_procedure_service(claims: DataFrame, code_maps: CodeMaps) -> DataFrame:
@@ -229,11 +227,15 @@ def _line_counts() -> dict[str, Column]:
     }
 
 
-def _procedure_summary() -> dict[str, Column]:
-    """The number of procedures, and the code that is first by sequence number; unnumbered ones come last."""
+def _ranked_procedures(details: ServiceDetails) -> DataFrame:
+    """A claim's main procedure is the first by sequence number and code; unnumbered ones come last."""
     sequence = digits_as_int(F.col("seq_line_nbr"))
-    first = F.min_by("proc_cd", F.when(F.col("proc_cd").isNotNull(), F.struct(sequence.isNull(), sequence, "proc_cd")))
-    return {"procedures": F.count("proc_cd"), "proc_cd": first}
+    procedure = F.struct(sequence.isNull(), sequence, "proc_cd").alias("procedure")
+    return details.procedures.records().select(*details.key, "release_num", procedure)
+
+
+def _procedure_summary() -> dict[str, Column]:
+    return {"procedures": F.count("procedure"), "proc_cd": F.min("procedure")["proc_cd"]}
 
 
 def _category(level1: str, level2: Column, level3: Column, **counts: Column) -> Column:

@@ -15,7 +15,7 @@ from typing import ClassVar, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.frames import named
+from claimloom.functions.frames import merge_join, named
 from claimloom.operators.records import first_copies
 from claimloom.operators.settlement import accepted
 from claimloom.schema.layouts import ACCEPTED_KEY, Layout
@@ -42,14 +42,23 @@ class Details(ABC):
         """The table filtered or recoded by its record key before anything is shuffled."""
         return replace(self, rows=change(self.rows))
 
-    def first_release(self, name: str) -> DataFrame:
-        """Per claim, as column ``name``: the release that brought its first row. This needs no deduplication."""
-        return accepted(self.rows).groupBy(*self.key).agg(F.min("release_num").alias(name))
-
     def of(self, claims: DataFrame, *values: str) -> DataFrame:
         """The live rows of some live claims, each with the columns of its claim."""
         return attach_to_claims(self.records(*values), claims, self.key)
 
+    def mark(self, claims: DataFrame, *values: str) -> DataFrame:
+        """Add ``<feed>_release``, which brought each claim's first row, and ``has_<feed>``: whether that is live.
+
+        ``values`` can be added too if the table has one record per claim. Without them nothing is deduplicated.
+        """
+        feed = self.layout.feed
+        if values:
+            firsts = self.records(*values).selectExpr(*self.key, *values, f"release_num AS {feed}_release")
+        else:
+            firsts = accepted(self.rows).groupBy(*self.key).agg(F.min("release_num").alias(f"{feed}_release"))
+        is_live = F.expr(f"coalesce({feed}_release <= release_num, false)")
+        return merge_join(claims, firsts, self.key, "left").withColumn(f"has_{feed}", is_live)
+
 
 @dataclass(frozen=True)
 class RawDetails(Details):
@@ -86,7 +95,7 @@ def attach_to_claims(records: DataFrame, claims: DataFrame, key: Sequence[str] =
     """The records that came in time for one of ``claims``, with its columns and its release as ``claim_release``."""
     owners = claims.withColumnRenamed("release_num", "claim_release")
     repeated = [name for name in owners.columns if name not in key]
-    return owners.join(records.drop(*repeated), list(key)).where("release_num <= claim_release")
+    return merge_join(owners, records.drop(*repeated), key).where("release_num <= claim_release")
 
 
 def summarize_per_claim(
@@ -100,10 +109,5 @@ def summarize_per_claim(
     shared = {name: f"detail_{name}" for name in records.columns if name in claims.columns}
     belongs = " AND ".join([*(f"{name} = detail_{name}" for name in key), "detail_release_num <= release_num"])
     own_columns = (F.expr(f"first({name}) AS {name}") for name in claims.columns if name not in key)
-    lines = claims.join(records.withColumnsRenamed(shared), F.expr(belongs), "left")
+    lines = merge_join(claims, records.withColumnsRenamed(shared), F.expr(belongs), "left")
     return lines.groupBy(*key).agg(*own_columns, *named(summary))
-
-
-def came_in_time(detail_release: str) -> Column:
-    """Whether a claim's details are there, and came no later than the claim itself."""
-    return F.expr(f"coalesce({detail_release} <= release_num, false)")

@@ -10,17 +10,10 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.frames import union_all
 from claimloom.functions.money import total
-from claimloom.operators.skew import ROWS_PER_SLICE, BalancedJoin
+from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import materialize
 
 
-def _with_least_neighbour(links: DataFrame, end: str, other_end: str, salted: bool) -> DataFrame:
-    """Add ``least``: the least node that the link's ``end`` points to, or that end itself."""
-    least = links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
-    joined = BalancedJoin([end], links).join(links, least, other_end, "left") if salted else links.join(least, end, "left")
-    return joined.withColumn("least", F.coalesce("least", end))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """The least node (``root``) of each ``node``'s component, from undirected edges ``src`` - ``dst``.
 
@@ -28,20 +21,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): a chain of n nodes takes about
     log n passes, and no node's neighbours are ever gathered in one task.
     """
-    ends = [F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")]
-    links = edges.select(*ends)
+    # A link always points from a node to a lesser one.
+    links = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root"))
     while True:
-        links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-        roles = links.unpivot([], ["node", "root"], "role", "member").groupBy("member")
-        degrees = roles.agg(F.count_if(F.col("role") == "node").alias("upward"), F.count("*").alias("degree"))
-        is_unsettled = (F.col("upward") > 0) & (F.col("degree") > 1)
-        unsettled, max_degree = degrees.agg(F.count_if(is_unsettled), F.max("degree")).first()
+        links = materialize(links.where("node <> root").distinct())
+        nodes, unsettled = _count_nodes(links)
         if not unsettled:
             return links
-        salted = max_degree > ROWS_PER_SLICE
-        lifted = _with_least_neighbour(links, "root", "node", salted).select("node", F.col("least").alias("root"))
-        moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        links = _with_least_neighbour(lifted, "node", "root", salted).select(moved, "least").toDF("node", "root")
+        lifted = _with_least_target(links, "root", "node", nodes).selectExpr("node", "least AS root")
+        gathered = _with_least_target(lifted, "node", "root", nodes)
+        links = gathered.selectExpr("if(root = least, node, root) AS node", "least AS root")
+
+
+def _count_nodes(links: DataFrame) -> tuple[int, int]:
+    """All nodes, and those that are neither the centre of a star nor a leaf with one link."""
+    roles = links.unpivot([], ["node", "root"], "role", "member").groupBy("member")
+    degrees = roles.agg(F.bool_or(F.col("role") == "node").alias("points_away"), F.count("*").alias("degree"))
+    return degrees.selectExpr("count(*)", "count_if(points_away AND degree > 1)").first()
+
+
+def _with_least_target(links: DataFrame, end: str, other_end: str, nodes: int) -> DataFrame:
+    """Add ``least``: the least node that the link's ``end`` points to, or that end itself."""
+    least = links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
+    joined = BalancedJoin([end], links, nodes).join(links, least, other_end, "left")
+    return joined.withColumn("least", F.coalesce("least", end))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -49,7 +52,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 
     Nodes without outgoing edges spread their score over all. Iteration stops when no score moves by more
     than ``tolerance`` times the least possible one, which bounds the relative error of every score by
-    ``tolerance``. Both sides of the join are stored tables, so adaptive execution splits a busy node.
+    ``tolerance``.
     """
     edges = materialize(edges)
     is_source, is_sink = F.col("end") == "src", F.col("out_weight") == 0
@@ -59,13 +62,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
         .agg(total("weight", ~is_source).alias("in_weight"), total("weight", is_source).alias("out_weight"))
     )
     size, sinks = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(is_sink)).first()
-    floor = (1 - damping) / size
+    by_source, floor = BalancedJoin(["src"], edges, size), (1 - damping) / size
     ranks, stranded = nodes.withColumn("score", F.lit(1 / size)), sinks / size
 
     # The total change starts below 2 and shrinks by the damping factor, so this many passes always suffice.
     for _ in range(1 + math.ceil(math.log(tolerance * floor / 2, damping))):
-        per_weight = ranks.select(F.col("node").alias("src"), F.try_divide("score", "out_weight").alias("rate"))
-        flows = edges.join(per_weight, "src").select("dst", F.col("rate") * F.col("weight")).toDF("node", "inflow")
+        rates = ranks.selectExpr("node AS src", "try_divide(score, out_weight) AS rate")
+        flows = by_source.join(edges, rates, "dst").selectExpr("dst AS node", "rate * weight AS inflow")
         ranks = materialize(
             union_all([flows, ranks])
             .groupBy("node")
@@ -76,7 +79,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
                 F.max("out_weight").alias("out_weight"),
             )
         )
-        change, stranded = ranks.agg(F.max(F.abs(F.col("score") - F.col("previous"))), total("score", is_sink)).first()
+        change, stranded = ranks.agg(F.expr("max(abs(score - previous))"), total("score", is_sink)).first()
         if change is None or change <= tolerance * floor:
             break
     return ranks.select("node", "score", "in_weight", "out_weight")

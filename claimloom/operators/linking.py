@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.frames import union_all
+from claimloom.functions.frames import merge_join, union_all
 from claimloom.functions.money import total
 from claimloom.operators.records import first_copies
 from claimloom.operators.settlement import is_accepted, with_status
@@ -16,7 +16,7 @@ from claimloom.schema.layouts import ACCEPTED_KEY, CLAIM_KEY, MAIN_CLAIMS, Layou
 
 def link_to_claims(records: DataFrame, claims: DataFrame) -> DataFrame:
     """Add the columns of each record's accepted claim, with its release as ``claim_release``; null without one."""
-    return records.join(claims.withColumnRenamed("release_num", "claim_release"), list(ACCEPTED_KEY), "left")
+    return merge_join(records, claims.withColumnRenamed("release_num", "claim_release"), ACCEPTED_KEY, "left")
 
 
 def _claim_keys(layout: Layout, rows: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def _linked_counts(tables: Mapping[Layout, DataFrame], headers: DataFrame) -> Da
     """
     keys = union_all(_claim_keys(layout, rows) for layout, rows in tables.items())
     firsts = first_copies(headers, MAIN_CLAIMS).select(*CLAIM_KEY, "pk", F.col("release_num").alias("header_release"))
-    return keys.groupBy(*keys.columns).count().join(firsts, list(CLAIM_KEY), "left")
+    return merge_join(keys.groupBy(*keys.columns).count(), firsts, CLAIM_KEY, "left")
 
 
 def link_report(tables: Mapping[Layout, DataFrame], headers: DataFrame) -> DataFrame:

@@ -50,14 +50,11 @@ def with_running_total(
     block = [*group, "_block"]
     blocks = rows.withColumn("_block", F.floor(F.col("position") / rows_per_block))
     whole_group = Window.partitionBy(*group)
+    before = whole_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         blocks.groupBy(*block)
         .agg(F.sum(amount).alias("_sum"))
-        .select(
-            *block,
-            F.sum("_sum").over(whole_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_shift"),
-            F.sum("_sum").over(whole_group).alias("group_total"),
-        )
+        .withColumns({"_shift": F.sum("_sum").over(before), "group_total": F.sum("_sum").over(whole_group)})
     )
     running = F.coalesce("_shift", F.lit(0)) + F.sum(amount).over(Window.partitionBy(*block).orderBy("position"))
     return blocks.join(shifts, block).select(*rows.columns, running.alias("running_total"), "group_total")

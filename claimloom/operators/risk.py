@@ -4,12 +4,13 @@ Claims are first reduced to one event per patient and day. However many claims a
 steps therefore see at most one row per calendar day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.dates import LOOKBACK_MONTHS, in_lookback, lookback_start
+from claimloom.functions.dates import LOOKBACK_MONTHS, lookback_start
+from claimloom.functions.frames import spread
 from claimloom.functions.values import constant
 from claimloom.schema.releases import Release
 
@@ -22,6 +23,7 @@ ROSTER_ANCHORS = {
     "Program": "program_date",
 }
 TIER_COLUMNS = {anchor: f"{anchor.lower()}_risk" for anchor in (CURRENT, *ROSTER_ANCHORS)}
+DAY_COUNTS = {"ED": "ed_days", "IP": "ip_days"}
 MAX_MEDIUM_ED_DAYS = 3
 MAX_MEDIUM_IP_DAYS = 1
 
@@ -48,12 +50,12 @@ def acute_events(claims: DataFrame) -> DataFrame:
     )
 
 
-def risk_tier(ed_days: str = "ed_days", ip_days: str = "ip_days", high_wins: bool = False) -> Column:
-    """Low, Medium or High from two columns of counts; null if they are.
+def risk_tier(use: Column | None = None, high_wins: bool = False) -> Column:
+    """Low, Medium or High from the ``ed_days`` and ``ip_days`` of a row, or of the struct ``use``; null if they are.
 
     A patient with a Medium count of one kind and a High count of the other is Medium, unless ``high_wins``.
     """
-    ed, ip = F.col(ed_days), F.col(ip_days)
+    ed, ip = (F.col(name) if use is None else use[name] for name in DAY_COUNTS.values())
     medium = F.when(ed.between(1, MAX_MEDIUM_ED_DAYS) | ip.between(1, MAX_MEDIUM_IP_DAYS), "Medium")
     high = F.when((ed > MAX_MEDIUM_ED_DAYS) | (ip > MAX_MEDIUM_IP_DAYS), "High")
     return F.coalesce(*((high, medium) if high_wins else (medium, high)), F.when(ed + ip == 0, "Low"))
@@ -62,7 +64,7 @@ def risk_tier(ed_days: str = "ed_days", ip_days: str = "ip_days", high_wins: boo
 def count_days(where: Column | None = None) -> list[Column]:
     """Aggregates over acute events: the ``ed_days`` and ``ip_days`` among those that meet ``where``."""
     kind = F.col("event_type") if where is None else F.when(where, F.col("event_type"))
-    return [F.count_if(kind == name).cast("int").alias(f"{name.lower()}_days") for name in ("ED", "IP")]
+    return [F.count_if(kind == name).cast("int").alias(column) for name, column in DAY_COUNTS.items()]
 
 
 def _anchor_dates(roster: DataFrame, release: Release) -> DataFrame:
@@ -93,44 +95,59 @@ def utilization_counts(anchors: DataFrame, events: DataFrame, months: int = LOOK
 
 def risk_profile(roster: DataFrame, events: DataFrame, release: Release, high_wins: bool = False) -> DataFrame:
     """The five tiers of every roster patient, from one join and one aggregate; null where the anchor date is."""
-    day = F.col("service_from_dt")
-    counts = [F.struct(*count_days(in_lookback(day, F.col(anchor)))).alias(f"at_{anchor}") for anchor in TIER_COLUMNS]
-    tiers = [
-        F.when(F.col(anchor).isNotNull(), risk_tier(f"at_{anchor}.ed_days", f"at_{anchor}.ip_days", high_wins))
-        for anchor in TIER_COLUMNS
-    ]
+    columns = enumerate(TIER_COLUMNS.items())
+    tiers = (f"if({anchor} IS NULL, NULL, tiers[{n}]) AS {name}" for n, (anchor, name) in columns)
     return (
         _anchor_dates(roster, release)
         .join(events, "recipient_id", "left")
         .groupBy("recipient_id", *TIER_COLUMNS)
-        .agg(*counts)
-        .select("recipient_id", release.number_column, *tiers)
-        .toDF("recipient_id", "release_num", *TIER_COLUMNS.values())
+        .agg(_tiers(_use_before(TIER_COLUMNS), high_wins).alias("tiers"))
+        .withColumn("release_num", release.number_column)
+        .selectExpr("recipient_id", "release_num", *tiers)
     )
 
 
-def risk_history(
-    roster: DataFrame, events: DataFrame, releases: Sequence[Release], high_wins: bool = False
-) -> DataFrame:
-    """Every roster patient's counts and ``risk_tier`` at the date of each release.
+def use_by_release(roster: DataFrame, events: DataFrame, releases: Sequence[Release]) -> DataFrame:
+    """Every roster patient with an array ``use`` of the two counts at the date of each release.
 
-    The roster is shuffled before it is repeated per release, so the repeats never cross the network.
+    The patient is still one row when it is shuffled, however many releases there are.
     """
-    dated = [{"release_num": release.number, "anchor_date": release.date} for release in releases]
-    calendar = constant(dated, "array<struct<release_num:bigint,anchor_date:date>>")
-    anchors = roster.repartition("recipient_id").select("recipient_id", F.inline(calendar))
-    return utilization_counts(anchors, events).select(
-        "recipient_id",
-        "release_num",
-        F.col("anchor_date").alias("release_date"),
-        "ed_days",
-        "ip_days",
-        risk_tier(high_wins=high_wins).alias("risk_tier"),
+    use = _use_before(f"DATE '{release.date}'" for release in releases)
+    return roster.join(events, "recipient_id", "left").groupBy("recipient_id").agg(use.alias("use"))
+
+
+def risk_history(use: DataFrame, releases: Sequence[Release], high_wins: bool = False) -> DataFrame:
+    """One row per patient and release with the counts of :func:`use_by_release` and their ``risk_tier``."""
+    dates = [{"release_num": release.number, "release_date": release.date} for release in releases]
+    calendar = constant(dates, "array<struct<release_num:bigint,release_date:date>>")
+    return (
+        spread(use, "recipient_id")
+        .select("recipient_id", F.inline(F.arrays_zip(calendar, "use")).alias("release", "use"))
+        .select("recipient_id", "release.*", "use.*", risk_tier(F.col("use"), high_wins).alias("risk_tier"))
     )
 
 
-def risk_by_release(history: DataFrame, releases: Sequence[Release]) -> DataFrame:
-    """The wide form of a risk history: one row per patient with a column ``risk_<number>`` per release."""
-    numbers = [release.number for release in releases]
-    wide = history.groupBy("recipient_id").pivot("release_num", numbers).agg(F.first("risk_tier"))
-    return wide.toDF("recipient_id", *(f"risk_{number}" for number in numbers))
+def tiers_by_release(use: DataFrame, high_wins: bool = False) -> DataFrame:
+    """Each patient with the array of ``tiers`` that follows from :func:`use_by_release`."""
+    return spread(use, "recipient_id").select("recipient_id", _tiers(F.col("use"), high_wins).alias("tiers"))
+
+
+def wide_risk_history(use: DataFrame, releases: Sequence[Release], high_wins: bool = False) -> DataFrame:
+    """One row per patient with a column ``risk_<number>`` per release, from :func:`use_by_release`."""
+    columns = (f"tiers[{n}] AS `risk_{release.number}`" for n, release in enumerate(releases))
+    return tiers_by_release(use, high_wins).selectExpr("recipient_id", *columns)
+
+
+def _use_before(anchors: Iterable[str]) -> Column:
+    """Aggregate over acute events: an array with the two counts in the lookback of each anchor, given as SQL."""
+
+    def counts(anchor: str) -> str:
+        in_window = f"service_from_dt >= add_months({anchor}, -{LOOKBACK_MONTHS}) AND service_from_dt <= {anchor}"
+        return ", ".join(f"count_if(event_type = '{kind}' AND {in_window})" for kind in DAY_COUNTS)
+
+    use = ", ".join(f"struct({counts(anchor)})" for anchor in anchors)
+    return F.expr(f"array({use})").cast("array<struct<ed_days:int,ip_days:int>>")
+
+
+def _tiers(use: Column, high_wins: bool) -> Column:
+    return F.transform(use, lambda counts: risk_tier(counts, high_wins))

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import merge_join
 from claimloom.functions.money import PRICE
 from claimloom.operators.records import first_copies
 from claimloom.schema.layouts import ACCEPTED_KEY, ACCEPTED_STATUS, ADJUSTMENTS, MAIN_CLAIMS, PHARMACY
@@ -93,7 +94,7 @@ def settle(records: DataFrame, adjustments: DataFrame, *, medical: bool) -> Data
         "price_rule": F.when(corrected, "correction").when(is_placeholder, "placeholder").otherwise("base"),
         "adjustments": F.coalesce("adjustments", F.lit(0)),
     }
-    joined = records.join(summarize_adjustments(adjustments), list(ACCEPTED_KEY), "left")
+    joined = merge_join(records, summarize_adjustments(adjustments), ACCEPTED_KEY, "left")
     return joined.withColumns(settlement).drop("correction")
 
 
@@ -104,7 +105,7 @@ def drop_voided(settled: DataFrame) -> DataFrame:
 
 def live_headers(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Every live medical claim once, for work that needs no price and so only has to read the voids."""
-    return accepted_claims(headers).join(voids(adjustments), list(ACCEPTED_KEY), "left_anti")
+    return merge_join(accepted_claims(headers), voids(adjustments), ACCEPTED_KEY, "left_anti")
 
 
 def live_claims(headers: DataFrame, adjustments: DataFrame) -> DataFrame:

@@ -1,29 +1,62 @@
 """Finding a close match for each of many sets over a small vocabulary, without comparing all pairs."""
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.frames import union_all
+from claimloom.functions.frames import spread, union_all
 from claimloom.functions.values import constant
 from claimloom.operators.records import first_rows
 from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import materialize
 
-BANDS = 48
-# A pair that agrees in one band out of 16 shares at least one of 48 bands 95 times in 100.
+BANDS = 64
+# A pair that agrees in one band out of 16 shares at least one of 64 bands 98 times in 100.
 BAND_HIT_RATE = 1 / 16
-# Up to this many distinct sets, the widest search alone is quicker than narrowing down first.
+# Up to this many distinct sets one wide search is quickest. Each tenfold more earns a narrower one before it.
 FEW_SETS = 20_000
 SETS_PER_SLICE = 2_000
 
 
-def _bit_count(words: Sequence[Column]) -> Column:
-    return reduce(operator.add, map(F.bit_count, words))
+def close_matches(
+    members: DataFrame,
+    vocabulary: Sequence[str],
+    min_size: int = 1,
+    threshold: float = 0.5,
+    slack: float = 0.1,
+    few_sets: int = FEW_SETS,
+) -> DataFrame:
+    """For each ``owner`` of at least ``min_size`` ``item`` values, another with a similar set; rows must be distinct.
+
+    Returns the ``match``, the number of ``shared`` items and the exact Jaccard ``similarity``. An owner
+    whose best match reaches ``threshold`` gets one within ``slack`` of it about 98 times in 100 or more.
+
+    Owners of equal sets match each other, and take part in the search only once. The others search by
+    MinHash bands, first long ones with small buckets. An owner goes on to shorter bands only while a
+    match better by more than ``slack`` could have been missed. No bucket is cut short; large ones are split.
+    """
+    words = [f"word{n}" for n in range(len(vocabulary) // 64 + 1)]
+    owners = materialize(_bit_sets(members, vocabulary, words).where(F.size("items") >= min_size))
+    ends = [F.min("owner").alias("first"), F.max("owner").alias("last"), F.any_value("items").alias("items")]
+    sets = materialize(owners.groupBy(*words).agg(*ends))
+    set_count = sets.count()
+    twins = BalancedJoin(words, owners, set_count).join(owners, sets.where("first <> last").drop("items"), "owner")
+    matches = twins.selectExpr(
+        "owner", "if(owner = first, last, first) AS match", "size(items) AS shared", "1.0D AS similarity"
+    )
+
+    narrower_searches = math.ceil(math.log10(max(set_count / few_sets, 1)))
+    targets = (threshold + step * slack for step in range(narrower_searches, -1, -1))
+    good_enough = 1.0
+    for target in (target for target in targets if target <= max(1 - slack, threshold)):
+        matches = materialize(_best(matches))
+        is_open = F.coalesce(F.col("similarity") < good_enough, F.lit(True))
+        state = sets.withColumnRenamed("first", "owner").join(matches, "owner", "left").withColumn("is_open", is_open)
+        matches = union_all([matches, _search(state, words, _band_width(target), threshold)])
+        good_enough = round(target - slack, 9)
+    return _best(matches)
 
 
 def _bit_sets(members: DataFrame, vocabulary: Sequence[str], words: Sequence[str]) -> DataFrame:
@@ -33,15 +66,20 @@ def _bit_sets(members: DataFrame, vocabulary: Sequence[str], words: Sequence[str
         F.expr(f"bit_or(if(position div 64 = {n}, shiftleft(1L, position % 64), 0L))").alias(word)
         for n, word in enumerate(words)
     ]
-    placed = members.distinct().withColumn("position", position).where(F.col("position") >= 0)
+    placed = members.withColumn("position", position).where(F.col("position") >= 0)
     return placed.groupBy("owner").agg(F.collect_list("position").alias("items"), *bits)
 
 
+def _band_width(similarity: float) -> int:
+    """The longest band that finds pairs of this similarity reliably."""
+    return max(1, math.floor(math.log(BAND_HIT_RATE, similarity)))
+
+
 def _buckets(sets: DataFrame, words: Sequence[str], band_width: int) -> DataFrame:
     """Each set in one ``bucket`` per band. Two sets meet there with probability similarity ** band_width."""
     least_hashes = [F.min(F.xxhash64(F.lit(n), F.lit(band_width), "band", "item")) for n in range(band_width)]
     return (
-        sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "owner")
+        spread(sets, "owner")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
         .withColumn("item", F.explode("items"))
         .groupBy("owner", "band", "is_open", *words)
@@ -51,55 +89,15 @@ def _buckets(sets: DataFrame, words: Sequence[str], band_width: int) -> DataFram
 
 
 def _search(sets: DataFrame, words: Sequence[str], band_width: int, threshold: float) -> DataFrame:
-    """The most similar set that shares a bucket with each open one, if it reaches the threshold.
-
-    Pairs are judged inside the join and reduced to the best one before any shuffle, so none is stored.
-    """
+    """The sets that share a bucket with an open one and reach the threshold; other pairs never leave the join."""
     buckets = materialize(_buckets(sets, words, band_width))
     seekers = buckets.where("is_open")
-    others = buckets.select("bucket", F.col("owner").alias("match"), *(F.col(w).alias(f"other_{w}") for w in words))
-    shared = _bit_count([F.col(word).bitwiseAND(F.col(f"other_{word}")) for word in words])
-    similarity = shared / _bit_count([F.col(word).bitwiseOR(F.col(f"other_{word}")) for word in words])
+    others = buckets.selectExpr("bucket", "owner AS match", *(f"{word} AS other_{word}" for word in words))
+    shared, either = (F.expr(" + ".join(f"bit_count({word} {how} other_{word})" for word in words)) for how in "&|")
     pairs = BalancedJoin(["bucket"], seekers, rows_per_slice=SETS_PER_SLICE).join(seekers, others, "owner")
-    close = pairs.where((similarity >= threshold) & (F.col("owner") != F.col("match")))
-    return close.select("owner", "match", shared.alias("shared"), similarity.alias("similarity"))
+    close = pairs.where((shared / either >= threshold) & (F.col("owner") != F.col("match")))
+    return close.select("owner", "match", shared.alias("shared"), (shared / either).alias("similarity"))
 
 
 def _best(matches: DataFrame) -> DataFrame:
     return first_rows(matches, ["owner"], [F.desc("similarity"), "match"])
-
-
-def close_matches(
-    members: DataFrame, vocabulary: Sequence[str], min_size: int = 1, threshold: float = 0.5, slack: float = 0.1
-) -> DataFrame:
-    """For each ``owner`` of at least ``min_size`` distinct ``item`` values, another with a similar set.
-
-    Returns the ``match``, the number of ``shared`` items and the exact Jaccard ``similarity``. An owner
-    whose best match reaches ``threshold`` gets one within ``slack`` of it at least 95 times in 100.
-
-    Owners of equal sets match each other, and take part in the search only once. The others search by
-    MinHash bands, first long ones with small buckets. An owner goes on to shorter bands only while a
-    match better by more than ``slack`` could have been missed. No bucket is cut short; large ones are split.
-    """
-    words = [f"word{n}" for n in range(len(vocabulary) // 64 + 1)]
-    owners = materialize(_bit_sets(members, vocabulary, words).where(F.size("items") >= min_size))
-    ends = [F.min("owner").alias("first"), F.max("owner").alias("last"), F.any_value("items").alias("items")]
-    sets = materialize(owners.groupBy(*words).agg(*ends))
-    twin = F.when(F.col("owner") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    repeated = sets.where(F.col("first") != F.col("last")).drop("items")
-    matches = BalancedJoin(words, owners).join(owners, repeated, "owner")
-    matches = matches.select("owner", twin.alias("match"), F.size("items").alias("shared"), F.lit(1.0).alias("similarity"))
-
-    def band_width(similarity: float) -> int:
-        """The longest band that finds pairs of this similarity reliably."""
-        return max(1, math.floor(math.log(BAND_HIT_RATE, similarity)))
-
-    targets = [threshold] if sets.count() <= FEW_SETS else [threshold + step * slack for step in (3, 1, 0)]
-    good_enough = 1.0
-    for target in (target for target in targets if target < 1):
-        matches = materialize(_best(matches))
-        is_open = F.coalesce(F.col("similarity") < good_enough, F.lit(True))
-        state = sets.withColumnRenamed("first", "owner").join(matches, "owner", "left").withColumn("is_open", is_open)
-        matches = union_all([matches, _search(state, words, band_width(target), threshold)])
-        good_enough = target - slack
-    return _best(matches)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.jobs.categorize import categorize_staged_claims
 from claimloom.operators import categories
-from claimloom.reports import audit
+from claimloom.reports import quality
 from claimloom.schema.catalog import STAGED_CLAIMS
 from claimloom.schema.layouts import DIAGNOSIS, PROCEDURE, REVENUE
 from claimloom.sources.warehouse import Warehouse
@@ -47,10 +47,10 @@ def outpatient_line_categories(spark: SparkSession, folder: str) -> DataFrame:
 def uncategorized_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The staged claims that stay without a category, with the missing detail and whether it came too late."""
     views = open_views(spark, folder)
-    return audit.uncategorized_claims(views.claims, ClaimViews(views.tables).services)
+    return quality.uncategorized_claims(views.claims, ClaimViews(views.tables).services)
 
 
 def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The procedure, revenue and diagnosis codes in use that the lookups do not cover."""
     views = open_views(spark, folder)
-    return audit.unmapped_codes(*map(views.details, (PROCEDURE, REVENUE, DIAGNOSIS)), views.tables.code_maps)
+    return quality.unmapped_codes(*map(views.details, (PROCEDURE, REVENUE, DIAGNOSIS)), views.tables.code_maps)

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import DataType
 
-from claimloom.schema.layouts import LAYOUTS, Layout
+from claimloom.schema.layouts import CLAIM_LAYOUTS, LAYOUTS, Layout
 
 _SHAPES = {
     "date": "[0-9]{4}-[0-9][0-9]?-[0-9][0-9]?",
@@ -37,6 +37,14 @@ def _keyed(layout: Layout) -> str:
     return f"SELECT {columns} FROM ({_parsed(layout)})"
 
 
+def _changed(layout: Layout, field_name: str) -> str:
+    copies = f"FROM raw_{layout.feed} GROUP BY {', '.join(layout.record_key)} HAVING count(*) > 1"
+    return (
+        f"SELECT 'raw_{layout.feed}' AS table_name, '{field_name}' AS field_name, count(*) AS resent_records, "
+        f"count(*) FILTER (n > 1) AS changed_records FROM (SELECT count(DISTINCT [{field_name}]) AS n {copies})"
+    )
+
+
 _FIELDS = ", ".join(
     f"('{layout.feed}', '{field.name}', {start}, {field.width}, '{field.data_type.simpleString()}')"
     for layout in LAYOUTS
@@ -63,4 +71,15 @@ SELECT
 FROM feed_lines JOIN (VALUES {_FIELDS}) fields (feed, field_name, start, width, data_type) USING (feed)
 """
 
-FEED_STATEMENTS = {**PARSED_LINES, **FIRST_LINES, "keyed_lines": KEYED_LINES, "field_texts": FIELD_TEXTS}
+# Per raw table and non-key field, the resent records and those with more than one value in it.
+CHANGED_RESENDS = "\nUNION ALL\n".join(
+    _changed(layout, field.name) for layout in CLAIM_LAYOUTS for field in layout.value_fields
+)
+
+FEED_STATEMENTS = {
+    **PARSED_LINES,
+    **FIRST_LINES,
+    "keyed_lines": KEYED_LINES,
+    "field_texts": FIELD_TEXTS,
+    "changed_resends": CHANGED_RESENDS,
+}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.frames import union_all
 from claimloom.jobs.review import set_aside_faulty_lines
 from claimloom.operators.intake import DELIVERY_ORDER, first_deliveries, highest_number, number_records, parse_lines
-from claimloom.reports import care, feeds
+from claimloom.reports import care, feeds, quality
 from claimloom.runtime import run_concurrently, scratch_folder
 from claimloom.schema import layouts
 from claimloom.schema.catalog import raw_table
@@ -121,6 +121,12 @@ def number_new_claims(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(run_concurrently(spark, partial(number, layouts.MAIN_CLAIMS), partial(number, layouts.PHARMACY)))
 
 
+def compound_fill_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingredients of each compound drug claim, and whether that claim was delivered at all."""
+    tables = open_tables(spark, folder)
+    return quality.compound_fills(tables.delivered(layouts.PHARMACY), tables.delivered(layouts.COMPOUND_DRUGS))
+
+
 def screening_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each roster patient's vaccine doses, lead tests and markers."""
     tables = open_tables(spark, folder)

@@ -36,12 +36,19 @@ def risk_history(spark: SparkSession, folder: str) -> DataFrame:
     return profile.rebuild_risk_history(open_views(spark, folder), Warehouse.scratch(spark))
 
 
+def risk_history_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per roster patient, with a column for the risk tier at each release date."""
+    views = open_views(spark, folder)
+    releases = views.tables.releases
+    return risk.wide_risk_history(risk.use_by_release(views.tables.roster, views.events, releases), releases)
+
+
 def risk_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How patients move between risk tiers from one loaded release to the next."""
     views = open_views(spark, folder)
     current = views.release.number
     loaded = [release for release in views.tables.releases if current is not None and release.number <= current]
-    return tiers.risk_transitions(risk.risk_history(views.tables.roster, views.events, loaded))
+    return tiers.risk_transitions(views.tables.roster, views.events, loaded)
 
 
 def program_risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +80,11 @@ def acute_care_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return care.acute_episodes(views.events, views.claims)
 
 
+def continuity_of_care(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each patient's outpatient visits in a year stayed with one provider."""
+    return care.continuity_of_care(open_views(spark, folder).categorized)
+
+
 def medication_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The share of days on which each patient had each drug class on hand."""
     return care.medication_coverage(open_views(spark, folder).fills)

@@ -6,11 +6,21 @@ from claimloom.functions.frames import union_all
 from claimloom.jobs.prune import prune_detail_tables, roster_claims
 from claimloom.jobs.stage import stage_releases
 from claimloom.operators import linking
-from claimloom.reports import audit
+from claimloom.reports import quality, reconciliation
 from claimloom.runtime import distinct_values
 from claimloom.schema import catalog
-from claimloom.schema.layouts import ADJUSTMENTS, DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, PROCEDURE, REVENUE
-from claimloom.sources.tables import open_tables
+from claimloom.schema.layouts import (
+    ADJUSTMENTS,
+    CLAIM_LAYOUTS,
+    DETAIL_LAYOUTS,
+    DIAGNOSIS,
+    MAIN_CLAIMS,
+    PHARMACY,
+    PROCEDURE,
+    REVENUE,
+    Layout,
+)
+from claimloom.sources.tables import SourceTables, open_tables
 from claimloom.sources.warehouse import Warehouse
 from claimloom.views import open_views
 
@@ -18,12 +28,19 @@ _LINE_COLUMNS = ["dcn", "service_line_nbr", "recipient_id", "adjudicated_dt", "s
 _PRICE_COLUMNS = ["release_num", "adjusted_price_amt", "price_rule"]
 
 
+def _releases_with(tables: SourceTables, *layouts: Layout) -> list[int]:
+    return distinct_values(union_all(tables.raw(layout).select("release_num") for layout in layouts), "release_num")
+
+
+def _billing_tables(tables: SourceTables) -> list[DataFrame]:
+    return [tables.raw(layout) for layout in (MAIN_CLAIMS, PHARMACY, ADJUSTMENTS)]
+
+
 def stage_release(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that staging each release with headers or adjustments inserts into and deletes from each table."""
     tables = open_tables(spark, folder)
-    counted = distinct_values(union_all(map(tables.raw, (MAIN_CLAIMS, ADJUSTMENTS))), "release_num")
-    with_fills = distinct_values(tables.raw(PHARMACY), "release_num")
-    counts = stage_releases(tables, Warehouse.scratch(spark), [*counted, *with_fills])
+    counted = _releases_with(tables, MAIN_CLAIMS, ADJUSTMENTS)
+    counts = stage_releases(tables, Warehouse.scratch(spark), [*counted, *_releases_with(tables, PHARMACY)])
     return counts.where(counts["release_num"].isin(counted)).drop("load_date")
 
 
@@ -64,28 +81,39 @@ def prune_orphan_details(spark: SparkSession, folder: str) -> DataFrame:
 def raw_to_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every raw claim row and its amount ends up on the way to the fact table."""
     views = open_views(spark, folder)
-    return audit.reconcile_raw_to_facts(*map(views.tables.raw, (MAIN_CLAIMS, PHARMACY, ADJUSTMENTS)), views.timelines)
+    return reconciliation.reconcile_raw_to_facts(*_billing_tables(views.tables), views.timelines)
 
 
 def claim_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every price that each medical claim has had, and between which releases."""
     tables = open_tables(spark, folder)
-    return audit.price_history(tables.raw(MAIN_CLAIMS), tables.raw(ADJUSTMENTS))
+    return reconciliation.price_history(tables.raw(MAIN_CLAIMS), tables.raw(ADJUSTMENTS))
 
 
 def release_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How the newest release changed each service month's cost through new claims, voids and corrections."""
     tables = open_tables(spark, folder)
-    return audit.restatement(*map(tables.raw, (MAIN_CLAIMS, PHARMACY, ADJUSTMENTS)), tables.current_release().number)
+    return reconciliation.restatement(*_billing_tables(tables), tables.current_release().number)
+
+
+def adjustment_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each release's adjustments by what they did: void a record, set its price, or nothing, and why."""
+    return reconciliation.adjustment_outcomes(*_billing_tables(open_tables(spark, folder)))
+
+
+def changed_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields in which resent records contradict their first copy, which is the only one that counts."""
+    tables = open_tables(spark, folder)
+    return quality.changed_resends({layout: tables.raw(layout) for layout in CLAIM_LAYOUTS})
 
 
 def revenue_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The facility claims whose total line disagrees with the sum of their service lines."""
     views = open_views(spark, folder)
-    return audit.revenue_total_mismatches(views.headers, views.details(REVENUE))
+    return quality.revenue_total_mismatches(views.headers, views.details(REVENUE))
 
 
 def duplicate_billing(spark: SparkSession, folder: str) -> DataFrame:
     """The services billed under more than one document for the same patient, provider, day and procedure."""
     views = open_views(spark, folder)
-    return audit.duplicate_billing(views.claims, views.details(PROCEDURE))
+    return quality.duplicate_billing(views.claims, views.details(PROCEDURE))

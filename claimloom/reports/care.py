@@ -22,6 +22,10 @@ def _at_most(days: str, limit: int) -> Column:
     return F.coalesce(F.col(days) <= limit, F.lit(False))
 
 
+def _is_outpatient_visit() -> Column:
+    return (F.col("category1") == "NIPS") & (F.col("category2") == "OUTPATIENT_VISIT")
+
+
 def cohort_entry_dates(
     claims: DataFrame, diagnoses: Details, rules: DataFrame, criteria: CohortCriteria = STANDARD_CRITERIA
 ) -> DataFrame:
@@ -74,8 +78,7 @@ def acute_follow_up(categorized: DataFrame) -> DataFrame:
 
     Events and visits are put on one timeline per patient, which is read backwards; no pairs are formed.
     """
-    day = F.col("service_from_dt")
-    is_visit = (F.col("category1") == "NIPS") & (F.col("category2") == "OUTPATIENT_VISIT")
+    day, is_visit = F.col("service_from_dt"), _is_outpatient_visit()
     days = (
         categorized.where(day.isNotNull() & (is_visit | event_type().isNotNull()))
         .groupBy("recipient_id", day)
@@ -166,6 +169,31 @@ def medication_coverage(fills: DataFrame) -> DataFrame:
     )
 
 
+def continuity_of_care(categorized: DataFrame, min_visits: int = 3) -> DataFrame:
+    """How far each patient's outpatient visits in a year stayed with one provider, given enough of them.
+
+    A visit is a day with a provider. ``continuity`` is the chance that two of the visits were with the same
+    provider (Bice and Boxerman, 1977), and ``usual_share`` is the share of the most visited one.
+    """
+    patient_year, visits = ["recipient_id", "service_year"], F.col("visits")
+    usual = F.min(F.struct(-visits, "provider_id"))["provider_id"]
+    return (
+        categorized.where(_is_outpatient_visit())
+        .where("provider_id <> '' AND service_from_dt IS NOT NULL")
+        .groupBy("recipient_id", F.year("service_from_dt").alias("service_year"), "provider_id")
+        .agg(F.count_distinct("service_from_dt").alias("visits"))
+        .groupBy(*patient_year)
+        .agg(
+            F.sum(visits).alias("visits"),
+            F.count("*").alias("providers"),
+            usual.alias("usual_provider_id"),
+            ratio(F.max(visits), F.sum(visits)).alias("usual_share"),
+            ratio(F.sum(visits * (visits - 1)), F.sum(visits) * (F.sum(visits) - 1)).alias("continuity"),
+        )
+        .where(visits >= min_visits)
+    )
+
+
 def screening_status(roster: DataFrame, doses: DataFrame, lead_tests: DataFrame, markers: DataFrame) -> DataFrame:
     """Each roster patient's vaccine doses, lead tests and markers. Repeated records count once."""
     vaccines = (

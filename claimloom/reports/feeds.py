@@ -1,13 +1,17 @@
-"""Checks on delivered feed lines, to be run before they are loaded."""
+"""Checks on delivered feed lines, to be run before they are loaded.
+
+The layouts are data here: each line looks up the field list of its feed, so one scan serves all twelve.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.money import total
-from claimloom.functions.values import comma_list, constant, field_text, is_malformed
-from claimloom.schema.layouts import EXPECTED_FEEDS, LAYOUTS, Layout
+from claimloom.functions.values import comma_list, constant, field_text, is_malformed, translate
+from claimloom.schema.layouts import EXPECTED_FEEDS, LAYOUTS
 
 MIN_USABLE_FEEDS = 11
+_FIELD_LISTS = "map<string,array<struct<field_name:string,kind:string,start:int,width:int>>>"
 
 
 def release_manifest(lines: DataFrame, calendar: DataFrame, min_usable_feeds: int = MIN_USABLE_FEEDS) -> DataFrame:
@@ -33,62 +37,62 @@ def release_manifest(lines: DataFrame, calendar: DataFrame, min_usable_feeds: in
     )
 
 
-def _by_feed(values: dict[Layout, Column]) -> Column:
-    """The value for each line's own feed, so that one scan serves all layouts; null for other feeds."""
-    return F.coalesce(*(F.when(F.col("feed") == layout.feed, value) for layout, value in values.items()))
-
-
-def _with_layout(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("feed").isin([layout.feed for layout in LAYOUTS]))
-
-
-def _malformed_fields(layout: Layout) -> Column:
-    texts = {field: field_text(F.col("line_text"), start, field.width) for field, start in layout.typed_positions}
-    return F.concat_ws(",", *(F.when(is_malformed(text, f.data_type), f.name) for f, text in texts.items()))
-
-
 def line_faults(lines: DataFrame) -> DataFrame:
     """The lines that are empty, short or long for their layout or hold malformed values, with the reasons."""
-    width = _by_feed({layout: F.lit(layout.width) for layout in LAYOUTS})
-    length, used = F.length("line_text"), F.length(F.rtrim("line_text"))
+    line, width = F.col("line_text"), translate(F.col("feed"), {layout.feed: layout.width for layout in LAYOUTS})
+    length, used = F.length(line), F.length(F.rtrim(line))
     shape = F.when(used == 0, "empty").when(length < width, "short").when(used > width, "long").otherwise("ok")
-    bad_fields = _by_feed({layout: _malformed_fields(layout) for layout in LAYOUTS})
+    bad_fields = F.filter(
+        _own_fields(typed_only=True), lambda f: _is_malformed(field_text(line, f["start"], f["width"]), f["kind"])
+    )
     return (
         _with_layout(lines)
-        .withColumns({"line_length": length, "shape": shape, "bad_fields": bad_fields})
-        .where((F.col("shape") != "ok") | (F.col("bad_fields") != ""))
+        .withColumns({"line_length": length, "shape": shape, "bad_fields": F.array_join(bad_fields["field_name"], ",")})
+        .where("shape <> 'ok' OR bad_fields <> ''")
     )
 
 
-def _field_list(layout: Layout) -> Column:
-    fields = [
-        {"field_name": field.name, "kind": field.data_type.typeName(), "start": start, "width": field.width}
-        for field, start in layout.positions
-    ]
-    return constant(fields, "array<struct<field_name:string,kind:string,start:int,width:int>>")
-
-
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per release and field: how many values are blank, malformed and distinct, and the least and greatest.
 
     Equal texts are counted first, so each is validated once and a very common one is a single row.
     """
     field, text = ["release_num", "feed", "field_name"], F.col("text")
-    kinds = {f.data_type.typeName(): f.data_type for layout in LAYOUTS for f, _ in layout.typed_positions}
-    malformed = F.coalesce(*(F.when(F.col("kind") == name, is_malformed(text, kind)) for name, kind in kinds.items()))
     filled = F.nullif(text, F.lit(""))
     return (
         _with_layout(lines)
-        .select("*", F.inline(_by_feed({layout: _field_list(layout) for layout in LAYOUTS})))
+        .select("*", F.inline(_own_fields(typed_only=False)))
         .groupBy(*field, "kind", field_text(F.col("line_text"), F.col("start"), F.col("width")).alias("text"))
         .count()
         .groupBy(*field)
         .agg(
             total("count").alias("line_count"),
             total("count", text == "").alias("blank_count"),
-            total("count", malformed).alias("invalid_count"),
+            total("count", _is_malformed(text, F.col("kind"))).alias("invalid_count"),
             F.count(filled).alias("distinct_count"),
             F.min(filled).alias("min_text"),
             F.max(filled).alias("max_text"),
         )
     )
+
+
+def _with_layout(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("feed").isin([layout.feed for layout in LAYOUTS]))
+
+
+def _own_fields(typed_only: bool) -> Column:
+    """The name, kind and position of all fields in each line's feed, or of its dates and numbers only."""
+    fields = {
+        layout.feed: [
+            {"field_name": field.name, "kind": field.data_type.simpleString(), "start": start, "width": field.width}
+            for field, start in (layout.typed_positions if typed_only else layout.positions)
+        ]
+        for layout in LAYOUTS
+    }
+    return constant(fields, _FIELD_LISTS)[F.col("feed")]
+
+
+def _is_malformed(text: Column, kind: Column) -> Column:
+    """Whether a text is malformed for a field of that kind; null for text fields."""
+    data_types = dict.fromkeys(field.data_type for layout in LAYOUTS for field in layout.fields if field.is_typed)
+    return F.coalesce(*(F.when(kind == each.simpleString(), is_malformed(text, each)) for each in data_types))

@@ -1,16 +1,14 @@
-"""Audits of the claim model: where each raw row went, how prices changed, and what could not be classified."""
+"""Accounting for the money: where each raw row went, and how adjustments changed prices."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.frames import union_all
-from claimloom.functions.money import COST, as_cost, cost
+from claimloom.functions.frames import merge_join, union_all
+from claimloom.functions.money import as_cost, cost
 from claimloom.operators import settlement
-from claimloom.operators.categories import TOTAL_LINE, ServiceDetails, is_facility_claim
-from claimloom.operators.details import Details, came_in_time, summarize_per_claim
 from claimloom.operators.facts import PatientTimelines
-from claimloom.operators.lookups import CodeMaps
 from claimloom.operators.records import first_copies
+from claimloom.operators.skew import BalancedJoin
 from claimloom.schema.layouts import ACCEPTED_KEY, ADJUSTMENTS, MAIN_CLAIMS, PHARMACY
 
 
@@ -136,89 +134,28 @@ def restatement(headers: DataFrame, fills: DataFrame, adjustments: DataFrame, re
     )
 
 
-def uncategorized_claims(claims: DataFrame, raw_details: ServiceDetails) -> DataFrame:
-    """The live claims that lack the details to be categorized, judged by the raw detail tables.
+def adjustment_outcomes(headers: DataFrame, fills: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """What became of each release's adjustments, with their number and the change in liability that they stated.
 
-    ``late_release`` is the release that brought the missing detail after all, too late to be staged.
+    The first outcome that applies counts: ``unmatched`` without an accepted claim or a fill, ``void``,
+    ``ignored`` for an unknown indicator, ``moot`` for a correction of a voided record, ``in force`` if it
+    gives today's price, and otherwise ``superseded``.
     """
-    for details in (raw_details.facility, raw_details.professional, raw_details.procedures):
-        claims = claims.join(details.first_release(details.layout.feed), details.key, "left")
-
-    def missing(feed: str) -> Column:
-        return F.struct(F.lit(feed).alias("missing_detail"), F.col(feed).alias("late_release"))
-
-    is_facility, has_nips = is_facility_claim(), came_in_time("nips")
-    gap = F.when(is_facility, missing("institutional")).when(has_nips, missing("procedure")).otherwise(missing("nips"))
-    return (
-        claims.where(~(has_nips & came_in_time("procedure")) & ~(is_facility & came_in_time("institutional")))
-        .withColumn("gap", gap)
-        .select("pk", "recipient_id", "record_id_cd", "release_num", "adjusted_price_amt", "gap.*")
-    )
-
-
-def _unmapped_rows(details: Details, code_maps: CodeMaps, map_name: str, code: str, *more_keys: str) -> DataFrame:
-    """The live rows whose code is not in a map. They are picked out in the scan, so only these few are shuffled."""
-    known = code_maps.keys(map_name, code_as=code)
-    rows = details.transform(lambda rows: rows.join(known, [code, *more_keys], "left_anti")).live()
-    return rows.selectExpr(f"'{map_name}' AS map_name", f"{code} AS code", *more_keys, "recipient_id", "release_num")
-
-
-def unmapped_codes(procedures: Details, revenue_lines: Details, diagnoses: Details, code_maps: CodeMaps) -> DataFrame:
-    """The codes on live detail rows that their lookup has no entry for, with how much and when they are used."""
-    service_lines = revenue_lines.transform(lambda rows: rows.where(F.col("revenue_cd") != TOTAL_LINE))
-    unmapped = [
-        _unmapped_rows(procedures, code_maps, "procedure", "proc_cd"),
-        _unmapped_rows(service_lines, code_maps, "revenue", "revenue_cd"),
-        _unmapped_rows(diagnoses, code_maps, "grouper", "diag_cd", "icd_version"),
-    ]
-    return (
-        union_all(unmapped)
-        .fillna("", "icd_version")
-        .groupBy("map_name", "code", "icd_version")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("recipient_id").alias("patients"),
-            F.min("release_num").alias("first_release"),
-            F.max("release_num").alias("last_release"),
-        )
-    )
-
-
-def revenue_total_mismatches(claims: DataFrame, revenue_lines: Details) -> DataFrame:
-    """The facility claims whose total line differs from the sum of their service lines."""
-    is_total, charge = F.col("revenue_cd") == TOTAL_LINE, "revenue_total_charge_amt"
-    totals = {
-        "has_total": F.bool_or(is_total),
-        "service_lines": F.count_if(~is_total),
-        "stated_total": cost(charge, is_total),
-        "line_total": cost(charge, ~is_total),
-    }
-    difference = (F.col("stated_total") - F.col("line_total")).cast(COST)
-    return (
-        summarize_per_claim(claims, revenue_lines.records(charge), revenue_lines.key, totals)
-        .where(F.col("has_total") & (difference != 0))
-        .select("pk", "provider_id", "service_lines", "stated_total", "line_total", difference.alias("difference"))
+    billed = union_all(rows.select(*ACCEPTED_KEY) for rows in (settlement.accepted(headers), fills)).distinct()
+    settled = merge_join(settlement.summarize_adjustments(adjustments), billed, ACCEPTED_KEY, "left_semi")
+    kind, amount = F.col("void_ind"), F.col("corrected_net_liability_amt")
+    is_latest = F.expr("release_num = correction.release_num") & amount.eqNullSafe(F.col("correction.amount"))
+    outcome = (
+        F.when(F.col("adjustments").isNull(), "unmatched")
+        .when(kind == settlement.VOID, "void")
+        .when(kind != settlement.CORRECTION, "ignored")
+        .when(F.col("void_release").isNotNull(), "moot")
+        .when(is_latest, "in force")
+        .otherwise("superseded")
     )
-
-
-def duplicate_billing(claims: DataFrame, procedures: Details) -> DataFrame:
-    """The procedures that one provider billed for one patient and day under more than one document."""
-    service = ["recipient_id", "provider_id", "service_from_dt", "proc_cd"]
-    codes = procedures.transform(lambda rows: rows.where("proc_cd <> ''"))
-    first = F.min(F.struct("dcn", "cost"))
     return (
-        codes.of(claims.where("provider_id <> '' AND service_from_dt IS NOT NULL"))
-        .select(*dict.fromkeys([*codes.key, *service, "dcn", "adjusted_price_amt"]))
-        .distinct()
-        .groupBy(*service, "dcn")
-        .agg(F.count("*").alias("claims"), cost().alias("cost"))
-        .groupBy(*service)
-        .agg(
-            F.count("*").alias("documents"),
-            F.sum("claims").alias("claims"),
-            first["dcn"].alias("first_dcn"),
-            cost("cost").alias("cost"),
-            (cost("cost") - first["cost"]).cast(COST).alias("repeat_cost"),
-        )
-        .where(F.col("documents") > 1)
+        BalancedJoin(ACCEPTED_KEY, adjustments)
+        .join(first_copies(adjustments, ADJUSTMENTS), settled, F.struct(amount, "delta_net_liability_amt"), "left")
+        .groupBy("release_num", outcome.alias("outcome"))
+        .agg(F.count("*").alias("adjustments"), cost("delta_net_liability_amt").alias("stated_change"))
     )

@@ -1,10 +1,14 @@
 """How patients are spread over the risk tiers, and how they move between them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.money import ratio
-from claimloom.operators.risk import risk_tier, utilization_counts
+from claimloom.functions.values import constant
+from claimloom.operators.risk import risk_tier, tiers_by_release, use_by_release, utilization_counts
+from claimloom.schema.releases import Release
 
 
 def _patient_shares(rows: DataFrame, within: list[str], by: list[str]) -> DataFrame:
@@ -24,8 +28,14 @@ def program_risk_distribution(patients: DataFrame, events: DataFrame) -> DataFra
     return _patient_shares(tiers, ["diagnosis_category"], ["program_risk", "high_first_risk"])
 
 
-def risk_transitions(history: DataFrame) -> DataFrame:
-    """Patients by their tier at each release of a risk history and at the release before it."""
-    previous = F.lag("risk_tier").over(Window.partitionBy("recipient_id").orderBy("release_num"))
-    moves = history.select("release_num", previous.alias("from_tier"), F.col("risk_tier").alias("to_tier"))
-    return _patient_shares(moves.dropna(subset="from_tier"), ["release_num", "from_tier"], ["to_tier"])
+def risk_transitions(roster: DataFrame, events: DataFrame, releases: Sequence[Release]) -> DataFrame:
+    """Patients by their tier at each of the releases, which must be in order, and at the release before it."""
+    numbers = constant([release.number for release in releases], "array<bigint>")
+    step = F.col("step")
+    moves = (
+        tiers_by_release(use_by_release(roster, events, releases))
+        .select("tiers", F.posexplode_outer("tiers").alias("step", "to_tier"))
+        .where(step > 0)
+        .select(numbers[step].alias("release_num"), F.get("tiers", step - 1).alias("from_tier"), "to_tier")
+    )
+    return _patient_shares(moves, ["release_num", "from_tier"], ["to_tier"])

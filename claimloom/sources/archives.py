@@ -61,9 +61,13 @@ def _extract_member(archive_uri: str, member: str, target_uri: str, password: by
         folder = target.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         target_system.create_dir(folder)
-        with archive.open(member, pwd=password) as source, target_system.open_output_stream(draft) as sink:
-            shutil.copyfileobj(source, sink, _BLOCK_BYTES)
-    target_system.move(draft, target)
+        try:
+            with archive.open(member, pwd=password) as source, target_system.open_output_stream(draft) as sink:
+                shutil.copyfileobj(source, sink, _BLOCK_BYTES)
+            target_system.move(draft, target)
+        finally:
+            if target_system.get_file_info(draft).is_file:
+                target_system.delete_file(draft)
     return True
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from claimloom.filesystem import Files
 from claimloom.functions.frames import union_all
 from claimloom.schema.code_maps import CATEGORY_MAPS, CODE_MAP_SCHEMA, MAP_COLUMNS
 
@@ -35,8 +36,18 @@ def read_map_file(spark: SparkSession, path: str, map_name: str, numbered: bool
     return entries.withColumn("map_name", F.lit(map_name)).to(CODE_MAP_SCHEMA)
 
 
-def read_map_files(
-    spark: SparkSession, folder: str, map_names: Iterable[str] = CATEGORY_MAPS, numbered: bool = True
-) -> DataFrame:
-    """The entries of the files ``<map_name>.csv`` in a folder, as one table."""
-    return union_all(read_map_file(spark, f"{folder}/{name}.csv", name, numbered) for name in map_names)
+def read_map_files(spark: SparkSession, folder: str, map_names: Iterable[str] = CATEGORY_MAPS) -> DataFrame:
+    """The entries of the numbered files ``<map_name>.csv`` in a folder, as one table."""
+    return union_all(read_map_file(spark, f"{folder}/{name}.csv", name) for name in map_names)
+
+
+def read_map_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of whichever maps have a file in a folder; each header tells whether its file is numbered."""
+    paths = {name: f"{folder}/{name}.csv" for name in MAP_COLUMNS}
+    present = {name: path for name, path in paths.items() if Files(spark).exists(path)}
+    if not present:
+        raise FileNotFoundError(f"{folder} holds no map files.")
+    return union_all(
+        read_map_file(spark, path, name, numbered="entry_id" in spark.read.csv(path, header=True).columns)
+        for name, path in present.items()
+    )

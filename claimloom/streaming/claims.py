@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.dates import week_start
-from claimloom.functions.frames import union_all
+from claimloom.functions.frames import merge_join, union_all
 from claimloom.functions.money import cost, total
 from claimloom.operators import settlement
-from claimloom.operators.categories import TOTAL_LINE
+from claimloom.operators.categories import TOTAL_LINE, is_facility_claim
 from claimloom.operators.records import first_copies
 from claimloom.schema.catalog import Table
 from claimloom.schema.layouts import ACCEPTED_KEY, ADJUSTMENTS, CLAIM_KEY, MAIN_CLAIMS, REVENUE
@@ -51,27 +51,29 @@ def read_ledger(warehouse: Warehouse) -> DataFrame:
 
 
 def match_revenue_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each claim key with revenue lines or a facility header: which side is there, and its lines and charges."""
-    key = list(CLAIM_KEY)
-    firsts = first_copies(headers, MAIN_CLAIMS).withColumnRenamed("release_num", "header_release")
+    """Each claim key with revenue lines or a facility header: which side is there, and its lines and charges.
+
+    ``match_state`` is null for a key that looked like a facility claim only in a resend of its header.
+    """
+    key, is_facility = list(CLAIM_KEY), is_facility_claim()
+    first_header = F.min(F.struct("release_num", "pk", is_facility.alias("is_facility")))
+    claims = headers.groupBy(*key).agg(first_header.alias("header"), F.bool_or(is_facility).alias("was_facility"))
     charges = cost("revenue_total_charge_amt", F.col("revenue_cd") != TOTAL_LINE)
-    per_release = (
-        first_copies(lines, REVENUE, ["revenue_total_charge_amt"])
-        .groupBy(*key, "release_num")
-        .agg(F.count("*").alias("lines"), charges.alias("charges"))
+    state = (
+        F.when(F.col("pk").isNull(), "lines_only")
+        .when(F.col("line_count") > 0, "matched")
+        .when(F.col("is_facility"), "header_only")
     )
-    state = F.when(F.col("pk").isNull(), "lines_only").when(total("lines") > 0, "matched").otherwise("header_only")
     return (
-        firsts.join(per_release, key, "full")
-        .where(F.col("lines").isNotNull() | F.col("record_id_cd").isin("I", "O"))
-        .groupBy(*key, "pk")
+        merge_join(claims, first_copies(lines, REVENUE, ["revenue_total_charge_amt"]), key, "full")
+        .where("revenue_cd IS NOT NULL OR was_facility")
+        .groupBy(*key, "header.pk", "header.is_facility")
         .agg(
-            state.alias("match_state"),
-            total("lines").alias("line_count"),
-            total("lines", F.col("release_num") > F.col("header_release")).alias("late_lines"),
-            cost("charges").alias("charges"),
+            F.count("revenue_cd").alias("line_count"),
+            F.count_if(F.col("release_num") > F.col("header.release_num")).alias("late_lines"),
+            charges.alias("charges"),
         )
-        .select(*key, "match_state", "pk", "line_count", "late_lines", "charges")
+        .select(*key, state.alias("match_state"), "pk", "line_count", "late_lines", "charges")
     )
 
 
@@ -80,7 +82,8 @@ def start_assembly(
 ) -> StreamingQuery:
     """Keep :data:`MATCHES` current as headers and revenue lines arrive in any order."""
     streams = {MAIN_CLAIMS: headers.select("pk", *CLAIM_KEY, "record_id_cd", "release_num"), REVENUE: lines}
-    return recompute_touched_claims(streams, match_revenue_lines, MATCHES, warehouse, every)
+    has_state = F.col("match_state").isNotNull()
+    return recompute_touched_claims(streams, match_revenue_lines, MATCHES, warehouse, every, keep=has_state)
 
 
 def start_weekly_volume(headers: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -113,3 +116,8 @@ def start_weekly_volume(headers: DataFrame, warehouse: Warehouse, every: str | N
 
     new_claims = first_arrivals(narrow, CLAIM_KEY, ["release_num", "pk"])
     return start_job(WEEKLY_VOLUME.name, new_claims, warehouse, add_to_totals, every)
+
+
+def read_weekly_volume(warehouse: Warehouse) -> DataFrame:
+    """The totals by service week and record type."""
+    return warehouse.read(WEEKLY_VOLUME)

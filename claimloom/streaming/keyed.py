@@ -76,12 +76,13 @@ def recompute_touched_claims(
     result: KeyedTable,
     warehouse: Warehouse,
     every: str | None = None,
+    keep: Column | None = None,
 ) -> StreamingQuery:
     """Keep ``result`` equal to ``compute`` over all dated rows that the streams have brought, in whatever order.
 
     Arrived rows are held in a table, and each batch recomputes the claims that it touches from their held
     rows. That suits rules that need all of a claim's rows: in the state store those would be one value of
-    unbounded size.
+    unbounded size. A computed row that fails ``keep`` removes its claim from the result.
     """
     held = Table(f"{result.name}_inputs")
 
@@ -94,6 +95,6 @@ def recompute_touched_claims(
     def apply(batch: DataFrame) -> None:
         firsts = {layout: first_copies(rows, layout) for layout, rows in split(batch).items()}
         touched = claim_filter(warehouse.append(held, merge(firsts)), result.key)
-        result.upsert(warehouse, compute(*split(touched(warehouse.read(held))).values()))
+        result.upsert(warehouse, compute(*split(touched(warehouse.read(held))).values()), keep)
 
     return start_job(result.name, merge(streams).dropna(subset="adjudicated_dt"), warehouse, apply, every)

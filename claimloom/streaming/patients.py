@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.functions.dates import in_lookback
 from claimloom.functions.frames import union_all
 from claimloom.operators import cohorts, risk, settlement
-from claimloom.operators.categories import ServiceDetails, classify_facility_care
+from claimloom.operators.categories import ServiceDetails, classify_facility_care, is_facility_claim
 from claimloom.operators.details import RawDetails, attach_to_claims
 from claimloom.operators.records import upsert
 from claimloom.runtime import materialize
@@ -99,11 +99,12 @@ def start_current_risk(
     Details, roster and code maps come from ``tables``. Each batch updates :data:`ACUTE_CLAIMS` for the claims
     that it touches, then recounts the patients whose acute claims changed, so counts can also fall.
     """
-    is_candidate = (
-        ~F.col("is_voided")
-        & F.col("record_id_cd").isin("I", "O")
-        & in_lookback(F.col("service_from_dt"), anchor.date_column)
-    )
+    anchor_note = f"{CURRENT_RISK.name}.anchor"
+    if (kept_for := warehouse.note(anchor_note, str(anchor.date))) != str(anchor.date):
+        raise ValueError(f"{warehouse.root} keeps the tiers at {kept_for}; another date needs another warehouse.")
+    warehouse.set_note(anchor_note, kept_for)
+    is_recent = in_lookback(F.col("service_from_dt"), anchor.date_column)
+    is_candidate = ~F.col("is_voided") & is_facility_claim() & is_recent
 
     def update_tiers(batch: DataFrame) -> None:
         is_first_batch = not ACUTE_CLAIMS.exists(warehouse)
