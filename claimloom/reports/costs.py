@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import WINDOW_DAYS
-from claimloom.functions.frames import named
+from claimloom.functions.frames import constant_rows, named, union_all
 from claimloom.functions.money import PRICE, as_cost, cost, ratio, total
 from claimloom.operators.details import Details, summarize_per_claim
 from claimloom.operators.facts import is_fill
@@ -115,9 +115,13 @@ def category_rollup(facts: DataFrame) -> DataFrame:
         "inpatient_days": total("inpatient_days"),
     }
     depth = (len(CATEGORIES) - F.bit_count(F.grouping_id())).alias("depth")
+    # Spark rolls no rows up to no grand total, so one row without claims always takes part.
+    nothing = constant_rows(facts.sparkSession, [{"claims": 0}], "claims bigint")
     return (
-        per_patient.rollup(*CATEGORIES)
+        union_all([per_patient, nothing])
+        .rollup(*CATEGORIES)
         .agg(depth, *named(measures))
+        .where("claims > 0 OR depth = 0")
         .fillna("ALL", CATEGORIES)
         .select("depth", *CATEGORIES, *measures)
     )

@@ -12,7 +12,7 @@ from claimloom.operators.details import Details, summarize_per_claim
 from claimloom.operators.lookups import CodeMaps
 from claimloom.operators.records import first_copies
 from claimloom.schema.catalog import raw_table
-from claimloom.schema.layouts import ACCEPTED_KEY, COMPOUND_DRUGS, Layout
+from claimloom.schema.layouts import ACCEPTED_KEY, COMPOUND_DRUGS, Field, Layout
 
 
 def uncategorized_claims(claims: DataFrame, raw_details: ServiceDetails) -> DataFrame:
@@ -102,13 +102,17 @@ def duplicate_billing(claims: DataFrame, procedures: Details) -> DataFrame:
     )
 
 
+def _varies(field: Field) -> Column:
+    """Aggregate: whether a field has more than one value. Null, which only dates and numbers can be, is one too."""
+    partly_null = f"count({field.name}) NOT IN (0, count(*))" if field.is_typed else "false"
+    return F.expr(f"min({field.name}) <> max({field.name}) OR {partly_null}").alias(field.name)
+
+
 def _contradicted_fields(layout: Layout, rows: DataFrame) -> DataFrame:
     fields = [field.name for field in layout.value_fields]
-    # Wrapping a value in a struct makes null a value of its own.
-    differs = (F.expr(f"min(struct({name})) <> max(struct({name})) AS {name}") for name in fields)
     return (
         rows.groupBy(*layout.record_key)
-        .agg(F.count("*").alias("copies"), *differs)
+        .agg(F.count("*").alias("copies"), *map(_varies, layout.value_fields))
         .where("copies > 1")
         .selectExpr("count(*) AS resent_records", *(f"count_if({name}) AS {name}" for name in fields))
         .unpivot("resent_records", fields, "field_name", "changed_records")

@@ -48,6 +48,15 @@ def test_a_table_can_be_rebuilt_from_itself(warehouse):
     assert published(warehouse) == [(2, "B"), (3, "C")]
 
 
+def test_a_large_release_is_written_by_many_tasks_and_a_small_one_by_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    warehouse = Warehouse(session, str(tmp_path))
+    rows = session.range(60_000, numPartitions=8)
+    warehouse.replace(COUNTS, rows.selectExpr("if(id < 50, 2, 1) AS release_num", "md5(string(id)) AS name"))
+    assert [len(warehouse.read(COUNTS, [release]).inputFiles()) for release in (1, 2)] == [8, 1]
+
+
 def test_a_new_column_is_null_in_other_releases(spark, warehouse):
     warehouse.replace_releases(COUNTS, counts(spark, (3, "c")).withColumn("flag", F.lit(1)), [3])
     assert values(warehouse.read(COUNTS), "release_num", "flag") == [(1, None), (2, None), (3, 1)]
