@@ -55,6 +55,7 @@ _ARGUMENTS = {
     "--history": {"action": "store_true", "help": "also store the tiers at every release date"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop once caught up"},
     "--files-per-batch": {"type": int, "help": "the most files of a table to take in one micro-batch"},
+    "--partitions": {"type": int, "help": "the stream's shuffle partitions, which are fixed by its first start"},
     "--parameters": {"type": json.loads, "default": {}, "help": "JSON object with the value of each parameter"},
     "--output": {"help": "new folder to write all rows to as Parquet, in place of showing some"},
     "--rows": {"type": int, "default": 100, "help": "how many rows to show"},
@@ -174,7 +175,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream, and report its table when it stops."""
     tables, warehouse = open_tables(spark, args.sources), Warehouse(spark, args.warehouse)
     views = ClaimViews(tables, _as_of(tables, args))
-    start_stream(args.stream, args.landing, views, warehouse, args.every, args.files_per_batch).awaitTermination()
+    query = start_stream(args.stream, args.landing, views, warehouse, args.every, args.files_per_batch, args.partitions)
+    query.awaitTermination()
     _report(STREAM_RESULTS[args.stream](warehouse), args)
 
 
@@ -194,7 +196,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     _status: "warehouse",
     _query: "query sources --output --rows",
     _sql: "warehouse statement --parameters --output --rows",
-    _stream: "stream landing sources warehouse --as-of --date --every --files-per-batch --output --rows",
+    _stream: "stream landing sources warehouse --as-of --date --every --files-per-batch --partitions --output --rows",
 }
 
 

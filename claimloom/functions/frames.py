@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 from claimloom.functions.values import constant
 
+WRITE_SLICES = 4
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, for ``select`` and ``agg``."""
@@ -45,6 +47,15 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def group_for_writing(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Bring the rows of each output partition together, so that it gets few files but is not left to one task.
+
+    A partition that comes from several tasks stays in a few slices, and Spark splits any that is still too large.
+    """
+    sliced = rows.withColumn("_slice", F.spark_partition_id() % WRITE_SLICES)
+    return sliced.hint("rebalance", *partition_columns, "_slice").drop("_slice")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Fit rows to a table by shared column names: other columns are dropped or null, and NaN becomes null."""
     floats = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from claimloom.functions.frames import group_for_writing
 from claimloom.reports.feeds import line_faults
 
 
@@ -11,5 +12,5 @@ def set_aside_faulty_lines(lines: DataFrame, folder: str) -> DataFrame:
     A fault does not keep a line from being loaded.
     """
     faults = line_faults(lines)
-    faults.hint("rebalance", "release_num", "feed").write.partitionBy("release_num", "feed").parquet(folder)
+    group_for_writing(faults, "release_num", "feed").write.partitionBy("release_num", "feed").parquet(folder)
     return lines.sparkSession.read.schema(faults.schema).parquet(folder).select(*faults.columns)

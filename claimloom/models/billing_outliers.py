@@ -4,7 +4,7 @@ Peers are the other providers of the same type. Three signals are measured again
 
 * price: how much more, on a log scale, a provider is paid than its peers for the same services;
 * mix: how different its shares of the service categories are from theirs;
-* volume: how many more claims it bills per patient, on a log scale.
+* volume: how many more claims it bills for a typical patient, on a log scale.
 
 Small providers vary a lot by chance. So each signal is divided by its expected spread, which is the
 sampling noise at the provider's size plus the real variation learned across all providers.
@@ -26,7 +26,8 @@ MIN_VARIANCE = 1e-4
 
 def _with_peer_totals(rows: DataFrame, key: list[str], amounts: list[str]) -> DataFrame:
     """Add ``peer_<amount>``: the amount summed over all other rows with the same key."""
-    totals = materialize(rows.groupBy(*key).agg(*(F.sum(name).alias(f"peer_{name}") for name in amounts)))
+    rows = materialize(rows)
+    totals = rows.groupBy(*key).agg(*(F.sum(name).alias(f"peer_{name}") for name in amounts))
     joined = BalancedJoin(key, rows, totals.count()).join(rows, totals, "provider_id")
     return joined.withColumns({f"peer_{name}": F.col(f"peer_{name}") - F.col(name) for name in amounts})
 
@@ -58,21 +59,24 @@ def provider_signals(categorized: DataFrame) -> DataFrame:
         F.coalesce(F.sum(log_price), F.lit(0.0)).alias("logs"),
         F.coalesce(F.sum(log_price**2), F.lit(0.0)).alias("squares"),
     )
-    volumes = claims.groupBy(*PROVIDER).agg(
+    # Averaging the logs keeps one patient with very many claims, such as a placeholder, from deciding the volume.
+    per_patient = claims.groupBy(*PROVIDER, "recipient_id").agg(F.count("*").alias("claims"), cost().alias("cost"))
+    volumes = per_patient.groupBy(*PROVIDER).agg(
         F.lit(1).alias("providers"),
-        F.count("*").alias("claims"),
-        F.count_distinct("recipient_id").alias("patients"),
-        cost().alias("cost"),
+        F.sum("claims").alias("claims"),
+        F.count("*").alias("patients"),
+        F.sum(F.log("claims")).alias("log_claims"),
+        cost("cost").alias("cost"),
     )
     own, peers = F.col("claims").cast("double"), F.nullif("peer_claims", F.lit(0))
     return (
-        _with_peer_totals(volumes, ["provider_type_cd"], ["providers", "claims", "patients"])
+        _with_peer_totals(volumes, ["provider_type_cd"], ["providers", "claims", "patients", "log_claims"])
         .join(_price_and_mix(services), PROVIDER)
         .withColumns(
             {
                 "mix": F.sqrt(F.abs(1 - F.col("overlap") / F.sqrt(own * peers))),
                 "mix_noise": 1 / (4 * own) + 1 / (4 * peers),
-                "volume": F.log(own / F.col("patients") * F.col("peer_patients") / peers),
+                "volume": F.col("log_claims") / F.col("patients") - F.try_divide("peer_log_claims", "peer_patients"),
                 "volume_noise": 1 / F.col("patients") + F.try_divide(F.lit(1), "peer_patients"),
             }
         )

@@ -23,8 +23,7 @@ from claimloom.schema.layouts import DIAGNOSIS
 from claimloom.views import ClaimViews
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
-ACUTE_PENALTY = 0.05
-COST_PENALTY = 0.05
+PRIOR_PATIENTS = 100
 
 
 class PatientHistory:
@@ -114,7 +113,7 @@ def forecast_acute_use(views: ClaimViews) -> DataFrame:
     """Every roster patient's ``probability`` of an emergency or inpatient event, beside the true ``label``."""
     history = PatientHistory(views)
     patients = history.table([history.spending(), history.acute_care(), history.morbidity()])
-    probability = learn_probability(patients.where(~F.col("is_test")), _features(patients), "label", ACUTE_PENALTY)
+    probability = learn_probability(patients.where(~F.col("is_test")), _features(patients), PRIOR_PATIENTS)
     return patients.select("recipient_id", "is_test", "label", probability.alias("probability"))
 
 
@@ -126,5 +125,5 @@ def forecast_annual_cost(views: ClaimViews) -> DataFrame:
     history = PatientHistory(views)
     patients = history.table([history.spending(), history.morbidity()])
     training = patients.where(~F.col("is_test")).withColumn("label", F.log1p(F.greatest("actual_cost", F.lit(0))))
-    predicted = F.expm1(F.greatest(learn_value(training, _features(patients), "label", COST_PENALTY), F.lit(0.0)))
+    predicted = F.expm1(F.greatest(learn_value(training, _features(patients), PRIOR_PATIENTS), F.lit(0.0)))
     return patients.select("recipient_id", "is_test", "actual_cost", predicted.alias("predicted_cost"))

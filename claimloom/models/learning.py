@@ -1,4 +1,8 @@
-"""Fitting and applying linear models with Spark ML, also where the data is too thin to learn from."""
+"""Fitting and applying linear models with Spark ML, also where the data is too thin to learn from.
+
+All weights are shrunk towards zero as if by ``prior_rows`` further rows that show no effect, so the penalty
+matters for a small program and fades for a large one.
+"""
 
 from collections.abc import Sequence
 
@@ -8,33 +12,37 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keeps the fit well conditioned when features repeat each other, however many rows there are.
+MIN_PENALTY = 1e-3
 # Parallel sums differ in their last digits from run to run. Cutting those off makes reruns agree.
 WEIGHT_DIGITS = 7
 
 
-def _fit(estimator: LogisticRegression | LinearRegression, rows: DataFrame, features: Sequence[str]) -> Column:
-    """The fitted linear predictor as a plain expression, so that scoring needs no model or vector."""
-    model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
-    terms = (F.col(name) * round(float(weight), WEIGHT_DIGITS) for name, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(round(model.intercept, WEIGHT_DIGITS)))
+def learn_probability(rows: DataFrame, features: Sequence[str], prior_rows: float) -> Column:
+    """The probability of a 0/1 ``label`` by ridge logistic regression, as an expression over the features."""
+    size, only_label = _describe_label(rows)
+    if only_label is not None:
+        return F.lit(only_label)
+    estimator = LogisticRegression(regParam=max(prior_rows / size, MIN_PENALTY), family="binomial", tol=1e-5)
+    return 1 / (1 + F.exp(-_fit(estimator, rows, features)))
 
 
-def _constant_label(rows: DataFrame, label: str) -> float | None:
-    """The one value of the label, 0 without rows, or None if it varies and so can be learned."""
-    low, high = rows.agg(F.min(label), F.max(label)).first()
-    return float(low or 0) if low == high else None
+def learn_value(rows: DataFrame, features: Sequence[str], prior_rows: float) -> Column:
+    """The expected ``label`` by ridge regression, as an expression over the features."""
+    size, only_label = _describe_label(rows)
+    if only_label is not None:
+        return F.lit(only_label)
+    return _fit(LinearRegression(regParam=max(prior_rows / size, MIN_PENALTY), solver="normal"), rows, features)
 
 
-def learn_probability(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> Column:
-    """The probability of a 0/1 label by ridge logistic regression, as an expression over the features."""
-    if (always := _constant_label(rows, label)) is not None:
-        return F.lit(always)
-    estimator = LogisticRegression(labelCol=label, regParam=penalty, family="binomial", tol=1e-5)
-    return 1 / (1 + F.exp(-_fit(estimator, rows, features)))
+def _describe_label(rows: DataFrame) -> tuple[int, float | None]:
+    """The number of rows, and the label's one value (0 without rows) unless it varies and so can be learned."""
+    size, low, high = rows.selectExpr("count(*)", "min(label)", "max(label)").first()
+    return size, float(low or 0) if low == high else None
 
 
-def learn_value(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> Column:
-    """The expected label by ridge regression, as an expression over the features."""
-    if (always := _constant_label(rows, label)) is not None:
-        return F.lit(always)
-    return _fit(LinearRegression(labelCol=label, regParam=penalty, solver="normal"), rows, features)
+def _fit(estimator: LogisticRegression | LinearRegression, rows: DataFrame, features: Sequence[str]) -> Column:
+    """The fitted linear predictor as a plain expression, so that scoring needs no model or vector."""
+    model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
+    terms = (F.col(name) * round(float(weight), WEIGHT_DIGITS) for name, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(round(model.intercept, WEIGHT_DIGITS)))

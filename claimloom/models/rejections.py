@@ -16,7 +16,6 @@ RATED_COLUMNS = ("provider_id", "recipient_id", "billing_codes")
 FOLDS = 5
 PRIOR_ROWS = 30
 LATE_FILING_DAYS = (90, 180, 365)
-PENALTY = 0.001
 
 
 def _line_features() -> dict[str, Column]:
@@ -77,5 +76,5 @@ def score_rejections(headers: DataFrame, scored_releases: int = 6) -> DataFrame:
     rows = materialize(rows.drop(*RATED_COLUMNS))
 
     inputs = [*features, *(f"{column}_rate" for column in RATED_COLUMNS)]
-    probability = learn_probability(rows.dropna(subset="fold"), inputs, "label", PENALTY)
+    probability = learn_probability(rows.dropna(subset="fold"), inputs, PRIOR_ROWS)
     return rows.where(F.col("fold").isNull()).select("pk", "release_num", "label", probability.alias("probability"))

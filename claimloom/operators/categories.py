@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import length_of_stay
 from claimloom.functions.frames import named, union_all
 from claimloom.functions.values import digits_as_int, translate
-from claimloom.operators.details import Details, summarize_per_claim
+from claimloom.operators.details import Details, mark_arrivals, summarize_per_claim
 from claimloom.operators.lookups import CodeMaps
 from claimloom.schema.code_maps import CATEGORIES
 from claimloom.schema.layouts import INSTITUTIONAL, PROCEDURE, PROFESSIONAL, REVENUE, Layout
@@ -75,8 +75,8 @@ class ServiceDetails(NamedTuple):
         return self.professional.key
 
     def mark(self, claims: DataFrame) -> DataFrame:
-        """Mark which of the three details that decide the kind of a claim it has; see :meth:`.Details.mark`."""
-        return self.procedures.mark(self.professional.mark(self.facility.mark(claims)))
+        """Mark which of the three details that decide the kind of a claim it has; see :func:`.mark_arrivals`."""
+        return mark_arrivals(claims, self.professional, self.facility, self.procedures)
 
 
 def is_facility_claim() -> Column:
@@ -126,10 +126,10 @@ def categorize(
     lines = union_all([_ranked_procedures(details), _ranked_lines(details, code_maps)])
     rows = summarize_per_claim(claims, lines, details.key, _procedure_summary() | _line_counts() | _top_line())
 
-    rows = details.professional.mark(_with_procedure_service(rows, code_maps), "place_of_service_cd")
+    rows = details.professional.add_to(_with_procedure_service(rows, code_maps), "place_of_service_cd")
     rows = rows.withColumn("as_professional", F.when(F.expr("has_nips AND procedures > 0"), _professional_category()))
 
-    rows = details.facility.mark(rows, "ub_type_of_bill_cd")
+    rows = details.facility.add_to(rows, "ub_type_of_bill_cd")
     facility_type = F.when(F.col("has_institutional"), F.col("record_id_cd"))
     category = F.coalesce(
         "as_professional",
@@ -150,7 +150,7 @@ def categorize_pending(claims: DataFrame, details: ServiceDetails, code_maps: Co
 
 def categorize_professional(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
     """Classify the claims that have professional detail and a procedure, whatever their record type."""
-    placed = details.professional.mark(claims, "place_of_service_cd").where("has_nips")
+    placed = details.professional.add_to(claims, "place_of_service_cd").where("has_nips")
     rows = summarize_per_claim(placed, _ranked_procedures(details), details.key, _procedure_summary())
     rows = _with_procedure_service(rows.where("procedures > 0"), code_maps)
     return _with_category(rows, _professional_category(), code_maps).select(
@@ -162,7 +162,7 @@ def categorize_outpatient(
     claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps, floor_at_zero: bool = False
 ) -> DataFrame:
     """Classify outpatient facility claims by their most important revenue line, and count their services."""
-    outpatient = _facility_claims(claims, details, OUTPATIENT_RECORD)
+    outpatient = _outpatient_claims(claims, details)
     rows = summarize_per_claim(outpatient, _ranked_lines(details, code_maps), details.key, _line_counts() | _top_line())
     return _with_category(rows, _outpatient_category(floor_at_zero), code_maps).select(
         "pk", *CATEGORIES, "report_category", "visit", "service_count"
@@ -171,7 +171,7 @@ def categorize_outpatient(
 
 def categorize_outpatient_lines(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
     """Classify every revenue line of the outpatient facility claims."""
-    outpatient = _facility_claims(claims, details, OUTPATIENT_RECORD)
+    outpatient = _outpatient_claims(claims, details)
     columns = ["pk", "seq_line_nbr", "revenue_cd", "revenue_hcpcs_cd", "revenue_total_charge_amt"]
     return categorize_lines(details.revenue_lines.of(outpatient, *columns).select(*columns), code_maps).select(
         *columns, "category2", "category3", "category2_rank", "category3_rank", "decided_by"
@@ -180,7 +180,8 @@ def categorize_outpatient_lines(claims: DataFrame, details: ServiceDetails, code
 
 def categorize_inpatient(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
     """Classify inpatient claims by facility and emergency origin, and count services, procedures and days."""
-    stays = _facility_claims(claims, details, INPATIENT_RECORD, "ub_type_of_bill_cd")
+    inpatient = claims.where(F.col("record_id_cd") == INPATIENT_RECORD)
+    stays = details.facility.add_to(inpatient, "ub_type_of_bill_cd").where("has_institutional")
     lines = union_all([_ranked_procedures(details), details.revenue_lines.records()])
     rows = summarize_per_claim(stays, lines, details.key, _procedure_summary() | _line_counts())
     return _with_category(rows, _inpatient_category(), code_maps).select("pk", *CATEGORY_TYPES)
@@ -199,9 +200,9 @@ def classify_facility_care(claims: DataFrame, details: ServiceDetails, code_maps
     return _with_category(rows, category, code_maps).fillna("INPATIENT", "category1")
 
 
-def _facility_claims(claims: DataFrame, details: ServiceDetails, record_type: str, *values: str) -> DataFrame:
-    """The inpatient or the outpatient claims that have facility detail, with some of its fields."""
-    return details.facility.mark(claims.where(F.col("record_id_cd") == record_type), *values).where("has_institutional")
+def _outpatient_claims(claims: DataFrame, details: ServiceDetails) -> DataFrame:
+    outpatient = claims.where(F.col("record_id_cd") == OUTPATIENT_RECORD)
+    return mark_arrivals(outpatient, details.facility).where("has_institutional")
 
 
 def _with_procedure_service(claims: DataFrame, code_maps: CodeMaps) -> DataFrame:

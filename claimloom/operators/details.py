@@ -15,7 +15,7 @@ from typing import ClassVar, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.frames import merge_join, named
+from claimloom.functions.frames import merge_join, named, union_all
 from claimloom.operators.records import first_copies
 from claimloom.operators.settlement import accepted
 from claimloom.schema.layouts import ACCEPTED_KEY, Layout
@@ -46,18 +46,10 @@ class Details(ABC):
         """The live rows of some live claims, each with the columns of its claim."""
         return attach_to_claims(self.records(*values), claims, self.key)
 
-    def mark(self, claims: DataFrame, *values: str) -> DataFrame:
-        """Add ``<feed>_release``, which brought each claim's first row, and ``has_<feed>``: whether that is live.
-
-        ``values`` can be added too if the table has one record per claim. Without them nothing is deduplicated.
-        """
-        feed = self.layout.feed
-        if values:
-            firsts = self.records(*values).selectExpr(*self.key, *values, f"release_num AS {feed}_release")
-        else:
-            firsts = accepted(self.rows).groupBy(*self.key).agg(F.min("release_num").alias(f"{feed}_release"))
-        is_live = F.expr(f"coalesce({feed}_release <= release_num, false)")
-        return merge_join(claims, firsts, self.key, "left").withColumn(f"has_{feed}", is_live)
+    def add_to(self, claims: DataFrame, *values: str) -> DataFrame:
+        """Add fields of a table with one record per claim, and ``has_<feed>``: whether that record is live."""
+        records = self.records(*values).selectExpr(*self.key, *values, f"release_num AS {self.layout.feed}_release")
+        return merge_join(claims, records, self.key, "left").selectExpr("*", _has_live_row(self))
 
 
 @dataclass(frozen=True)
@@ -111,3 +103,18 @@ def summarize_per_claim(
     own_columns = (F.expr(f"first({name}) AS {name}") for name in claims.columns if name not in key)
     lines = merge_join(claims, records.withColumnsRenamed(shared), F.expr(belongs), "left")
     return lines.groupBy(*key).agg(*own_columns, *named(summary))
+
+
+def mark_arrivals(claims: DataFrame, *tables: Details) -> DataFrame:
+    """Add per table the ``<feed>_release`` that brought a claim's first row, and ``has_<feed>``: whether that is live.
+
+    This needs no deduplication, and one shuffle for all the tables.
+    """
+    key, releases = tables[0].key, {f"{table.layout.feed}_release": accepted(table.rows) for table in tables}
+    arrivals = union_all(rows.selectExpr(*key, f"release_num AS {name}") for name, rows in releases.items())
+    firsts = arrivals.groupBy(*key).agg(*(F.min(name).alias(name) for name in releases))
+    return merge_join(claims, firsts, key, "left").selectExpr("*", *map(_has_live_row, tables))
+
+
+def _has_live_row(table: Details) -> str:
+    return f"coalesce({table.layout.feed}_release <= release_num, false) AS has_{table.layout.feed}"

@@ -5,16 +5,16 @@ All of these combine copies before the shuffle, so a record with any number of c
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.frames import union_all
 from claimloom.schema.layouts import Layout
 
 
-def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order; null keys are equal."""
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key by the terms of an ORDER BY clause; null keys are equal."""
+    position = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})")
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
@@ -29,15 +29,13 @@ def first_copies(rows: DataFrame, layout: Layout, values: Collection[str] | None
     if layout.number:
         return first_rows(rows, key, ["release_num", layout.number])
 
-    fields = layout.value_fields
-    while fields and values is not None and fields[-1].name not in values:
-        fields.pop()
-    copies, first_release = rows.groupBy(*key), F.min("release_num").alias("release_num")
-    if not fields:
-        return copies.agg(first_release)
-    order = ", ".join(f"{field.name} IS NULL, {field.name}" if field.is_typed else field.name for field in fields)
-    firsts = copies.agg(first_release, F.expr(f"min(struct(release_num, {order})) AS first_copy"))
-    return firsts.selectExpr(*key, *(f"first_copy.{field.name}" for field in fields), "release_num")
+    compared = [field.name for field in layout.value_fields]
+    while compared and values is not None and compared[-1] not in values:
+        compared.pop()
+    if not compared:
+        return rows.groupBy(*key).agg(F.min("release_num").alias("release_num"))
+    order = ["release_num", *(f"{name} NULLS LAST" for name in compared)]
+    return first_rows(rows.selectExpr(*key, *compared, "release_num"), key, order)
 
 
 def new_records(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -46,13 +44,13 @@ def new_records(incoming: DataFrame, stored: DataFrame, key: Sequence[str], orde
     The stored keys take part as rows without a record, which sort first. One shuffle thus drops both the
     repeats within ``incoming`` and the resends of stored rows. The ``order`` columns must not be null.
     """
-    record = F.struct(*(name for name in incoming.columns if name not in key)).alias("_record")
-    contenders = union_all([incoming.select(*key, record), stored.select(*key)])
-    winners = first_rows(contenders, key, [F.asc_nulls_first(f"_record.{name}") for name in order])
-    return winners.where("_record IS NOT NULL").select(*key, "_record.*").select(*incoming.columns)
+    record = f"struct({', '.join(name for name in incoming.columns if name not in key)}) AS _record"
+    contenders = union_all([incoming.selectExpr(*key, record), stored.selectExpr(*key)])
+    winners = first_rows(contenders, key, [f"_record.{name} NULLS FIRST" for name in order])
+    return winners.where("_record IS NOT NULL").selectExpr(*key, "_record.*").selectExpr(*incoming.columns)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows whose key is not among them; null keys are equal."""
     both = union_all([incoming, stored.withColumn("_stored", F.lit(True))])
-    return first_rows(both, key, [F.asc_nulls_first("_stored")]).drop("_stored")
+    return first_rows(both, key, ["_stored NULLS FIRST"]).drop("_stored")

@@ -100,4 +100,4 @@ def _search(sets: DataFrame, words: Sequence[str], band_width: int, threshold: f
 
 
 def _best(matches: DataFrame) -> DataFrame:
-    return first_rows(matches, ["owner"], [F.desc("similarity"), "match"])
+    return first_rows(matches, ["owner"], ["similarity DESC", "match"])

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.frames import union_all
+from claimloom.jobs.extract import append_submitted, read_submitted
 from claimloom.jobs.prune import prune_detail_tables, roster_claims
 from claimloom.jobs.stage import stage_releases
 from claimloom.operators import linking
+from claimloom.operators.settlement import with_status
 from claimloom.reports import quality, reconciliation
 from claimloom.runtime import distinct_values
 from claimloom.schema import catalog
@@ -58,7 +60,7 @@ def stage_pharmacy_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     """The staged diagnoses, linked to their claims, with diagnosis group and chronic indicator."""
-    diagnoses = open_views(spark, folder).grouped_diagnoses(*DIAGNOSIS.names)
+    diagnoses = with_status(open_views(spark, folder).grouped_diagnoses(*DIAGNOSIS.names))
     staged = Warehouse.scratch(spark).replace(catalog.STAGED_DIAGNOSES, diagnoses)
     code = ["diag_cd", "diag_prefix_cd", "icd_version"]
     group = ["ccs_category", "chronic_indicator"]
@@ -78,6 +80,14 @@ def prune_orphan_details(spark: SparkSession, folder: str) -> DataFrame:
     return prune_detail_tables(views.tables, Warehouse.scratch(spark), roster_claims(views))
 
 
+def append_and_scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All claims and fills as they were sent, resends and rejections included, appended to one table."""
+    tables, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    sources = [tables.raw(MAIN_CLAIMS), tables.raw(PHARMACY)]
+    append_submitted(warehouse, *sources)
+    return read_submitted(warehouse, *union_all(sources).selectExpr("min(release_num)", "max(release_num)").first())
+
+
 def raw_to_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every raw claim row and its amount ends up on the way to the fact table."""
     views = open_views(spark, folder)

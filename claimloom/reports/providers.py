@@ -19,21 +19,28 @@ ALL_GROUPS = "(all)"
 
 def scorecard(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Each provider's submitted, rejected and voided claims, and the corrections, cost and delay of the live ones."""
-    claims = settlement.settle(first_copies(headers, MAIN_CLAIMS), adjustments, medical=True)
-    accepted, has_void = settlement.is_accepted(), F.col("void_release").isNotNull()
-    is_live = accepted & F.col("adjudicated_dt").isNotNull() & ~has_void
-    lags = claims.select("provider_id", F.when(is_live, F.datediff("adjudicated_dt", "service_thru_dt")).alias("lag"))
+    state = (
+        F.when(~settlement.is_accepted(), "rejected")
+        .when(F.col("void_release").isNotNull(), "voided")
+        .when(F.col("adjudicated_dt").isNotNull(), "live")
+    )
+    claims = materialize(
+        settlement.settle(first_copies(headers, MAIN_CLAIMS), adjustments, medical=True)
+        .withColumns({"state": state, "lag": F.datediff("adjudicated_dt", "service_thru_dt")})
+        .select("provider_id", "recipient_id", "state", "price_rule", "adjusted_price_amt", "lag")
+    )
+    is_live = F.col("state") == "live"
     counts = claims.groupBy("provider_id").agg(
         F.count("*").alias("submitted"),
-        F.count_if(~accepted).alias("rejected"),
-        F.count_if(accepted & has_void).alias("voided"),
+        F.count_if(F.col("state") == "rejected").alias("rejected"),
+        F.count_if(F.col("state") == "voided").alias("voided"),
         F.count_if(is_live).alias("live_claims"),
         F.count_if(is_live & (F.col("price_rule") == "correction")).alias("corrected"),
         F.count_distinct(F.when(is_live, F.col("recipient_id"))).alias("patients"),
         cost(where=is_live).alias("cost"),
     )
-    medians = discrete_median(lags, ["provider_id"], "lag").withColumnRenamed("median", "median_lag_days")
-    return counts.join(medians, "provider_id", "left")
+    medians = discrete_median(claims.where(is_live), ["provider_id"], "lag")
+    return counts.join(medians.withColumnRenamed("median", "median_lag_days"), "provider_id", "left")
 
 
 def patients_served(claims: DataFrame, fills: DataFrame, relative_error: float = 0.02) -> DataFrame:

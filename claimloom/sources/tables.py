@@ -28,7 +28,7 @@ class SourceTables:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._last_release: int | None = None
-        self._opened: dict[Table, DataFrame] = {}
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def up_to(self, release: int) -> Self:
         """The same tables as they stood before any later release was loaded."""
@@ -88,10 +88,14 @@ class SourceTables:
         return [f"{self.folder}/{table.name}.parquet"]
 
     def _read(self, table: Table, schema: StructType | str) -> DataFrame:
-        """Opening a table lists all its files, so each is opened only once."""
-        if table not in self._opened:
-            self._opened[table] = self.spark.read.schema(schema).parquet(*self._locations(table))
-        return self._opened[table]
+        """Opening a table lists all its files, so each is opened only once while it stays the same."""
+        version = (table.name, *self._locations(table))
+        if version not in self._opened:
+            self._opened[version] = self._open(table, schema)
+        return self._opened[version]
+
+    def _open(self, table: Table, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*self._locations(table))
 
 
 class WarehouseTables(SourceTables):
@@ -114,7 +118,7 @@ class WarehouseTables(SourceTables):
     def _locations(self, table: Table) -> list[str]:
         return self.warehouse.locations(table)
 
-    def _read(self, table: Table, schema: StructType | str) -> DataFrame:
+    def _open(self, table: Table, schema: StructType | str) -> DataFrame:
         return self.warehouse.read(table) if self.has(table) else empty_rows(self.spark, schema)
 
 

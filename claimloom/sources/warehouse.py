@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.filesystem import Files
-from claimloom.functions.frames import conform, empty_rows
+from claimloom.functions.frames import conform, empty_rows, group_for_writing
 from claimloom.runtime import scratch_folder
 from claimloom.schema.catalog import Table
 
@@ -196,8 +196,7 @@ class Warehouse:
         if not table.release_column:
             rows.write.parquet(location)
             return [write]
-        # Rebalancing gives small releases one file each and splits large ones over many tasks.
-        grouped = rows.hint("rebalance", table.release_column) if regroup else rows
+        grouped = group_for_writing(rows, table.release_column) if regroup else rows
         grouped.write.partitionBy(table.release_column).parquet(location)
         return [f"{write}/{entry.name}" for entry in self._files.entries(location) if entry.is_folder]
 

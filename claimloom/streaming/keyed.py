@@ -48,7 +48,7 @@ class KeyedTable:
         return self._newest(warehouse).drop("_change", "_kept")
 
     def _newest(self, warehouse: Warehouse) -> DataFrame:
-        return first_rows(warehouse.read(Table(self.name)), self.key, [F.desc("_change")]).where("_kept")
+        return first_rows(warehouse.read(Table(self.name)), self.key, ["_change DESC"]).where("_kept")
 
 
 def claim_filter(touched: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

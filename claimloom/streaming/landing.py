@@ -7,7 +7,7 @@ from claimloom.schema.catalog import FEED_LINE_SCHEMA, FEED_LINES, raw_table
 from claimloom.schema.layouts import ADJUSTMENTS, DIAGNOSIS, MAIN_CLAIMS, REVENUE, Layout
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import claims, feeds, patients
-from claimloom.streaming.runner import read_arrivals
+from claimloom.streaming.runner import read_arrivals, stream_settings
 from claimloom.views import ClaimViews
 
 # How to read the table that each stream keeps current.
@@ -28,25 +28,32 @@ def start_stream(
     warehouse: Warehouse,
     every: str | None = None,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume one of :data:`STREAM_RESULTS`. ``views`` supplies the tables that it does not stream."""
+    """Start or resume one of :data:`STREAM_RESULTS`. ``views`` supplies the tables that it does not stream.
+
+    A stream opens one state store per shuffle partition in every batch, and keeps the number that it first
+    started with. ``partitions`` replaces the session's number, which is usually sized for batch jobs.
+    """
+    spark = warehouse.spark
 
     def arriving(layout: Layout) -> DataFrame:
-        return read_arrivals(warehouse.spark, f"{landing}/{raw_table(layout).name}", layout.schema, files_per_batch)
-
-    match name:
-        case "feed-load":
-            lines = read_arrivals(warehouse.spark, f"{landing}/{FEED_LINES.name}", FEED_LINE_SCHEMA, files_per_batch)
-            return feeds.start_feed_load(lines, warehouse, every)
-        case "claim-ledger":
-            return claims.start_ledger(arriving(MAIN_CLAIMS), arriving(ADJUSTMENTS), warehouse, every)
-        case "claim-assembly":
-            return claims.start_assembly(arriving(MAIN_CLAIMS), arriving(REVENUE), warehouse, every)
-        case "weekly-volume":
-            return claims.start_weekly_volume(arriving(MAIN_CLAIMS), warehouse, every)
-        case "cohort-registry":
-            return patients.start_cohort_registry(arriving(DIAGNOSIS), views, warehouse, every)
-        case "current-risk":
-            headers, adjustments = arriving(MAIN_CLAIMS), arriving(ADJUSTMENTS)
-            return patients.start_current_risk(headers, adjustments, views.tables, views.release, warehouse, every)
+        return read_arrivals(spark, f"{landing}/{raw_table(layout).name}", layout.schema, files_per_batch)
+
+    with stream_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+        match name:
+            case "feed-load":
+                lines = read_arrivals(spark, f"{landing}/{FEED_LINES.name}", FEED_LINE_SCHEMA, files_per_batch)
+                return feeds.start_feed_load(lines, warehouse, every)
+            case "claim-ledger":
+                return claims.start_ledger(arriving(MAIN_CLAIMS), arriving(ADJUSTMENTS), warehouse, every)
+            case "claim-assembly":
+                return claims.start_assembly(arriving(MAIN_CLAIMS), arriving(REVENUE), warehouse, every)
+            case "weekly-volume":
+                return claims.start_weekly_volume(arriving(MAIN_CLAIMS), warehouse, every)
+            case "cohort-registry":
+                return patients.start_cohort_registry(arriving(DIAGNOSIS), views, warehouse, every)
+            case "current-risk":
+                headers, adjustments = arriving(MAIN_CLAIMS), arriving(ADJUSTMENTS)
+                return patients.start_current_risk(headers, adjustments, views.tables, views.release, warehouse, every)
     raise ValueError(f"Unknown stream {name}; choose from {', '.join(STREAM_RESULTS)}.")

@@ -1,6 +1,6 @@
 """Reading arriving files, and applying each micro-batch to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,10 @@ from pyspark.sql.types import StructType
 from claimloom.runtime import scratch_scope
 from claimloom.sources.warehouse import Warehouse
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Without a watermark the state holds every key ever seen, so it belongs on disk and not on the heap.
-STATE_SETTINGS = {
-    STATE_STORE_SETTING: ROCKSDB_STATE_STORE,
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -46,16 +45,19 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, while a query starts and copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the queries started in the block, which copy them, and then put the session's own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start_job(
@@ -83,5 +85,6 @@ def start_job(
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_on_disk(stream.sparkSession):
+    spark = stream.sparkSession
+    with stream_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}):
         return writer.start()

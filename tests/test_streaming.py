@@ -22,6 +22,7 @@ from claimloom.statements import statement
 from claimloom.streaming.claims import match_revenue_lines, settle_ledger
 from claimloom.streaming.keyed import KeyedTable
 from claimloom.streaming.landing import STREAM_RESULTS, start_stream
+from claimloom.streaming.runner import STATE_DEFAULTS, stream_settings
 from claimloom.views import ClaimViews, open_views
 from tests.support.results import assert_matches_sql, assert_same_rows, keyed, values
 
@@ -51,7 +52,7 @@ def streamed(spark, views, messy_folder, tmp_path, monkeypatch):
         root, publish = str(tmp_path / "warehouse"), Files.create_text
 
         def catch_up():
-            start_stream(name, str(tmp_path), views, Warehouse(spark, root)).awaitTermination()
+            start_stream(name, str(tmp_path), views, Warehouse(spark, root), partitions=2).awaitTermination()
 
         waves = zip(*(cut(pq.read_table(f"{messy_folder}/{table}.parquet")) for table in tables), strict=True)
         for number, wave in enumerate(waves):
@@ -116,6 +117,14 @@ def test_the_current_risk_ends_with_the_batch_counts(spark, streamed, views, tmp
         start_stream("current-risk", str(tmp_path), at_another_date, Warehouse(spark, str(tmp_path / "warehouse")))
 
 
+def test_a_stream_s_settings_do_not_stay_in_the_session(spark):
+    settings = {"spark.sql.shuffle.partitions": "3", **STATE_DEFAULTS}
+    before = spark.conf.getAll
+    with stream_settings(spark, settings):
+        assert spark.conf.getAll == before | settings
+    assert spark.conf.getAll == before
+
+
 def test_a_keyed_table_keeps_the_newest_rows_when_it_is_compacted(spark):
     table, warehouse = KeyedTable("numbers", ["id"], max_changes=3), Warehouse.scratch(spark)
     for version, (first, end) in enumerate([(0, 4), (1, 3), (2, 3), (4, 5)]):
