@@ -1,8 +1,6 @@
 """Runs the command line, as ``python -m claimloom`` or as the main file of ``spark-submit``."""
 
-import sys
-
 from claimloom.cli import main
 
 if __name__ == "__main__":
-    sys.exit(main())
+    main()

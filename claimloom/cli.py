@@ -16,7 +16,7 @@ from claimloom.jobs.notes import MONTHLY_PROGRESS, STAGED_RELEASES
 from claimloom.plans.index import all_queries
 from claimloom.reports.feeds import release_manifest
 from claimloom.runtime import build_session
-from claimloom.schema.layouts import LAYOUTS
+from claimloom.schema.layouts import EXPECTED_FEEDS, LAYOUTS
 from claimloom.schema.releases import Release
 from claimloom.sources.archives import DEFAULT_MEMBERS
 from claimloom.sources.feeds import find_feed_files, read_lines, release_folders
@@ -43,6 +43,7 @@ _ARGUMENTS = {
     "statement": {"help": "a query that names tables as {table} and parameters as :name"},
     "--suffix": {"default": ".zip", "help": "how the name of a release's archive ends"},
     "--members": {"type": Path, "help": "JSON file that maps member names to feeds; by default <feed>.out"},
+    "--min-feeds": {"type": int, "default": len(EXPECTED_FEEDS), "help": "fail if a release has fewer feeds"},
     "--releases": {"type": int, "nargs": "+", "help": "the releases to take; by default all"},
     "--as-of": {"type": int, "metavar": "RELEASE", "help": "the release to report for; by default the newest"},
     "--date": {"type": datetime.date.fromisoformat, "help": "that release's date, in place of the calendar's"},
@@ -51,6 +52,7 @@ _ARGUMENTS = {
     "--feed": {"choices": list(_FEEDS), "help": "roll back only this feed, and keep the audit entries"},
     "--rebuild": {"action": "store_true", "help": "also stage afresh the releases that are already staged"},
     "--restart": {"action": "store_true", "help": "repeat the steps that an earlier run finished"},
+    "--floor-at-zero": {"action": "store_true", "help": "count 0 services, not -1, without any revenue line"},
     "--high-wins": {"action": "store_true", "help": "let a High count outweigh a Medium count of the other kind"},
     "--history": {"action": "store_true", "help": "also store the tiers at every release date"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop once caught up"},
@@ -82,8 +84,11 @@ def _unpack(spark: SparkSession, args: Namespace) -> None:
     """Unpack each release's archive into feed files. The password is read from CLAIMLOOM_ARCHIVE_PASSWORD."""
     members = json.loads(args.members.read_text()) if args.members else DEFAULT_MEMBERS
     folders, password = release_folders(spark, args.inbox, args.releases), os.environ.get(PASSWORD_VARIABLE, "")
-    for release in unpack.unpack_releases(spark, folders, args.delivery, args.suffix, password, members):
+    releases = unpack.unpack_releases(spark, folders, args.delivery, args.suffix, password, members)
+    for release in releases:
         print(f"Release {release.release_num}: {release.outcome}, {len(release.files)} feeds.")
+    if short := [release.release_num for release in releases if len(release.files) < args.min_feeds]:
+        raise SystemExit(f"Releases {short} have fewer than {args.min_feeds} feeds.")
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -121,7 +126,7 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 
 def _categorize(spark: SparkSession, args: Namespace) -> None:
     """Give the newly staged claims their service categories and use counts."""
-    categorize.categorize_new_releases(Warehouse(spark, args.warehouse))
+    categorize.categorize_new_releases(Warehouse(spark, args.warehouse), args.floor_at_zero)
 
 
 def _profile(spark: SparkSession, args: Namespace) -> None:
@@ -182,13 +187,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 # The arguments of each command, which is named after its function and described by its docstring.
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    _unpack: "inbox delivery --suffix --members --releases",
+    _unpack: "inbox delivery --suffix --members --min-feeds --releases",
     _check: "sources delivery --releases --review --output --rows",
     _run: "sources delivery warehouse --releases --map-files --restart",
     _import: "sources warehouse --map-files",
     _load: "delivery warehouse --releases --output --rows",
     _stage: "warehouse --releases --rebuild --output --rows",
-    _categorize: "warehouse",
+    _categorize: "warehouse --floor-at-zero",
     _profile: "warehouse --as-of --date --high-wins --history",
     _facts: "warehouse",
     _rollback: "warehouse release --feed",
@@ -212,10 +217,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, on a new session unless one is given."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
     args.action(spark or build_session(), args)
-    return 0

@@ -10,7 +10,9 @@ from claimloom.sources.warehouse import Warehouse
 from claimloom.views import ClaimViews, StagedViews
 
 
-def categorize_staged_claims(views: ClaimViews, warehouse: Warehouse, releases: Collection[int] | None = None) -> None:
+def categorize_staged_claims(
+    views: ClaimViews, warehouse: Warehouse, releases: Collection[int] | None = None, floor_at_zero: bool = False
+) -> None:
     """Categorize the pending staged claims, of some releases or of all, by the details and maps of ``views``.
 
     Categorized claims and claims without the needed details stay as they are. Releases without a pending
@@ -18,11 +20,12 @@ def categorize_staged_claims(views: ClaimViews, warehouse: Warehouse, releases:
     """
     pending = distinct_values(warehouse.read(STAGED_CLAIMS, releases).where(is_pending()), "release_num")
     if pending:
-        claims = categorize_pending(warehouse.read(STAGED_CLAIMS, pending), views.services, views.tables.code_maps)
-        warehouse.replace_releases(STAGED_CLAIMS, claims, pending)
+        claims = warehouse.read(STAGED_CLAIMS, pending)
+        categorized = categorize_pending(claims, views.services, views.tables.code_maps, floor_at_zero)
+        warehouse.replace_releases(STAGED_CLAIMS, categorized, pending)
 
 
-def categorize_new_releases(warehouse: Warehouse) -> None:
+def categorize_new_releases(warehouse: Warehouse, floor_at_zero: bool = False) -> None:
     """Categorize the releases that were staged since this last ran, reading only their partitions.
 
     A claim's staged details never grow, so what was left pending in an earlier release would stay so.
@@ -30,5 +33,5 @@ def categorize_new_releases(warehouse: Warehouse) -> None:
     releases = warehouse.note(UNCATEGORIZED_RELEASES, [])
     if releases:
         with warehouse.publishing():
-            categorize_staged_claims(StagedViews(warehouse, only=releases), warehouse, releases)
+            categorize_staged_claims(StagedViews(warehouse, only=releases), warehouse, releases, floor_at_zero)
             warehouse.set_note(UNCATEGORIZED_RELEASES, [])

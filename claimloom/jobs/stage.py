@@ -17,6 +17,7 @@ from claimloom.operators.categories import as_newly_staged
 from claimloom.operators.linking import link_to_claims
 from claimloom.operators.lookups import add_diagnosis_groups
 from claimloom.operators.records import first_copies, new_records
+from claimloom.operators.skew import possible_matches
 from claimloom.runtime import distinct_values, materialize, run_concurrently, scratch_scope
 from claimloom.schema.catalog import STAGE_AUDIT, linked_table, raw_table, stage_table
 from claimloom.schema.layouts import ACCEPTED_KEY, ADJUSTMENTS, DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, Layout
@@ -118,9 +119,10 @@ class _StagingRun:
         return firsts.where(F.col("release_num").isin(self.new))
 
     def _link_adjustments(self) -> DataFrame:
-        owners = settlement.accepted_claims(self.tables.raw(MAIN_CLAIMS)).select(*_OWNER_COLUMNS)
-        adjustments = first_copies(self.tables.raw(ADJUSTMENTS), ADJUSTMENTS)
-        return self.warehouse.replace(linked_table(ADJUSTMENTS), link_to_claims(adjustments, owners))
+        adjustments = self.tables.raw(ADJUSTMENTS)
+        owners = settlement.accepted_claims(possible_matches(self.tables.raw(MAIN_CLAIMS), adjustments, ACCEPTED_KEY))
+        linked = link_to_claims(first_copies(adjustments, ADJUSTMENTS), owners.select(*_OWNER_COLUMNS))
+        return self.warehouse.replace(linked_table(ADJUSTMENTS), linked)
 
     def _link_details(self, layout: Layout, owners: DataFrame) -> DataFrame:
         candidates = settlement.accepted(self.tables.raw(layout).where(self.is_unseen))

@@ -12,6 +12,7 @@ from claimloom.runtime import materialize
 
 USE_COLUMNS = ["inpatient_claims", "outpatient_claims", "other_claims", "fills"]
 SEEDS = range(20)
+MIN_TASKS = 4
 POINTS_PER_TASK = 500_000
 
 type Point = tuple[float, ...]
@@ -42,7 +43,8 @@ def _learn_centers(points: DataFrame, segments: int) -> list[Point]:
     if size <= segments:
         return [tuple(row.features.toArray().tolist()) for row in points.limit(segments).collect()]
     # The start is drawn per partition, so a layout that depends only on the points makes reruns agree.
-    arranged = points.repartition(size // POINTS_PER_TASK + 1, *USE_COLUMNS).sortWithinPartitions(*USE_COLUMNS)
+    tasks = max(size // POINTS_PER_TASK, MIN_TASKS)
+    arranged = points.repartition(tasks, *USE_COLUMNS).sortWithinPartitions(*USE_COLUMNS)
     for seed in SEEDS:
         model = KMeans(k=segments, weightCol="count", seed=seed, initSteps=4, maxIter=300, tol=1e-6).fit(arranged)
         if sum(members > 0 for members in model.summary.clusterSizes) == segments:

@@ -139,12 +139,14 @@ def categorize(
     return _with_category(rows, category, code_maps).select(*dict.fromkeys([*claims.columns, *CATEGORY_TYPES]))
 
 
-def categorize_pending(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
+def categorize_pending(
+    claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps, floor_at_zero: bool = False
+) -> DataFrame:
     """Categorize the staged claims that have no category yet. A categorized claim is never revisited."""
     # The many columns that no rule reads go through the joins packed into one, which is much cheaper to copy.
     inputs = [*details.key, "release_num", "record_id_cd", "service_from_dt", "service_thru_dt"]
     pending = claims.where(is_pending()).drop(*CATEGORY_TYPES).select(*inputs, F.struct("*").alias("stored"))
-    categorized = categorize(pending, details, code_maps).select("stored.*", *CATEGORY_TYPES)
+    categorized = categorize(pending, details, code_maps, floor_at_zero).select("stored.*", *CATEGORY_TYPES)
     return claims.where(~is_pending()).unionByName(categorized)
 
 

@@ -25,6 +25,8 @@ CONDITIONS = {
 PREGNANCY_GROUPS = {"Antenatal_care": "antenatal_care", "Delivery": "delivery", "Abortive": "abortive"}
 # The roster columns that the cohort tables repeat.
 PATIENT_COLUMNS = ["recipient_id", "program_age", "gender", "program_date"]
+# What tells the diagnoses of one claim apart.
+CODE_COLUMNS = ["diag_cd", "diag_prefix_cd", "icd_version"]
 MAX_PREMATURITY_AGE = 3
 MIN_PREGNANCY_AGE = 11
 
@@ -75,7 +77,7 @@ def blur_other_codes(diagnoses: Details, rules: DataFrame) -> Details:
     Those rows then only show that their claim has a diagnosis, and merge into one before the shuffle.
     """
     has_rule = F.col("diag_cd").isin(rules.select("diag_cd"))
-    code = {name: F.when(F.col("has_rule"), F.col(name)) for name in ("diag_cd", "diag_prefix_cd", "icd_version")}
+    code = {name: F.when(F.col("has_rule"), F.col(name)) for name in CODE_COLUMNS}
     return diagnoses.transform(lambda rows: rows.withColumn("has_rule", has_rule).withColumns(code))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.frames import union_all
+from claimloom.operators.skew import possible_matches
 from claimloom.schema.layouts import Layout
 
 
@@ -45,7 +46,8 @@ def new_records(incoming: DataFrame, stored: DataFrame, key: Sequence[str], orde
     repeats within ``incoming`` and the resends of stored rows. The ``order`` columns must not be null.
     """
     record = f"struct({', '.join(name for name in incoming.columns if name not in key)}) AS _record"
-    contenders = union_all([incoming.selectExpr(*key, record), stored.selectExpr(*key)])
+    known = possible_matches(stored.selectExpr(*key), incoming, key)
+    contenders = union_all([incoming.selectExpr(*key, record), known])
     winners = first_rows(contenders, key, [f"_record.{name} NULLS FIRST" for name in order])
     return winners.where("_record IS NOT NULL").selectExpr(*key, "_record.*").selectExpr(*incoming.columns)
 

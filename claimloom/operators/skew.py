@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys, such as a placeholder patient, hold much of a table."""
+"""Joins that stay balanced and bounded at any size, also if one key, such as a placeholder patient, is very common."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -50,3 +50,17 @@ class BalancedJoin:
     def _salted(self, rows: DataFrame, hot_keys: DataFrame, salt: Column) -> DataFrame:
         marked = rows.withColumn("_hot_key", F.xxhash64(*self.key)).join(hot_keys, "_hot_key", "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
+
+
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """All rows whose key is in ``wanted``, and some others, found without shuffling ``rows``; null keys are equal.
+
+    The wanted keys are hashed into a bitmap of so many 64-bit ``words``, so what is broadcast has a fixed size.
+    Up to a few million keys it lets few other rows through. Beyond that it fills up and just stops helping.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word, bit = f"pmod({hashed} >> 6, {words})", f"int({hashed} & 63)"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")

@@ -15,6 +15,8 @@ from claimloom.schema.layouts import Layout
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming.runner import start_job
 
+type RowFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -36,35 +38,36 @@ class KeyedTable:
             written = warehouse.append(table, rows.withColumns(marks))
             warehouse.set_note(counter, number)
             if number % self.max_changes == 0:
-                warehouse.replace(table, self._newest(warehouse))
+                warehouse.replace(table, self._newest(warehouse.read(table)))
         return written.drop(*marks)
 
     def exists(self, warehouse: Warehouse) -> bool:
         """Whether anything has been written yet."""
         return warehouse.has(Table(self.name))
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current rows."""
-        return self._newest(warehouse).drop("_change", "_kept")
+    def read(self, warehouse: Warehouse, only: RowFilter | None = None) -> DataFrame:
+        """The current rows, of all keys or of ``only`` those that a filter lets through."""
+        versions = warehouse.read(Table(self.name))
+        return self._newest(only(versions) if only else versions).drop("_change", "_kept")
 
-    def _newest(self, warehouse: Warehouse) -> DataFrame:
-        return first_rows(warehouse.read(Table(self.name)), self.key, ["_change DESC"]).where("_kept")
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_rows(versions, self.key, ["_change DESC"]).where("_kept")
 
 
-def claim_filter(touched: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that cuts a stored table down to the rows of the claims in ``touched``, itself a stored table.
+def only_touched(touched: DataFrame, key: Sequence[str]) -> RowFilter:
+    """A function that cuts a stored table down to the keys in ``touched``, which is itself a stored table.
 
-    The claims' range of adjudication dates lets the scan skip the files of other periods. What remains is
-    shuffled only if the claims are too many to broadcast.
+    Nothing is shuffled unless the keys are too many to broadcast. For claim keys, the range of their
+    adjudication dates also lets the scan skip the files of other periods.
     """
-    count, first_day, last_day = touched.selectExpr(
-        "count(*)", "CAST(min(adjudicated_dt) AS string)", "CAST(max(adjudicated_dt) AS string)"
-    ).first()
-    in_period = F.col("adjudicated_dt").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    is_dated = "adjudicated_dt" in key
+    ends = ["string(min(adjudicated_dt))", "string(max(adjudicated_dt))"] if is_dated else []
+    count, *period = touched.selectExpr("count(*)", *ends).first()
     keys = touched.select(*key).distinct()
 
-    def own_rows(stored: DataFrame) -> DataFrame:
-        rows = stored.where(in_period)
+    def own_rows(rows: DataFrame) -> DataFrame:
+        if is_dated:
+            rows = rows.where(F.col("adjudicated_dt").between(*(F.lit(day).cast("date") for day in period)))
         return BalancedJoin(key, rows, count).join(rows, keys, F.spark_partition_id(), "left_semi")
 
     return own_rows
@@ -94,7 +97,7 @@ def recompute_touched_claims(
 
     def apply(batch: DataFrame) -> None:
         firsts = {layout: first_copies(rows, layout) for layout, rows in split(batch).items()}
-        touched = claim_filter(warehouse.append(held, merge(firsts)), result.key)
+        touched = only_touched(warehouse.append(held, merge(firsts)), result.key)
         result.upsert(warehouse, compute(*split(touched(warehouse.read(held))).values()), keep)
 
     return start_job(result.name, merge(streams).dropna(subset="adjudicated_dt"), warehouse, apply, every)

@@ -1,6 +1,6 @@
 """Streams that follow patients: their chronic-condition cohorts and their current risk tier."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,17 +9,19 @@ from claimloom.functions.frames import union_all
 from claimloom.operators import cohorts, risk, settlement
 from claimloom.operators.categories import ServiceDetails, classify_facility_care, is_facility_claim
 from claimloom.operators.details import RawDetails, attach_to_claims
-from claimloom.operators.records import upsert
+from claimloom.operators.records import first_copies, upsert
 from claimloom.runtime import materialize
+from claimloom.schema.catalog import Table
 from claimloom.schema.code_maps import PRIMARY_RULES
-from claimloom.schema.layouts import ACCEPTED_KEY
+from claimloom.schema.layouts import ACCEPTED_KEY, DIAGNOSIS
 from claimloom.schema.releases import Release
 from claimloom.sources.tables import SourceTables
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming.keyed import KeyedTable, claim_filter
+from claimloom.streaming.keyed import KeyedTable, only_touched
 from claimloom.streaming.runner import start_job
 from claimloom.views import ClaimViews
 
+EVIDENCE = Table("cohort_registry_evidence")
 REGISTRY = KeyedTable("cohort_registry", ("recipient_id", "group_name"))
 ACUTE_CLAIMS = KeyedTable("acute_claims", ACCEPTED_KEY)
 CURRENT_RISK = KeyedTable("current_risk", ("recipient_id",))
@@ -30,20 +32,23 @@ def start_cohort_registry(
 ) -> StreamingQuery:
     """Keep :data:`REGISTRY` current as diagnoses arrive in any order; claims, roster and rules come from ``views``.
 
-    A diagnosis is live as soon as any copy of it is no later than its claim, so copies are tested first and
-    deduplicated after. Only codes with a rule enter the state. Exclusion codes can remove a member again.
+    A diagnosis is live as soon as any copy of it is no later than its claim. Each batch adds its live diagnoses
+    that have a rule to :data:`EVIDENCE`, then judges their patients afresh, so a member can also be removed.
     """
-    rules = views.tables.code_maps.rules(PRIMARY_RULES)
-    ruled = settlement.accepted(diagnoses).join(rules, "diag_cd", "left_semi")
-    live = attach_to_claims(ruled, materialize(views.headers.select(*ACCEPTED_KEY, "pk", "release_num")))
-    distinct = live.select("recipient_id", "pk", "diag_cd", "diag_prefix_cd", "icd_version").dropDuplicates()
+    rules, ages = views.tables.code_maps.rules(PRIMARY_RULES), views.tables.roster.select("recipient_id", "program_age")
+    claims = materialize(views.headers.select(*ACCEPTED_KEY, "pk", "release_num"))
     is_too_old = (F.col("group_name") == "Prematurity") & cohorts.has_outgrown_prematurity()
 
-    def update_members(evidence: DataFrame) -> None:
-        patients = evidence.join(views.tables.roster.select("recipient_id", "program_age"), "recipient_id")
-        REGISTRY.upsert(warehouse, patients, keep=cohorts.STANDARD_CRITERIA.is_met() & ~is_too_old)
+    def update_members(batch: DataFrame) -> None:
+        arrived = materialize(first_copies(batch, DIAGNOSIS, values=()), warehouse.spark)
+        live = attach_to_claims(arrived, only_touched(arrived, ACCEPTED_KEY)(claims))
+        added = warehouse.append(EVIDENCE, live.select("recipient_id", "pk", *cohorts.CODE_COLUMNS))
+        records = only_touched(added, ["recipient_id"])(warehouse.read(EVIDENCE)).distinct()
+        evidence = cohorts.count_evidence(records, rules).join(ages, "recipient_id")
+        REGISTRY.upsert(warehouse, evidence, keep=views.criteria.is_met() & ~is_too_old)
 
-    return start_job(REGISTRY.name, cohorts.count_evidence(distinct, rules), warehouse, update_members, every)
+    ruled = settlement.accepted(diagnoses).join(rules, "diag_cd", "left_semi")
+    return start_job(REGISTRY.name, ruled, warehouse, update_members, every)
 
 
 def read_registry(warehouse: Warehouse) -> DataFrame:
@@ -51,25 +56,29 @@ def read_registry(warehouse: Warehouse) -> DataFrame:
     return REGISTRY.read(warehouse).select("recipient_id", "group_name", "inclusions", "exclusions")
 
 
-def _claim_states(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Per claim key, the first header so far and whether it is voided: a state of fixed size."""
-    header = F.struct("release_num", "pk", "record_id_cd", "service_from_dt", "service_thru_dt")
+def _claim_states(headers: DataFrame, adjustments: DataFrame, is_candidate: Column) -> DataFrame:
+    """A state of fixed size per claim key: the first header so far, any void, and whether any copy was a candidate."""
+    header = F.struct("release_num", "pk", "record_id_cd", "service_from_dt", "service_thru_dt").alias("header")
     voids = adjustments.where((F.col("void_ind") == settlement.VOID) & F.col("adjudicated_dt").isNotNull())
     arrivals = [
-        settlement.accepted(headers).select(*ACCEPTED_KEY, header.alias("header"), F.lit(False).alias("is_voided")),
-        voids.select(*ACCEPTED_KEY, F.lit(True).alias("is_voided")),
+        settlement.accepted(headers).select(*ACCEPTED_KEY, header, is_candidate.alias("is_candidate")),
+        voids.select(*ACCEPTED_KEY),
     ]
     return (
         union_all(arrivals)
         .groupBy(*ACCEPTED_KEY)
-        .agg(F.min("header").alias("header"), F.bool_or("is_voided").alias("is_voided"))
-        .select(*ACCEPTED_KEY, "header.*", "is_voided")
+        .agg(
+            F.min("header").alias("first_header"),
+            F.bool_or(F.col("header").isNull()).alias("is_voided"),
+            F.bool_or("is_candidate").alias("was_candidate"),
+        )
+        .select(*ACCEPTED_KEY, "first_header.*", "is_voided", "was_candidate")
     )
 
 
 def _acute_claims(claims: DataFrame, tables: SourceTables) -> DataFrame:
     """The emergency and inpatient ones among some live claims, judged by their own detail rows only."""
-    own_rows = claim_filter(claims, ACCEPTED_KEY)
+    own_rows = only_touched(claims, ACCEPTED_KEY)
     details = ServiceDetails.read_with(lambda layout: RawDetails(own_rows(tables.raw(layout)), layout, claims))
     acute = classify_facility_care(claims, details, tables.code_maps).where(risk.event_type().isNotNull())
     return acute.select(*ACCEPTED_KEY, "pk", "service_from_dt", "service_thru_dt", "category1", "report_category")
@@ -103,21 +112,19 @@ def start_current_risk(
     if (kept_for := warehouse.note(anchor_note, str(anchor.date))) != str(anchor.date):
         raise ValueError(f"{warehouse.root} keeps the tiers at {kept_for}; another date needs another warehouse.")
     warehouse.set_note(anchor_note, kept_for)
-    is_recent = in_lookback(F.col("service_from_dt"), anchor.date_column)
-    is_candidate = ~F.col("is_voided") & is_facility_claim() & is_recent
+    is_candidate = is_facility_claim() & in_lookback(F.col("service_from_dt"), anchor.date_column)
 
     def update_tiers(batch: DataFrame) -> None:
         is_first_batch = not ACUTE_CLAIMS.exists(warehouse)
-        touched = materialize(batch, warehouse.spark)
-        changes = _acute_claims(touched.where(is_candidate), tables)
+        touched = materialize(batch.where("was_candidate"), warehouse.spark)
+        changes = _acute_claims(touched.where(is_candidate & ~F.col("is_voided")), tables)
         if not is_first_batch:
-            outdated = ACUTE_CLAIMS.read(warehouse).join(touched, list(ACCEPTED_KEY), "left_semi")
+            outdated = ACUTE_CLAIMS.read(warehouse, only_touched(touched, ACCEPTED_KEY))
             changes = upsert(outdated.select(*ACCEPTED_KEY), changes, ACCEPTED_KEY)
         changed = ACUTE_CLAIMS.upsert(warehouse, changes, keep=F.col("pk").isNotNull())
-        patients, acute = tables.roster.select("recipient_id"), ACUTE_CLAIMS.read(warehouse)
-        if not is_first_batch:
-            affected = changed.select("recipient_id").distinct()
-            patients = patients.join(affected, "recipient_id", "left_semi")
-        CURRENT_RISK.upsert(warehouse, _tiers(patients, acute, anchor))
+        affected = None if is_first_batch else only_touched(changed, ["recipient_id"])
+        patients = affected(tables.roster) if affected else tables.roster
+        CURRENT_RISK.upsert(warehouse, _tiers(patients, ACUTE_CLAIMS.read(warehouse, affected), anchor))
 
-    return start_job(CURRENT_RISK.name, _claim_states(headers, adjustments), warehouse, update_tiers, every)
+    claim_states = _claim_states(headers, adjustments, is_candidate)
+    return start_job(CURRENT_RISK.name, claim_states, warehouse, update_tiers, every)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.frames import union_all
 from claimloom.operators import categories, cohorts, risk, settlement
 from claimloom.operators.categories import ServiceDetails
+from claimloom.operators.cohorts import STANDARD_CRITERIA, CohortCriteria
 from claimloom.operators.details import Details, RawDetails, StagedDetails
 from claimloom.operators.facts import PatientTimelines, patient_limits
 from claimloom.operators.lookups import add_diagnosis_groups
@@ -30,9 +31,11 @@ COST_FACT_COLUMNS = ["pk", "recipient_id", "month_window", "service_from_dt", "a
 class ClaimViews:
     """Live claims, categories, cohorts, risk and facts, derived from the source tables."""
 
-    def __init__(self, tables: SourceTables, release: Release | None = None):
+    def __init__(
+        self, tables: SourceTables, release: Release | None = None, criteria: CohortCriteria = STANDARD_CRITERIA
+    ):
         """``release`` is the release to report as of; by default the highest one with claims."""
-        self.tables = tables
+        self.tables, self.criteria = tables, criteria
         self._release = release
 
     @cached_property
@@ -84,7 +87,7 @@ class ClaimViews:
         rules = self.tables.code_maps.rules(*map_names)
         # Only the label of the primary conditions asks whether a patient has any diagnosis at all.
         narrow = cohorts.blur_other_codes if PRIMARY_RULES in map_names else cohorts.only_ruled_codes
-        return cohorts.with_cohorts(self.tables.roster, narrow(self.details(DIAGNOSIS), rules), rules)
+        return cohorts.with_cohorts(self.tables.roster, narrow(self.details(DIAGNOSIS), rules), rules, self.criteria)
 
     @cached_property
     def mental_health_columns(self) -> dict[str, str]:
@@ -105,9 +108,10 @@ class ClaimViews:
     @cached_property
     def timelines(self) -> PatientTimelines:
         """The per-patient limits and time axis of the facts, which need the prematurity flag but no label."""
-        rules = self.tables.code_maps.rules(PRIMARY_RULES)
+        rules = self.tables.code_maps.rules(PRIMARY_RULES).where("group_name = 'Prematurity'")
         diagnoses = cohorts.only_ruled_codes(self.details(DIAGNOSIS), rules)
-        return self._timelines_of(cohorts.condition_flags(cohorts.with_cohorts(self.tables.roster, diagnoses, rules)))
+        patients = cohorts.with_cohorts(self.tables.roster, diagnoses, rules, self.criteria)
+        return self._timelines_of(cohorts.condition_flags(patients))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -126,9 +130,15 @@ class ClaimViews:
 class StagedViews(ClaimViews):
     """The claim model on the stage tables of a warehouse."""
 
-    def __init__(self, warehouse: Warehouse, release: Release | None = None, only: Collection[int] | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        release: Release | None = None,
+        criteria: CohortCriteria = STANDARD_CRITERIA,
+        only: Collection[int] | None = None,
+    ):
         """``only`` narrows the claims and their details to some releases, whose partitions alone are read."""
-        super().__init__(WarehouseTables(warehouse), release)
+        super().__init__(WarehouseTables(warehouse), release, criteria)
         self.warehouse, self._only = warehouse, only
 
     @cached_property

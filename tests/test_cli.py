@@ -14,7 +14,7 @@ from tests.support.results import values
 @pytest.fixture
 def command(spark, capsys):
     def run(*arguments):
-        assert main([str(argument) for argument in arguments], spark) == 0
+        main([str(argument) for argument in arguments], spark)
         return capsys.readouterr().out
 
     return run
@@ -34,7 +34,9 @@ def test_a_release_goes_through_every_step(spark, store, command, tmp_path):
     (maps / "procedure.csv").write_text("code,category2\n")
     tables = store(sources)
 
-    assert "Release 1: unpacked, 3 feeds." in command("unpack", inbox, delivery)
+    with pytest.raises(SystemExit, match="fewer than 13 feeds"):
+        command("unpack", inbox, delivery)
+    assert "Release 1: skipped, 3 feeds." in command("unpack", inbox, delivery, "--min-feeds", 3)
     checked = command("check", tables, delivery, "--review", tmp_path / "review")
     assert "incomplete" in checked and "3 faulty lines" in checked
     command("import", tables, warehouse, "--map-files", maps)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.ordering import discrete_median, with_positions, with_running_total
-from claimloom.operators.skew import MAX_BROADCAST_ROWS, BalancedJoin
+from claimloom.operators.skew import MAX_BROADCAST_ROWS, BalancedJoin, possible_matches
 from claimloom.runtime import materialize
 from tests.support.results import assert_same_rows, values
 
@@ -48,6 +48,13 @@ def test_a_balanced_join_refuses_to_keep_unmatched_lookup_rows(rows):
         BalancedJoin(["key"], rows).join(rows, rows, "id", "full")
 
 
+@pytest.mark.parametrize(("words", "most"), [(10_000, 310), (1, 3000)], ids=["roomy", "full"])
+def test_a_bitmap_of_keys_never_loses_a_match(rows, words, most):
+    found = values(possible_matches(rows, rows.where("id % 10 = 0"), ["id", "key"], words), "id")
+    assert set(range(0, 3000, 10)) <= set(found)
+    assert len(set(found)) == len(found) <= most
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_positions_equal_those_of_one_window(many_tasks, rows, group):
     order, whole = [F.desc("amount"), "id"], Window.partitionBy(*group)
