@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.jobs import categorize, facts, load, monthly, profile, prune, review, stage, unpack
-from claimloom.jobs.notes import MONTHLY_PROGRESS, STAGED_RELEASES
+from claimloom.jobs.notes import LOADED_RELEASES, MONTHLY_PROGRESS, STAGED_RELEASES
 from claimloom.plans.index import all_queries
 from claimloom.reports.feeds import release_manifest
 from claimloom.runtime import build_session
@@ -119,7 +119,7 @@ def _rollback(spark: SparkSession, args: Namespace) -> None:
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Promote loaded releases to the stage tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    releases = args.releases or stage.loaded_releases(warehouse)
+    releases = args.releases or stage.stageable_releases(warehouse)
     counts = stage.stage_releases(WarehouseTables(warehouse), warehouse, releases, rebuild=args.rebuild)
     _report(counts.orderBy("release_num", "table_name", "change_type"), args)
 
@@ -162,7 +162,7 @@ def _prune(spark: SparkSession, args: Namespace) -> None:
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Print a warehouse's tables, progress and folders that are no longer in use, as JSON."""
     warehouse = Warehouse(spark, args.warehouse)
-    notes = {name: warehouse.note(name) for name in (STAGED_RELEASES, MONTHLY_PROGRESS)}
+    notes = {name: warehouse.note(name) for name in (LOADED_RELEASES, STAGED_RELEASES, MONTHLY_PROGRESS)}
     print(json.dumps({"tables": warehouse.table_names, **notes, "unused": warehouse.unused_folders()}, indent=2))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import day_or_today
 from claimloom.functions.frames import constant_rows, union_all
 from claimloom.functions.money import total
-from claimloom.jobs.notes import CHANGED_RELEASES, HIGHEST_NUMBER, MONTHLY_PROGRESS
+from claimloom.jobs.notes import CHANGED_RELEASES, HIGHEST_NUMBER, LOADED_RELEASES, MONTHLY_PROGRESS
 from claimloom.operators.intake import first_deliveries, highest_number, number_records, parse_lines
 from claimloom.runtime import run_concurrently, scratch_scope
 from claimloom.schema.catalog import LOAD_AUDIT, raw_table
@@ -58,6 +58,7 @@ def load_releases(
             lines.select("release_num", "feed", F.lit(1).alias("lines_read")),
             *inserted,
         ]
+        warehouse.add_to_note(LOADED_RELEASES, folders)
         return _append_audit(warehouse, tallies, load_date)
 
 
@@ -112,6 +113,7 @@ def roll_back_release(warehouse: Warehouse, release: int, only: Layout | None =
 
     No data of other releases is moved, and the numbers of the removed headers and fills are not given out
     again. The stage tables keep their rows until the next staging run, which undoes the release there too.
+    The next monthly run also loads the later releases again, since their resends of it were ignored.
     """
     layouts = [layout for layout in ([only] if only else LAYOUTS) if release in warehouse.releases(raw_table(layout))]
     with warehouse.publishing():
@@ -119,8 +121,9 @@ def roll_back_release(warehouse: Warehouse, release: int, only: Layout | None =
             if layout.number:
                 warehouse.set_note(f"{HIGHEST_NUMBER}.{layout.feed}", _highest_number_given(warehouse, layout))
             warehouse.drop_releases(raw_table(layout), [release])
-        if layouts:
+        if layouts or release in warehouse.note(LOADED_RELEASES, []):
             warehouse.add_to_note(CHANGED_RELEASES, [release])
+            warehouse.set_note(LOADED_RELEASES, [r for r in warehouse.note(LOADED_RELEASES, []) if r < release])
             warehouse.set_note(MONTHLY_PROGRESS, None)
         if only is None and warehouse.has(LOAD_AUDIT):
             warehouse.replace(LOAD_AUDIT, warehouse.read(LOAD_AUDIT).where(F.col("release_num") != release))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from claimloom.jobs import categorize, facts, load, profile, stage
-from claimloom.jobs.notes import MONTHLY_PROGRESS
+from claimloom.jobs.notes import LOADED_RELEASES, MONTHLY_PROGRESS
 from claimloom.runtime import run_concurrently
 from claimloom.schema import catalog
 from claimloom.schema.layouts import LAYOUTS
@@ -53,15 +53,18 @@ def run_releases(
     """Bring the warehouse at ``output`` up to date with releases from the feed folder ``delivery``.
 
     ``sources`` supplies the roster, calendar and code maps, and for a new warehouse any raw history.
-    Without ``releases``, all in the delivery are taken. Each step is published together with the mark that
-    it is done, so running again after a stop resumes at the first unfinished step. ``restart`` ignores the
-    marks, for instance after a roster change; no step doubles rows when it is repeated.
+    Without ``releases``, all in the delivery are taken, though those loaded before are not read again. Each
+    step is published together with the mark that it is done, so running again after a stop resumes at the
+    first unfinished step. ``restart`` ignores the marks and reads all the releases, for instance after a roster
+    change or a late file; no step doubles rows when it is repeated.
     """
     warehouse = Warehouse(sources.spark, output)
     folders = release_folders(sources.spark, delivery, releases)
+    loaded = [] if restart else warehouse.note(LOADED_RELEASES, [])
+    unread = {release: folder for release, folder in folders.items() if release not in loaded}
     steps: dict[str, Callable[[], object]] = {
         "sources": lambda: take_in_sources(sources, warehouse, load_date, code_maps),
-        "load": lambda: load.load_releases(warehouse, folders, load_date),
+        "load": lambda: load.load_releases(warehouse, unread, load_date),
         "stage": lambda: stage.stage_loaded_releases(warehouse, load_date),
         "categorize": lambda: categorize.categorize_new_releases(warehouse),
         "profile": lambda: profile.profile_patients(StagedViews(warehouse), warehouse),

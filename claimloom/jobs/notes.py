@@ -1,5 +1,7 @@
 """The names of the notes in which jobs record their progress in a warehouse."""
 
+# The releases whose files need not be read again.
+LOADED_RELEASES = "loaded_releases"
 # The releases whose raw rows changed since the last staging run, all staged ones, and those not yet categorized.
 CHANGED_RELEASES = "changed_releases"
 STAGED_RELEASES = "staged_releases"

@@ -62,15 +62,15 @@ def stage_releases(
     return warehouse.read(STAGE_AUDIT).where(F.col("release_num").isin(sorted(releases)))
 
 
-def loaded_releases(warehouse: Warehouse) -> list[int]:
+def stageable_releases(warehouse: Warehouse) -> list[int]:
     """The releases that have headers, fills or adjustments in the raw tables, and so something to stage."""
     tables = (raw_table(layout) for layout in (MAIN_CLAIMS, PHARMACY, ADJUSTMENTS))
     return sorted({release for table in tables for release in warehouse.releases(table)})
 
 
 def stage_loaded_releases(warehouse: Warehouse, load_date: datetime.date | None = None) -> DataFrame:
-    """Stage all :func:`loaded_releases` of a warehouse from its own raw tables."""
-    return stage_releases(WarehouseTables(warehouse), warehouse, loaded_releases(warehouse), load_date)
+    """Stage all :func:`stageable_releases` of a warehouse from its own raw tables."""
+    return stage_releases(WarehouseTables(warehouse), warehouse, stageable_releases(warehouse), load_date)
 
 
 class _StagingRun:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import month_window
+from claimloom.functions.frames import named
 from claimloom.functions.money import total
 from claimloom.operators.risk import count_days, risk_tier
 from claimloom.reports.costs import YEAR_WINDOWS, costs_around_program_date, followed_for_a_year
@@ -58,13 +59,8 @@ def patient_outcomes(patients: DataFrame, facts: DataFrame, events: DataFrame, r
     )
 
 
-def matched_effect(outcomes: DataFrame) -> DataFrame:
-    """The effect on the engaged per outcome, for each label and for all patients, with a 95% interval.
-
-    Controls are weighted so that each stratum counts as it does among the engaged. Engaged patients whose
-    stratum has no control cannot be compared and are reported as ``unmatched_patients``. The standard error
-    comes from the spread of the changes within each stratum.
-    """
+def _strata(outcomes: DataFrame) -> DataFrame:
+    """Per outcome and stratum: the size and means of both arms, and the ``variance`` of a patient's change."""
     change = F.col("post") - F.col("pre")
 
     def arm(is_member: Column) -> Column:
@@ -79,31 +75,45 @@ def matched_effect(outcomes: DataFrame) -> DataFrame:
     strata = outcomes.groupBy("outcome", *STRATUM).agg(
         arm(F.col("engaged")).alias("engaged"),
         arm(~F.col("engaged")).alias("control"),
-        F.var_samp(change).alias("spread"),
+        F.var_samp(change).alias("across_arms"),
     )
+    # A stratum of one pair has no spread within its arms; the spread across both is a cautious stand-in.
+    within_arms = F.expr("try_divide(engaged.squares + control.squares, engaged.size + control.size - 2)")
+    return strata.withColumn("variance", F.coalesce(within_arms, "across_arms"))
+
+
+def matched_effect(outcomes: DataFrame) -> DataFrame:
+    """The effect on the engaged per outcome, for each label and for all patients, with a 95% interval.
+
+    Controls are weighted so that each stratum counts as it does among the engaged. Engaged patients whose
+    stratum has no control cannot be compared and are reported as ``unmatched_patients``. The standard error
+    comes from the spread of the changes within each stratum.
+    """
     engaged, controls = F.col("engaged.size"), F.col("control.size")
     is_matched = (engaged > 0) & (controls > 0)
-    # A stratum of one pair has no spread within its arms; the spread across both is a cautious stand-in.
-    squares = F.col("engaged.squares") + F.col("control.squares")
-    variance = F.coalesce(F.try_divide(squares, engaged + controls - 2), "spread")
 
     def weighted_sum(value: Column) -> Column:
         return F.sum(F.when(is_matched, engaged * value))
 
     matched = total("engaged.size", is_matched)
-    means = {f"{side}_{year}": f"{side}.{year}" for side in ("engaged", "control") for year in ("pre", "post")}
-    effect = F.col("engaged_post") - F.col("engaged_pre") - F.col("control_post") + F.col("control_pre")
+    means = {
+        f"{arm}_{year}": F.try_divide(weighted_sum(F.col(f"{arm}.{year}")), matched)
+        for arm in ("engaged", "control")
+        for year in ("pre", "post")
+    }
+    standard_error = F.try_divide(F.sqrt(weighted_sum(F.col("variance") * (1 + engaged / controls))), matched)
     return (
-        strata.withColumn("diagnosis_category", F.explode(F.array("diagnosis_category", F.lit(ALL_PATIENTS))))
+        _strata(outcomes)
+        .withColumn("diagnosis_category", F.explode(F.array("diagnosis_category", F.lit(ALL_PATIENTS))))
         .groupBy("outcome", "diagnosis_category")
         .agg(
             matched.alias("engaged_patients"),
             total("control.size", is_matched).alias("control_patients"),
             total("engaged.size", ~is_matched).alias("unmatched_patients"),
-            *(F.try_divide(weighted_sum(F.col(mean)), matched).alias(name) for name, mean in means.items()),
-            F.try_divide(F.sqrt(weighted_sum(variance * (1 + engaged / controls))), matched).alias("standard_error"),
+            *named(means),
+            standard_error.alias("standard_error"),
         )
-        .withColumn("effect", effect)
+        .withColumn("effect", F.expr("(engaged_post - engaged_pre) - (control_post - control_pre)"))
         .withColumn("ci_low", F.col("effect") - Z_95 * F.col("standard_error"))
         .withColumn("ci_high", F.col("effect") + Z_95 * F.col("standard_error"))
     )

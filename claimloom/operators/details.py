@@ -54,7 +54,7 @@ class Details(ABC):
 
 @dataclass(frozen=True)
 class RawDetails(Details):
-    """A raw detail table, with resends, orphans and late rows, and the live ``claims`` to judge them by."""
+    """A raw detail table, with resends, orphans and late rows, and the live ``claims`` to test them against."""
 
     claims: DataFrame
     key = list(ACCEPTED_KEY)

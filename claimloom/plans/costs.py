@@ -21,7 +21,7 @@ def fact_exclusions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_lag_triangle(spark: SparkSession, folder: str) -> DataFrame:
-    """How each service month's cost builds up over later releases, to judge how complete recent months are."""
+    """How each service month's cost builds up over later releases, to show how complete recent months are."""
     views = open_views(spark, folder)
     return costs.lag_triangle(views.claims, views.tables.calendar)
 

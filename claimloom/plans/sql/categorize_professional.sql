@@ -2,7 +2,8 @@
 WITH lead_procedure AS (
     SELECT pk, proc_cd FROM live_procedure
     QUALIFY row_number() OVER (
-        PARTITION BY pk ORDER BY if(regexp_full_match(seq_line_nbr, '[0-9]+'), seq_line_nbr, NULL)::INT NULLS LAST, proc_cd
+        PARTITION BY pk
+        ORDER BY if(regexp_full_match(seq_line_nbr, '[0-9]+'), seq_line_nbr, NULL)::INT NULLS LAST, proc_cd
     ) = 1
 ),
 services AS (
@@ -25,7 +26,8 @@ classified AS (
             WHEN 'B' THEN 'INPATIENT_CONSULT'
             WHEN 'C' THEN 'OUTPATIENT_CONSULT'
             ELSE 'OTHER_CONSULT' END
-        WHEN category2 = 'MENTAL_COMMUNITY_HEALTH' THEN if(proc_cd LIKE 'H%', 'COMMUNITY_HEALTH_PROF', 'MENTAL_HEALTH_PROF')
+        WHEN category2 = 'MENTAL_COMMUNITY_HEALTH'
+            THEN if(proc_cd LIKE 'H%', 'COMMUNITY_HEALTH_PROF', 'MENTAL_HEALTH_PROF')
         WHEN category2 IN ('EMERGENCY', 'IMMUNIZATION', 'INPATIENT', 'LABORATORY', 'OTHER', 'RADIOLOGY', 'SURGERY')
             THEN category2 || '_PROF'
         ELSE category2

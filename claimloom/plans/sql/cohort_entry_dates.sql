@@ -12,7 +12,8 @@ days AS (
     SELECT
         *,
         inclusions > 0 AND if(group_name = 'SCD', inclusions >= 3 * exclusions, exclusions = 0) AS qualifies,
-        lag(qualifies) OVER (PARTITION BY recipient_id, group_name ORDER BY service_from_dt) AND NOT qualifies AS is_exit
+        lag(qualifies) OVER (PARTITION BY recipient_id, group_name ORDER BY service_from_dt)
+            AND NOT qualifies AS is_exit
     FROM evidence
 )
 SELECT

@@ -1,7 +1,8 @@
 -- Sets grow one group at a time, each carrying the patients who have it.
 -- uses: stage_diagnoses
 WITH RECURSIVE chronic AS (
-    SELECT DISTINCT recipient_id, ccs_category FROM stage_diagnoses WHERE chronic_indicator = 1 AND ccs_category IS NOT NULL
+    SELECT DISTINCT recipient_id, ccs_category
+    FROM stage_diagnoses WHERE chronic_indicator = 1 AND ccs_category IS NOT NULL
 ),
 population AS (SELECT count(DISTINCT recipient_id) AS n, greatest(5, n / 100) AS needed FROM chronic),
 frequent AS (

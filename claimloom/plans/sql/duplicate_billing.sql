@@ -1,6 +1,7 @@
 -- uses: live_claims, live_procedure
 SELECT
-    recipient_id, provider_id, service_from_dt, proc_cd, count(DISTINCT dcn) AS documents, count(*) AS claims, first_dcn,
+    recipient_id, provider_id, service_from_dt, proc_cd,
+    count(DISTINCT dcn) AS documents, count(*) AS claims, first_dcn,
     coalesce(sum(adjusted_price_amt), 0)::DECIMAL(23, 2) AS cost,
     coalesce(sum(adjusted_price_amt) FILTER (dcn <> first_dcn), 0)::DECIMAL(23, 2) AS repeat_cost
 FROM (

@@ -4,12 +4,16 @@ WITH inpatient AS (SELECT * FROM live_claims WHERE record_id_cd = 'I' AND servic
 covered AS (
     SELECT DISTINCT
         recipient_id,
-        unnest(generate_series(service_from_dt, greatest(service_from_dt, service_thru_dt), INTERVAL 1 DAY))::DATE AS covered_day
+        unnest(generate_series(service_from_dt, greatest(service_from_dt, service_thru_dt), INTERVAL 1 DAY))::DATE
+            AS covered_day
     FROM inpatient
 ),
 stays AS (
     SELECT recipient_id, min(covered_day) AS admit_date, max(covered_day) AS discharge_date
-    FROM (SELECT *, covered_day - (row_number() OVER (PARTITION BY recipient_id ORDER BY covered_day))::INT AS stay FROM covered)
+    FROM (
+        SELECT *, covered_day - (row_number() OVER (PARTITION BY recipient_id ORDER BY covered_day))::INT AS stay
+        FROM covered
+    )
     GROUP BY recipient_id, stay
 )
 SELECT

@@ -1,5 +1,6 @@
 -- The live procedure rows, with their claim's number.
 -- uses: first_procedure, live_claims
 SELECT pk, d.*
-FROM first_procedure d JOIN live_claims c USING (dcn, service_line_nbr, rejection_status_cd, recipient_id, adjudicated_dt)
+FROM first_procedure d
+JOIN live_claims c USING (dcn, service_line_nbr, rejection_status_cd, recipient_id, adjudicated_dt)
 WHERE d.release_num <= c.release_num

@@ -12,7 +12,8 @@ walk AS (
     SELECT *, filled_on + supply AS runs_out, 0::BIGINT AS gap FROM supplies WHERE step = 1
     UNION ALL
     SELECT s.*, greatest(s.filled_on, w.runs_out) + s.supply, greatest(s.filled_on - w.runs_out, 0)
-    FROM walk w JOIN supplies s ON s.recipient_id = w.recipient_id AND s.drug_class = w.drug_class AND s.step = w.step + 1
+    FROM walk w
+    JOIN supplies s ON s.recipient_id = w.recipient_id AND s.drug_class = w.drug_class AND s.step = w.step + 1
 )
 SELECT
     recipient_id, drug_class, count(*) AS fills, min(service_from_dt) AS first_day,

@@ -1,6 +1,9 @@
 -- uses: parsed_main_claims, parsed_pharmacy
 WITH stored AS (
-    SELECT 'main_claims' AS feed, pk AS number, (dcn, service_line_nbr, rejection_status_cd, recipient_id, adjudicated_dt) AS claim
+    SELECT
+        'main_claims' AS feed,
+        pk AS number,
+        (dcn, service_line_nbr, rejection_status_cd, recipient_id, adjudicated_dt) AS claim
     FROM raw_main_claims
     UNION ALL SELECT 'pharmacy', id, (dcn, service_line_nbr, 'N', recipient_id, adjudicated_dt) FROM raw_pharmacy
 ),

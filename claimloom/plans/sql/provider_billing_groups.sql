@@ -7,7 +7,9 @@ identifiers AS (
     SELECT provider_id, 'payee ' || payee_id AS identifier FROM billed WHERE payee_id <> ''
     UNION SELECT provider_id, 'npi ' || provider_npi FROM billed WHERE provider_npi <> ''
 ),
-links AS (SELECT a.provider_id AS reached, b.provider_id AS onward FROM identifiers a JOIN identifiers b USING (identifier)),
+links AS (
+    SELECT a.provider_id AS reached, b.provider_id AS onward FROM identifiers a JOIN identifiers b USING (identifier)
+),
 reach AS (
     SELECT provider_id, provider_id AS reached FROM billed
     UNION SELECT provider_id, onward FROM reach JOIN links USING (reached)

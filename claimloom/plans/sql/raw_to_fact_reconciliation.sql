@@ -13,7 +13,8 @@ SELECT
     coalesce(sum(net_liability_amt), 0)::DECIMAL(23, 2) AS net_amt,
     coalesce(sum(price), 0)::DECIMAL(23, 2) AS cost
 FROM (
-    SELECT 'medical' AS claim_type, pk, release_num, rejection_status_cd, adjudicated_dt, net_liability_amt FROM raw_main_claims
+    SELECT 'medical' AS claim_type, pk, release_num, rejection_status_cd, adjudicated_dt, net_liability_amt
+    FROM raw_main_claims
     UNION ALL SELECT 'pharmacy', -id, release_num, 'N', adjudicated_dt, net_liability_amt FROM raw_pharmacy
 )
 LEFT JOIN (SELECT pk, true AS is_first FROM first_headers UNION ALL SELECT -id, true FROM first_fills) USING (pk)

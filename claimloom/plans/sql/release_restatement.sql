@@ -6,7 +6,8 @@ WITH earlier_records AS (
         SELECT
             *,
             -id AS pk,
-            if(net_liability_amt + encounter_price_amt IS NULL, NULL, greatest(net_liability_amt, encounter_price_amt)) AS billed_price
+            if(net_liability_amt + encounter_price_amt IS NULL, NULL, greatest(net_liability_amt, encounter_price_amt))
+                AS billed_price
         FROM first_fills
     )
     WHERE release_num < (SELECT release_num FROM current_release)
@@ -15,9 +16,13 @@ earlier_adjustments AS (SELECT * FROM first_adjustments WHERE release_num < (SEL
 old_state AS (
     SELECT pk, service_from_dt, coalesce(if(void_ind = '', corrected_net_liability_amt, billed_price), 0) AS old_price
     FROM earlier_records
-    ANTI JOIN (SELECT * FROM earlier_adjustments WHERE void_ind = 'Y') USING (dcn, service_line_nbr, recipient_id, adjudicated_dt)
-    LEFT JOIN (SELECT * FROM earlier_adjustments WHERE void_ind = '') a USING (dcn, service_line_nbr, recipient_id, adjudicated_dt)
-    QUALIFY row_number() OVER (PARTITION BY pk ORDER BY a.release_num DESC, corrected_net_liability_amt DESC NULLS LAST) = 1
+    ANTI JOIN (SELECT * FROM earlier_adjustments WHERE void_ind = 'Y')
+        USING (dcn, service_line_nbr, recipient_id, adjudicated_dt)
+    LEFT JOIN (SELECT * FROM earlier_adjustments WHERE void_ind = '') a
+        USING (dcn, service_line_nbr, recipient_id, adjudicated_dt)
+    QUALIFY row_number() OVER (
+        PARTITION BY pk ORDER BY a.release_num DESC, corrected_net_liability_amt DESC NULLS LAST
+    ) = 1
 ),
 new_state AS (
     SELECT pk, service_from_dt, coalesce(adjusted_price_amt, 0) AS new_price FROM live_claims

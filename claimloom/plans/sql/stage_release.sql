@@ -22,7 +22,8 @@ changes AS (
 counters AS (
     SELECT release_num, 'stage_' || feed AS table_name, unnest(['Insert', 'Delete']) AS change_type
     FROM (
-        SELECT release_num, unnest(['main_claims', 'diagnosis', 'institutional', 'nips', 'procedure', 'revenue_codes']) AS feed
+        SELECT release_num, unnest(['main_claims', 'diagnosis', 'institutional', 'nips', 'procedure', 'revenue_codes'])
+            AS feed
         FROM (SELECT release_num FROM raw_main_claims UNION SELECT release_num FROM raw_adjustments)
     )
 )

@@ -3,7 +3,8 @@ SELECT
     release_date,
     len(list_intersect(feeds, expected))::INT AS feeds_present,
     coalesce(array_to_string([feed FOR feed IN expected IF NOT list_contains(feeds, feed)], ','), '') AS missing_feeds,
-    coalesce(array_to_string([feed FOR feed IN feeds IF NOT list_contains(expected, feed)], ','), '') AS unexpected_feeds,
+    coalesce(array_to_string([feed FOR feed IN feeds IF NOT list_contains(expected, feed)], ','), '')
+        AS unexpected_feeds,
     line_count,
     CASE WHEN feeds_present = 13 THEN 'complete' WHEN feeds_present >= 11 THEN 'usable' ELSE 'incomplete' END AS status
 FROM (

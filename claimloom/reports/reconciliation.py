@@ -23,7 +23,8 @@ def reconcile_raw_to_facts(
 ) -> DataFrame:
     """Account for every raw header and fill, by release and by the first reason that keeps it from the facts.
 
-    The resends are all rows less the first copies, so no group of copies has to meet in one task.
+    Every row is booked as resent, and the first copies are then moved from there to their own disposition.
+    That way no group of copies has to meet in one task.
     """
     group = ["claim_type", "release_num"]
     firsts = _by_claim_type(
@@ -42,18 +43,19 @@ def reconcile_raw_to_facts(
         .agg(*counted, cost(where=unstaged.isNull()).alias("cost"))
     )
     of_all = _by_claim_type(headers, fills).groupBy(*group).agg(*counted)
-
-    is_all, release = F.col("disposition").isNull(), Window.partitionBy(*group)
-    less_firsts = {
-        name: F.col(name) - F.when(is_all, F.sum(F.when(is_all, 0).otherwise(F.col(name))).over(release)).otherwise(0)
-        for name in ("row_count", "net_amt")
-    }
+    bookings = [
+        of_all.selectExpr("*", "'resent' AS account", "1 AS sign"),
+        of_firsts.selectExpr("*", "stack(2, 'resent', -1, disposition, 1) AS (account, sign)"),
+    ]
     return (
-        union_all([of_firsts, of_all])
-        .withColumns(less_firsts)
-        .where(F.col("row_count") > 0)
-        .fillna("resent", "disposition")
-        .withColumns({"net_amt": as_cost("net_amt"), "cost": as_cost("cost")})
+        union_all(bookings)
+        .groupBy(*group, F.col("account").alias("disposition"))
+        .agg(
+            F.expr("sum(sign * row_count)").alias("row_count"),
+            as_cost(F.expr("sum(sign * net_amt)")).alias("net_amt"),
+            cost("cost", F.col("sign") > 0).alias("cost"),
+        )
+        .where("row_count > 0")
     )
 
 

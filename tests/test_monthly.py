@@ -4,12 +4,21 @@ import pytest
 
 from claimloom.jobs import load, monthly, profile
 from claimloom.plans.index import all_queries
-from claimloom.schema.catalog import FACTS, MENTAL_HEALTH, SNAPSHOT, SNAPSHOT_HISTORY, STAGED_CLAIMS, raw_table
-from claimloom.schema.layouts import CLAIM_LAYOUTS
+from claimloom.schema.catalog import (
+    FACTS,
+    LOAD_AUDIT,
+    MENTAL_HEALTH,
+    SNAPSHOT,
+    SNAPSHOT_HISTORY,
+    STAGED_CLAIMS,
+    raw_table,
+)
+from claimloom.schema.layouts import CLAIM_LAYOUTS, MAIN_CLAIMS
 from claimloom.sources.tables import SourceTables
 from claimloom.statements import statement
 from claimloom.views import PublishedViews, open_views
-from tests.support.messy import DELIVERED_RELEASES
+from tests.support.claim_set import ClaimSet, render
+from tests.support.messy import DELIVERED_RELEASES, LOADED_RELEASES
 from tests.support.results import assert_matches_sql, open_duckdb, values
 
 
@@ -21,15 +30,14 @@ def run(spark, messy, messy_folder, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def warehouse(run):
-    first, second = DELIVERED_RELEASES
-    run([first])
+    run(DELIVERED_RELEASES[:1])
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(profile, "patient_snapshot", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            run([second])
+            run(None)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(load, "load_releases", lambda *_: pytest.fail("A finished step was repeated."))
-        return run([second])
+        return run(None)
 
 
 @pytest.fixture(scope="module")
@@ -74,5 +82,23 @@ def test_queries_give_the_same_answer_from_the_stored_tables(spark, warehouse, e
     assert_matches_sql(all_queries()[name](spark, warehouse.root), enlarged, statement(name))
 
 
+def test_each_release_was_read_once(warehouse):
+    audit = warehouse.read(LOAD_AUDIT).where("table_name = 'raw_main_claims'")
+    assert values(audit, "release_num") == [*LOADED_RELEASES, *DELIVERED_RELEASES]
+
+
 def test_running_again_changes_nothing(run, warehouse):
-    assert run([DELIVERED_RELEASES[-1]]).locations(FACTS) == warehouse.locations(FACTS)
+    assert run(None).locations(FACTS) == warehouse.locations(FACTS)
+
+
+def test_after_a_rollback_the_resends_in_later_releases_count(spark, store, tmp_path):
+    claims, sent = ClaimSet(), ClaimSet()
+    resent, faulty = (render(MAIN_CLAIMS, sent.claim(dcn=name)) for name in ("resent", "faulty"))
+    for release, line in [(1, resent), (1, faulty), (2, resent)]:
+        claims.line(release, "main_claims", line)
+    sources, delivery = SourceTables(spark, store(claims)), claims.deliver(tmp_path / "delivery")
+    load.roll_back_release(monthly.run_releases(sources, delivery, None, str(tmp_path / "warehouse")), 1)
+
+    (tmp_path / "delivery/1/main_claims").write_text("")
+    warehouse = monthly.run_releases(sources, delivery, None, str(tmp_path / "warehouse"))
+    assert values(warehouse.read(FACTS), "dcn", "release_num") == [("resent", 2)]
