@@ -1,6 +1,8 @@
 """Segments of patients with a similar mix and amount of service use."""
 
+import itertools
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.frames import union_all
-from claimloom.runtime import materialize
+from claimloom.runtime import collect_metadata, materialize, run_concurrently
 
 USE_COLUMNS = ["inpatient_claims", "outpatient_claims", "other_claims", "fills"]
 SEEDS = range(20)
+STARTS = 4
 MIN_TASKS = 4
 POINTS_PER_TASK = 500_000
 
@@ -38,18 +41,24 @@ def _nearest(centers: Sequence[Point]) -> Column:
 
 
 def _learn_centers(points: DataFrame, segments: int) -> list[Point]:
-    """Weighted k-means on the distinct points, repeated with a new seed if a segment ends up empty."""
+    """Weighted k-means on the distinct points: the tightest of a few starts, with more if all leave a segment empty."""
     size = points.count()
     if size <= segments:
-        return [tuple(row.features.toArray().tolist()) for row in points.limit(segments).collect()]
+        return [tuple(row.features.toArray().tolist()) for row in collect_metadata(points, "points", segments)]
     # The start is drawn per partition, so a layout that depends only on the points makes reruns agree.
     tasks = max(size // POINTS_PER_TASK, MIN_TASKS)
     arranged = points.repartition(tasks, *USE_COLUMNS).sortWithinPartitions(*USE_COLUMNS)
-    for seed in SEEDS:
-        model = KMeans(k=segments, weightCol="count", seed=seed, initSteps=4, maxIter=300, tol=1e-6).fit(arranged)
-        if sum(members > 0 for members in model.summary.clusterSizes) == segments:
+
+    def fit(seed: int) -> tuple[int, float, list[Point]]:
+        model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=300, tol=1e-6).fit(arranged)
+        empty = segments - sum(members > 0 for members in model.summary.clusterSizes)
+        return empty, model.summary.trainingCost, [tuple(center.tolist()) for center in model.clusterCenters()]
+
+    for seeds in itertools.batched(SEEDS, STARTS):
+        empty_segments, _, centers = min(run_concurrently(points.sparkSession, *(partial(fit, seed) for seed in seeds)))
+        if not empty_segments:
             break
-    return [tuple(center.tolist()) for center in model.clusterCenters()]
+    return centers
 
 
 def use_segments(roster: DataFrame, claims: DataFrame, fills: DataFrame, segments: int = 6) -> DataFrame:

@@ -129,7 +129,7 @@ def categorize(
     rows = details.professional.add_to(_with_procedure_service(rows, code_maps), "place_of_service_cd")
     rows = rows.withColumn("as_professional", F.when(F.expr("has_nips AND procedures > 0"), _professional_category()))
 
-    rows = details.facility.add_to(rows, "ub_type_of_bill_cd")
+    rows = _with_facility_class(rows, details)
     facility_type = F.when(F.col("has_institutional"), F.col("record_id_cd"))
     category = F.coalesce(
         "as_professional",
@@ -183,7 +183,7 @@ def categorize_outpatient_lines(claims: DataFrame, details: ServiceDetails, code
 def categorize_inpatient(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:
     """Classify inpatient claims by facility and emergency origin, and count services, procedures and days."""
     inpatient = claims.where(F.col("record_id_cd") == INPATIENT_RECORD)
-    stays = details.facility.add_to(inpatient, "ub_type_of_bill_cd").where("has_institutional")
+    stays = _with_facility_class(inpatient, details).where("has_institutional")
     lines = union_all([_ranked_procedures(details), details.revenue_lines.records()])
     rows = summarize_per_claim(stays, lines, details.key, _procedure_summary() | _line_counts())
     return _with_category(rows, _inpatient_category(), code_maps).select("pk", *CATEGORY_TYPES)
@@ -207,6 +207,16 @@ def _outpatient_claims(claims: DataFrame, details: ServiceDetails) -> DataFrame:
     return mark_arrivals(outpatient, details.facility).where("has_institutional")
 
 
+def _with_facility_class(claims: DataFrame, details: ServiceDetails) -> DataFrame:
+    """Add the kind of facility that the bill type stands for; types that end in 0 stand for none."""
+    classes = (
+        F.when(F.col("ub_type_of_bill_cd").isin([str(n) for n in range(first, last + 1) if n % 10]), name)
+        for name, (first, last) in BILL_TYPE_RANGES.items()
+    )
+    billed = details.facility.add_to(claims, "ub_type_of_bill_cd")
+    return billed.withColumn("facility_class", F.coalesce(*classes, F.lit("OTHER")))
+
+
 def _with_procedure_service(claims: DataFrame, code_maps: CodeMaps) -> DataFrame:
     services = code_maps.lookup("procedure", "proc_cd").withColumnRenamed("category2", "procedure_service")
     return claims.join(services, "proc_cd", "left")
@@ -281,9 +291,7 @@ def _outpatient_category(floor_at_zero: bool = False) -> Column:
 
 
 def _inpatient_category() -> Column:
-    bill_type = digits_as_int(F.col("ub_type_of_bill_cd"))
-    by_range = F.coalesce(*(F.when(bill_type.between(*ends), name) for name, ends in BILL_TYPE_RANGES.items()))
-    facility = F.coalesce(F.when(bill_type % 10 != 0, by_range), F.lit("OTHER"))
+    facility = F.col("facility_class")
     return _category(
         "INPATIENT",
         facility,

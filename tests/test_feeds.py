@@ -15,6 +15,7 @@ from claimloom.schema import layouts
 from claimloom.schema.catalog import FEED_LINE_SCHEMA
 from claimloom.schema.layouts import ADJUSTMENTS, PHARMACY
 from claimloom.sources.feeds import find_feed_files, read_numbered_lines, release_folders
+from claimloom.sources.tables import SourceTables
 from tests.support.claim_set import render
 from tests.support.results import values
 
@@ -53,6 +54,16 @@ def test_layouts_describe_the_sample_tables(spark, sample_folder):
         assert stored.schema.simpleString() == layout.schema.simpleString()
 
 
+@pytest.mark.parametrize("layout", layouts.CLAIM_LAYOUTS, ids=lambda layout: layout.feed)
+def test_sample_lines_that_resend_a_stored_row_parse_to_that_row(spark, sample_folder, layout):
+    tables = SourceTables(spark, sample_folder("sf0.1"))
+    sent, stored = parse_lines(tables.feed_lines, layout), tables.raw(layout)
+    same_key, same_row = (
+        sent.select(*fields).intersect(stored.select(*fields)).count() for fields in (layout.record_key, layout.names)
+    )
+    assert same_row > same_key / 2
+
+
 def test_a_literal_line_is_cut_at_the_right_places(spark):
     line = "000000000000001010000000072019-03-0100000080.00-0000020.00Y"
     rows = parsed(spark, ADJUSTMENTS, line, line[:36], "", line + "?")
