@@ -62,12 +62,16 @@ class Files:
             stream.close()
 
     def create_text(self, location: str, text: str) -> None:
+        """Create a small UTF-8 file, as :meth:`create_file` does."""
+        self.create_file(location, text.encode())
+
+    def create_file(self, location: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         system, path = self._locate(location)
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):

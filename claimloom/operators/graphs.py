@@ -1,6 +1,7 @@
 """Graph algorithms on tables of edges.
 
-Every pass is written to the shared folder and read back, so a lost executor repeats at most one pass.
+Every pass is written to the shared folder and read back, so a lost executor repeats at most one pass. It is removed
+once the next one is written.
 """
 
 import math
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.frames import union_all
 from claimloom.functions.money import total
 from claimloom.operators.skew import BalancedJoin
-from claimloom.runtime import materialize
+from claimloom.runtime import Passes, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     # A link always points from a node to a lesser one.
     links = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root"))
+    passes = Passes()
     while True:
-        links = materialize(links.where("node <> root").distinct())
+        links = passes.materialize(links.where("node <> root").distinct())
         nodes, unsettled = _count_nodes(links)
         if not unsettled:
             return links
@@ -63,13 +65,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     )
     size, sinks = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(is_sink)).first()
     by_source, floor = BalancedJoin(["src"], edges, size), (1 - damping) / size
-    ranks, stranded = nodes.withColumn("score", F.lit(1 / size)), sinks / size
+    ranks, stranded, passes = nodes.withColumn("score", F.lit(1 / size)), sinks / size, Passes()
 
     # The total change starts below 2 and shrinks by the damping factor, so this many passes always suffice.
     for _ in range(1 + math.ceil(math.log(tolerance * floor / 2, damping))):
         rates = ranks.selectExpr("node AS src", "try_divide(score, out_weight) AS rate")
         flows = by_source.join(edges, rates, "dst").selectExpr("dst AS node", "rate * weight AS inflow")
-        ranks = materialize(
+        ranks = passes.materialize(
             union_all([flows, ranks])
             .groupBy("node")
             .agg(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import materialize
 
 ROWS_PER_BLOCK = 100_000
@@ -15,7 +16,7 @@ def number_runs(rows: DataFrame, run: Column, group: Sequence[str] = ()) -> Data
 
     The rows of a group that share a value of ``run``, such as a file split, must follow each other in one
     partition. Each run is numbered where it lies and shifted by the sizes of the runs before it, so no row
-    is shuffled. What is broadcast has one row per run.
+    is shuffled while the runs are few enough to broadcast.
     """
     labels = {"_group": F.struct(*group) if group else F.lit(0), "_run": run}
     placed = materialize(rows.withColumns({**labels, "_ordinal": F.monotonically_increasing_id()}))
@@ -26,7 +27,7 @@ def number_runs(rows: DataFrame, run: Column, group: Sequence[str] = ()) -> Data
         (F.sum("size").over(whole_group.orderBy("_run")) - F.col("last_ordinal")).alias("_shift"),
         F.sum("size").over(whole_group).alias("group_size"),
     )
-    shifted = placed.join(F.broadcast(shifts), list(labels))
+    shifted = BalancedJoin(list(labels), runs, runs.count(), weight="size").join(placed, shifts, "_ordinal")
     return shifted.withColumn("position", F.col("_ordinal") + F.col("_shift")).drop(*labels, "_ordinal", "_shift")
 
 

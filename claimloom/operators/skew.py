@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import merge_join
+from claimloom.runtime import materialize_for_good
+
 MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SLICE = 50_000
-MAX_SLICES = 50_000
-# Bounds the broadcast list of hot keys, at 12 bytes a key. Further keys are joined unsalted, with the same result.
-MAX_HOT_KEYS = 100_000
+# Hot keys are listed by hash cell, so the broadcast list has at most this many rows however many keys are hot.
+HOT_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -21,14 +24,16 @@ class BalancedJoin:
     and the rows do not move at all. Otherwise the join is salted: each key with too many rows is cut into
     slices, and its lookup rows are copied to every slice.
 
-    The rows per key are counted in ``tally``. They only steer where rows go, never what the join returns, so
-    a cheap stand-in for the joined rows will do, such as the raw table that they derive from.
+    The rows per key are counted in ``tally``, once for all joins; each of its rows counts ``weight`` times. They
+    only steer where rows go, never what the join returns, so a cheap stand-in for the joined rows will do, such
+    as the raw table that they derive from or a table of group sizes.
     """
 
     key: Sequence[str]
     tally: DataFrame
     lookup_rows: int | None = None
     rows_per_slice: int = ROWS_PER_SLICE
+    weight: str = "1"
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
         """Join on the key. ``spread_by`` deals a hot key's rows out, and must not change if a task is repeated."""
@@ -36,19 +41,27 @@ class BalancedJoin:
             raise ValueError(f"A balanced join cannot keep unmatched rows of the lookup: {how}.")
         if self.lookup_rows is not None and self.lookup_rows <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(lookup), list(self.key), how)
-        hot_keys, slices = self._hot_keys(), F.coalesce("_slices", F.lit(1))
-        dealt = self._salted(rows, hot_keys, F.pmod(F.hash(spread_by), slices))
-        copied = self._salted(lookup, hot_keys, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return dealt.join(copied, [*self.key, "_salt"], how).drop("_salt")
+        if self._hot_cells is None:
+            return merge_join(rows, lookup, self.key, how)
+        slices = F.coalesce("_slices", F.lit(1))
+        dealt = self._salted(rows, F.pmod(F.hash(spread_by), slices))
+        copied = self._salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return merge_join(dealt, copied, [*self.key, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self) -> DataFrame:
-        counts = self.tally.groupBy(F.xxhash64(*self.key).alias("_hot_key")).count()
-        hottest = counts.where(F.col("count") > self.rows_per_slice).orderBy(F.desc("count"), "_hot_key")
-        slices = F.least(F.ceil(F.col("count") / self.rows_per_slice), F.lit(MAX_SLICES)).cast("int")
-        return F.broadcast(hottest.limit(MAX_HOT_KEYS).select("_hot_key", slices.alias("_slices")))
+    @cached_property
+    def _hot_cells(self) -> DataFrame | None:
+        """The slices that the hottest key of each cell needs, for the cells that have a hot key."""
+        counts = self.tally.groupBy(F.xxhash64(*self.key).alias("hashed")).agg(F.expr(f"sum({self.weight}) AS size"))
+        cells = materialize_for_good(
+            counts.where(F.col("size") > self.rows_per_slice)
+            .groupBy(F.pmod("hashed", F.lit(HOT_CELLS)).alias("_cell"))
+            .agg(F.ceil(F.max("size") / self.rows_per_slice).cast("int").alias("_slices"))
+        )
+        return None if cells.isEmpty() else cells
 
-    def _salted(self, rows: DataFrame, hot_keys: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_hot_key", F.xxhash64(*self.key)).join(hot_keys, "_hot_key", "left")
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        in_cells = rows.withColumn("_cell", F.pmod(F.xxhash64(*self.key), F.lit(HOT_CELLS)))
+        marked = in_cells.join(F.broadcast(self._hot_cells), "_cell", "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
 

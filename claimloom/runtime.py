@@ -1,11 +1,14 @@
 """Sessions, shared scratch space and other services that jobs need from the cluster."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import Context, ContextVar, copy_context
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -24,7 +27,8 @@ SESSION_SETTINGS = {
 }
 MAX_METADATA_ROWS = 100_000
 
-_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+_scoped_folders: ContextVar[set[str]] = ContextVar("scoped_folders")
+_shipped_to: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,14 +55,14 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared folder. It lasts until its :func:`scratch_scope` or the application ends."""
     folder = Files(spark).make_scratch(f"{shared_folder(spark).rstrip('/')}/claimloom-{label}-{uuid.uuid4().hex}")
-    _scoped_folders.get([]).append(folder)
+    _scoped_folders.get(set()).add(folder)
     return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that a long run does not pile them up."""
-    made: list[str] = []
+    made: set[str] = set()
     token = _scoped_folders.set(made)
     try:
         yield
@@ -75,11 +79,51 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     ``spark`` if that is given, which takes a micro-batch out of the restricted session of its stream.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _write_and_open(rows, spark, scratch_folder(spark, "rows"))
+
+
+def materialize_for_good(rows: DataFrame) -> DataFrame:
+    """Materialize a small table so that it outlasts the current :func:`scratch_scope`."""
+    return Context().run(materialize, rows)
+
+
+def _write_and_open(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Passes:
+    """Scratch space for a chain of tables, each of which is needed only until the next one is written."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next table, then remove the one before it."""
+        spark = rows.sparkSession
+        previous, self._folder = self._folder, scratch_folder(spark, "pass")
+        stored = _write_and_open(rows, spark, self._folder)
+        if previous:
+            Files(spark).discard_scratch(previous)
+            _scoped_folders.get(set()).discard(previous)
+        return stored
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors that do not have it installed; once per application."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context.applicationId in _shipped_to or not package.is_dir():
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = f"{Context().run(scratch_folder, spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+    Files(spark).create_file(location, packed.getvalue())
+    context.addPyFile(location)
+    _shipped_to.add(context.applicationId)
+
+
 def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
     """Fetch a list that does not grow with the claims, such as release numbers, or fail if it is long."""
     fetched = rows.limit(limit + 1).collect()
