@@ -1,53 +1,66 @@
-"""Code maps that are maintained as CSV files."""
+"""Code maps that are maintained as CSV files, under whatever file and column names a site uses."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import StringType
 
 from claimloom.filesystem import Files
-from claimloom.functions.frames import union_all
+from claimloom.functions.frames import named, union_all
 from claimloom.schema.code_maps import CATEGORY_MAPS, CODE_MAP_SCHEMA, MAP_COLUMNS
 
+# The default null marker is the empty string, which would turn a quoted blank into null as well.
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "nullValue": "\0"}
 
-def read_map_file(spark: SparkSession, path: str, map_name: str, numbered: bool = True) -> DataFrame:
-    """The entries of one map from a CSV file whose header must name ``entry_id`` and the map's columns.
 
-    A file that is not ``numbered`` has no ``entry_id``, and its entries count in the order of its lines.
-    Codes stay text. An empty field is null and ``""`` is blank. Whole numbers may be written as ``7.00``.
+class MapFileError(ValueError):
+    """Files or columns of the code maps are absent."""
+
+
+@dataclass(frozen=True)
+class MapFile:
+    """The name of a map's file, and its headers for those of the map's columns that it calls otherwise."""
+
+    file: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
+def read_map_files(
+    spark: SparkSession,
+    folder: str,
+    required: Iterable[str] = CATEGORY_MAPS,
+    names: Mapping[str, MapFile] | None = None,
+) -> DataFrame:
+    """The entries of all maps that have a file in a folder, as one table. By default a file is ``<map>.csv``.
+
+    The maps that are ``required`` or in ``names`` must be there, and the error lists every absent file and column.
+    Columns may stand in any order, and others are ignored. Without an ``entry_id``, entries count in the order of
+    their lines. Codes stay text. An empty field is null and ``""`` is blank. Whole numbers may be written as ``7.00``.
     """
-    key, values = MAP_COLUMNS[map_name]
-    numbers = [name for name in values if isinstance(CODE_MAP_SCHEMA[name].dataType, IntegerType)]
-    columns = [f"{name} {'decimal(12,2)' if name in numbers else 'string'}" for name in (*key, *values)]
-    entries = spark.read.csv(
-        path,
-        schema=", ".join(["entry_id bigint", *columns] if numbered else columns),
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=True,
-        escape='"',
-        # The default null marker is the empty string, which would turn a quoted blank into null as well.
-        nullValue="\0",
-    )
-    if not numbered:
-        entries = entries.withColumn("entry_id", F.monotonically_increasing_id() + 1)
-    return entries.withColumn("map_name", F.lit(map_name)).to(CODE_MAP_SCHEMA)
-
-
-def read_map_files(spark: SparkSession, folder: str, map_names: Iterable[str] = CATEGORY_MAPS) -> DataFrame:
-    """The entries of the numbered files ``<map_name>.csv`` in a folder, as one table."""
-    return union_all(read_map_file(spark, f"{folder}/{name}.csv", name) for name in map_names)
-
-
-def read_map_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of whichever maps have a file in a folder; each header tells whether its file is numbered."""
-    paths = {name: f"{folder}/{name}.csv" for name in MAP_COLUMNS}
-    present = {name: path for name, path in paths.items() if Files(spark).exists(path)}
-    if not present:
-        raise FileNotFoundError(f"{folder} holds no map files.")
-    return union_all(
-        read_map_file(spark, path, name, numbered="entry_id" in spark.read.csv(path, header=True).columns)
-        for name, path in present.items()
-    )
+    names, maps, faults = names or {}, [], []
+    faults += [f"there is no map {name}" for name in names if name not in MAP_COLUMNS]
+    for map_name, (key, values) in MAP_COLUMNS.items():
+        source = names.get(map_name, MapFile(f"{map_name}.csv"))
+        if not Files(spark).exists(path := f"{folder}/{source.file}"):
+            faults += [f"the file {source.file} is absent"] if map_name in {*required, *names} else []
+            continue
+        rows = spark.read.options(mode="FAILFAST", **_CSV_OPTIONS).csv(path)
+        numbered = ["entry_id"] if "entry_id" in {*source.columns, *rows.columns} else []
+        headers = {name: source.columns.get(name, name) for name in [*numbered, *key, *values]}
+        if absent := [header for header in headers.values() if header not in rows.columns]:
+            faults += [f"{source.file} lacks the column {header}" for header in absent]
+        else:
+            maps.append(_entries(rows, map_name, headers))
+    if faults or not maps:
+        raise MapFileError(f"Cannot read the code maps in {folder}: {'; '.join(faults) or 'it holds none'}.")
+    return union_all(maps)
+
+
+def _entries(rows: DataFrame, map_name: str, headers: Mapping[str, str]) -> DataFrame:
+    columns = {"entry_id": F.monotonically_increasing_id() + 1, "map_name": F.lit(map_name)}
+    for name, header in headers.items():
+        text, data_type = F.col(f"`{header.replace('`', '``')}`"), CODE_MAP_SCHEMA[name].dataType
+        columns[name] = text if isinstance(data_type, StringType) else text.cast("decimal(21,2)").cast(data_type)
+    return rows.select(*named(columns)).to(CODE_MAP_SCHEMA)

@@ -46,6 +46,21 @@ def render(layout: Layout, record: Mapping[str, object]) -> str:
     return "".join(text.ljust(field.width) for text, field in zip(texts, layout.fields, strict=True))
 
 
+def write_map_files(folder: Path) -> str:
+    """Write four category maps that know only emergency care."""
+    levels, emergency = "category1,category2,category3", "OUTPATIENT,EMERGENCY,EMERGENCY_OP"
+    texts = {
+        "procedure": "code,category2",
+        "hcpcs": "code,category3",
+        "revenue": f"code,{levels},category2_rank,category3_rank\n0450,{emergency},1,1",
+        "report": f"{levels},report_category,visit\n{emergency},ED,1",
+    }
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_text(f"{text}\n")
+    return str(folder)
+
+
 class ClaimSet:
     """The rows of all source tables. Dates may be given as ISO text and amounts as any number."""
 

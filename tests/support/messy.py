@@ -7,7 +7,6 @@ from decimal import Decimal
 from claimloom.operators.cohorts import CONDITIONS, PREGNANCY_GROUPS
 from claimloom.schema import layouts
 from claimloom.schema.layouts import CLAIM_KEY, Field, Layout
-from claimloom.sources.standard_maps import REPORT_CATEGORIES
 from tests.support.claim_set import ClaimSet, render
 
 LOADED_RELEASES = (1, 2, 3, 5, 6)
@@ -17,6 +16,17 @@ _PATIENTS = [f"P{number:02d}" for number in range(24)]
 _BUSY_PATIENT = _PATIENTS[0]
 _DIAGNOSES = ["", "a1", *(f"A{number}" for number in range(16))]
 _AMOUNTS = [None, "0.00", "-5.25", "12.50", "12.50", "80.00", "310.99", "9999.99", "99999.99"]
+# A report map made up for the tests; it leaves many categories out on purpose.
+_REPORT_ENTRIES = [
+    ("OUTPATIENT/EMERGENCY/EMERGENCY_OP", "ED", 1),
+    ("OUTPATIENT/LABORATORY/LABORATORY_OP", "TESTS", 0),
+    ("OUTPATIENT/OUTPATIENT/OUTPATIENT_OP", "OUTPATIENT", 1),
+    ("INPATIENT/INPATIENT/INPATIENT_IP", "STAYS", 1),
+    ("NIPS/OUTPATIENT_VISIT/OFFICE_VISIT", "OUTPATIENT", 1),
+    ("NIPS/OUTPATIENT_VISIT/OTHER_OUTPATIENT_VISIT", "OUTPATIENT", 1),
+    ("NIPS/OUTPATIENT_VISIT/TELEPHONE_VISIT", "OUTPATIENT", 0),
+    ("NIPS/OTHER/OTHER_PROF", None, None),
+]
 _CHOICES = {
     "rejection_status_cd": ["N"] * 10 + ["Y", ""],
     "record_id_cd": ["I", "I", "O", "O", "O", "N", "N", "N", ""],
@@ -123,8 +133,8 @@ class _Generator:
         add("revenue", "0250")
         for code, name in [("X1", "OUTPATIENT_OP"), ("X2", "DME_OP"), ("X2", "AMBULANCE_OP"), ("X3", "UNKNOWN_SET")]:
             add("hcpcs", code, category3=name)
-        for *levels, report_category, visit in REPORT_CATEGORIES:
-            self.claims.report_entry("/".join(levels), report_category, visit)
+        for entry in _REPORT_ENTRIES:
+            self.claims.report_entry(*entry)
         self.claims.report_entry("OUTPATIENT/EMERGENCY/EMERGENCY_OP", "SHADOWED", None)
         for code in _DIAGNOSES * 2:
             group, chronic = self.pick(None, *"GHIJKLMNOP"), self.pick(None, 0, 1, 1)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,13 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in picked] if len(columns) == 1 else picked
 
 
+def plain(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Several columns, or all, in the order of :func:`values`, with dates as text and amounts as floats."""
+    simpler = {date: date.isoformat, Decimal: float}
+    picked = values(rows, *(columns or rows.columns))
+    return [tuple(simpler[type(one)](one) if type(one) in simpler else one for one in row) for row in picked]
+
+
 def keyed(rows: DataFrame, *key: str) -> dict[object, Row]:
     """The rows by a key, which must be unique."""
     collected = rows.collect()
