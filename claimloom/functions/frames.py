@@ -43,8 +43,10 @@ def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column, ho
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out over all cores before a step that multiplies them; Spark sizes tasks only by their input."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    """Deal rows out widely before a step that multiplies them; Spark sizes tasks only by their input."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, key)
 
 
 def group_for_writing(rows: DataFrame, *partition_columns: str) -> DataFrame:

@@ -39,14 +39,17 @@ def first_copies(rows: DataFrame, layout: Layout, values: Collection[str] | None
     return first_rows(rows.selectExpr(*key, *compared, "release_num"), key, order)
 
 
-def new_records(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def new_records(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], incoming_rows: int | None = None
+) -> DataFrame:
     """The first incoming row of each key that is not stored yet; null keys are equal.
 
-    The stored keys take part as rows without a record, which sort first. One shuffle thus drops both the
-    repeats within ``incoming`` and the resends of stored rows. The ``order`` columns must not be null.
+    The stored keys are filtered where they lie, and only those that may be among the incoming ones go on. They
+    take part as rows without a record, which sort first. One shuffle thus drops both the repeats within
+    ``incoming`` and the resends of stored rows. The ``order`` columns must not be null.
     """
     record = f"struct({', '.join(name for name in incoming.columns if name not in key)}) AS _record"
-    known = possible_matches(stored.selectExpr(*key), incoming, key)
+    known = possible_matches(stored.selectExpr(*key), incoming, key, incoming_rows)
     contenders = union_all([incoming.selectExpr(*key, record), known])
     winners = first_rows(contenders, key, [f"_record.{name} NULLS FIRST" for name in order])
     return winners.where("_record IS NOT NULL").selectExpr(*key, "_record.*").selectExpr(*incoming.columns)

@@ -14,6 +14,9 @@ MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SLICE = 50_000
 # Hot keys are listed by hash cell, so the broadcast list has at most this many rows however many keys are hot.
 HOT_CELLS = 1 << 20
+WORDS_PER_BLOCK, KEYS_PER_BLOCK = 8, 32
+# Bounds a broadcast filter at 512 MiB of bits, which 270 million keys reach. With 700 million, 1 row in 10 passes.
+MAX_FILTER_BLOCKS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -24,24 +27,29 @@ class BalancedJoin:
     and the rows do not move at all. Otherwise the join is salted: each key with too many rows is cut into
     slices, and its lookup rows are copied to every slice.
 
-    The rows per key are counted in ``tally``, once for all joins; each of its rows counts ``weight`` times. They
-    only steer where rows go, never what the join returns, so a cheap stand-in for the joined rows will do, such
-    as the raw table that they derive from or a table of group sizes.
+    The rows per key are counted in ``tally``, once for all joins, or read from its column ``weight`` if it has one
+    row per key. They only steer where rows go, never what the join returns, so a cheap stand-in for the joined rows
+    will do, such as the raw table that they derive from. A key that cannot be hot needs no tally.
     """
 
     key: Sequence[str]
-    tally: DataFrame
+    tally: DataFrame | None
     lookup_rows: int | None = None
     rows_per_slice: int = ROWS_PER_SLICE
-    weight: str = "1"
+    weight: str | None = None
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
-        """Join on the key. ``spread_by`` deals a hot key's rows out, and must not change if a task is repeated."""
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner", size: int | None = None
+    ) -> DataFrame:
+        """Join on the key. ``spread_by`` deals a hot key's rows out, and must not change if a task is repeated.
+
+        ``size`` is a counted bound on this lookup, if it is known to be below ``lookup_rows``.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A balanced join cannot keep unmatched rows of the lookup: {how}.")
-        if self.lookup_rows is not None and self.lookup_rows <= MAX_BROADCAST_ROWS:
+        if any(bound is not None and bound <= MAX_BROADCAST_ROWS for bound in (self.lookup_rows, size)):
             return rows.join(F.broadcast(lookup), list(self.key), how)
-        if self._hot_cells is None:
+        if self.tally is None or self._hot_cells is None:
             return merge_join(rows, lookup, self.key, how)
         slices = F.coalesce("_slices", F.lit(1))
         dealt = self._salted(rows, F.pmod(F.hash(spread_by), slices))
@@ -51,13 +59,13 @@ class BalancedJoin:
     @cached_property
     def _hot_cells(self) -> DataFrame | None:
         """The slices that the hottest key of each cell needs, for the cells that have a hot key."""
-        counts = self.tally.groupBy(F.xxhash64(*self.key).alias("hashed")).agg(F.expr(f"sum({self.weight}) AS size"))
-        cells = materialize_for_good(
-            counts.where(F.col("size") > self.rows_per_slice)
-            .groupBy(F.pmod("hashed", F.lit(HOT_CELLS)).alias("_cell"))
-            .agg(F.ceil(F.max("size") / self.rows_per_slice).cast("int").alias("_slices"))
-        )
-        return None if cells.isEmpty() else cells
+        keyed = self.tally.withColumn("_hashed", F.xxhash64(*self.key))
+        if self.weight:
+            hot = keyed.selectExpr("_hashed", f"{self.weight} AS count").where(F.col("count") > self.rows_per_slice)
+        else:
+            hot = materialize_for_good(keyed.groupBy("_hashed").count().where(F.col("count") > self.rows_per_slice))
+        slices = F.ceil(F.max("count") / self.rows_per_slice).cast("int").alias("_slices")
+        return None if hot.isEmpty() else hot.groupBy(F.pmod("_hashed", F.lit(HOT_CELLS)).alias("_cell")).agg(slices)
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         in_cells = rows.withColumn("_cell", F.pmod(F.xxhash64(*self.key), F.lit(HOT_CELLS)))
@@ -66,14 +74,18 @@ class BalancedJoin:
 
 
 def possible_matches(
-    rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int | None = None
 ) -> DataFrame:
-    """All rows whose key is in ``wanted``, and some others, found without shuffling ``rows``; null keys are equal.
+    """All rows whose key is in ``wanted``, and a few others, found without shuffling ``rows``; null keys are equal.
 
-    The wanted keys are hashed into a bitmap of so many 64-bit ``words``, so what is broadcast has a fixed size.
-    Up to a few million keys it lets few other rows through. Beyond that it fills up and just stops helping.
+    The wanted keys are broadcast as a split-block Bloom filter: a key sets one bit in each word of one block. The
+    filter is sized by ``wanted_rows``, which are counted if need be, so that about one other row in 1,000 passes.
     """
-    hashed = f"xxhash64({', '.join(key)})"
-    word, bit = f"pmod({hashed} >> 6, {words})", f"int({hashed} & 63)"
-    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")
+    wanted_rows = wanted.count() if wanted_rows is None else wanted_rows
+    blocks, columns = min(wanted_rows // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS), ", ".join(key)
+    hashes = [f"pmod(xxhash64({columns}), {blocks}) AS _block", f"xxhash64(1, {columns}) AS _bits"]
+    bits = {f"_word{word}": f"(1L << int(_bits >> {6 * word} & 63))" for word in range(WORDS_PER_BLOCK)}
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    bloom = wanted.selectExpr(*hashes).groupBy(F.col("_block").alias("_filled_block")).agg(*words)
+    passes = " AND ".join(["_block = _filled_block", *(f"({word} & {bit}) <> 0" for word, bit in bits.items())])
+    return rows.selectExpr("*", *hashes).join(F.broadcast(bloom), F.expr(passes), "left_semi").drop("_block", "_bits")

@@ -48,13 +48,18 @@ def test_a_balanced_join_refuses_to_keep_unmatched_lookup_rows(rows):
         BalancedJoin(["key"], rows).join(rows, rows, "id", "full")
 
 
-@pytest.mark.parametrize(("words", "most"), [(10_000, 310), (1, 3000)], ids=["roomy", "full"])
-def test_a_bitmap_of_keys_never_loses_a_match(rows, words, most):
-    found = values(possible_matches(rows, rows.where("id % 10 = 0"), ["id", "key"], words), "id")
+@pytest.mark.parametrize(("sized_for", "most"), [(None, 310), (1, 3000)], ids=["roomy", "full"])
+def test_a_filter_of_keys_never_loses_a_match(rows, sized_for, most):
+    found = values(possible_matches(rows, rows.where("id % 10 = 0"), ["id", "key"], sized_for), "id")
     assert set(range(0, 3000, 10)) <= set(found)
     assert len(set(found)) == len(found) <= most
 
 
+@pytest.mark.parametrize("keys", [1000, 1_000_000])
+def test_the_filter_grows_with_its_keys(spark, keys):
+    assert possible_matches(spark.range(-100_000, 0), spark.range(keys), ["id"]).count() < 300
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_positions_equal_those_of_one_window(many_tasks, rows, group):
     order, whole = [F.desc("amount"), "id"], Window.partitionBy(*group)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from claimloom.filesystem import Files
-from claimloom.runtime import collect_metadata, materialize, run_concurrently, scratch_scope, shared_folder
+from claimloom.runtime import Passes, collect_metadata, materialize, run_concurrently, scratch_scope, shared_folder
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark, tmp_path):
@@ -20,6 +20,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark,
     assert kept.count() == 3
 
 
+def test_each_pass_removes_the_one_before(spark):
+    passes, files = Passes(), Files(spark)
+    with scratch_scope(spark):
+        first = passes.materialize(spark.range(3))
+        second = passes.materialize(first.where("id > 0"))
+        assert second.count() == 2 and not any(map(files.exists, first.inputFiles()))
+    assert not any(map(files.exists, second.inputFiles()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
