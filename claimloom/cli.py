@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.jobs import categorize, facts, load, monthly, profile, prune, review, stage, unpack
+from claimloom.jobs import categorize, facts, load, monthly, profile, prune, reload, research, review, stage, unpack
 from claimloom.jobs.notes import LOADED_RELEASES, MONTHLY_PROGRESS, STAGED_RELEASES
 from claimloom.plans.index import all_queries
 from claimloom.reports.feeds import release_manifest
@@ -20,35 +20,48 @@ from claimloom.schema.layouts import EXPECTED_FEEDS, LAYOUTS
 from claimloom.schema.releases import Release
 from claimloom.sources.archives import DEFAULT_MEMBERS
 from claimloom.sources.feeds import find_feed_files, read_lines, release_folders
-from claimloom.sources.map_files import read_map_folder
-from claimloom.sources.standard_maps import with_standard_maps
+from claimloom.sources.map_files import MapFile, read_map_files
+from claimloom.sources.staged import StageTables
 from claimloom.sources.tables import SourceTables, WarehouseTables, open_tables
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming.landing import STREAM_RESULTS, start_stream
-from claimloom.views import ClaimViews, PublishedViews, StagedViews
+from claimloom.views import ClaimViews, PublishedViews, StagedViews, open_views
 
 PASSWORD_VARIABLE = "CLAIMLOOM_ARCHIVE_PASSWORD"
+SECRET_VARIABLE = "CLAIMLOOM_EXTRACT_SECRET"
 _FEEDS = {layout.feed: layout for layout in LAYOUTS}
 
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 # Every argument that some command takes.
 _ARGUMENTS = {
     "inbox": {"help": "folder with a subfolder per release that holds its archive"},
     "delivery": {"help": "folder with a subfolder per release that holds its feed files"},
     "sources": {"help": "folder of source tables as <name>.parquet, or a warehouse"},
     "warehouse": {"help": "folder of the warehouse"},
+    "folder": {"help": "folder that holds the corrected feed files of the release"},
+    "map_files": {"help": "folder of the revised map files"},
+    "extract": {"help": "folder of the extract"},
     "landing": {"help": "folder with a subfolder per table in which Parquet files arrive"},
     "release": {"type": int, "help": "release number"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAM_RESULTS)},
     "statement": {"help": "a query that names tables as {table} and parameters as :name"},
     "--suffix": {"default": ".zip", "help": "how the name of a release's archive ends"},
-    "--members": {"type": Path, "help": "JSON file that maps member names to feeds; by default <feed>.out"},
+    "--members": {"type": _json_file, "help": "JSON file that maps member names to feeds; by default <feed>.out"},
     "--min-feeds": {"type": int, "default": len(EXPECTED_FEEDS), "help": "fail if a release has fewer feeds"},
     "--releases": {"type": int, "nargs": "+", "help": "the releases to take; by default all"},
     "--as-of": {"type": int, "metavar": "RELEASE", "help": "the release to report for; by default the newest"},
     "--date": {"type": datetime.date.fromisoformat, "help": "that release's date, in place of the calendar's"},
     "--review": {"help": "new folder to which faulty lines are written"},
     "--map-files": {"help": "folder of <map>.csv files to use in place of the code_maps table"},
+    "--map-names": {"type": _json_file, "help": 'JSON file with each map\'s "file" and the headers of its "columns"'},
+    "--feed-names": {"type": _json_file, "help": "JSON file that maps file names to feeds"},
+    "--min-group": {"type": int, "default": research.MIN_GROUP_SIZE, "help": "mask the traits of fewer patients"},
+    "--vacuum": {"action": "store_true", "help": "at the end, remove the folders that this run wrote and replaced"},
     "--feed": {"choices": list(_FEEDS), "help": "roll back only this feed, and keep the audit entries"},
     "--rebuild": {"action": "store_true", "help": "also stage afresh the releases that are already staged"},
     "--restart": {"action": "store_true", "help": "repeat the steps that an earlier run finished"},
@@ -77,12 +90,13 @@ def _as_of(tables: SourceTables, args: Namespace) -> Release:
 
 
 def _map_entries(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    return with_standard_maps(read_map_folder(spark, args.map_files)) if args.map_files else None
+    names = {name: MapFile(**entry) for name, entry in (args.map_names or {}).items()}
+    return read_map_files(spark, args.map_files, names=names) if args.map_files else None
 
 
 def _unpack(spark: SparkSession, args: Namespace) -> None:
     """Unpack each release's archive into feed files. The password is read from CLAIMLOOM_ARCHIVE_PASSWORD."""
-    members = json.loads(args.members.read_text()) if args.members else DEFAULT_MEMBERS
+    members = args.members or DEFAULT_MEMBERS
     folders, password = release_folders(spark, args.inbox, args.releases), os.environ.get(PASSWORD_VARIABLE, "")
     releases = unpack.unpack_releases(spark, folders, args.delivery, args.suffix, password, members)
     for release in releases:
@@ -91,9 +105,10 @@ def _unpack(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"Releases {short} have fewer than {args.min_feeds} feeds.")
 
 
-def _check(spark: SparkSession, args: Namespace) -> None:
+def _validate(spark: SparkSession, args: Namespace) -> None:
     """Tell whether each delivered release is whole, and set its faulty lines aside."""
-    lines = read_lines(spark, find_feed_files(spark, release_folders(spark, args.delivery, args.releases)))
+    folders = release_folders(spark, args.delivery, args.releases)
+    lines = read_lines(spark, find_feed_files(spark, folders, args.feed_names))
     _report(release_manifest(lines, open_tables(spark, args.sources).calendar).orderBy("release_num"), args)
     if args.review:
         print(f"{review.set_aside_faulty_lines(lines, args.review).count()} faulty lines are in {args.review}.")
@@ -107,7 +122,8 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load feed files into the raw tables."""
-    audit = load.load_releases(Warehouse(spark, args.warehouse), release_folders(spark, args.delivery, args.releases))
+    folders = release_folders(spark, args.delivery, args.releases)
+    audit = load.load_releases(Warehouse(spark, args.warehouse), folders, feed_names=args.feed_names)
     _report(audit.orderBy("release_num", "table_name"), args)
 
 
@@ -116,6 +132,12 @@ def _rollback(spark: SparkSession, args: Namespace) -> None:
     load.roll_back_release(Warehouse(spark, args.warehouse), args.release, _FEEDS.get(args.feed))
 
 
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Replace a faulty release by its corrected files, restage, and report the claims and fills that changed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _report(reload.reload_releases(warehouse, {args.release: args.folder}, args.feed_names), args)
+
+
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Promote loaded releases to the stage tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -129,6 +151,12 @@ def _categorize(spark: SparkSession, args: Namespace) -> None:
     categorize.categorize_new_releases(Warehouse(spark, args.warehouse), args.floor_at_zero)
 
 
+def _revise(spark: SparkSession, args: Namespace) -> None:
+    """Recategorize the staged claims by revised map files, and report those that moved."""
+    warehouse, entries = Warehouse(spark, args.warehouse), _map_entries(spark, args)
+    _report(categorize.apply_map_revision(StagedViews(warehouse), warehouse, entries), args)
+
+
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Store a release's cohorts and risk tiers, archive the patient snapshot and rebuild it."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -146,10 +174,31 @@ def _facts(spark: SparkSession, args: Namespace) -> None:
     facts.rebuild_facts(PublishedViews(warehouse), warehouse)
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Set the newborn flags that a run after every release would have set."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _report(facts.backfill_newborn_flags(StagedViews(warehouse), warehouse), args)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Replace the research extract. The secret of its pseudonyms is read from CLAIMLOOM_EXTRACT_SECRET."""
+    if not (secret := os.environ.get(SECRET_VARIABLE)):
+        raise SystemExit(f"Set {SECRET_VARIABLE}.")
+    research.export_extract(open_views(spark, args.sources), secret, args.extract, args.min_group)
+
+
+def _fold(spark: SparkSession, args: Namespace) -> None:
+    """Write the voids and corrections that are kept apart into the stored stage tables."""
+    StageTables(Warehouse(spark, args.warehouse)).fold_amendments()
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Do the whole monthly run, from import to facts, resuming where an earlier attempt stopped."""
-    sources, entries = open_tables(spark, args.sources), _map_entries(spark, args)
-    monthly.run_releases(sources, args.delivery, args.releases, args.warehouse, restart=args.restart, code_maps=entries)
+    sources = open_tables(spark, args.sources)
+    options = {"restart": args.restart, "code_maps": _map_entries(spark, args), "feed_names": args.feed_names}
+    warehouse = monthly.run_releases(sources, args.delivery, args.releases, args.warehouse, **options)
+    if args.vacuum:
+        print(f"Removed {len(warehouse.vacuum())} folders.")
 
 
 def _prune(spark: SparkSession, args: Namespace) -> None:
@@ -173,7 +222,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL on the tables of a warehouse."""
-    _report(Warehouse(spark, args.warehouse).sql(args.statement, **args.parameters), args)
+    warehouse = Warehouse(spark, args.warehouse)
+    _report(warehouse.sql(args.statement, StageTables(warehouse).read_table, **args.parameters), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -188,15 +238,20 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 # The arguments of each command, which is named after its function and described by its docstring.
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     _unpack: "inbox delivery --suffix --members --min-feeds --releases",
-    _check: "sources delivery --releases --review --output --rows",
-    _run: "sources delivery warehouse --releases --map-files --restart",
-    _import: "sources warehouse --map-files",
-    _load: "delivery warehouse --releases --output --rows",
+    _validate: "sources delivery --releases --feed-names --review --output --rows",
+    _run: "sources delivery warehouse --releases --feed-names --map-files --map-names --restart --vacuum",
+    _import: "sources warehouse --map-files --map-names",
+    _load: "delivery warehouse --releases --feed-names --output --rows",
     _stage: "warehouse --releases --rebuild --output --rows",
     _categorize: "warehouse --floor-at-zero",
     _profile: "warehouse --as-of --date --high-wins --history",
     _facts: "warehouse",
     _rollback: "warehouse release --feed",
+    _reload: "warehouse release folder --feed-names --output --rows",
+    _revise: "warehouse map_files --map-names --output --rows",
+    _backfill: "warehouse --output --rows",
+    _export: "sources extract --min-group",
+    _fold: "warehouse",
     _prune: "warehouse --output --rows",
     _status: "warehouse",
     _query: "query sources --output --rows",

@@ -77,6 +77,20 @@ class Files:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(location)
 
+    def starts_with(self, location: str, prefix: bytes) -> bool:
+        """Whether a file begins with these bytes."""
+        system, path = self._locate(location)
+        stream = system.open(path)
+        try:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has made in this run, with all that it holds."""
+        system, path = self._locate(folder)
+        system.delete(path, True)
+
     def make_scratch(self, folder: str) -> str:
         """Make a folder that must not exist yet and that goes when the application ends; return its URI."""
         system, path = self._locate(self.qualify(folder))

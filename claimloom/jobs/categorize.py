@@ -1,14 +1,24 @@
-"""Writing categories and use counts onto the staged claims that have none yet."""
+"""Writing categories and use counts onto the staged claims, for the first time or by revised code maps."""
 
 from collections.abc import Collection
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from claimloom.jobs.notes import UNCATEGORIZED_RELEASES
-from claimloom.operators.categories import categorize_pending, is_pending
-from claimloom.runtime import distinct_values
-from claimloom.schema.catalog import STAGED_CLAIMS
+from claimloom.operators.categories import CATEGORY_TYPES, categorize, categorize_pending, is_pending, recategorized
+from claimloom.runtime import distinct_values, materialize
+from claimloom.schema.catalog import CODE_MAPS, STAGED_CLAIMS
+from claimloom.schema.code_maps import CATEGORY_MAPS
+from claimloom.schema.layouts import MAIN_CLAIMS
+from claimloom.sources.staged import StageTables
+from claimloom.sources.tables import WarehouseTables
 from claimloom.sources.warehouse import Warehouse
 from claimloom.views import ClaimViews, StagedViews
 
+# What the code maps decide about a claim.
+MAPPED_COLUMNS = ["category2", "category3", "report_category", "visit"]
+
 
 def categorize_staged_claims(
     views: ClaimViews, warehouse: Warehouse, releases: Collection[int] | None = None, floor_at_zero: bool = False
@@ -28,10 +38,32 @@ def categorize_staged_claims(
 def categorize_new_releases(warehouse: Warehouse, floor_at_zero: bool = False) -> None:
     """Categorize the releases that were staged since this last ran, reading only their partitions.
 
-    A claim's staged details never grow, so what was left pending in an earlier release would stay so.
+    A claim's staged details never grow, so what was left pending in an earlier release would stay so. A release
+    that was staged again may have other details, so all its claims are categorized afresh.
     """
     releases = warehouse.note(UNCATEGORIZED_RELEASES, [])
     if releases:
+        views, stored = StagedViews(warehouse, only=releases), warehouse.read(STAGED_CLAIMS, releases)
+        categorized = recategorized(stored, views.services, views.tables.code_maps, floor_at_zero)
         with warehouse.publishing():
-            categorize_staged_claims(StagedViews(warehouse, only=releases), warehouse, releases, floor_at_zero)
+            warehouse.replace_releases(STAGED_CLAIMS, categorized, releases)
             warehouse.set_note(UNCATEGORIZED_RELEASES, [])
+
+
+def apply_map_revision(views: ClaimViews, warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """Store revised category maps, recategorize the staged claims by them, and return those that moved.
+
+    ``entries`` holds all four maps, as :func:`.read_map_files` reads them, and ``views`` supplies the details. A claim
+    comes with the ``old_`` and ``new_`` values of its :data:`MAPPED_COLUMNS`. Nothing else about it changes, and only
+    releases with such a claim are rewritten, so applying a revision again does nothing.
+    """
+    staged, is_revised = StageTables(warehouse), F.col("map_name").isin(*CATEGORY_MAPS)
+    with warehouse.publishing():
+        warehouse.replace(CODE_MAPS, views.tables.code_maps.entries.where(~is_revised).union(entries.where(is_revised)))
+        claims = staged.read(MAIN_CLAIMS).where(~is_pending()).withColumn("old", F.struct(*MAPPED_COLUMNS))
+        revised = categorize(claims.drop(*CATEGORY_TYPES), views.services, WarehouseTables(warehouse).code_maps)
+        described = ["pk", "release_num", "recipient_id", "category1", "adjusted_price_amt", "old", *MAPPED_COLUMNS]
+        moved = materialize(revised.where(F.col("old") != F.struct(*MAPPED_COLUMNS)).select(*described))
+        staged.update_claims(moved.select("pk", "release_num", *MAPPED_COLUMNS))
+    sides = [side for name in MAPPED_COLUMNS for side in (f"old.{name} AS old_{name}", f"{name} AS new_{name}")]
+    return moved.selectExpr("pk", "recipient_id", "category1", *sides, "adjusted_price_amt")

@@ -1,31 +1,51 @@
-"""Rebuilding the fact table."""
+"""Flagging newborn care on the staged claims, and rebuilding the fact table."""
 
 from pyspark.sql import DataFrame
 
 from claimloom.operators.categories import categorize_pending
-from claimloom.runtime import distinct_values, scratch_scope
+from claimloom.operators.newborns import flags_of_monthly_runs
+from claimloom.runtime import distinct_values, materialize, scratch_scope
 from claimloom.schema.catalog import FACTS, STAGED_CLAIMS
+from claimloom.schema.code_maps import PRIMARY_RULES
+from claimloom.schema.layouts import ADJUSTMENTS, DIAGNOSIS, MAIN_CLAIMS
+from claimloom.sources.staged import StageTables
 from claimloom.sources.warehouse import Warehouse
 from claimloom.views import ClaimViews
 
+_FLAG_UPDATE = ["pk", "release_num", "1 AS prematurity_flag"]
+
 
 def rebuild_facts(views: ClaimViews, warehouse: Warehouse) -> DataFrame:
     """Flag newborn care on the staged claims, replace the fact table in full, and return it as stored.
 
     The flag is stored and never cleared, so a claim stays out of the facts even if its patient later leaves
-    the prematurity cohort. Only releases with newly flagged claims are rewritten. A warehouse without
-    staged claims gets those of ``views``.
+    the prematurity cohort. Only releases with newly flagged claims are rewritten, and all claims meet all
+    patients only once, for the facts. A warehouse without staged claims gets those of ``views``.
     """
-    timelines = views.timelines
+    timelines, staged = views.timelines, StageTables(warehouse)
     with warehouse.publishing(), scratch_scope(warehouse.spark):
         timelines = timelines.materialized()
         if warehouse.has(STAGED_CLAIMS):
-            unflagged = warehouse.read(STAGED_CLAIMS).where("prematurity_flag = 0")
-            newly_flagged = timelines.flag_newborn_care(unflagged).where("prematurity_flag = 1")
-            releases = distinct_values(newly_flagged, "release_num")
-            claims = timelines.flag_newborn_care(warehouse.read(STAGED_CLAIMS, releases))
-            warehouse.replace_releases(STAGED_CLAIMS, claims, releases)
+            newly_flagged = timelines.newborn_care(warehouse.read(STAGED_CLAIMS).where("prematurity_flag = 0"))
+            staged.update_claims(materialize(newly_flagged.selectExpr(*_FLAG_UPDATE)))
         else:
             claims = categorize_pending(views.claims, views.services, views.tables.code_maps)
             warehouse.replace(STAGED_CLAIMS, timelines.flag_newborn_care(claims))
-        return warehouse.replace(FACTS, timelines.facts(warehouse.read(STAGED_CLAIMS), views.fills))
+        return warehouse.replace(FACTS, timelines.facts(staged.read(MAIN_CLAIMS), views.fills))
+
+
+def backfill_newborn_flags(views: ClaimViews, warehouse: Warehouse) -> DataFrame:
+    """Set the flags that a run after every release would have set, and return the claims that those flag.
+
+    A warehouse that was built from many releases at once has flagged only the patients who are premature in the end.
+    No stored flag is cleared. A warehouse without staged claims gets those of ``views``.
+    """
+    runs = distinct_values(views.tables.raw(MAIN_CLAIMS), "release_num")
+    tables = views.tables.up_to(runs[-1]) if runs else views.tables
+    raw, rules = map(tables.raw, (MAIN_CLAIMS, ADJUSTMENTS, DIAGNOSIS)), tables.code_maps.rules(PRIMARY_RULES)
+    flagged = materialize(flags_of_monthly_runs(*raw, tables.roster, rules, runs, views.criteria))
+    with warehouse.publishing():
+        if not warehouse.has(STAGED_CLAIMS):
+            warehouse.replace(STAGED_CLAIMS, views.claims)
+        StageTables(warehouse).update_claims(flagged.selectExpr(*_FLAG_UPDATE))
+    return flagged

@@ -2,64 +2,64 @@
 
 import datetime
 import logging
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.dates import day_or_today
+from claimloom.functions.dates import calendar_month, day_or_today, in_calendar_months
 from claimloom.functions.frames import constant_rows, union_all
 from claimloom.functions.money import total
 from claimloom.jobs.notes import CHANGED_RELEASES, HIGHEST_NUMBER, LOADED_RELEASES, MONTHLY_PROGRESS
-from claimloom.operators.intake import first_deliveries, highest_number, number_records, parse_lines
-from claimloom.runtime import run_concurrently, scratch_scope
+from claimloom.operators.intake import DELIVERY_ORDER, highest_number, number_records, parse_lines, renumber_records
+from claimloom.operators.records import first_rows, new_records
+from claimloom.runtime import collect_metadata, materialize, run_concurrently, scratch_scope
 from claimloom.schema.catalog import LOAD_AUDIT, raw_table
 from claimloom.schema.layouts import CLAIM_LAYOUTS, LAYOUTS, Layout
-from claimloom.sources.feeds import find_feed_files, read_lines
+from claimloom.sources.feeds import FeedFile, find_feed_files, read_lines
 from claimloom.sources.tables import SourceTables
 from claimloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+class Delivery(NamedTuple):
+    """The parsed lines of one feed, how many each release has, and the months in which they were adjudicated."""
+
+    records: DataFrame
+    lines_read: Counter[int]
+    months: set[int | None]
+
+    @classmethod
+    def parse(cls, lines: DataFrame, layout: Layout) -> "Delivery":
+        """Read and parse the text once; every later step reads only the columns that it needs."""
+        records = materialize(parse_lines(lines, layout))
+        month = calendar_month("adjudicated_dt") if "adjudicated_dt" in layout.names else F.lit(None)
+        lines_read, months = Counter(), set()
+        for release, month, count in collect_metadata(records.groupBy("release_num", month).count(), "release months"):
+            lines_read[release] += count
+            months.add(month)
+        return cls(records, lines_read, months)
+
+
 def load_releases(
-    warehouse: Warehouse, folders: Mapping[int, str], load_date: datetime.date | None = None
+    warehouse: Warehouse,
+    folders: Mapping[int, str],
+    load_date: datetime.date | None = None,
+    feed_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the feed files in each release's folder, and return the audit entries of this load.
 
     Every line is a record. It is inserted unless its record key is stored or came on an earlier line, so
     stored rows never change and loading again inserts nothing. Missing files are reported and skipped.
     All tables and the audit are published together: a load that stops leaves no trace and can be repeated.
+    ``feed_names`` gives the feed of each file that is not named after it.
     """
-    spark = warehouse.spark
-    found = find_feed_files(spark, folders)
-    files = {layout: [file for file in found if file.feed == layout.feed] for layout in LAYOUTS}
-    present = {(file.release_num, file.feed) for file in found}
-    expected = [
-        {"release_num": release, "feed": layout.feed, "file_present": (release, layout.feed) in present}
-        for release in folders
-        for layout in LAYOUTS
-    ]
-    for entry in expected:
-        if not entry["file_present"]:
-            log.warning("Release %(release_num)s has no %(feed)s file.", entry)
-
-    def load_feed(layout: Layout) -> DataFrame:
-        lines = read_lines(spark, files[layout])
-        return _tally(append_new_records(warehouse, layout, lines, one_release=len(folders) == 1), layout, "inserted")
-
-    with warehouse.publishing():
-        create_raw_tables(warehouse)
-        inserted = run_concurrently(spark, *(partial(load_feed, layout) for layout in LAYOUTS if files[layout]))
-        lines = read_lines(spark, [file for feed_files in files.values() for file in feed_files])
-        tallies = [
-            constant_rows(spark, expected, "release_num bigint, feed string, file_present boolean, inserted int"),
-            lines.select("release_num", "feed", F.lit(1).alias("lines_read")),
-            *inserted,
-        ]
-        warehouse.add_to_note(LOADED_RELEASES, folders)
-        return _append_audit(warehouse, tallies, load_date)
+    found = find_feed_files(warehouse.spark, folders, feed_names)
+    return _load(warehouse, list(folders), found, partial(append_new_records, warehouse), load_date)
 
 
 def load_release(warehouse: Warehouse, release: int, folder: str, load_date: datetime.date | None = None) -> DataFrame:
@@ -67,6 +67,68 @@ def load_release(warehouse: Warehouse, release: int, folder: str, load_date: dat
     return load_releases(warehouse, {release: folder}, load_date)
 
 
+def replace_releases(
+    warehouse: Warehouse,
+    folders: Mapping[int, str],
+    load_date: datetime.date | None = None,
+    feed_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load corrected files in place of their releases' rows and audit entries, and return the new entries.
+
+    A release loses its rows in all eight claim tables, and in any other table whose feed is delivered again. Each of
+    its records is stored even if another release has it too, as it may now be the first copy. Headers and fills that
+    it had before keep their numbers.
+    """
+    found, replaced = find_feed_files(warehouse.spark, folders, feed_names), {}
+
+    def store(layout: Layout, delivery: Delivery) -> DataFrame:
+        records = first_rows(delivery.records, ["release_num", *layout.record_key], ["line_id"])
+        if layout.number:
+            records = renumber_records(records, replaced[layout], layout, _highest_number_given(warehouse, layout))
+        return warehouse.append(raw_table(layout), records)
+
+    with warehouse.publishing():
+        create_raw_tables(warehouse)
+        replaced |= {layout: warehouse.read(raw_table(layout), folders) for layout in LAYOUTS if layout.number}
+        for release in folders:
+            feeds = {file.feed for file in found if file.release_num == release}
+            layouts = [layout for layout in LAYOUTS if layout in CLAIM_LAYOUTS or layout.feed in feeds]
+            _take_out(warehouse, release, layouts)
+            _drop_audit(warehouse, release, layouts)
+        warehouse.add_to_note(CHANGED_RELEASES, folders)
+        return _load(warehouse, list(folders), found, store, load_date)
+
+
+def _load(
+    warehouse: Warehouse,
+    releases: Sequence[int],
+    found: Sequence[FeedFile],
+    store: Callable[[Layout, Delivery], DataFrame],
+    load_date: datetime.date | None,
+) -> DataFrame:
+    spark, entries = warehouse.spark, []
+
+    def load_feed(layout: Layout) -> list[DataFrame]:
+        files, lines_read, inserted = [file for file in found if file.feed == layout.feed], Counter(), []
+        if files:
+            with scratch_scope(spark):
+                delivery = Delivery.parse(read_lines(spark, files), layout)
+                lines_read, inserted = delivery.lines_read, [_tally(store(layout, delivery), layout, "inserted")]
+        for release in releases:
+            if not (present := any(file.release_num == release for file in files)):
+                log.warning("Release %s has no %s file.", release, layout.feed)
+            entry = {"release_num": release, "feed": layout.feed, "file_present": present}
+            entries.append(entry | {"lines_read": lines_read[release]})
+        return inserted
+
+    with warehouse.publishing():
+        create_raw_tables(warehouse)
+        inserted = sum(run_concurrently(spark, *(partial(load_feed, layout) for layout in LAYOUTS)), [])
+        warehouse.add_to_note(LOADED_RELEASES, releases)
+        schema = "release_num bigint, feed string, file_present boolean, lines_read bigint, inserted int"
+        return _append_audit(warehouse, [constant_rows(spark, entries, schema), *inserted], load_date)
+
+
 def create_raw_tables(warehouse: Warehouse) -> None:
     """Create those of the twelve raw tables that do not exist yet."""
     with warehouse.publishing():
@@ -74,16 +136,25 @@ def create_raw_tables(warehouse: Warehouse) -> None:
             warehouse.create(raw_table(layout), layout.schema)
 
 
-def append_new_records(warehouse: Warehouse, layout: Layout, lines: DataFrame, one_release: bool = False) -> DataFrame:
-    """Add the records of ``lines`` that the feed's raw table lacks, numbered if need be; return them as stored."""
-    table = raw_table(layout)
-    before = warehouse.locations(table)
-    records = first_deliveries(parse_lines(lines, layout), layout, warehouse.read(table) if before else None)
+def append_new_records(warehouse: Warehouse, layout: Layout, delivery: Delivery) -> DataFrame:
+    """Add the delivered records that the feed's raw table lacks, numbered if need be, and return them as stored.
+
+    A resend has the adjudication date of its first copy, so only those months of the stored keys are looked at.
+    """
+    table, key = raw_table(layout), layout.record_key
+    if before := warehouse.locations(table):
+        stored = warehouse.read(table)
+        if "adjudicated_dt" in key:
+            stored = stored.where(in_calendar_months("adjudicated_dt", delivery.months))
+        records = new_records(delivery.records, stored, key, DELIVERY_ORDER, delivery.lines_read.total())
+    else:
+        records = first_rows(delivery.records, key, DELIVERY_ORDER)
     with warehouse.publishing(), scratch_scope(warehouse.spark):
         if layout.number:
             records = number_records(records, layout, _highest_number_given(warehouse, layout))
-        inserted = warehouse.append(table, records, in_release_order=one_release or bool(layout.number))
-        warehouse.add_to_note(CHANGED_RELEASES, warehouse.releases(table, since=before))
+        inserted = warehouse.append(table, records, len(delivery.lines_read) == 1 or bool(layout.number))
+        if layout in CLAIM_LAYOUTS:
+            warehouse.add_to_note(CHANGED_RELEASES, warehouse.releases(table, since=before))
     return inserted
 
 
@@ -115,18 +186,30 @@ def roll_back_release(warehouse: Warehouse, release: int, only: Layout | None =
     again. The stage tables keep their rows until the next staging run, which undoes the release there too.
     The next monthly run also loads the later releases again, since their resends of it were ignored.
     """
-    layouts = [layout for layout in ([only] if only else LAYOUTS) if release in warehouse.releases(raw_table(layout))]
     with warehouse.publishing():
-        for layout in layouts:
-            if layout.number:
-                warehouse.set_note(f"{HIGHEST_NUMBER}.{layout.feed}", _highest_number_given(warehouse, layout))
-            warehouse.drop_releases(raw_table(layout), [release])
-        if layouts or release in warehouse.note(LOADED_RELEASES, []):
+        _take_out(warehouse, release, [only] if only else LAYOUTS)
+        if only is None:
+            _drop_audit(warehouse, release, LAYOUTS)
+
+
+def _take_out(warehouse: Warehouse, release: int, layouts: Sequence[Layout]) -> None:
+    layouts = [layout for layout in layouts if release in warehouse.releases(raw_table(layout))]
+    for layout in layouts:
+        if layout.number:
+            warehouse.set_note(f"{HIGHEST_NUMBER}.{layout.feed}", _highest_number_given(warehouse, layout))
+        if layout in CLAIM_LAYOUTS:
             warehouse.add_to_note(CHANGED_RELEASES, [release])
-            warehouse.set_note(LOADED_RELEASES, [r for r in warehouse.note(LOADED_RELEASES, []) if r < release])
-            warehouse.set_note(MONTHLY_PROGRESS, None)
-        if only is None and warehouse.has(LOAD_AUDIT):
-            warehouse.replace(LOAD_AUDIT, warehouse.read(LOAD_AUDIT).where(F.col("release_num") != release))
+        warehouse.drop_releases(raw_table(layout), [release])
+    if layouts or release in warehouse.note(LOADED_RELEASES, []):
+        warehouse.set_note(LOADED_RELEASES, [r for r in warehouse.note(LOADED_RELEASES, []) if r < release])
+        warehouse.set_note(MONTHLY_PROGRESS, None)
+
+
+def _drop_audit(warehouse: Warehouse, release: int, layouts: Sequence[Layout]) -> None:
+    if warehouse.has(LOAD_AUDIT):
+        names = [raw_table(layout).name for layout in layouts]
+        is_dropped = (F.col("release_num") == release) & F.col("table_name").isin(names)
+        warehouse.replace(LOAD_AUDIT, warehouse.read(LOAD_AUDIT).where(~is_dropped))
 
 
 def _highest_number_given(warehouse: Warehouse, layout: Layout) -> int:

@@ -2,7 +2,7 @@
 
 import datetime
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -49,6 +49,7 @@ def run_releases(
     load_date: datetime.date | None = None,
     restart: bool = False,
     code_maps: DataFrame | None = None,
+    feed_names: Mapping[str, str] | None = None,
 ) -> Warehouse:
     """Bring the warehouse at ``output`` up to date with releases from the feed folder ``delivery``.
 
@@ -56,7 +57,8 @@ def run_releases(
     Without ``releases``, all in the delivery are taken, though those loaded before are not read again. Each
     step is published together with the mark that it is done, so running again after a stop resumes at the
     first unfinished step. ``restart`` ignores the marks and reads all the releases, for instance after a roster
-    change or a late file; no step doubles rows when it is repeated.
+    change or a late file; no step doubles rows when it is repeated. ``feed_names`` gives the feed of each file that
+    is not named after it.
     """
     warehouse = Warehouse(sources.spark, output)
     folders = release_folders(sources.spark, delivery, releases)
@@ -64,7 +66,7 @@ def run_releases(
     unread = {release: folder for release, folder in folders.items() if release not in loaded}
     steps: dict[str, Callable[[], object]] = {
         "sources": lambda: take_in_sources(sources, warehouse, load_date, code_maps),
-        "load": lambda: load.load_releases(warehouse, unread, load_date),
+        "load": lambda: load.load_releases(warehouse, unread, load_date, feed_names),
         "stage": lambda: stage.stage_loaded_releases(warehouse, load_date),
         "categorize": lambda: categorize.categorize_new_releases(warehouse),
         "profile": lambda: profile.profile_patients(StagedViews(warehouse), warehouse),

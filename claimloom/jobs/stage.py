@@ -9,18 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.dates import day_or_today
-from claimloom.functions.frames import constant_rows, union_all
+from claimloom.functions.frames import constant_rows, merge_join, union_all
 from claimloom.functions.money import total
 from claimloom.jobs.notes import CHANGED_RELEASES, STAGED_RELEASES, UNCATEGORIZED_RELEASES
 from claimloom.operators import settlement
-from claimloom.operators.categories import as_newly_staged
+from claimloom.operators.categories import CATEGORY_TYPES, as_newly_staged
 from claimloom.operators.linking import link_to_claims
 from claimloom.operators.lookups import add_diagnosis_groups
 from claimloom.operators.records import first_copies, new_records
-from claimloom.operators.skew import possible_matches
+from claimloom.operators.skew import BalancedJoin, possible_matches
 from claimloom.runtime import distinct_values, materialize, run_concurrently, scratch_scope
-from claimloom.schema.catalog import STAGE_AUDIT, linked_table, raw_table, stage_table
+from claimloom.schema.catalog import (
+    AMENDMENT_SCHEMA,
+    LINKED_ADJUSTMENTS,
+    STAGE_AUDIT,
+    STAGED_CLAIMS,
+    STAGED_DIAGNOSES,
+    Table,
+    amendment_table,
+    raw_table,
+    stage_table,
+    waiting_table,
+)
 from claimloom.schema.layouts import ACCEPTED_KEY, ADJUSTMENTS, DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, Layout
+from claimloom.sources.staged import MAX_AMENDED_SHARE, REPRICED, STAGED_LAYOUTS, VOIDED, StageTables
 from claimloom.sources.tables import SourceTables, WarehouseTables
 from claimloom.sources.warehouse import Warehouse
 
@@ -44,20 +56,21 @@ def stage_releases(
 
     ``rebuild`` stages those afresh too. That happens by itself if the past changed, by a rollback or by a
     release that comes out of order, because its voids, corrections and details can affect claims of any age.
+    Claims that stay keep their newborn flags, and their categories until they are categorized again.
     """
     releases, staged = set(releases), set(warehouse.note(STAGED_RELEASES, []))
-    unseen = (releases - staged).union(warehouse.note(CHANGED_RELEASES, []))
-    past_changed = bool(staged and unseen) and min(unseen) <= max(staged)
-    kept = set() if rebuild or past_changed else staged
+    unseen = (releases - staged).union(warehouse.note(CHANGED_RELEASES, []), staged if rebuild else [])
+    kept = set() if staged and unseen and min(unseen) <= max(staged) else staged
     new = sorted((releases | staged) - kept)
     with warehouse.publishing(), scratch_scope(warehouse.spark):
-        warehouse.create(STAGE_AUDIT, StructType.fromDDL(AUDIT_SCHEMA))
-        if new:
+        if new or not warehouse.has(STAGE_AUDIT):
+            warehouse.create(STAGE_AUDIT, StructType.fromDDL(AUDIT_SCHEMA))
             counts = _StagingRun(tables, warehouse, new, sorted(kept)).run()
             others = warehouse.read(STAGE_AUDIT).where(~F.col("release_num").isin(new))
             warehouse.replace(STAGE_AUDIT, others.unionByName(counts.withColumn("load_date", day_or_today(load_date))))
             warehouse.add_to_note(STAGED_RELEASES, new)
-            warehouse.add_to_note(UNCATEGORIZED_RELEASES, new)
+            # A claim's details are never from a later release, so those before the first change have theirs still.
+            warehouse.add_to_note(UNCATEGORIZED_RELEASES, [release for release in new if release >= min(unseen)])
             warehouse.set_note(CHANGED_RELEASES, [])
     return warehouse.read(STAGE_AUDIT).where(F.col("release_num").isin(sorted(releases)))
 
@@ -73,124 +86,202 @@ def stage_loaded_releases(warehouse: Warehouse, load_date: datetime.date | None
     return stage_releases(WarehouseTables(warehouse), warehouse, stageable_releases(warehouse), load_date)
 
 
+def staging_report(warehouse: Warehouse, release: int | None) -> DataFrame:
+    """What staging one release on top of the others has just done; no rows without a release.
+
+    That is its audit counts, the rows now ``Stored`` in each table, and each older claim or fill that it has
+    ``Voided`` or ``Repriced``, with its own release and its ``old_price`` and ``new_price``.
+    """
+    number, parts = F.lit(release).cast("bigint"), []
+    for layout in STAGED_LAYOUTS:
+        name = F.lit(stage_table(layout).name).alias("table_name")
+        size = StageTables(warehouse).read(layout).agg(F.count("*").alias("nrows"))
+        parts.append(size.select(name, F.lit("Stored").alias("change_type"), number.alias("release_num"), "nrows"))
+        if layout.number:
+            amendments = warehouse.read(amendment_table(layout), [release])
+            changed = amendments.where(f"change_type = '{VOIDED}' OR NOT old_price <=> new_price")
+            parts.append(changed.select(name, "*", F.expr("1L AS nrows")))
+    rows = union_all([*parts, warehouse.read(STAGE_AUDIT).where(F.col("release_num") == number)])
+    columns = ["table_name", "change_type", "pk", "release_num", "nrows", "old_price", "new_price"]
+    return rows.where(number.isNotNull()).select(*columns)
+
+
 class _StagingRun:
     """Stages the ``new`` releases in one pass, with the outcome of staging them one after the other.
 
-    They all come after the ``earlier`` ones. Of those it reads the adjustments and the keys of headers and
-    fills, but no raw details: the few that still wait for their claim are in the linked tables of the last
-    run. An earlier release is rewritten only if something in it changes.
+    They all come after the ``earlier`` ones. Of those it scans keys, prices and the details that still wait for their
+    claim, and shuffles only the rows that the new releases touch. It writes only the new rows and the amendments.
     """
 
     def __init__(self, tables: SourceTables, warehouse: Warehouse, new: Sequence[int], earlier: Sequence[int]):
-        self.tables = tables.up_to(new[-1])
+        self.tables = tables.up_to(new[-1]) if new else tables
         self.warehouse = warehouse
         self.new, self.earlier = list(new), list(earlier)
-        self.is_unseen = F.col("release_num") > earlier[-1] if earlier else F.lit(True)
+        self.is_unseen = F.col("release_num") > earlier[-1] if earlier else F.lit(bool(new))
 
     def run(self) -> DataFrame:
         """Update the seven stage tables and return the audit counts."""
+        amendments = [amendment_table(MAIN_CLAIMS), amendment_table(PHARMACY)]
+        for table in amendments:
+            self.warehouse.create(table, StructType.fromDDL(AMENDMENT_SCHEMA))
+        if self.earlier:
+            StageTables(self.warehouse).fold_amendments(MAX_AMENDED_SHARE)
+        else:
+            for table in (*amendments, LINKED_ADJUSTMENTS, *map(waiting_table, DETAIL_LAYOUTS)):
+                self.warehouse.drop_releases(table, self.warehouse.releases(table))
         fates, _ = run_concurrently(self.warehouse.spark, self._stage_medical_care, self._stage_fills)
         return self._count(union_all(fates))
 
+    def _stage_fills(self) -> None:
+        self._store(PHARMACY, self._settled(PHARMACY, self._arriving(self.tables.raw(PHARMACY), PHARMACY)))
+        self._amend(PHARMACY, self._adjusted(self.tables.raw(PHARMACY), PHARMACY))
+
     def _stage_medical_care(self) -> list[DataFrame]:
         """Update the six claim tables, and return the :func:`_fates` of the rows that came or went."""
-        spark, raw_headers = self.warehouse.spark, self.tables.raw(MAIN_CLAIMS)
-        arriving = self._arriving(settlement.accepted(raw_headers), MAIN_CLAIMS)
-        voids = settlement.voids(self.tables.raw(ADJUSTMENTS))
-        owners, adjustments = run_concurrently(
+        spark, headers = self.warehouse.spark, settlement.accepted(self.tables.raw(MAIN_CLAIMS))
+        arriving, adjusted = run_concurrently(
+            spark, partial(self._arriving, headers, MAIN_CLAIMS), partial(self._adjusted, headers, MAIN_CLAIMS)
+        )
+        voids = settlement.voids(self._adjustments_of(arriving))
+        owners, amendments = run_concurrently(
             spark,
-            partial(materialize, arriving.select(*_OWNER_COLUMNS).join(voids, list(ACCEPTED_KEY), "left")),
-            self._link_adjustments,
+            partial(materialize, merge_join(arriving.select(*_OWNER_COLUMNS), voids, ACCEPTED_KEY, "left")),
+            partial(self._amend, MAIN_CLAIMS, adjusted),
         )
-        news = adjustments.where(self.is_unseen & F.col("claim_release").isin(self.earlier))
-        return run_concurrently(
+        withdrawn = amendments.where(F.col("change_type") == VOIDED)
+        _, _, *detail_fates = run_concurrently(
             spark,
-            partial(self._stage_claims, arriving, owners, news),
-            *(partial(self._stage_details, layout, owners, news) for layout in DETAIL_LAYOUTS),
+            partial(self._stage_claims, arriving),
+            partial(self._link_adjustments, union_all([owners, adjusted]).select(*_OWNER_COLUMNS)),
+            *(partial(self._stage_details, layout, owners, withdrawn) for layout in DETAIL_LAYOUTS),
         )
+        return [_fates(MAIN_CLAIMS, union_all([owners, withdrawn])), *detail_fates]
 
     def _arriving(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """The headers or fills whose first copy is in a new release."""
-        if self.earlier:
-            unseen, seen = rows.where(self.is_unseen), rows.where(~self.is_unseen)
-            firsts = new_records(unseen, seen, ACCEPTED_KEY, ["release_num", layout.number])
-        else:
-            firsts = first_copies(rows, layout)
-        return firsts.where(F.col("release_num").isin(self.new))
+        is_new = F.col("release_num").isin(self.new)
+        if not self.earlier:
+            return first_copies(rows, layout).where(is_new)
+        unseen, seen = rows.where(self.is_unseen), rows.where(~self.is_unseen)
+        return materialize(new_records(unseen, seen, ACCEPTED_KEY, ["release_num", layout.number]).where(is_new))
+
+    def _adjusted(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """The first copies of the earlier headers or fills that may have a new adjustment."""
+        if not self.earlier:
+            return rows.limit(0)
+        touched = possible_matches(rows, self.tables.raw(ADJUSTMENTS).where(self.is_unseen), ACCEPTED_KEY)
+        return materialize(first_copies(touched, layout).where(F.col("release_num").isin(self.earlier)))
 
-    def _link_adjustments(self) -> DataFrame:
+    def _adjustments_of(self, records: DataFrame) -> DataFrame:
+        """The adjustments of any release that may belong to some records."""
         adjustments = self.tables.raw(ADJUSTMENTS)
-        owners = settlement.accepted_claims(possible_matches(self.tables.raw(MAIN_CLAIMS), adjustments, ACCEPTED_KEY))
-        linked = link_to_claims(first_copies(adjustments, ADJUSTMENTS), owners.select(*_OWNER_COLUMNS))
-        return self.warehouse.replace(linked_table(ADJUSTMENTS), linked)
+        return possible_matches(adjustments, records, ACCEPTED_KEY) if self.earlier else adjustments
 
-    def _link_details(self, layout: Layout, owners: DataFrame) -> DataFrame:
-        candidates = settlement.accepted(self.tables.raw(layout).where(self.is_unseen))
-        if self.earlier:
-            waiting = self.warehouse.read(linked_table(layout)).where("pk IS NULL")
-            candidates = candidates.union(waiting.select(*candidates.columns))
-        return self.warehouse.replace(linked_table(layout), link_to_claims(first_copies(candidates, layout), owners))
+    def _settled(self, layout: Layout, records: DataFrame) -> DataFrame:
+        settled = settlement.settle(records, self._adjustments_of(records), medical=layout is MAIN_CLAIMS)
+        return settlement.drop_voided(settled)
 
-    def _stage_fills(self) -> None:
-        adjusted = []
-        if self.earlier:
-            news = self.tables.raw(ADJUSTMENTS).where(self.is_unseen).select(*ACCEPTED_KEY).distinct()
-            stored = self.warehouse.read(stage_table(PHARMACY))
-            adjusted = distinct_values(stored.join(news, list(ACCEPTED_KEY), "left_semi"), "release_num")
-        self._settle_and_store(PHARMACY, self._arriving(self.tables.raw(PHARMACY), PHARMACY), adjusted)
-
-    def _stage_claims(self, arriving: DataFrame, owners: DataFrame, news: DataFrame) -> DataFrame:
-        """``news`` holds the new adjustments of the claims that earlier runs staged."""
-        came_or_went, adjusted = [owners], []
-        if self.earlier:
-            adjusted = distinct_values(news, "claim_release")
-            came_or_went.append(self.warehouse.read(stage_table(MAIN_CLAIMS), adjusted).join(_voided(news), "pk"))
-        self._settle_and_store(MAIN_CLAIMS, as_newly_staged(settlement.with_status(arriving)), adjusted)
-        return _fates(MAIN_CLAIMS, union_all(came_or_went).withColumnRenamed("release_num", "claim_release"))
-
-    def _settle_and_store(self, layout: Layout, arriving: DataFrame, adjusted: Sequence[int]) -> None:
-        table = stage_table(layout)
-        records = union_all([arriving, self.warehouse.read(table, adjusted)]) if adjusted else arriving
-        settled = settlement.settle(records, self.tables.raw(ADJUSTMENTS), medical=layout is MAIN_CLAIMS)
-        live = settlement.drop_voided(settled)
+    def _stage_claims(self, arriving: DataFrame) -> None:
+        claims = as_newly_staged(settlement.with_status(self._settled(MAIN_CLAIMS, arriving)))
+        if not self.earlier and self.warehouse.releases(STAGED_CLAIMS):
+            carried = [*CATEGORY_TYPES, "prematurity_flag"]
+            stored = self.warehouse.read(STAGED_CLAIMS).select(*ACCEPTED_KEY, F.struct(*carried).alias("stored"))
+            joined = merge_join(claims, stored, ACCEPTED_KEY, "left")
+            claims = joined.withColumns({name: F.coalesce(f"stored.{name}", name) for name in carried}).drop("stored")
+        self._store(MAIN_CLAIMS, claims)
+
+    def _store(self, layout: Layout, live: DataFrame) -> None:
         columns = dict.fromkeys([*layout.schema.names, "adjusted_price_amt", "price_rule", *live.columns])
-        self.warehouse.replace_releases(table, live.select(*columns), [*self.new, *adjusted])
-
-    def _stage_details(self, layout: Layout, owners: DataFrame, news: DataFrame) -> DataFrame:
-        arriving = self._link_details(layout, owners).where("release_num <= claim_release")
-        came_or_went = [arriving]
-        rows = settlement.with_status(arriving.where("void_release IS NULL"))
-        rows = rows.select("pk", *layout.schema.names, "claim_release")
-        changed = self._changed_releases(layout, news) if self.earlier else []
-        if changed:
-            stored = self.warehouse.read(stage_table(layout), changed)
-            came_or_went.append(stored.join(_voided(news), "pk"))
-            rows = union_all([rows, stored.join(_voided(news), "pk", "left_anti")])
+        self.warehouse.replace_releases(stage_table(layout), live.select(*columns), self.new)
+
+    def _amend(self, layout: Layout, adjusted: DataFrame) -> DataFrame:
+        """Record how the new adjustments change the earlier claims or fills that were live, and return that."""
+        if not self.earlier:
+            return self.warehouse.read(amendment_table(layout))
+        settle, adjustments = partial(settlement.settle, medical=layout is MAIN_CLAIMS), self._adjustments_of(adjusted)
+        before = settlement.drop_voided(settle(adjusted, adjustments.where(~self.is_unseen)))
+        before = before.withColumnsRenamed({"adjusted_price_amt": "old_price", "price_rule": "old_rule"})
+        is_unchanged = "void_release IS NULL AND old_price <=> adjusted_price_amt AND old_rule = price_rule"
+        amendments = (
+            settle(before, adjustments)
+            .where(f"NOT ({is_unchanged})")
+            .selectExpr(
+                f"{layout.number} AS pk",
+                "release_num",
+                f"if(void_release IS NULL, '{REPRICED}', '{VOIDED}') AS change_type",
+                "old_price",
+                "if(void_release IS NULL, adjusted_price_amt, NULL) AS new_price",
+                "price_rule",
+                "void_release",
+            )
+        )
+        return self._append(amendment_table(layout), amendments)
+
+    def _append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that has a partition for each staging run."""
+        stamped = rows.withColumn(table.release_column, F.lit(max(self.new, default=None)).cast("bigint"))
+        return self.warehouse.append(table, stamped, in_release_order=True)
+
+    def _link_adjustments(self, owners: DataFrame) -> None:
+        """Give each adjustment its claim's number, in the run that brings the later of the two."""
+        candidates, claims = self._adjustments_of(owners), owners.withColumnRenamed("release_num", "claim_release")
+        adjustments = first_copies(candidates, ADJUSTMENTS)
+        linked = BalancedJoin(ACCEPTED_KEY, candidates).join(adjustments, claims, F.struct(*adjustments.columns))
+        self._append(LINKED_ADJUSTMENTS, linked.where(self.is_unseen | F.col("claim_release").isin(self.new)))
+
+    def _stage_details(self, layout: Layout, owners: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        """Add the details of the new claims, and return the fates of those and of the ``withdrawn`` claims' details.
+
+        The rows that are not staged go to the null release of the same write, and are taken out of it again.
+        """
+        warehouse, table = self.warehouse, stage_table(layout)
+        linked = link_to_claims(first_copies(self._candidates(layout, owners), layout), owners)
+        rows = settlement.with_status(linked.where("pk IS NULL OR release_num <= claim_release")).selectExpr(
+            "pk", *layout.schema.names, "if(void_release IS NULL, claim_release, NULL) AS claim_release"
+        )
         if layout is DIAGNOSIS:
+            self._regroup_earlier_diagnoses()
             rows = add_diagnosis_groups(rows, self.tables.code_maps)
-        self.warehouse.replace_releases(stage_table(layout), rows, [*self.new, *changed])
-        return _fates(layout, union_all(came_or_went))
+        written = warehouse.replace_releases(table, rows, [*self.new, None])
+        warehouse.drop_releases(table, [None])
+        staged, unstaged = (written.where(f"claim_release IS {test}") for test in ("NOT NULL", "NULL"))
+        self._append(waiting_table(layout), unstaged.where("pk IS NULL").select(*layout.schema.names))
 
-    def _changed_releases(self, layout: Layout, news: DataFrame) -> list[int]:
-        """The earlier releases that lose details to a void, or whose ungrouped diagnoses now have a group."""
-        changed = news.where(F.col("void_ind") == settlement.VOID).select("claim_release")
-        if layout is DIAGNOSIS:
-            ungrouped = self.warehouse.read(stage_table(layout)).where("ccs_category IS NULL")
-            regrouped = add_diagnosis_groups(ungrouped, self.tables.code_maps).dropna(subset="ccs_category")
-            changed = changed.union(regrouped.select("claim_release"))
-        return distinct_values(changed, "claim_release")
+        lost = [unstaged.where("pk IS NOT NULL")]
+        if self.earlier:
+            lost.append(possible_matches(warehouse.read(table, self.earlier), withdrawn, ["pk"]))
+        voided = union_all([owners.where("void_release IS NOT NULL"), withdrawn])
+        deleted = merge_join(union_all(lost).groupBy("pk").agg(F.count("*").alias("nrows")), voided, ["pk"])
+        return _fates(layout, union_all([deleted, staged.selectExpr("claim_release AS release_num")]))
+
+    def _candidates(self, layout: Layout, owners: DataFrame) -> DataFrame:
+        """The new details, and those that came before their claim. A claim arrives once, so none is taken twice."""
+        rows = [self.tables.raw(layout).where(self.is_unseen)]
+        if self.earlier:
+            waiting = self.warehouse.read(waiting_table(layout)).drop("staged_in")
+            rows.append(possible_matches(waiting, owners, ACCEPTED_KEY))
+        return settlement.accepted(union_all(rows))
+
+    def _regroup_earlier_diagnoses(self) -> None:
+        """Rewrite the releases that have ungrouped diagnoses for which the code maps now have a group."""
+        if self.earlier:
+            grouped = partial(add_diagnosis_groups, code_maps=self.tables.code_maps)
+            ungrouped = self.warehouse.read(STAGED_DIAGNOSES).where("ccs_category IS NULL")
+            releases = distinct_values(grouped(ungrouped).dropna(subset="ccs_category"), "claim_release")
+            rows = grouped(self.warehouse.read(STAGED_DIAGNOSES, releases))
+            self.warehouse.replace_releases(STAGED_DIAGNOSES, rows, releases)
 
     def _count(self, fates: DataFrame) -> DataFrame:
         """A row is inserted with its claim's release, and deleted by the first new release that sees its void."""
         seen_from = F.greatest("claim_release", "void_release")
-        deleted_in = F.array_min(F.filter(F.lit(self.new), lambda release: release >= seen_from))
+        deleted_in = F.array_min(F.filter(F.lit(self.new).cast("array<bigint>"), lambda release: release >= seen_from))
         releases = {
             "Insert": F.when(F.col("claim_release").isin(self.new), F.col("claim_release")),
             "Delete": F.when(F.col("void_release").isNotNull(), deleted_in),
         }
         changes = (
-            fates.groupBy(*fates.columns)
-            .agg(F.count("*").alias("nrows"))
+            fates.groupBy("table_name", "claim_release", "void_release")
+            .agg(F.sum("nrows").alias("nrows"))
             .withColumns(releases)
             .unpivot(["table_name", "nrows"], list(releases), "change_type", "release_num")
             .dropna()
@@ -208,10 +299,8 @@ class _StagingRun:
         )
 
 
-def _voided(linked_adjustments: DataFrame) -> DataFrame:
-    return settlement.voids(linked_adjustments, key=["pk"])
-
-
-def _fates(layout: Layout, rows: DataFrame) -> DataFrame:
-    """For each row of a stage table: the release of its claim, and the one that voided the claim, if any."""
-    return rows.select(F.lit(stage_table(layout).name).alias("table_name"), "claim_release", "void_release")
+def _fates(layout: Layout, claims: DataFrame) -> DataFrame:
+    """For ``nrows`` rows of a stage table, or else one: their claim's release, and the one that voided it, if any."""
+    nrows = "coalesce(nrows, 1L)" if "nrows" in claims.columns else "1L"
+    name = f"'{stage_table(layout).name}' AS table_name"
+    return claims.selectExpr(name, "release_num AS claim_release", "void_release", f"{nrows} AS nrows")

@@ -143,11 +143,18 @@ def categorize_pending(
     claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps, floor_at_zero: bool = False
 ) -> DataFrame:
     """Categorize the staged claims that have no category yet. A categorized claim is never revisited."""
+    categorized = recategorized(claims.where(is_pending()), details, code_maps, floor_at_zero)
+    return claims.where(~is_pending()).unionByName(categorized)
+
+
+def recategorized(
+    claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps, floor_at_zero: bool = False
+) -> DataFrame:
+    """Staged claims with all their columns, categorized whether or not they were before."""
     # The many columns that no rule reads go through the joins packed into one, which is much cheaper to copy.
     inputs = [*details.key, "release_num", "record_id_cd", "service_from_dt", "service_thru_dt"]
-    pending = claims.where(is_pending()).drop(*CATEGORY_TYPES).select(*inputs, F.struct("*").alias("stored"))
-    categorized = categorize(pending, details, code_maps, floor_at_zero).select("stored.*", *CATEGORY_TYPES)
-    return claims.where(~is_pending()).unionByName(categorized)
+    packed = claims.drop(*CATEGORY_TYPES).select(*inputs, F.struct("*").alias("stored"))
+    return categorize(packed, details, code_maps, floor_at_zero).select("stored.*", *CATEGORY_TYPES)
 
 
 def categorize_professional(claims: DataFrame, details: ServiceDetails, code_maps: CodeMaps) -> DataFrame:

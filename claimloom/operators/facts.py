@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import month_window
 from claimloom.operators.categories import USE_COUNTS
-from claimloom.operators.skew import BalancedJoin
+from claimloom.operators.skew import BalancedJoin, possible_matches
 from claimloom.runtime import materialize
 from claimloom.schema.code_maps import CATEGORIES
 
@@ -97,8 +97,18 @@ class PatientTimelines:
 
     def flag_newborn_care(self, claims: DataFrame) -> DataFrame:
         """Set ``prematurity_flag`` on the newborn claims of premature patients. A flag is never cleared."""
-        flagged = F.when(F.col("reason") == "newborn", 1).otherwise(F.col("prematurity_flag"))
-        return self.mark_exclusions(claims).withColumn("prematurity_flag", flagged).select(*claims.columns)
+        premature = self._premature_patients()
+        joined = self.by_patient.join(claims, premature, "pk", "left", premature.count())
+        flagged = F.when(F.col("service_from_dt") <= F.col("newborn_until"), 1).otherwise(F.col("prematurity_flag"))
+        return joined.withColumn("prematurity_flag", flagged).select(*claims.columns)
+
+    def newborn_care(self, claims: DataFrame) -> DataFrame:
+        """Those of some unflagged claims that are newborn care. The claims of other patients are not shuffled."""
+        candidates = possible_matches(claims, self._premature_patients(), ["recipient_id"])
+        return self.flag_newborn_care(candidates).where("prematurity_flag = 1")
+
+    def _premature_patients(self) -> DataFrame:
+        return self.limits.select("recipient_id", "newborn_until").dropna()
 
     def facts(self, claims: DataFrame, fills: DataFrame) -> DataFrame:
         """The fact rows of staged claims and fills."""

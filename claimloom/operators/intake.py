@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import merge_join
 from claimloom.functions.values import field_text, parse_value
 from claimloom.operators.ordering import with_positions
 from claimloom.operators.records import first_rows, new_records
+from claimloom.runtime import materialize
 from claimloom.schema.layouts import Layout
 
 DELIVERY_ORDER = ["release_num", "line_id"]
@@ -38,6 +40,15 @@ def number_records(records: DataFrame, layout: Layout, highest: int) -> DataFram
     return placed.select((F.col("position") + highest).alias(layout.number), *records.columns)
 
 
+def renumber_records(records: DataFrame, replaced: DataFrame, layout: Layout, highest: int) -> DataFrame:
+    """Number the headers or fills that take the place of others. Those with the same release and key keep theirs."""
+    key = F.struct("release_num", *layout.record_key).alias("_key")
+    numbers = replaced.groupBy(key).agg(F.min(layout.number).alias(layout.number))
+    matched = materialize(merge_join(records.select("*", key), numbers, ["_key"], "left").drop("_key"))
+    unnumbered = matched.where(F.isnull(layout.number)).drop(layout.number)
+    return matched.dropna(subset=layout.number).unionByName(number_records(unnumbered, layout, highest))
+
+
 def highest_number(stored: DataFrame, layout: Layout) -> int:
     """The highest number among stored headers or fills, 0 without any."""
     return stored.agg(F.max(layout.number)).first()[0] or 0

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.jobs.facts import rebuild_facts
+from claimloom.jobs import facts
 from claimloom.reports import costs, tiers
 from claimloom.schema.layouts import DIAGNOSIS
 from claimloom.sources.warehouse import Warehouse
@@ -11,7 +11,12 @@ from claimloom.views import open_views
 
 def total_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The one fact table of medical and drug claims, on a time axis relative to each patient's program date."""
-    return rebuild_facts(open_views(spark, folder), Warehouse.scratch(spark))
+    return facts.rebuild_facts(open_views(spark, folder), Warehouse.scratch(spark))
+
+
+def backfill_newborn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The claims that a run after every release would have flagged as newborn care, and the first run to do so."""
+    return facts.backfill_newborn_flags(open_views(spark, folder), Warehouse.scratch(spark))
 
 
 def fact_exclusions(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.reports import providers
-from claimloom.schema.layouts import ADJUSTMENTS, MAIN_CLAIMS, PHARMACY, PROFESSIONAL
+from claimloom.schema.layouts import ADJUSTMENTS, INSTITUTIONAL, MAIN_CLAIMS, PHARMACY, PROFESSIONAL
 from claimloom.sources.tables import open_tables
 from claimloom.views import open_views
 
@@ -30,3 +30,9 @@ def provider_referral_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Providers scored by their standing in the network of patient referrals."""
     views = open_views(spark, folder)
     return providers.referral_rank(views.headers, views.details(PROFESSIONAL))
+
+
+def hospital_case_mix_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hospital's inpatient days and cost, against what the same mix of cases took at all other hospitals."""
+    views = open_views(spark, folder)
+    return providers.case_mix_comparison(views.claims, views.details(INSTITUTIONAL))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.frames import union_all
 from claimloom.jobs.extract import append_submitted, read_submitted
 from claimloom.jobs.prune import prune_detail_tables, roster_claims
-from claimloom.jobs.stage import stage_releases
+from claimloom.jobs.stage import stage_releases, staging_report
 from claimloom.operators import linking
 from claimloom.operators.settlement import with_status
 from claimloom.reports import quality, reconciliation
@@ -46,6 +46,16 @@ def stage_release(spark: SparkSession, folder: str) -> DataFrame:
     return counts.where(counts["release_num"].isin(counted)).drop("load_date")
 
 
+def stage_newest_release(spark: SparkSession, folder: str) -> DataFrame:
+    """What staging the newest release on top of the stored earlier ones adds, and what it reprices or voids."""
+    tables, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    newest = tables.current_release().number
+    releases = [] if newest is None else _releases_with(tables.up_to(newest), MAIN_CLAIMS, PHARMACY, ADJUSTMENTS)
+    for run in (releases[:-1], releases[-1:]):
+        stage_releases(tables, warehouse, run)
+    return staging_report(warehouse, newest)
+
+
 def stage_medical_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The staged medical claims: accepted, unvoided, once each, with the settled price."""
     staged = Warehouse.scratch(spark).replace(catalog.STAGED_CLAIMS, open_views(spark, folder).claims)

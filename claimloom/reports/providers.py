@@ -1,10 +1,11 @@
 """Reports on providers: their billing record, their reach, and the networks that they form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.dates import length_of_stay
 from claimloom.functions.frames import union_all
-from claimloom.functions.money import cost, total
+from claimloom.functions.money import cost, ratio, total
 from claimloom.operators import settlement
 from claimloom.operators.details import Details
 from claimloom.operators.graphs import connected_components, page_rank
@@ -99,3 +100,40 @@ def referral_rank(claims: DataFrame, professional: Details) -> DataFrame:
         .agg(F.count_distinct("recipient_id").alias("weight"))
     )
     return page_rank(referrals).withColumnRenamed("node", "provider_id")
+
+
+def case_mix_comparison(claims: DataFrame, facility: Details) -> DataFrame:
+    """Each hospital's inpatient days and cost, beside what the same mix of cases took on average at all others.
+
+    Cases are alike if they have the same diagnosis-related group and severity. Those that no other hospital has are
+    counted but not compared. A hospital's peers are the total less its own cases, so no claims are ever paired.
+    """
+    is_usable = "record_id_cd = 'I' AND provider_id <> '' AND adjusted_price_amt IS NOT NULL AND days >= 1"
+    stays = claims.withColumn("days", length_of_stay(F.col("service_from_dt"), F.col("service_thru_dt")))
+    kind, measures = ["drg_group_cd", "soi_cd"], ["cases", "days", "cost"]
+    own = materialize(
+        facility.of(stays.where(is_usable), *kind)
+        .where("drg_group_cd <> ''")
+        .groupBy("provider_id", *kind)
+        .agg(F.count("*").alias("cases"), F.sum("days").alias("days"), cost().alias("cost"))
+    )
+    totals = own.groupBy(*kind).agg(*(F.sum(name).alias(f"all_{name}") for name in measures))
+    peers = {name: F.col(f"all_{name}") - F.col(name) for name in measures}
+    is_compared = peers["cases"] > 0
+
+    def against_peers(name: str, observed: Column) -> list[Column]:
+        expected = F.coalesce(F.sum(F.col("cases") * ratio(peers[name], peers["cases"])), F.lit(0.0))
+        quotient = F.when(expected > 0, ratio(observed, expected))
+        return [observed.alias(f"observed_{name}"), expected.alias(f"expected_{name}"), quotient.alias(f"{name}_ratio")]
+
+    return (
+        BalancedJoin(kind, own, own.count())
+        .join(own, totals, "provider_id")
+        .groupBy("provider_id")
+        .agg(
+            total("cases").alias("claims"),
+            total("cases", is_compared).alias("compared_claims"),
+            *against_peers("days", total("days", is_compared)),
+            *against_peers("cost", cost("cost", is_compared)),
+        )
+    )

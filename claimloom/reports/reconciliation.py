@@ -79,8 +79,7 @@ def price_history(headers: DataFrame, adjustments: DataFrame) -> DataFrame:
     price = settlement.billed_price(settlement.has_placeholder_price())
     billed = F.struct(F.lit(None).cast("bigint").alias("corrected_in"), price.alias("price"))
     steps = (
-        settlement.accepted_claims(headers)
-        .join(per_claim, key, "left")
+        merge_join(settlement.accepted_claims(headers), per_claim, key, "left")
         .withColumn("step", F.explode(F.coalesce(F.array_append("corrections", billed), F.array(billed))))
         .groupBy(*key, "pk", "void_release", F.greatest("release_num", "step.corrected_in").alias("from_release"))
         .agg(F.max("step")["price"].alias("adjusted_price_amt"))

@@ -6,7 +6,7 @@ from claimloom.schema.layouts import DETAIL_LAYOUTS, DIAGNOSIS, MAIN_CLAIMS, PHA
 
 
 class Table(NamedTuple):
-    """A stored table and the column of release numbers that it is partitioned by, if any."""
+    """A stored table and the column of release numbers, or of months, that it is partitioned by, if any."""
 
     name: str
     release_column: str | None = None
@@ -17,9 +17,14 @@ def raw_table(layout: Layout) -> Table:
     return Table(f"raw_{layout.feed}", "release_num")
 
 
-def linked_table(layout: Layout) -> Table:
-    """Where staging keeps the details or adjustments that it tied to a claim, and those that still wait for one."""
-    return Table(f"linked_{layout.feed}")
+def waiting_table(layout: Layout) -> Table:
+    """Where each staging run leaves the details that had no claim yet."""
+    return Table(f"waiting_{layout.feed}", "staged_in")
+
+
+def amendment_table(layout: Layout) -> Table:
+    """Where the later voids and prices of a feed's staged records are kept. Details share those of their claims."""
+    return Table(f"amended_{(MAIN_CLAIMS if layout in DETAIL_LAYOUTS else layout).feed}", "staged_in")
 
 
 def stage_table(layout: Layout) -> Table:
@@ -46,6 +51,11 @@ CODE_MAPS = Table("code_maps")
 STAGED_CLAIMS = stage_table(MAIN_CLAIMS)
 STAGED_FILLS = stage_table(PHARMACY)
 STAGED_DIAGNOSES = stage_table(DIAGNOSIS)
+LINKED_ADJUSTMENTS = Table("linked_adjustments", "staged_in")
+AMENDMENT_SCHEMA = (
+    "pk bigint, release_num bigint, change_type string, old_price decimal(13,2), new_price decimal(13,2), "
+    "price_rule string, void_release bigint, staged_in bigint"
+)
 LOAD_AUDIT = Table("load_audit")
 STAGE_AUDIT = Table("stage_audit")
 

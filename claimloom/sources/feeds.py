@@ -5,6 +5,7 @@ large feed may instead be a folder of parts, which follow each other in name ord
 named as Spark partitions, such as ``release_num=25/feed=diagnosis``.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.filesystem import Entry, Files
-from claimloom.functions.frames import constant_rows, empty_rows
+from claimloom.functions.frames import constant_rows, empty_rows, union_all
 from claimloom.operators.ordering import number_runs
+from claimloom.operators.skew import BalancedJoin
 
 # One byte is one character, so field positions hold whatever bytes a name contains.
 FEED_ENCODING = "ISO-8859-1"
@@ -41,15 +43,20 @@ def release_folders(spark: SparkSession, delivery: str, releases: Iterable[int]
     return {release: found[release] for release in chosen}
 
 
-def find_feed_files(spark: SparkSession, folders: Mapping[int, str]) -> list[FeedFile]:
-    """The files in the folder of each release, whether or not their feed is expected. Hidden files are skipped."""
-    files = Files(spark)
+def find_feed_files(
+    spark: SparkSession, folders: Mapping[int, str], feed_names: Mapping[str, str] | None = None
+) -> list[FeedFile]:
+    """The files in the folder of each release, whether or not their feed is expected. Hidden files are skipped.
+
+    ``feed_names`` gives the feed of each file that is not named after it.
+    """
+    files, feed_names = Files(spark), feed_names or {}
 
     def visible(folder: str) -> list[Entry]:
         return [entry for entry in files.entries(folder) if not entry.name.startswith((".", "_"))]
 
     return [
-        FeedFile(release, feed.name.removeprefix("feed="), part.uri)
+        FeedFile(release, feed_names.get(name := feed.name.removeprefix("feed="), name), part.uri)
         for release, folder in folders.items()
         for feed in visible(folder)
         for part in (visible(feed.uri) if feed.is_folder else [feed])
@@ -65,17 +72,34 @@ def read_lines(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
     """
     if not files:
         return empty_rows(spark, _LINE_SCHEMA)
-    as_url = Files(spark).as_url
-    listing = [{"url": as_url(file.uri), "part": part, **file._asdict()} for part, file in enumerate(files)]
+    system = Files(spark)
+    listing = [{"url": system.as_url(file.uri), "part": part, **file._asdict()} for part, file in enumerate(files)]
     origins = constant_rows(spark, listing, "url string, part int, release_num bigint, feed string")
-    lines = spark.read.text([file.uri for file in files]).select(
+    marked = {file.uri for file in files if system.starts_with(file.uri, BOM_UTF8)}
+    plain = [file.uri for file in files if file.uri not in marked]
+    scans = [_with_mark(_scan(spark, [uri])) for uri in marked] + ([_scan(spark, plain)] if plain else [])
+    lines = union_all(scans)
+    placed = BalancedJoin(["url"], lines, len(files)).join(lines, origins, "split")
+    return placed.select(F.struct("part", "split", "ordinal").alias("line_id"), "release_num", "feed", "line_text")
+
+
+def _scan(spark: SparkSession, uris: list[str]) -> DataFrame:
+    return spark.read.text(uris).select(
         F.col("_metadata.file_path").alias("url"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("ordinal"),
         F.decode(F.col("value").cast("binary"), FEED_ENCODING).alias("line_text"),
     )
-    line_id = F.struct("part", "split", "ordinal").alias("line_id")
-    return lines.join(F.broadcast(origins), "url").select(line_id, "release_num", "feed", "line_text")
+
+
+def _with_mark(lines: DataFrame) -> DataFrame:
+    """Put back the first three bytes of a file, which the text reader drops if they look like a UTF-8 byte-order mark.
+
+    The file is scanned on its own, so its first line is the first of a task: the low 33 bits of its ordinal are 0.
+    """
+    is_first = (F.col("split") == 0) & (F.col("ordinal") % (1 << 33) == 0)
+    mark = F.when(is_first, BOM_UTF8.decode(FEED_ENCODING)).otherwise("")
+    return lines.withColumn("line_text", F.concat(mark, "line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:

@@ -3,7 +3,8 @@
 Parquet has no update or delete, and an overwrite in place loses the table if it stops midway. So Spark
 writes every change to a new folder, and a small numbered JSON listing then names the folders that make
 up each table. Readers see a job's changes all at once or not at all, which is what makes jobs
-restartable. Nothing is ever deleted; :meth:`Warehouse.unused_folders` tells what may go.
+restartable. :meth:`Warehouse.unused_folders` tells which folders may go. :meth:`Warehouse.vacuum` removes
+those of them that the running job wrote itself; nothing else is ever deleted.
 
 A warehouse has one writer at a time.
 """
@@ -13,7 +14,8 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from string import Formatter
 from typing import Any, Self
@@ -43,6 +45,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._files = Files(spark)
         self._in_block, self._note_lock = False, threading.Lock()
+        self._own_writes: set[str] = set()
         self._version, self._state = 0, {"tables": {}, "notes": {}}
         listings = [entry for entry in self._files.entries(f"{self.root}/_published") if entry.name.endswith(".json")]
         if listings:
@@ -73,6 +76,11 @@ class Warehouse:
         """The releases that have rows in a partitioned table, or got some ``since`` it had the given locations."""
         return sorted({_release_of(location) for location in self.locations(table) if location not in since})
 
+    def scattered_releases(self, table: Table, max_folders: int) -> list[int]:
+        """The releases of a partitioned table that appends have spread over more than so many folders."""
+        folders = Counter(map(_release_of, self._folders(table)))
+        return sorted(release for release, count in folders.items() if count > max_folders)
+
     def locations(self, table: Table) -> list[str]:
         """The folders that hold the table's Parquet files."""
         return [f"{self.root}/{table.name}/{folder}" for folder in self._folders(table)]
@@ -82,10 +90,10 @@ class Warehouse:
         folders = [f for f in self._folders(table) if releases is None or _release_of(f) in releases]
         return self._scan(table, folders, self.schema(table))
 
-    def sql(self, statement: str, **parameters: Any) -> DataFrame:
-        """Run a query that names tables as ``{table}`` and bound parameters as ``:name``."""
-        names = {name for _, name, _, _ in Formatter().parse(statement) if name}
-        return self.spark.sql(statement, args=parameters, **{name: self.read(Table(name)) for name in names})
+    def sql(self, statement: str, read: Callable[[Table], DataFrame] | None = None, /, **parameters: Any) -> DataFrame:
+        """Run a query that names tables as ``{table}`` and bound parameters as ``:name``; ``read`` opens the tables."""
+        names, read = {name for _, name, _, _ in Formatter().parse(statement) if name}, read or self.read
+        return self.spark.sql(statement, args=parameters, **{name: read(Table(name)) for name in names})
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that a job published along with its tables, such as how far it got."""
@@ -180,6 +188,15 @@ class Warehouse:
                     unused += [write.uri] if len(stale) == len(parts) else stale
         return unused
 
+    def vacuum(self) -> list[str]:
+        """Remove the unused folders that this object wrote, and return them. Rows read from them become unreadable."""
+        if self._in_block:
+            raise RuntimeError("Changes must be published before the folders that they replace are removed.")
+        removed = [folder for folder in self.unused_folders() if self._own_writes.intersection(folder.split("/")[-2:])]
+        for folder in removed:
+            self._files.remove(folder)
+        return removed
+
     def _folders(self, table: Table) -> list[str]:
         return self._state["tables"].get(table.name, {}).get("folders", [])
 
@@ -193,6 +210,7 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, regroup: bool = True) -> list[str]:
         write = f"_write=w{uuid.uuid4().hex}"
         location = f"{self.root}/{table.name}/{write}"
+        self._own_writes.add(write)
         if not table.release_column:
             rows.write.parquet(location)
             return [write]

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from claimloom.functions.frames import union_all
 from claimloom.functions.money import total
-from claimloom.jobs.load import append_new_records, create_raw_tables
+from claimloom.jobs.load import Delivery, append_new_records, create_raw_tables
 from claimloom.runtime import distinct_values, materialize, run_concurrently
 from claimloom.schema.catalog import Table, raw_table
-from claimloom.schema.layouts import LAYOUTS
+from claimloom.schema.layouts import LAYOUTS, Layout
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming.runner import start_job
 
@@ -23,20 +23,24 @@ def start_feed_load(lines: DataFrame, warehouse: Warehouse, every: str | None =
     """Append the new records among arriving lines to the twelve raw tables, by the rules of the batch load.
 
     The raw tables themselves tell which records are known, so a resend is ignored however late it comes,
-    also if its first copy came by a batch load. Releases are expected in ascending order.
+    also if its first copy came by a batch load; of claims, only the months in the batch are read. Releases are
+    expected in ascending order.
     """
     spark = warehouse.spark
     with warehouse.publishing():
         warehouse.create(LINE_COUNTS, StructType.fromDDL("release_num bigint, feed string, lines_read bigint"))
         create_raw_tables(warehouse)
 
+    def load_feed(layout: Layout, arrived: DataFrame) -> None:
+        append_new_records(warehouse, layout, Delivery.parse(arrived, layout))
+
     def load(batch: DataFrame) -> None:
         # Sorted by feed, so that each feed's scan can skip the pages of the others.
         arrived = materialize(batch.sortWithinPartitions("feed"), spark)
         counts = arrived.groupBy("release_num", "feed").agg(F.count("*").alias("lines_read"))
         feeds = distinct_values(warehouse.append(LINE_COUNTS, counts), "feed")
         layouts = [layout for layout in LAYOUTS if layout.feed in feeds]
-        run_concurrently(spark, *(partial(append_new_records, warehouse, layout, arrived) for layout in layouts))
+        run_concurrently(spark, *(partial(load_feed, layout, arrived) for layout in layouts))
 
     loadable = lines.where(F.col("feed").isin([layout.feed for layout in LAYOUTS]))
     return start_job("feed_load", loadable, warehouse, load, every)

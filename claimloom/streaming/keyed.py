@@ -1,4 +1,8 @@
-"""Result tables with one row per key, kept current by writing only the rows that change."""
+"""Tables that streams keep current by reading and writing only the parts that a batch touches.
+
+Rows of claims are partitioned by their month of adjudication, which a claim's late voids and details share, and rows
+of patients by a hash of the patient.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -7,72 +11,108 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.functions.dates import calendar_month, in_calendar_months
 from claimloom.functions.frames import union_all
 from claimloom.operators.records import first_copies, first_rows
 from claimloom.operators.skew import BalancedJoin
+from claimloom.runtime import collect_metadata
 from claimloom.schema.catalog import Table
 from claimloom.schema.layouts import Layout
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming.runner import start_job
 
-type RowFilter = Callable[[DataFrame], DataFrame]
+MAX_APPENDS = 16
+PATIENT_PARTS = 16
+_MONTH, _PATIENT_PART = "adjudicated_month", "patient_part"
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table to which changed rows are appended, and of which the newest row per key counts.
+def _part_name(key: Sequence[str]) -> str:
+    return _MONTH if "adjudicated_dt" in key else _PATIENT_PART
 
-    After ``max_changes`` appends it is rewritten without the outdated rows.
-    """
+
+def _part(key: Sequence[str]) -> Column:
+    by_patient = F.pmod(F.xxhash64("recipient_id"), F.lit(PATIENT_PARTS))
+    return calendar_month("adjudicated_dt") if _part_name(key) == _MONTH else by_patient
+
+
+class Touched:
+    """The claims or patients that occur in a batch, which must be a stored table, and the parts that they lie in."""
+
+    def __init__(self, batch: DataFrame, key: Sequence[str]):
+        sizes = dict(collect_metadata(batch.groupBy(_part(key)).count(), "parts"))
+        self.key, self.parts, self._count, self._keys = key, list(sizes), sum(sizes.values()), batch.select(*key)
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Their rows of any table. Nothing is shuffled unless they are too many to broadcast.
+
+        For claims, the scan skips the stored data of all other months.
+        """
+        if _part_name(self.key) == _MONTH:
+            rows = rows.where(in_calendar_months("adjudicated_dt", self.parts))
+        by_key = BalancedJoin(self.key, rows, self._count)
+        return by_key.join(rows, self._keys.distinct(), F.spark_partition_id(), "left_semi")
+
+
+@dataclass(frozen=True)
+class HeldRows:
+    """A table to which batches add rows. A part that has had ``max_appends`` of them is rewritten as one."""
 
     name: str
     key: Sequence[str]
-    max_changes: int = 16
+    max_appends: int = MAX_APPENDS
+
+    @property
+    def table(self) -> Table:
+        """The table in the warehouse."""
+        return Table(self.name, _part_name(self.key))
+
+    def append(
+        self, warehouse: Warehouse, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add rows and return them as written. ``compact`` says what a rewrite keeps; by default the distinct rows."""
+        table = self.table
+        with warehouse.publishing():
+            written = warehouse.append(table, rows.withColumn(table.release_column, _part(self.key)))
+            if scattered := warehouse.scattered_releases(table, self.max_appends - 1):
+                stored = warehouse.read(table, scattered)
+                warehouse.replace_releases(table, compact(stored) if compact else stored.distinct(), scattered)
+        return written.drop(table.release_column)
+
+    def read(self, warehouse: Warehouse, only: Touched | None = None) -> DataFrame:
+        """The rows of all keys, or ``only`` of those that a batch has touched."""
+        table = self.table
+        parts = only.parts if only and _part_name(only.key) == table.release_column else None
+        rows = warehouse.read(table, parts).drop(table.release_column)
+        return only.among(rows) if only else rows
+
+
+class KeyedTable:
+    """A table to which changed rows are appended, and of which the newest row per key counts."""
+
+    def __init__(self, name: str, key: Sequence[str], max_changes: int = MAX_APPENDS):
+        self.name, self.key, self._versions = name, key, HeldRows(name, key, max_changes)
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         """Insert or replace rows by key, removing the keys whose row fails ``keep``; return the rows as written."""
-        table, counter = Table(self.name), f"{self.name}.changes"
+        counter = f"{self.name}.changes"
         number = warehouse.note(counter, 0) + 1
         marks = {"_change": F.lit(number), "_kept": F.lit(True) if keep is None else keep}
         with warehouse.publishing():
-            written = warehouse.append(table, rows.withColumns(marks))
             warehouse.set_note(counter, number)
-            if number % self.max_changes == 0:
-                warehouse.replace(table, self._newest(warehouse.read(table)))
-        return written.drop(*marks)
+            return self._versions.append(warehouse, rows.withColumns(marks), self._newest).drop(*marks)
 
     def exists(self, warehouse: Warehouse) -> bool:
         """Whether anything has been written yet."""
-        return warehouse.has(Table(self.name))
+        return warehouse.has(self._versions.table)
 
-    def read(self, warehouse: Warehouse, only: RowFilter | None = None) -> DataFrame:
-        """The current rows, of all keys or of ``only`` those that a filter lets through."""
-        versions = warehouse.read(Table(self.name))
-        return self._newest(only(versions) if only else versions).drop("_change", "_kept")
+    def read(self, warehouse: Warehouse, only: Touched | None = None) -> DataFrame:
+        """The current rows, of all keys or ``only`` of those that a batch has touched."""
+        return self._newest(self._versions.read(warehouse, only)).drop("_change", "_kept")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_rows(versions, self.key, ["_change DESC"]).where("_kept")
 
 
-def only_touched(touched: DataFrame, key: Sequence[str]) -> RowFilter:
-    """A function that cuts a stored table down to the keys in ``touched``, which is itself a stored table.
-
-    Nothing is shuffled unless the keys are too many to broadcast. For claim keys, the range of their
-    adjudication dates also lets the scan skip the files of other periods.
-    """
-    is_dated = "adjudicated_dt" in key
-    ends = ["string(min(adjudicated_dt))", "string(max(adjudicated_dt))"] if is_dated else []
-    count, *period = touched.selectExpr("count(*)", *ends).first()
-    keys = touched.select(*key).distinct()
-
-    def own_rows(rows: DataFrame) -> DataFrame:
-        if is_dated:
-            rows = rows.where(F.col("adjudicated_dt").between(*(F.lit(day).cast("date") for day in period)))
-        return BalancedJoin(key, rows, count).join(rows, keys, F.spark_partition_id(), "left_semi")
-
-    return own_rows
-
-
 def recompute_touched_claims(
     streams: Mapping[Layout, DataFrame],
     compute: Callable[..., DataFrame],
@@ -87,7 +127,7 @@ def recompute_touched_claims(
     rows. That suits rules that need all of a claim's rows: in the state store those would be one value of
     unbounded size. A computed row that fails ``keep`` removes its claim from the result.
     """
-    held = Table(f"{result.name}_inputs")
+    held = HeldRows(f"{result.name}_inputs", result.key)
 
     def merge(parts: Mapping[Layout, DataFrame]) -> DataFrame:
         return union_all(rows.withColumn("feed", F.lit(layout.feed)) for layout, rows in parts.items())
@@ -97,7 +137,7 @@ def recompute_touched_claims(
 
     def apply(batch: DataFrame) -> None:
         firsts = {layout: first_copies(rows, layout) for layout, rows in split(batch).items()}
-        touched = only_touched(warehouse.append(held, merge(firsts)), result.key)
-        result.upsert(warehouse, compute(*split(touched(warehouse.read(held))).values()), keep)
+        touched = Touched(held.append(warehouse, merge(firsts)), result.key)
+        result.upsert(warehouse, compute(*split(held.read(warehouse, touched)).values()), keep)
 
     return start_job(result.name, merge(streams).dropna(subset="adjudicated_dt"), warehouse, apply, every)

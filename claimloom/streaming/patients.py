@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.dates import in_lookback
-from claimloom.functions.frames import union_all
+from claimloom.functions.frames import merge_join, union_all
+from claimloom.functions.money import total
 from claimloom.operators import cohorts, risk, settlement
 from claimloom.operators.categories import ServiceDetails, classify_facility_care, is_facility_claim
 from claimloom.operators.details import RawDetails, attach_to_claims
 from claimloom.operators.records import first_copies, upsert
 from claimloom.runtime import materialize
-from claimloom.schema.catalog import Table
 from claimloom.schema.code_maps import PRIMARY_RULES
 from claimloom.schema.layouts import ACCEPTED_KEY, DIAGNOSIS
 from claimloom.schema.releases import Release
 from claimloom.sources.tables import SourceTables
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming.keyed import KeyedTable, only_touched
+from claimloom.streaming.keyed import HeldRows, KeyedTable, Touched
 from claimloom.streaming.runner import start_job
 from claimloom.views import ClaimViews
 
-EVIDENCE = Table("cohort_registry_evidence")
+COUNTED_DIAGNOSES = HeldRows("cohort_registry_diagnoses", ACCEPTED_KEY)
+EVIDENCE = KeyedTable("cohort_registry_evidence", ("recipient_id", "group_name"))
 REGISTRY = KeyedTable("cohort_registry", ("recipient_id", "group_name"))
 ACUTE_CLAIMS = KeyedTable("acute_claims", ACCEPTED_KEY)
 CURRENT_RISK = KeyedTable("current_risk", ("recipient_id",))
@@ -32,20 +33,27 @@ def start_cohort_registry(
 ) -> StreamingQuery:
     """Keep :data:`REGISTRY` current as diagnoses arrive in any order; claims, roster and rules come from ``views``.
 
-    A diagnosis is live as soon as any copy of it is no later than its claim. Each batch adds its live diagnoses
-    that have a rule to :data:`EVIDENCE`, then judges their patients afresh, so a member can also be removed.
+    A diagnosis is live as soon as any copy of it is no later than its claim. Each batch adds its live diagnoses that
+    have a rule and were not counted before to the running :data:`EVIDENCE`, then judges their patients afresh, so a
+    member can also be removed.
     """
     rules, ages = views.tables.code_maps.rules(PRIMARY_RULES), views.tables.roster.select("recipient_id", "program_age")
-    claims = materialize(views.headers.select(*ACCEPTED_KEY, "pk", "release_num"))
+    claims, record = views.headers.select(*ACCEPTED_KEY, "release_num"), [*ACCEPTED_KEY, *cohorts.CODE_COLUMNS]
     is_too_old = (F.col("group_name") == "Prematurity") & cohorts.has_outgrown_prematurity()
+    sums = [total(name).alias(name) for name in ("inclusions", "exclusions")]
 
     def update_members(batch: DataFrame) -> None:
         arrived = materialize(first_copies(batch, DIAGNOSIS, values=()), warehouse.spark)
-        live = attach_to_claims(arrived, only_touched(arrived, ACCEPTED_KEY)(claims))
-        added = warehouse.append(EVIDENCE, live.select("recipient_id", "pk", *cohorts.CODE_COLUMNS))
-        records = only_touched(added, ["recipient_id"])(warehouse.read(EVIDENCE)).distinct()
-        evidence = cohorts.count_evidence(records, rules).join(ages, "recipient_id")
-        REGISTRY.upsert(warehouse, evidence, keep=views.criteria.is_met() & ~is_too_old)
+        touched, has_history = Touched(arrived, ACCEPTED_KEY), EVIDENCE.exists(warehouse)
+        live = attach_to_claims(arrived, touched.among(claims)).select(*record)
+        if has_history:
+            live = merge_join(live, COUNTED_DIAGNOSES.read(warehouse, touched), record, "left_anti")
+        added = COUNTED_DIAGNOSES.append(warehouse, live)
+        patients = Touched(added, ["recipient_id"])
+        counts = [cohorts.count_evidence(added, rules), *([EVIDENCE.read(warehouse, patients)] if has_history else [])]
+        evidence = EVIDENCE.upsert(warehouse, union_all(counts).groupBy(*EVIDENCE.key).agg(*sums))
+        on_roster = evidence.join(patients.among(ages), "recipient_id")
+        REGISTRY.upsert(warehouse, on_roster, keep=views.criteria.is_met() & ~is_too_old)
 
     ruled = settlement.accepted(diagnoses).join(rules, "diag_cd", "left_semi")
     return start_job(REGISTRY.name, ruled, warehouse, update_members, every)
@@ -78,7 +86,7 @@ def _claim_states(headers: DataFrame, adjustments: DataFrame, is_candidate: Colu
 
 def _acute_claims(claims: DataFrame, tables: SourceTables) -> DataFrame:
     """The emergency and inpatient ones among some live claims, judged by their own detail rows only."""
-    own_rows = only_touched(claims, ACCEPTED_KEY)
+    own_rows = Touched(claims, ACCEPTED_KEY).among
     details = ServiceDetails.read_with(lambda layout: RawDetails(own_rows(tables.raw(layout)), layout, claims))
     acute = classify_facility_care(claims, details, tables.code_maps).where(risk.event_type().isNotNull())
     return acute.select(*ACCEPTED_KEY, "pk", "service_from_dt", "service_thru_dt", "category1", "report_category")
@@ -119,11 +127,11 @@ def start_current_risk(
         touched = materialize(batch.where("was_candidate"), warehouse.spark)
         changes = _acute_claims(touched.where(is_candidate & ~F.col("is_voided")), tables)
         if not is_first_batch:
-            outdated = ACUTE_CLAIMS.read(warehouse, only_touched(touched, ACCEPTED_KEY))
+            outdated = ACUTE_CLAIMS.read(warehouse, Touched(touched, ACCEPTED_KEY))
             changes = upsert(outdated.select(*ACCEPTED_KEY), changes, ACCEPTED_KEY)
         changed = ACUTE_CLAIMS.upsert(warehouse, changes, keep=F.col("pk").isNotNull())
-        affected = None if is_first_batch else only_touched(changed, ["recipient_id"])
-        patients = affected(tables.roster) if affected else tables.roster
+        affected = None if is_first_batch else Touched(changed, ["recipient_id"])
+        patients = affected.among(tables.roster) if affected else tables.roster
         CURRENT_RISK.upsert(warehouse, _tiers(patients, ACUTE_CLAIMS.read(warehouse, affected), anchor))
 
     claim_states = _claim_states(headers, adjustments, is_candidate)

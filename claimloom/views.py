@@ -22,6 +22,7 @@ from claimloom.schema import catalog
 from claimloom.schema.code_maps import MENTAL_HEALTH_RULES, PRIMARY_RULES
 from claimloom.schema.layouts import ADJUSTMENTS, DIAGNOSIS, MAIN_CLAIMS, PHARMACY, Layout
 from claimloom.schema.releases import Release
+from claimloom.sources.staged import StageTables
 from claimloom.sources.tables import SourceTables, WarehouseTables, open_tables
 from claimloom.sources.warehouse import Warehouse
 
@@ -139,12 +140,12 @@ class StagedViews(ClaimViews):
     ):
         """``only`` narrows the claims and their details to some releases, whose partitions alone are read."""
         super().__init__(WarehouseTables(warehouse), release, criteria)
-        self.warehouse, self._only = warehouse, only
+        self.warehouse, self._staged, self._only = warehouse, StageTables(warehouse), only
 
     @cached_property
     def claims(self) -> DataFrame:
         """The staged claims, which are stored with their prices and categories."""
-        return self.warehouse.read(catalog.STAGED_CLAIMS, self._only)
+        return self._staged.read(MAIN_CLAIMS, self._only)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -159,11 +160,11 @@ class StagedViews(ClaimViews):
     @cached_property
     def fills(self) -> DataFrame:
         """The staged fills."""
-        return self.warehouse.read(catalog.STAGED_FILLS, self._only)
+        return self._staged.read(PHARMACY, self._only)
 
     def details(self, layout: Layout) -> Details:
         """One of the five staged detail tables."""
-        return StagedDetails(self.warehouse.read(catalog.stage_table(layout), self._only), layout)
+        return StagedDetails(self._staged.read(layout, self._only), layout)
 
     @cached_property
     def events(self) -> DataFrame:

@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from claimloom.plans.index import all_queries
 from claimloom.runtime import build_session
 from tests.support.claim_set import ClaimSet
 from tests.support.messy import messy_claims
+from tests.support.results import plain
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_folder() -> Callable[[str], str]:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -42,6 +46,17 @@ def store(tmp_path_factory: pytest.TempPathFactory) -> Callable[[ClaimSet], str]
     return lambda claims: claims.write(tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="session")
+def answers(spark: SparkSession, store: Callable[[ClaimSet], str]) -> Callable[[ClaimSet], Callable[..., list]]:
+    """Store a set of claims, and return a function that gives the rows of a ready-made query on them."""
+
+    def about(claims: ClaimSet) -> Callable[..., list]:
+        folder = store(claims)
+        return lambda name, *columns: plain(all_queries()[name](spark, folder), *columns)
+
+    return about
+
+
 @pytest.fixture(scope="session")
 def messy() -> ClaimSet:
     """Random claims that are dense in nulls, ties, resends and orphans."""

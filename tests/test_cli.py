@@ -7,7 +7,7 @@ import pytest
 
 from claimloom.cli import main
 from claimloom.schema.layouts import INSTITUTIONAL, MAIN_CLAIMS, REVENUE
-from tests.support.claim_set import ClaimSet, render
+from tests.support.claim_set import ClaimSet, render, write_map_files
 from tests.support.results import values
 
 
@@ -20,7 +20,7 @@ def command(spark, capsys):
     return run
 
 
-def test_a_release_goes_through_every_step(spark, store, command, tmp_path):
+def test_a_release_goes_through_every_step(spark, store, command, tmp_path, monkeypatch):
     sources, sent = ClaimSet(), ClaimSet()
     sources.patient("P1", program_date="2016-05-01")
     sources.release(1, "2016-12-31")
@@ -30,18 +30,17 @@ def test_a_release_goes_through_every_step(spark, store, command, tmp_path):
     with zipfile.ZipFile(inbox / "1/december.zip", "w") as archive:
         for layout in (MAIN_CLAIMS, INSTITUTIONAL, REVENUE):
             archive.writestr(f"{layout.feed}.out", render(layout, sent.tables[f"raw_{layout.feed}"][0]) + "\n\n")
-    maps.mkdir()
-    (maps / "procedure.csv").write_text("code,category2\n")
+    write_map_files(maps)
     tables = store(sources)
 
     with pytest.raises(SystemExit, match="fewer than 13 feeds"):
         command("unpack", inbox, delivery)
     assert "Release 1: skipped, 3 feeds." in command("unpack", inbox, delivery, "--min-feeds", 3)
-    checked = command("check", tables, delivery, "--review", tmp_path / "review")
-    assert "incomplete" in checked and "3 faulty lines" in checked
+    verdict = command("validate", tables, delivery, "--review", tmp_path / "review")
+    assert "incomplete" in verdict and "3 faulty lines" in verdict
     command("import", tables, warehouse, "--map-files", maps)
     assert "raw_revenue_codes" in command("load", delivery, warehouse)
-    for step in (["stage"], ["categorize"], ["profile", "--history"], ["facts"], ["prune"]):
+    for step in (["stage"], ["categorize"], ["profile", "--history"], ["backfill"], ["facts"], ["prune"], ["fold"]):
         command(*step, warehouse)
 
     query = "SELECT * FROM {total_claims} JOIN {patient_snapshot} USING (recipient_id, release_num) WHERE pk = :pk"
@@ -51,6 +50,13 @@ def test_a_release_goes_through_every_step(spark, store, command, tmp_path):
     assert values(result, *columns) == [("ED", 250, 1, "Medium")]
     assert "EMERGENCY_OP" in command("query", "category_cost_rollup", warehouse)
 
+    (maps / "report.csv").rename(maps / "ours.csv")
+    (tmp_path / "names.json").write_text('{"report": {"file": "ours.csv"}}')
+    assert "new_category2" in command("revise", warehouse, maps, "--map-names", tmp_path / "names.json")
+    monkeypatch.setenv("CLAIMLOOM_EXTRACT_SECRET", "made up for the test")
+    command("export", warehouse, tmp_path / "extract")
+    assert "250.00" in command("sql", tmp_path / "extract", "SELECT * FROM {research_extract}")
+
     command("rollback", warehouse, 1)
     status = json.loads(command("status", warehouse))
     assert status["staged_releases"] == [1]

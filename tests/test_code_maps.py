@@ -1,16 +1,18 @@
-"""Reading code maps from files, and the built-in maps."""
-
-from collections import Counter
+"""Reading code maps from files, and applying revised ones."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from claimloom.functions.frames import constant_rows
+from claimloom.jobs.categorize import apply_map_revision, categorize_new_releases
+from claimloom.jobs.monthly import take_in_sources
+from claimloom.jobs.stage import stage_loaded_releases
 from claimloom.operators.lookups import CodeMaps, mark_shadowed
-from claimloom.schema.code_maps import CODE_MAP_SCHEMA
-from claimloom.sources.map_files import read_map_files, read_map_folder
-from claimloom.sources.standard_maps import standard_maps, with_standard_maps
-from tests.support.results import values
+from claimloom.schema.catalog import STAGED_CLAIMS
+from claimloom.sources.map_files import MapFile, MapFileError, read_map_files
+from claimloom.sources.tables import SourceTables
+from claimloom.sources.warehouse import Warehouse
+from claimloom.views import StagedViews
+from tests.support.claim_set import ClaimSet, write_map_files
+from tests.support.results import assert_same_rows, plain, values
 
 REVENUE_FILE = '''entry_id,code,category1,category2,category3,category2_rank,category3_rank
 3,0450,OUTPATIENT," a, ""b"" ","",7.00,
@@ -34,30 +36,42 @@ def test_codes_stay_text_and_null_differs_from_blank(spark, tmp_path):
 def test_in_an_unnumbered_file_the_first_line_of_a_key_counts(spark, tmp_path):
     (tmp_path / "revenue.csv").write_text(REVENUE_FILE)
     (tmp_path / "procedure.csv").write_text("code,category2\n007,SURGERY\n007,LABORATORY\n")
-    code_maps = CodeMaps(read_map_folder(spark, str(tmp_path)))
+    code_maps = CodeMaps(read_map_files(spark, str(tmp_path), required=[]))
     assert values(code_maps.lookup("procedure"), "code", "category2") == [("007", "SURGERY")]
     assert values(code_maps.lookup("revenue").dropna(subset="code"), "category2_rank") == [1]
 
 
-def test_a_file_with_other_columns_is_refused(spark, tmp_path):
-    (tmp_path / "procedure.csv").write_text("entry_id,category2,code\n1,SURGERY,007\n")
-    with pytest.raises(Py4JJavaError, match="header"):
-        read_map_files(spark, str(tmp_path), ["procedure"]).collect()
+def test_files_and_columns_may_bear_a_site_s_own_names(spark, tmp_path):
+    (tmp_path / "ours.txt").write_text("Kind of care,remark,proc.code\nSURGERY,ignored,007\n")
+    names = {"procedure": MapFile("ours.txt", {"code": "proc.code", "category2": "Kind of care"})}
+    entries = read_map_files(spark, str(tmp_path), [], names)
+    assert values(entries, "map_name", "code", "category2") == [("procedure", "007", "SURGERY")]
+
 
+def test_every_absent_file_and_column_is_named(spark, tmp_path):
+    (tmp_path / "revenue.csv").write_text(REVENUE_FILE)
+    (tmp_path / "procedure.csv").write_text("entry_id,category,code\n1,SURGERY,007\n")
+    with pytest.raises(MapFileError, match="procedure.csv lacks the column category2; .*hcpcs.csv.*; .*ours.txt"):
+        read_map_files(spark, str(tmp_path), names={"report": MapFile("ours.txt")})
 
-def test_the_standard_maps_have_each_key_once(spark):
-    entries = mark_shadowed(standard_maps(spark))
-    assert Counter(values(entries, "map_name", "category2_rank", "shadowed")) == {
-        ("report", None, False): 37,
-        ("revenue", 1, False): 6,
-        ("revenue", 2, False): 10,
-        ("revenue", 4, False): 4,
-        ("revenue", 5, False): 98,
-        ("revenue", 6, False): 38,
-        ("revenue", 7, False): 14,
-    }
 
+def test_a_revision_moves_only_categories_and_only_once(spark, store, tmp_path):
+    claims, warehouse = ClaimSet(), Warehouse.scratch(spark)
+    claims.revenue_entry("0450", "OTHER", 5)
+    claims.facility_claim("O", "0450")
+    claims.facility_claim("O", "0300", release_num=2)
+    claims.claim()
+    take_in_sources(SourceTables(spark, store(claims)), warehouse)
+    stage_loaded_releases(warehouse)
+    categorize_new_releases(warehouse)
+    before, (_, untouched) = warehouse.read(STAGED_CLAIMS), warehouse.locations(STAGED_CLAIMS)
+    entries = read_map_files(spark, write_map_files(tmp_path))
 
-def test_a_standard_map_is_used_only_where_none_is_supplied(spark):
-    supplied = constant_rows(spark, [{"entry_id": 1, "map_name": "revenue", "code": "0001"}], CODE_MAP_SCHEMA)
-    assert Counter(values(with_standard_maps(supplied), "map_name")) == {"revenue": 1, "report": 37}
+    assert plain(apply_map_revision(StagedViews(warehouse), warehouse, entries)) == [
+        (1, "P1", "OUTPATIENT", "OTHER", "EMERGENCY", "OTHER_OP", "EMERGENCY_OP", None, "ED", None, 1, 100)
+    ]
+    after, folders = warehouse.read(STAGED_CLAIMS), warehouse.locations(STAGED_CLAIMS)
+    assert values(after, "pk", "category2") == [(1, "EMERGENCY"), (2, "UNCLASSIFIED"), (3, None)]
+    assert_same_rows(after, before.drop("category2", "category3", "report_category", "visit"))
+    assert apply_map_revision(StagedViews(warehouse), warehouse, entries).isEmpty()
+    assert untouched in folders and warehouse.locations(STAGED_CLAIMS) == folders

@@ -64,6 +64,45 @@ def test_sample_lines_that_resend_a_stored_row_parse_to_that_row(spark, sample_f
     assert same_row > same_key / 2
 
 
+# One line of each feed, with a bar between the fields, which all fill their width.
+_KEY, _DRUG_KEY = "DCN456789012345|01|N|PATIENT09|2016-12-01", "DCN456789012345|01|PATIENT09|2016-12-01"
+LITERAL_LINES = {
+    "main_claims": f"{_KEY}|2016-06-01|2016-06-03|020|I|PROVIDER0012|030|D|CL|PAYEE00000000016|Y|NPI0000010"
+    "|00001234.50|-0000020.00|MEDICARE10|TAXONOMY10|00009999.99|00000003.90",
+    "pharmacy": f"{_DRUG_KEY}|2016-06-01|040|P|PROVIDER0012|060|D|RX|PAYEE00000000016|N|00002143380|030|000060.500|H2A"
+    "|PRIMARYCARE1|NPI0000010|PRESCRIBER12|RXNUMBER0012|1|02|05|0|2016-05-30|PRESCRIBER NAME"
+    "|A LABEL NAME OF THIRTY LETTERS|12345|500 MG/5ML|G|654321|00000012.00|00000011.00|00000002.00",
+    "adjustments": f"{_DRUG_KEY}|00000080.00|-0000020.00|Y",
+    "diagnosis": f"{_KEY}|J4520XXA|Y|N|B|U|10",
+    "institutional": f"{_KEY}|1|07|3|141|D|2016-06-01|2016-06-03|01|DRG0007|111|2A|APL05|V30|2|001|00003|R0602XXX|10",
+    "nips": f"{_KEY}|11|REFERRER0012|HOM|HOS|002.500|000003.000|NPI0000010|01",
+    "procedure": f"{_KEY}|0DTJ4ZZX|P|2016-06-02|Y|25|59|LT|RT|10|01",
+    "revenue_codes": f"{_KEY}|0450|HCPCS008|25|59|LT|RT|NDC00000001|0000001.500|NDC00000002|0000002.500|NDC00000003"
+    "|0000003.500|00000010.00|00000250.75|001|00410|02|12",
+    "compound_drugs": f"{_DRUG_KEY}|00002143380|G|CR|000012.250",
+    "immunization": "PATIENT09|2016-06-01|DTAP|A DESCRIPTION THAT IS FORTY LETTERS LONG",
+    "lead_tests": "PATIENT09|LABORATORY000016|2016-06-01|2014-02-03|012|V|009|2016-06-20",
+    "recipient_flags": "PATIENT09|AB",
+}
+
+
+@pytest.mark.parametrize("layout", layouts.LAYOUTS, ids=lambda layout: layout.feed)
+def test_every_field_of_a_literal_line(spark, layout):
+    texts = LITERAL_LINES[layout.feed].split("|")
+    (row,) = parsed(spark, layout, "".join(texts))
+    readers = {str: str, int: int, Decimal: Decimal, date: date.fromisoformat}
+    assert list(row[2:]) == [readers[type(value)](text) for value, text in zip(row[2:], texts, strict=True)]
+
+
+def test_leading_bytes_that_look_like_a_byte_order_mark_are_kept(spark, tmp_path):
+    session, texts = spark.newSession(), [f"ï»¿{number}" for number in range(50)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    for feed, lines in [("marked", texts), ("also marked", texts[:1]), ("plain", ["A", *texts])]:
+        (tmp_path / feed).write_bytes("\n".join(lines).encode("ISO-8859-1"))
+    lines = read_numbered_lines(session, find_feed_files(session, {1: str(tmp_path)}))
+    assert [text for *_, text in values(lines, "feed", "line_no", "line_text")] == [texts[0], *texts, "A", *texts]
+
+
 def test_a_literal_line_is_cut_at_the_right_places(spark):
     line = "000000000000001010000000072019-03-0100000080.00-0000020.00Y"
     rows = parsed(spark, ADJUSTMENTS, line, line[:36], "", line + "?")

@@ -1,5 +1,6 @@
 """Loading feed files into the raw tables, and rolling a release back."""
 
+import re
 from datetime import date
 
 import pytest
@@ -63,6 +64,18 @@ def test_loading_release_by_release_and_twice_gives_the_same_rows(spark, folders
     assert stored_headers(warehouse) == HEADERS
 
 
+def test_text_is_scanned_once_and_stored_keys_are_filtered_where_they_lie(warehouse, folders, monkeypatch, capsys):
+    frame = type(warehouse.read(LOAD_AUDIT))
+    write, collect = frame.write.fget, frame.collect
+    monkeypatch.setattr(frame, "write", property(lambda rows: rows.explain() or write(rows)))
+    monkeypatch.setattr(frame, "collect", lambda rows: rows.explain() or collect(rows))
+    load.load_release(warehouse, 1, folders[1])
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan text") == 1
+    (path,) = re.findall(r"BroadcastHashJoin [^\n]*LeftSemi.*?FileScan parquet [^\n]*", plans, re.DOTALL)
+    assert "Exchange" not in path and "adjudicated_dt" in path.partition("PushedFilters")[2].partition("ReadSchema")[0]
+
+
 def test_a_load_that_stops_publishes_nothing(spark, folders, monkeypatch):
     warehouse = Warehouse.scratch(spark)
     monkeypatch.setattr(load, "number_records", lambda *_: 1 / 0)

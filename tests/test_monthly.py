@@ -91,6 +91,14 @@ def test_running_again_changes_nothing(run, warehouse):
     assert run(None).locations(FACTS) == warehouse.locations(FACTS)
 
 
+def test_a_run_without_any_claims_still_describes_every_patient(spark, store, tmp_path):
+    claims = ClaimSet()
+    claims.patient("P1")
+    warehouse = monthly.run_releases(SourceTables(spark, store(claims)), str(tmp_path), None, str(tmp_path / "out"))
+    assert values(warehouse.read(SNAPSHOT), "recipient_id", "release_num", "diagnosis_category") == [("P1", None, "NA")]
+    assert warehouse.read(FACTS).isEmpty()
+
+
 def test_after_a_rollback_the_resends_in_later_releases_count(spark, store, tmp_path):
     claims, sent = ClaimSet(), ClaimSet()
     resent, faulty = (render(MAIN_CLAIMS, sent.claim(dcn=name)) for name in ("resent", "faulty"))

@@ -8,7 +8,16 @@ import pytest
 from claimloom.jobs.load import import_raw_tables, roll_back_release
 from claimloom.jobs.stage import stage_loaded_releases, stage_releases
 from claimloom.schema import layouts
-from claimloom.schema.catalog import STAGE_AUDIT, STAGED_CLAIMS, STAGED_DIAGNOSES, Table, linked_table, stage_table
+from claimloom.schema.catalog import (
+    LINKED_ADJUSTMENTS,
+    STAGE_AUDIT,
+    STAGED_CLAIMS,
+    STAGED_DIAGNOSES,
+    Table,
+    amendment_table,
+    stage_table,
+)
+from claimloom.sources.staged import STAGED_LAYOUTS, StageTables
 from claimloom.sources.tables import SourceTables
 from claimloom.sources.warehouse import Warehouse
 from claimloom.statements import statement
@@ -16,8 +25,6 @@ from tests.support.claim_set import ClaimSet
 from tests.support.messy import LOADED_RELEASES
 from tests.support.results import assert_matches_sql, assert_same_rows, values
 
-STAGED_LAYOUTS = (layouts.MAIN_CLAIMS, layouts.PHARMACY, *layouts.DETAIL_LAYOUTS)
-
 
 @pytest.fixture(scope="module")
 def at_once(spark, messy_folder):
@@ -36,12 +43,43 @@ def stepwise(spark, messy_folder):
 
 @pytest.mark.parametrize("table", [*map(stage_table, STAGED_LAYOUTS), STAGE_AUDIT], ids=lambda table: table.name)
 def test_both_ways_give_the_same_table(at_once, stepwise, table):
-    assert_same_rows(stepwise.read(table), at_once.read(table))
+    assert_same_rows(StageTables(stepwise).read_table(table), at_once.read(table))
+
+
+def test_each_adjustment_is_linked_once(at_once, stepwise):
+    assert_same_rows(stepwise.read(LINKED_ADJUSTMENTS), at_once.read(LINKED_ADJUSTMENTS).drop("staged_in"))
+
+
+def test_a_release_writes_only_its_own_rows_and_its_amendments(spark, store):
+    claims, warehouse = ClaimSet(), Warehouse.scratch(spark)
+    claims.diagnosed("P1", *["A"] * 100)
+    voided, repriced, *_ = claims.tables["raw_main_claims"]
+    claims.void(voided, 2)
+    for release, amount in [(2, 5), (3, None), (4, 5)]:
+        claims.correct(repriced, release, amount)
+    claims.detail(layouts.DIAGNOSIS, claims.claim(release_num=3), release_num=1)
+    tables, staged = SourceTables(spark, store(claims)), StageTables(warehouse)
+    stage_releases(tables, warehouse, [1])
+    first_folders = [warehouse.locations(table) for table in (STAGED_CLAIMS, STAGED_DIAGNOSES)]
+    for releases in ([2], [3, 4]):
+        stage_releases(tables, warehouse, releases)
+
+    def assert_current():
+        odd = staged.read(layouts.MAIN_CLAIMS).where("pk IN (1, 2, 101)")
+        assert values(odd, "pk", "adjusted_price_amt", "price_rule") == [(2, None, "correction"), (101, 100, "base")]
+        assert values(staged.read(layouts.DIAGNOSIS), "pk") == list(range(2, 102))
+
+    assert_current()
+    assert [warehouse.locations(table)[:-1] for table in (STAGED_CLAIMS, STAGED_DIAGNOSES)] == first_folders
+    assert values(warehouse.read(amendment_table(layouts.MAIN_CLAIMS)), "pk", "staged_in") == [(1, 2), (2, 2), (2, 4)]
+    staged.fold_amendments()
+    assert warehouse.locations(amendment_table(layouts.MAIN_CLAIMS)) == []
+    assert_current()
 
 
 def test_the_stage_tables_hold_the_live_rows(stepwise, messy_folder):
     for layout in layouts.DETAIL_LAYOUTS:
-        rows = stepwise.read(stage_table(layout)).select("pk", *layout.schema.names)
+        rows = StageTables(stepwise).read(layout).select("pk", *layout.schema.names)
         assert_matches_sql(rows, messy_folder, statement(f"live_{layout.feed}"))
 
 
@@ -49,7 +87,7 @@ def test_inserts_less_deletes_are_the_stored_rows(stepwise):
     balance = Counter()
     for table, change, rows in values(stepwise.read(STAGE_AUDIT), "table_name", "change_type", "nrows"):
         balance[table] += rows if change == "Insert" else -rows
-    assert balance == {name: stepwise.read(Table(name)).count() for name in balance}
+    assert balance == {name: StageTables(stepwise).read_table(Table(name)).count() for name in balance}
 
 
 def test_a_rerun_rewrites_nothing(spark, messy_folder, at_once):
@@ -97,6 +135,6 @@ def test_staging_after_a_rollback_undoes_the_voids_and_corrections_of_that_relea
         return values(warehouse.read(STAGED_CLAIMS), "dcn", "adjusted_price_amt")
 
     assert staged_prices() == [("corrected", 1), ("faulty", 100)]
-    assert values(warehouse.read(linked_table(layouts.ADJUSTMENTS)), "pk", "void_ind") == [(1, "Y"), (2, "")]
+    assert values(warehouse.read(LINKED_ADJUSTMENTS), "pk", "void_ind") == [(1, "Y"), (2, "")]
     roll_back_release(warehouse, 2)
     assert staged_prices() == [("corrected", 100), ("voided", 100)]

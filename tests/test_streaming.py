@@ -24,6 +24,7 @@ from claimloom.streaming.keyed import KeyedTable
 from claimloom.streaming.landing import STREAM_RESULTS, start_stream
 from claimloom.streaming.runner import STATE_DEFAULTS, stream_settings
 from claimloom.views import ClaimViews, open_views
+from tests.support.claim_set import ClaimSet
 from tests.support.results import assert_matches_sql, assert_same_rows, keyed, values
 
 WAVES = 3
@@ -126,8 +127,35 @@ def test_a_stream_s_settings_do_not_stay_in_the_session(spark):
 
 
 def test_a_keyed_table_keeps_the_newest_rows_when_it_is_compacted(spark):
-    table, warehouse = KeyedTable("numbers", ["id"], max_changes=3), Warehouse.scratch(spark)
+    table, warehouse = KeyedTable("numbers", ["recipient_id", "id"], max_changes=3), Warehouse.scratch(spark)
     for version, (first, end) in enumerate([(0, 4), (1, 3), (2, 3), (4, 5)]):
-        table.upsert(warehouse, spark.range(first, end).withColumn("version", F.lit(version)), F.expr("version <> 2"))
+        rows = spark.range(first, end).withColumns({"recipient_id": F.lit("P1"), "version": F.lit(version)})
+        table.upsert(warehouse, rows, F.expr("version <> 2"))
     assert values(table.read(warehouse), "id", "version") == [(0, 0), (1, 1), (3, 0), (4, 3)]
     assert len(warehouse.locations(Table("numbers"))) == 2
+
+
+def test_a_batch_with_one_old_void_reads_only_the_months_that_it_touches(spark, views, store, tmp_path):
+    history, news, warehouse = ClaimSet(), ClaimSet(), Warehouse(spark, str(tmp_path / "warehouse"))
+    old, *_ = (history.claim(adjudicated_dt=f"{year}-03-15") for year in range(2010, 2016))
+    news.void(old, release=2)
+    news.claim(dcn="new", pk=7, release_num=2)
+
+    def land(claims, name):
+        folder = store(claims)
+        for table in ("raw_main_claims", "raw_adjustments"):
+            (tmp_path / table).mkdir(exist_ok=True)
+            pq.write_table(pq.read_table(f"{folder}/{table}.parquet"), tmp_path / table / name)
+        start_stream("claim-ledger", str(tmp_path), views, warehouse, partitions=2).awaitTermination()
+
+    land(history, "1.parquet")
+    # The files of the months in between are corrupted on purpose while the batch runs, so that reading one would fail.
+    between = {path: path.read_bytes() for path in tmp_path.glob("warehouse/*/*/adjudicated_month=201[1-5]*/*.parquet")}
+    assert len(between) == 2 * 5
+    for path in between:
+        path.write_bytes(b"unreadable")
+    land(news, "2.parquet")
+    for path, content in between.items():
+        path.write_bytes(content)
+    states = values(STREAM_RESULTS["claim-ledger"](warehouse), "pk", "claim_state")
+    assert states == [(1, "voided"), *((pk, "live") for pk in range(2, 8))]

@@ -43,6 +43,21 @@ def test_replacing_a_release_touches_no_other(spark, warehouse):
     ]
 
 
+def test_vacuuming_removes_only_what_the_same_run_wrote_and_replaced(spark, warehouse, tmp_path):
+    warehouse.replace_releases(COUNTS, counts(spark, (2, "x")), [2])
+    folder = tmp_path / "a warehouse" / COUNTS.name
+    (folder / "_notes").mkdir()
+    assert len(warehouse.vacuum()) == 1
+    assert values(spark.read.parquet(str(folder)), "release_num", "name") == published(warehouse)
+
+    earlier, next_run = set(folder.rglob("*")), Warehouse(spark, warehouse.root)
+    for name in ("y", "z"):
+        next_run.replace(COUNTS, counts(spark, (1, name)))
+    assert len(next_run.vacuum()) == 1
+    assert folder / "_notes" in earlier < set(folder.rglob("*"))
+    assert published(warehouse) == [(1, "z")]
+
+
 def test_a_table_can_be_rebuilt_from_itself(warehouse):
     warehouse.replace(COUNTS, warehouse.read(COUNTS).withColumn("name", F.upper("name")).where("release_num > 1"))
     assert published(warehouse) == [(2, "B"), (3, "C")]
