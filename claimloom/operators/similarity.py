@@ -1,41 +1,36 @@
-"""Finding a close match for each of many sets over a small vocabulary, without comparing all pairs."""
+"""Finding a close match for each of many sets over a small vocabulary, with work in proportion to their number.
+
+The sets are sorted many times, each time by their items in another random order, and each is compared with the
+next few. Two sets begin alike about as often as they overlap, so similar ones are neighbours in some order, however
+dense or sparse the sets are (Bawa et al., "LSH Forest", 2005). The neighbours of each set's neighbours are then tried
+until no match improves (Dong et al., "Efficient k-nearest neighbor graph construction", 2011).
+"""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.frames import spread, union_all
 from claimloom.functions.values import constant
+from claimloom.operators.ordering import ROWS_PER_BLOCK, with_positions
 from claimloom.operators.records import first_rows
 from claimloom.operators.skew import BalancedJoin
-from claimloom.runtime import materialize
+from claimloom.runtime import Passes, materialize
 
-BANDS = 64
-# A pair that agrees in one band out of 16 shares at least one of 64 bands 98 times in 100.
-BAND_HIT_RATE = 1 / 16
-# Up to this many distinct sets one wide search is quickest. Each tenfold more earns a narrower one before it.
-FEW_SETS = 20_000
-SETS_PER_SLICE = 2_000
+ORDERS = 32
+COMPARED_PER_ORDER = 3
+NEIGHBOURS = 6
 
 
 def close_matches(
-    members: DataFrame,
-    vocabulary: Sequence[str],
-    min_size: int = 1,
-    threshold: float = 0.5,
-    slack: float = 0.1,
-    few_sets: int = FEW_SETS,
+    members: DataFrame, vocabulary: Sequence[str], min_size: int = 1, threshold: float = 0.5
 ) -> DataFrame:
     """For each ``owner`` of at least ``min_size`` ``item`` values, another with a similar set; rows must be distinct.
 
-    Returns the ``match``, the number of ``shared`` items and the exact Jaccard ``similarity``. An owner
-    whose best match reaches ``threshold`` gets one within ``slack`` of it about 98 times in 100 or more.
-
-    Owners of equal sets match each other, and take part in the search only once. The others search by
-    MinHash bands, first long ones with small buckets. An owner goes on to shorter bands only while a
-    match better by more than ``slack`` could have been missed. No bucket is cut short; large ones are split.
+    Returns the ``match``, the number of ``shared`` items and the exact Jaccard ``similarity``, which is at least
+    ``threshold``. It is the best match, or nearly, for all but a few owners in a hundred. Owners of equal sets match
+    each other, and take part in the search only once.
     """
     words = [f"word{n}" for n in range(len(vocabulary) // 64 + 1)]
     owners = materialize(_bit_sets(members, vocabulary, words).where(F.size("items") >= min_size))
@@ -43,20 +38,14 @@ def close_matches(
     sets = materialize(owners.groupBy(*words).agg(*ends))
     set_count = sets.count()
     twins = BalancedJoin(words, owners, set_count).join(owners, sets.where("first <> last").drop("items"), "owner")
-    matches = twins.selectExpr(
-        "owner", "if(owner = first, last, first) AS match", "size(items) AS shared", "1.0D AS similarity"
+    exact = twins.selectExpr(
+        "owner", "if(owner = first, last, first) AS match", "size(items) AS shared", "1D AS similarity"
     )
 
-    narrower_searches = math.ceil(math.log10(max(set_count / few_sets, 1)))
-    targets = (threshold + step * slack for step in range(narrower_searches, -1, -1))
-    good_enough = 1.0
-    for target in (target for target in targets if target <= max(1 - slack, threshold)):
-        matches = materialize(_best(matches))
-        is_open = F.coalesce(F.col("similarity") < good_enough, F.lit(True))
-        state = sets.withColumnRenamed("first", "owner").join(matches, "owner", "left").withColumn("is_open", is_open)
-        matches = union_all([matches, _search(state, words, _band_width(target), threshold)])
-        good_enough = round(target - slack, 9)
-    return _best(matches)
+    graph = _neighbour_graph(sets.select(F.struct("first", *words).alias("one"), "items"), words, set_count)
+    near = graph.selectExpr("one.first AS owner", "other.first AS match", "shared", "similarity")
+    matches = union_all([exact, near]).where(F.col("similarity") >= threshold)
+    return first_rows(matches, ["owner"], ["similarity DESC", "match"])
 
 
 def _bit_sets(members: DataFrame, vocabulary: Sequence[str], words: Sequence[str]) -> DataFrame:
@@ -70,34 +59,39 @@ def _bit_sets(members: DataFrame, vocabulary: Sequence[str], words: Sequence[str
     return placed.groupBy("owner").agg(F.collect_list("position").alias("items"), *bits)
 
 
-def _band_width(similarity: float) -> int:
-    """The longest band that finds pairs of this similarity reliably."""
-    return max(1, math.floor(math.log(BAND_HIT_RATE, similarity)))
-
-
-def _buckets(sets: DataFrame, words: Sequence[str], band_width: int) -> DataFrame:
-    """Each set in one ``bucket`` per band. Two sets meet there with probability similarity ** band_width."""
-    least_hashes = [F.min(F.xxhash64(F.lit(n), F.lit(band_width), "band", "item")) for n in range(band_width)]
-    return (
-        spread(sets, "owner")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .withColumn("item", F.explode("items"))
-        .groupBy("owner", "band", "is_open", *words)
-        .agg(F.xxhash64(*least_hashes).alias("bucket"))
-        .drop("band")
+def _neighbour_graph(sets: DataFrame, words: Sequence[str], set_count: int) -> DataFrame:
+    """The closest ``other`` sets found for each ``one``. A pass compares a fixed number of pairs per set."""
+    passes, pairs, reached = Passes(), _sorted_neighbours(sets), -1
+    while True:
+        graph = passes.materialize(closest_pairs(pairs, words))
+        previous, reached = reached, graph.where("rank = 1").agg(F.sum(F.floor(F.col("similarity") * 1e6))).first()[0]
+        if reached == previous:
+            return graph
+        there, on = graph.selectExpr("one", "other.first AS via"), graph.selectExpr("one.first AS via", "other")
+        further = BalancedJoin(["via"], there, set_count * NEIGHBOURS).join(there, on, "one.first")
+        pairs = union_all(rows.select("one", "other") for rows in (graph, further))
+
+
+def _sorted_neighbours(sets: DataFrame) -> DataFrame:
+    """Each set with the next few in every order."""
+    spelled = (
+        spread(sets, "one")
+        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))))
+        .selectExpr("one", "ordering", "sort_array(transform(items, item -> hash(ordering, item))) AS spelling")
     )
+    placed = with_positions(spelled, ["ordering", "spelling", "one.first"])
+    in_order = Window.partitionBy(F.floor(F.col("position") / ROWS_PER_BLOCK)).orderBy("position")
+    following = F.array(*(F.lead("one", step + 1).over(in_order) for step in range(COMPARED_PER_ORDER)))
+    return placed.select("one", following.alias("others")).select("one", F.explode("others").alias("other"))
 
 
-def _search(sets: DataFrame, words: Sequence[str], band_width: int, threshold: float) -> DataFrame:
-    """The sets that share a bucket with an open one and reach the threshold; other pairs never leave the join."""
-    buckets = materialize(_buckets(sets, words, band_width))
-    seekers = buckets.where("is_open")
-    others = buckets.selectExpr("bucket", "owner AS match", *(f"{word} AS other_{word}" for word in words))
-    shared, either = (F.expr(" + ".join(f"bit_count({word} {how} other_{word})" for word in words)) for how in "&|")
-    pairs = BalancedJoin(["bucket"], seekers, rows_per_slice=SETS_PER_SLICE).join(seekers, others, "owner")
-    close = pairs.where((shared / either >= threshold) & (F.col("owner") != F.col("match")))
-    return close.select("owner", "match", shared.alias("shared"), (shared / either).alias("similarity"))
+def closest_pairs(pairs: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Compare pairs of sets, and keep for each set on either side its most similar ones, with their ``rank``."""
 
+    def bits(operator: str) -> Column:
+        return F.expr(" + ".join(f"bit_count(one.{word} {operator} other.{word})" for word in words))
 
-def _best(matches: DataFrame) -> DataFrame:
-    return first_rows(matches, ["owner"], ["similarity DESC", "match"])
+    both_ways = pairs.where("one.first <> other.first").selectExpr("stack(2, one, other, other, one) AS (one, other)")
+    compared = both_ways.withColumns({"shared": bits("&"), "similarity": bits("&") / bits("|")})
+    rank = F.dense_rank().over(Window.partitionBy("one").orderBy(F.desc("similarity"), "other"))
+    return compared.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).distinct()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.functions.frames import constant_rows
-from claimloom.operators.similarity import close_matches
+from claimloom.operators.similarity import close_matches, closest_pairs
 from claimloom.plans.index import all_queries
 from claimloom.reports.costs import price_quantiles
 from claimloom.reports.providers import patients_served
@@ -34,25 +34,42 @@ def assert_close_to_the_best(matches, sets):
     assert sum(found.get(owner, 0) < best[owner] - 0.1 for owner in matchable) <= 0.05 * len(matchable)
 
 
-@pytest.mark.parametrize("few_sets", [10_000, 1], ids=["one search", "narrowing searches"])
-def test_close_matches_are_nearly_the_best(spark, few_sets):
+def test_close_matches_are_nearly_the_best(spark):
     draw, vocabulary = random.Random(2), [f"G{number}" for number in range(150)]
     themes = [draw.sample(vocabulary, 12) for _ in range(60)]
     sets = {f"S{n}": set(draw.sample(draw.choice(themes), draw.randint(3, 11))) for n in range(300)}
     sets |= {f"twin {n}": set(themes[0]) for n in range(150)}
     members = [{"owner": owner, "item": item} for owner, items in sets.items() for item in items]
 
-    rows = close_matches(constant_rows(spark, members, "owner string, item string"), vocabulary, 5, few_sets=few_sets)
+    rows = close_matches(constant_rows(spark, members, "owner string, item string"), vocabulary, 5)
     assert_close_to_the_best(values(rows, *rows.columns), {name: own for name, own in sets.items() if len(own) >= 5})
 
 
-def test_similar_patients_are_roster_patients_with_five_groups(spark, messy, messy_folder):
-    roster = {patient["recipient_id"] for patient in messy.tables["patient_roster"]}
-    profiles = defaultdict(set)
-    for patient, group in values(open_views(spark, messy_folder).grouped_diagnoses(), "recipient_id", "ccs_category"):
+def test_ten_times_the_sets_cost_far_less_than_a_hundred_times_the_comparisons(spark, monkeypatch):
+    def comparisons(sets):
+        compared = []
+
+        def counting(pairs, words):
+            compared.append(pairs.count())
+            return closest_pairs(pairs, words)
+
+        monkeypatch.setattr("claimloom.operators.similarity.closest_pairs", counting)
+        members = spark.range(8 * sets).selectExpr("string(id div 8) AS owner", "string(pmod(hash(id), 30)) AS item")
+        close_matches(members.distinct(), list(map(str, range(30))))
+        return sum(compared)
+
+    assert comparisons(3000) < 20 * comparisons(300)
+
+
+@pytest.mark.parametrize("scale", [None, "sf0.1"], ids=["messy", "sample"])
+def test_similar_patients_are_roster_patients_with_five_groups(spark, messy_folder, sample_folder, scale):
+    folder = sample_folder(scale) if scale else messy_folder
+    views, profiles = open_views(spark, folder), defaultdict(set)
+    roster = set(values(views.tables.roster, "recipient_id"))
+    for patient, group in values(views.grouped_diagnoses(), "recipient_id", "ccs_category"):
         if patient in roster and group is not None:
             profiles[patient].add(group)
-    rows = all_queries()["similar_patients"](spark, messy_folder)
+    rows = all_queries()["similar_patients"](spark, folder)
     assert_close_to_the_best(values(rows, *rows.columns), {p: own for p, own in profiles.items() if len(own) >= 5})
 
 
