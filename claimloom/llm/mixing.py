@@ -107,9 +107,9 @@ class _MixPlan:
 
     def _narrowed(self, range_bits: int, bin_bits: int) -> DataFrame:
         """Move on to the bin in which the ``rest`` runs out: it starts at the draw ``low`` and holds ``words``."""
-        ranged = self._by_source.join(self._sizes, self._plan.select("source_key", "low", "rest"), F.spark_partition_id())
         bins = (
-            ranged.where(f"draw >> {range_bits} = low >> {range_bits}")
+            self._by_source.join(self._sizes, self._plan.select("source_key", "low", "rest"), F.spark_partition_id())
+            .where(f"draw >> {range_bits} = low >> {range_bits}")
             .groupBy("source_key", "rest", F.expr(f"draw >> {bin_bits} << {bin_bits} AS low"))
             .agg(F.sum("size").alias("words"))
         )

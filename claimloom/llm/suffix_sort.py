@@ -24,7 +24,8 @@ def sort_suffixes(
     it or begins a bucket. Every suffix must have at least ``depth`` bytes.
     """
     order, differs = np.arange(len(starts)), np.ones(len(starts), bool)
-    firsts, sizes = _multikey_quicksort(words_at(text, ">"), starts, order, *runs_of(buckets), min(shallow_depth, depth))
+    words, limit = words_at(text, ">"), min(shallow_depth, depth)
+    firsts, sizes = _multikey_quicksort(words, starts, order, *runs_of(buckets), limit)
     if len(firsts):
         places = ranges(firsts, sizes)
         ranks = _BlindTries(text, starts[order[places]], sizes, depth).ranks()
