@@ -55,7 +55,9 @@ class BloomFilter:
         wanted = 1 << (bits.count() * ROOM_PER_BIT // BLOCK_BITS).bit_length()
         allowed = 1 << max((8 * max_bytes // BLOCK_BITS).bit_length() - 1, 0)
         blocks = min(wanted, allowed)
-        by_block = bits.groupBy(F.expr(f"(counter div {BLOCK_BITS}) % {blocks} AS _block"))
+        # Bits travel to their block, since every task would otherwise send a nearly empty copy of every bitmap.
+        placed = bits.selectExpr("counter", f"(counter div {BLOCK_BITS}) % {blocks} AS _block")
+        by_block = placed.repartition("_block").groupBy("_block")
         bitmaps = by_block.agg(F.bitmap_construct_agg(F.col("counter") % BLOCK_BITS).alias("_bitmap"))
         return cls(passes.materialize(bitmaps), blocks)
 
