@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.frames import merge_join
 from claimloom.llm.boosted_trees import Boosting, Forest, fit_forest
 from claimloom.llm.documents import Batches, doc_id, map_batches, text_bytes
-from claimloom.operators.skew import BalancedJoin
+from claimloom.operators.skew import BalancedJoin, possible_matches
 from claimloom.runtime import materialize, scratch_scope, ship_package
 
 MAX_TRAINING_ROWS = 100_000
@@ -70,13 +70,14 @@ def _word_and_line_statistics(text: bytes) -> tuple[float, ...]:
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """A row of :data:`STATISTICS` for each binary text; all are 0 for an empty one."""
-    shares, counted = np.zeros((len(texts), 256)), np.zeros((len(texts), len(STATISTICS) - len(_BYTE_CLASSES) - 1))
+    uses, counted = np.zeros((len(texts), 256)), np.zeros((len(texts), len(STATISTICS) - len(_BYTE_CLASSES) - 1))
     for row, value in enumerate(texts):
         text = value.as_py()
-        shares[row] = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / (len(text) or 1)
+        uses[row] = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
         counted[row] = _word_and_line_statistics(text)
-    entropy = -(shares * np.log2(shares + (shares == 0))).sum(axis=1)
-    return np.column_stack([shares @ _IN_CLASS, entropy, counted]).astype(np.float32)
+    sizes = uses.sum(axis=1, keepdims=True).clip(min=1)
+    entropy = (uses * np.log2(sizes / uses.clip(min=1))).sum(axis=1, keepdims=True) / sizes
+    return np.hstack([uses @ _IN_CLASS / sizes, entropy, counted]).astype(np.float32)
 
 
 def train_quality_model(
@@ -95,7 +96,8 @@ def train_quality_model(
             yield batch.drop_columns("text").append_column("statistics", packed)
 
     known = labels.select(doc_id(), "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    usable = merge_join(known, docs.select(doc_id()).distinct(), ["doc_id"], "left_semi")
+    present = possible_matches(docs.select(doc_id()), labels.select(doc_id()), ["doc_id"]).distinct()
+    usable = merge_join(known, present, ["doc_id"], "left_semi")
     with scratch_scope(docs.sparkSession):
         sample = materialize(usable.orderBy(F.xxhash64(F.lit(boosting.seed), "doc_id"), "doc_id").limit(max_rows))
         rows = docs.select(doc_id(), text_bytes())
