@@ -21,7 +21,8 @@ from claimloom.llm.documents import Batches, doc_id, map_batches, text_bytes
 from claimloom.llm.tokenizing import share_tokenizer, worker_encoder
 
 SHARD_BYTES = 8 << 20
-SHARDS_PER_TASK = 4
+# Tasks take few shards until there are many tasks; a shuffle into millions of partitions would be slow.
+FEWEST_SHARDS_PER_TASK, MOST_SHARDS_PER_TASK, MANY_TASKS = 4, 128, 20_000
 DOCUMENTS_PER_SLICE = 256
 QUERY_TERMS = 64
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
@@ -96,7 +97,8 @@ def _in_shard_order(rows: DataFrame, corpus: Broadcast, shard_bytes: int) -> Dat
         most = np.where(terms < 0, statistics.documents, statistics.frequencies[terms])
         return pa.StructArray.from_arrays([terms, most // DOCUMENTS_PER_SLICE + 1], ["term", "slices"])
 
-    tasks = 1 + (corpus.value.text_bytes + corpus.value.documents * ROW_BYTES) // (SHARDS_PER_TASK * shard_bytes)
+    shards = (corpus.value.text_bytes + corpus.value.documents * ROW_BYTES) // shard_bytes
+    tasks = 1 + max(min(shards // FEWEST_SHARDS_PER_TASK, MANY_TASKS), shards // MOST_SHARDS_PER_TASK)
     routed = rows.select("*", F.xxhash64("text").alias("text_key"), route("text").alias("route"))
     salt = "pmod(xxhash64(coalesce(doc_id, spark_partition_id()), text_key), route.slices) AS salt"
     keyed = routed.selectExpr("doc_id", "text", "text_key", "route.term", salt)
