@@ -74,11 +74,13 @@ def top_inner_products(
         found = materialize(found)
         floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
         floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
-        visits = queries.join(floors, "vec_id", "left").selectExpr("*", f"explode(sequence(1L, {shards - 1})) AS shard")
+        queries = materialize(queries.join(floors, "vec_id", "left"))
+        shortest = queries.selectExpr(f"coalesce(min(if(floor > 0, floor / length, 0)), 0) * {1 - _SLACK}D").first()[0]
+        visits = queries.selectExpr("*", f"explode(sequence(1L, {shards - 1})) AS shard")
         longest = ranked.groupBy("shard").agg(F.max("length").alias("longest"))
         visits = BalancedJoin(["shard"], visits, shards).join(visits, longest, "vec_id")
         hopeful = visits.where(f"floor IS NULL OR length * longest * {1 + _SLACK}D >= floor")
-        found = found.union(search(hopeful, tiles.where("shard > 0")))
+        found = found.union(search(hopeful, tiles.where((F.col("shard") > 0) & (F.col("length") >= shortest))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
