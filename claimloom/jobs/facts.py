@@ -26,7 +26,7 @@ def rebuild_facts(views: ClaimViews, warehouse: Warehouse) -> DataFrame:
     with warehouse.publishing(), scratch_scope(warehouse.spark):
         timelines = timelines.materialized()
         if warehouse.has(STAGED_CLAIMS):
-            newly_flagged = timelines.newborn_care(warehouse.read(STAGED_CLAIMS).where("prematurity_flag = 0"))
+            newly_flagged = timelines.newborn_care(staged.read(MAIN_CLAIMS).where("prematurity_flag = 0"))
             staged.update_claims(materialize(newly_flagged.selectExpr(*_FLAG_UPDATE)))
         else:
             claims = categorize_pending(views.claims, views.services, views.tables.code_maps)
