@@ -7,7 +7,7 @@ stretch of text.
 
 Runs are counted before any text moves. Equal runs enter a bucket once, with their number of copies, and a bucket with
 only one run is sorted as it stands. The other buckets fetch their text and are sorted by the deep-shallow method. A
-bucket that is too large for that is divided again by longer seeds, at last by the whole ``length``.
+bucket that is too large for that is divided again by seeds of nearly the whole ``length``, and at last of all of it.
 """
 
 from functools import lru_cache, partial
@@ -32,10 +32,10 @@ from claimloom.llm.arrays import (
 from claimloom.llm.bloom import BloomFilter
 from claimloom.llm.documents import DOCUMENT_KEY, Batches, doc_id, document_key, first_of_each, map_batches, text_bytes
 from claimloom.llm.suffix_sort import sort_suffixes
-from claimloom.operators.skew import BalancedJoin
+from claimloom.operators.skew import BalancedJoin, possible_matches
 from claimloom.runtime import Passes, materialize
 
-MAX_BUCKET_RUNS = 4096
+MAX_BUCKET_RUNS = 512
 SUFFIXES_PER_PASSAGE = 1 << 16
 _HASHED_BYTES, _SORTED_BYTES = 1 << 17, 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -58,12 +58,14 @@ def remove_repeated_spans(docs: DataFrame, length: int, max_bucket_runs: int = M
     rows. ``max_bucket_runs`` changes only how the work is divided.
     """
     rows = docs.select(doc_id(), *document_key(), text_bytes())
-    found = materialize(_repeated_stretches(_passages(rows, length), length, -(-length // 3), max_bucket_runs))
-
-    hashed = F.xxhash64(*DOCUMENT_KEY)
-    suspects, clean = BloomFilter.of(found, hashed).split(rows, hashed)
-    stretches = found.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "suffixes")).alias("stretches"))
-    marked = merge_join(suspects, stretches, DOCUMENT_KEY, "left").select("doc_id", "text", "stretches")
+    found = _repeated_stretches(_passages(rows, length), length, -(-length // 3), max_bucket_runs)
+    own = F.collect_set(F.struct("start", "suffixes"))
+    equal_rows = (F.count("*") / F.size(own)).alias("equal_rows")
+    stretches = materialize(found.groupBy(*DOCUMENT_KEY).agg(own.alias("stretches"), equal_rows))
+
+    hashed, by_document = F.xxhash64(*DOCUMENT_KEY), BalancedJoin(DOCUMENT_KEY, stretches, weight="equal_rows")
+    suspects, clean = BloomFilter.of(stretches, hashed).split(rows, hashed)
+    marked = by_document.join(suspects, stretches, F.spark_partition_id(), "left").select("doc_id", "text", "stretches")
     cut = map_batches(marked, partial(_cut_out, length=length), _RESULT_SCHEMA)
     return cut.union(clean.selectExpr("doc_id", "bigint(length(text))", "array()", "text"))
 
@@ -95,7 +97,7 @@ def _repeated_stretches(passages: DataFrame, length: int, seed: int, max_bucket_
     texts = _with_text(materialize(by_bucket.join(distinct.drop("digest"), undecided, anywhere)), passages)
     is_crowded = F.col("runs") > max_bucket_runs
     if seed < length and not undecided.where(is_crowded).isEmpty():
-        texts, longer_seed = materialize(texts), length - (length - seed) // 16
+        texts, longer_seed = materialize(texts), length - (length - seed) // 128
         found.append(_repeated_stretches(texts.where(is_crowded), length, longer_seed, max_bucket_runs))
         texts = texts.where(~is_crowded)
     buckets = texts.drop("runs").repartition("bucket").sortWithinPartitions("bucket")
@@ -105,8 +107,8 @@ def _repeated_stretches(passages: DataFrame, length: int, seed: int, max_bucket_
 
 def _with_text(runs: DataFrame, passages: DataFrame) -> DataFrame:
     """The runs as passages of their own. Only the passages that may hold one of them are shuffled."""
-    hashed = F.xxhash64(*_PASSAGE_KEY)
-    wanted, _ = BloomFilter.of(runs, hashed).split(passages.select(*_PASSAGE_KEY, "text"), hashed)
+    holders = runs.select(*_PASSAGE_KEY).distinct()
+    wanted = possible_matches(passages.select(*_PASSAGE_KEY, "text"), holders, _PASSAGE_KEY)
     joined = merge_join(runs, first_of_each(wanted, _PASSAGE_KEY, "origin"), _PASSAGE_KEY)
     text = "substring(text, int(start - origin) + 1, int(size)) AS text"
     return joined.selectExpr(*DOCUMENT_KEY, "start AS origin", "copies", text, "bucket", "runs")
