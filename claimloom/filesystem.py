@@ -20,6 +20,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
+        self._own_folders: set[str] = set()
 
     def _locate(self, location: str):
         path = self._path_class(location)
@@ -86,10 +87,17 @@ class Files:
         finally:
             stream.close()
 
-    def remove(self, folder: str) -> None:
-        """Remove a folder that the caller has made in this run, with all that it holds."""
+    def new_folder_name(self, prefix: str) -> str:
+        """A name that no folder has had before. A folder of that name counts as made by this object."""
+        self._own_folders.add(name := f"{prefix}{uuid.uuid4().hex}")
+        return name
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder only if it has, or lies in one that has, a :meth:`new_folder_name` from this object."""
+        if self._own_folders.isdisjoint(folder.split("/")):
+            return False
         system, path = self._locate(folder)
-        system.delete(path, True)
+        return system.delete(path, True)
 
     def make_scratch(self, folder: str) -> str:
         """Make a folder that must not exist yet and that goes when the application ends; return its URI."""

@@ -13,7 +13,6 @@ import copy
 import json
 import logging
 import threading
-import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
@@ -45,7 +44,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._files = Files(spark)
         self._in_block, self._note_lock = False, threading.Lock()
-        self._own_writes: set[str] = set()
         self._version, self._state = 0, {"tables": {}, "notes": {}}
         listings = [entry for entry in self._files.entries(f"{self.root}/_published") if entry.name.endswith(".json")]
         if listings:
@@ -192,10 +190,7 @@ class Warehouse:
         """Remove the unused folders that this object wrote, and return them. Rows read from them become unreadable."""
         if self._in_block:
             raise RuntimeError("Changes must be published before the folders that they replace are removed.")
-        removed = [folder for folder in self.unused_folders() if self._own_writes.intersection(folder.split("/")[-2:])]
-        for folder in removed:
-            self._files.remove(folder)
-        return removed
+        return [folder for folder in self.unused_folders() if self._files.remove_if_own(folder)]
 
     def _folders(self, table: Table) -> list[str]:
         return self._state["tables"].get(table.name, {}).get("folders", [])
@@ -208,9 +203,8 @@ class Warehouse:
             self._state["tables"][table.name] = {"schema": schema.toNullable().jsonValue(), "folders": folders}
 
     def _write(self, table: Table, rows: DataFrame, regroup: bool = True) -> list[str]:
-        write = f"_write=w{uuid.uuid4().hex}"
+        write = self._files.new_folder_name("_write=w")
         location = f"{self.root}/{table.name}/{write}"
-        self._own_writes.add(write)
         if not table.release_column:
             rows.write.parquet(location)
             return [write]
