@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from claimloom.functions.frames import merge_join, spread, union_all
+from claimloom.functions.values import constant
 from claimloom.llm.arrays import whole_groups
 from claimloom.llm.bloom import BloomFilter
 from claimloom.llm.documents import (
@@ -106,14 +107,14 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
     rooted = merge_join(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = materialize(rooted)
     groups = rooted.groupBy("root").agg(F.min("keeper").alias("keeper"), F.sum("size").alias("group_size"))
-    verdicts = BalancedJoin(["root"], rooted).join(rooted.select("fingerprint", "root"), groups, "fingerprint")
-    return BalancedJoin(["fingerprint"], prints, weight="size").join(rows, verdicts, F.spark_partition_id())
+    outcomes = BalancedJoin(["root"], rooted).join(rooted.select("fingerprint", "root"), groups, "fingerprint")
+    return BalancedJoin(["fingerprint"], prints, weight="size").join(rows, outcomes, F.spark_partition_id())
 
 
-def variant_masks(max_distance: int) -> list[int]:
-    """For each bit, the mask of its segment without that bit, as a signed number."""
+def variant_masks(max_distance: int) -> list[list[int]]:
+    """For each segment and each of its bits, the mask of the segment without that bit, as a signed number."""
     segments = np.array_split(np.arange(64, dtype=np.uint64), max_distance // 2 + 1)
-    return np.concatenate([(1 << bits).sum() - (1 << bits) for bits in segments]).view(np.int64).tolist()
+    return [((1 << bits).sum() - (1 << bits)).view(np.int64).tolist() for bits in segments]
 
 
 def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -121,26 +122,39 @@ def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket:
 
     A task returns a spanning forest of the pairs that it has verified, never the pairs themselves.
     """
-    masks = F.array(*(F.lit(mask).cast("long") for mask in variant_masks(max_distance)))
-    entries = spread(prints, "fingerprint").select("fingerprint", F.explode(masks).alias("mask"))
+    masks = constant(variant_masks(max_distance), "array<array<long>>")
+    entries = _signed(spread(prints, "fingerprint").select("fingerprint", F.explode(F.flatten(masks)).alias("mask")))
     # A larger bucket has more than ``max_distance`` bits left, so each of its parts gets at least one.
     largest, bounded = max(max_bucket, 1 << max_distance), []
-    while True:
-        entries = entries.withColumn("signature", F.expr("xxhash64(mask, fingerprint & mask)"))
-        crowded = materialize(entries.groupBy("signature").count().where(F.col("count") > largest))
-        if not (crowded_count := crowded.count()):
-            break
+    crowded = materialize(_crowded_variants(prints, masks, largest))
+    while crowded_count := crowded.count():
         by_signature = BalancedJoin(["signature"], crowded, crowded_count, weight="count")
         bounded.append(by_signature.join(entries, crowded, "fingerprint", "left_anti"))
         overflow = by_signature.join(entries, crowded, "fingerprint", "left_semi")
         longer = F.explode(_longer_masks(max_distance + 1)).alias("mask")
-        entries = materialize(overflow.select("fingerprint", longer).distinct())
+        entries = _signed(materialize(overflow.select("fingerprint", longer).distinct()))
+        crowded = materialize(entries.groupBy("signature").count().where(F.col("count") > largest))
 
     buckets = union_all([*bounded, entries]).select("signature", "fingerprint")
     in_order = buckets.repartition("signature").sortWithinPartitions("signature")
     return map_batches(in_order, partial(_join_and_verify, max_distance=max_distance), "src long, dst long")
 
 
+def _signed(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("signature", F.expr("xxhash64(mask, fingerprint & mask)"))
+
+
+def _crowded_variants(prints: DataFrame, masks: Column, largest: int) -> DataFrame:
+    """The variants that more than ``largest`` fingerprints may share, found by counting only whole segments.
+
+    A variant stands for two values of its segment, so one of those must have over half as many.
+    """
+    segments = prints.select("fingerprint", F.posexplode(masks).alias("segment", "masks"))
+    values = segments.groupBy("segment", F.expr("fingerprint & (masks[0] | masks[1]) AS fingerprint")).count()
+    common = values.where(F.col("count") > largest // 2).withColumn("mask", F.explode(masks[F.col("segment")]))
+    return _signed(common).groupBy("signature").agg(F.sum("count").alias("count"))
+
+
 def _longer_masks(parts: int) -> Column:
     """The ``mask`` with each of so many parts of its open bits added."""
     open_bits = "filter(transform(sequence(0, 63), bit -> shiftleft(1L, bit)), bit -> (mask & bit) = 0)"

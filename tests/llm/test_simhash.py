@@ -45,7 +45,7 @@ def test_fingerprints(text):
 
 
 def test_four_differing_bits_always_leave_a_variant_equal():
-    masks = [mask & ALL_BITS for mask in variant_masks(4)]
+    masks = [mask & ALL_BITS for segment in variant_masks(4) for mask in segment]
     assert len(masks) == 64 and {mask.bit_count() for mask in masks} == {20, 21}
     for bits in combinations([0, 1, 10, 20, 21, 22, 23, 30, 42, 43, 44, 62, 63], 4):
         assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
