@@ -1,14 +1,15 @@
 """Batch encoding with a ``tokenizers`` file, several times faster than the library alone and with the same ids.
 
 Texts are split at safe boundaries: places that no token can span and that do not change how either side is read.
-The pieces are mostly single words, which repeat, so the library encodes each distinct piece once and a worker
-remembers the result. Splitting also bounds the memory that a very long text needs.
+The pieces are mostly single words, which repeat, so the library encodes each distinct piece of a batch once and a
+worker remembers the result. Splitting also bounds the memory that a very long text needs.
 """
 
 import json
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -23,8 +24,10 @@ from tokenizers import Tokenizer
 from claimloom.llm.arrays import BATCH_BYTES, as_binary, flatten, offsets_of
 
 ID_TYPE = np.dtype("<u4")
+# About 100 MB per worker.
 REMEMBERED_PIECES = 690_000
 MAX_REMEMBERED_BYTES = 48
+LIBRARY_BATCH_BYTES = 1 << 15
 
 _BLANKS, _MARKS = b" \t\n\r", b".,;:!?)*#$%&"
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -148,21 +151,31 @@ class BatchEncoder:
         """The ids of each piece. When memory is full, the later half goes: common pieces were met early."""
         known = self._known
         found = list(map(known.get, pieces))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            piece = pieces[place]
-            found[place] = array("I", self._encode_piece(piece.decode(errors="replace"))).tobytes()
-            if len(piece) <= MAX_REMEMBERED_BYTES and len(known) < self._capacity:
-                known[piece] = found[place]
+        for place, ids in self._encode_new({place: pieces[place] for place, ids in enumerate(found) if ids is None}):
+            found[place] = array("I", ids).tobytes()
+            if len(pieces[place]) <= MAX_REMEMBERED_BYTES and len(known) < self._capacity:
+                known[pieces[place]] = found[place]
         if len(known) >= self._capacity:
             for _ in range(len(known) // 2):
                 known.popitem()
         return pa.array(found, pa.large_binary())
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        """A plain word is one pre-token, so it can skip the normalizer and the splitter, which cost the most."""
-        if self._splits and _PLAIN_WORD.fullmatch(piece):
-            return [token.id for token in self._merge(piece.translate(self._symbols))]
-        return self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+    def _encode_new(self, pieces: dict[int, bytes]) -> Iterator[tuple[int, list[int]]]:
+        """Have the library encode pieces, in batches that are small because its results take much memory.
+
+        A plain word is one pre-token, so it can skip the normalizer and the splitter, which cost the most.
+        """
+        batches, size = defaultdict(dict), 0
+        for place, piece in pieces.items():
+            text = piece.decode(errors="replace")
+            if self._splits and _PLAIN_WORD.fullmatch(text):
+                yield place, [token.id for token in self._merge(text.translate(self._symbols))]
+            else:
+                size += len(piece)
+                batches[size // LIBRARY_BATCH_BYTES][place] = text
+        for batch in batches.values():
+            encodings = self._tokenizer.encode_batch_fast(list(batch.values()), add_special_tokens=False)
+            yield from zip(batch, (encoding.ids for encoding in encodings), strict=True)
 
     def _model_symbols(self, char: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
