@@ -20,7 +20,7 @@ from claimloom.runtime import materialize
 def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """For every row: ``doc_id``, the ``keep_id`` and ``group_size`` of its text, ``kept`` and ``text_sha256``.
 
-    Rows that repeat both id and text all count and get the same verdict. Other columns are ignored, and an empty
+    Rows that repeat both id and text all count and get the same result. Other columns are ignored, and an empty
     table gives no rows. Each text is hashed once, whole; both passes read the hashes.
     """
     digests = materialize(docs.select(doc_id(), F.unhex(F.sha2(text_bytes(), 256)).alias("digest")))

@@ -110,7 +110,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The quality score and verdict of each document."""
+    """The quality score and predicted label of each document."""
     docs = read_table(spark, sf_dir, "documents")
     scores, predicted = score_quality(docs, quality_model(docs, sf_dir)), flag(F.col("score") >= MIN_SCORE)
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

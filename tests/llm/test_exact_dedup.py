@@ -37,8 +37,8 @@ def test_case_and_spaces_matter_and_a_full_tie_is_broken_by_the_other_columns(sp
 
 def test_an_overfull_filter_and_a_hot_text_change_nothing(spark):
     docs = spark.range(180_000).selectExpr("id AS doc_id", "string(if(id < 60000, -1, id % 100000)) AS text")
-    verdicts = find_exact_copies(docs, max_filter_bytes=1).groupBy("group_size", "kept").count()
-    assert set(bag(verdicts, "*")) == {
+    outcomes = find_exact_copies(docs, max_filter_bytes=1).groupBy("group_size", "kept").count()
+    assert set(bag(outcomes, "*")) == {
         (60_000, True, 1),
         (60_000, False, 59_999),
         (2, True, 20_000),
