@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.jobs import facts
+from claimloom.jobs import facts, research
 from claimloom.reports import costs, tiers
+from claimloom.runtime import scratch_folder
 from claimloom.schema.layouts import DIAGNOSIS
 from claimloom.sources.warehouse import Warehouse
 from claimloom.views import open_views
 
+# For previews only: it is no secret, and protects nothing.
+PREVIEW_SECRET = "demo-secret"
+
 
 def total_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The one fact table of medical and drug claims, on a time axis relative to each patient's program date."""
@@ -25,6 +29,11 @@ def fact_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     return views.timelines.exclusions(views.claims, views.fills)
 
 
+def export_research_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the research extract. The ``export`` command writes the real one, under a secret of the caller's."""
+    return research.export_extract(open_views(spark, folder), PREVIEW_SECRET, scratch_folder(spark, "extract"))
+
+
 def claim_lag_triangle(spark: SparkSession, folder: str) -> DataFrame:
     """How each service month's cost builds up over later releases, to show how complete recent months are."""
     views = open_views(spark, folder)

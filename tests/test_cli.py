@@ -36,8 +36,8 @@ def test_a_release_goes_through_every_step(spark, store, command, tmp_path, monk
     with pytest.raises(SystemExit, match="fewer than 13 feeds"):
         command("unpack", inbox, delivery)
     assert "Release 1: skipped, 3 feeds." in command("unpack", inbox, delivery, "--min-feeds", 3)
-    verdict = command("validate", tables, delivery, "--review", tmp_path / "review")
-    assert "incomplete" in verdict and "3 faulty lines" in verdict
+    report = command("validate", tables, delivery, "--review", tmp_path / "review")
+    assert "incomplete" in report and "3 faulty lines" in report
     command("import", tables, warehouse, "--map-files", maps)
     assert "raw_revenue_codes" in command("load", delivery, warehouse)
     for step in (["stage"], ["categorize"], ["profile", "--history"], ["backfill"], ["facts"], ["prune"], ["fold"]):
