@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from claimloom.llm.arrays import balanced_batches, changes, flatten, offsets_of, ranges, runs_of, words_at
 from claimloom.llm.documents import Batches, map_batches
@@ -24,6 +25,8 @@ _DOC_BITS = 22
 _DOC_MASK = (1 << _DOC_BITS) - 1
 _FOLDED = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Terms are hashed side by side, eight bytes at a time; the few that are longer than this, one by one.
+_LONG_TERM_BYTES = 64
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -39,10 +42,12 @@ def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return (product ^ product >> 32) * _ODD
 
     hashes, longer, done = mixed(starts, lengths, 0), np.flatnonzero(lengths > 8), 8
-    while len(longer):
+    while len(longer) and done < _LONG_TERM_BYTES:
         remaining = lengths.take(longer) - done
         hashes[longer] = mixed(starts.take(longer) + done, remaining, hashes.take(longer))
         longer, done = longer[remaining > 8], done + 8
+    for term in longer.tolist():
+        hashes[term] = xxh3_64_intdigest(folded[starts[term] : starts[term] + lengths[term]])
     return hashes, np.searchsorted(starts, offsets)
 
 

@@ -22,6 +22,7 @@ def ids_of(row):
 
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     texts = [prose(number, 10 + 5 * number) for number in range(20)] + ["", "Unusually_LONGWORDSOFMANYBYTES 42"] * 2
+    texts += ["x" * 99 + last for last in "aAb"]
     terms = [re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower()) for text in texts]
     corpus = corpus_statistics(numbered(spark, texts).select(text_bytes()))
     assert (corpus.documents, corpus.terms) == (len(texts), sum(map(len, terms)))
