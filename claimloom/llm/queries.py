@@ -73,10 +73,10 @@ def quality_model(docs: DataFrame, folder: str) -> Forest:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 1,024 tokens."""
+    """The pieces of these documents in sequences of 1,024 tokens, with their ids and a digest of those."""
     pieces = pack_by_retrieval(docs, tokenizer_file(BYTE_TOKENIZER), end_id=0, window=1024)
     digest = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,4 +152,4 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pieces of all documents, packed with their lexical neighbours."""
-    return packed_pieces(read_table(spark, sf_dir, "documents"))
+    return packed_pieces(read_table(spark, sf_dir, "documents")).drop("token_ids")
