@@ -3,14 +3,17 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the source tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.llm.exact_dedup import drop_exact_copies
 from claimloom.llm.mixing import mix_sources
+from claimloom.llm.packing import assemble_sequences
 from claimloom.llm.quality import drop_low_quality
 from claimloom.llm.queries import MIX, packed_pieces, quality_model, read_table
 from claimloom.llm.simhash import drop_near_copies
-from claimloom.runtime import Passes
+from claimloom.runtime import Passes, build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = passes.materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write whole sequences."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
