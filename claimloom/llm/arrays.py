@@ -1,5 +1,6 @@
 """Moving between Arrow batches and flat numpy arrays inside a task."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -83,3 +84,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         if last_group:
             yield rows[:last_group]
     yield from held
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise keep what it once used."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.llm.arrays import release_memory
 from claimloom.runtime import ship_package
 
 type Batches = Iterator[pa.RecordBatch]
@@ -46,5 +47,10 @@ def other_columns() -> Column:
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run a function of this package over the Arrow batches of each partition."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run, schema)

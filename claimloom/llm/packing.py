@@ -15,7 +15,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import ROW_BYTES, as_binary, balanced_batches, offsets_of
+from claimloom.llm.arrays import ROW_BYTES, as_binary, balanced_batches, offsets_of, release_memory
 from claimloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
 from claimloom.llm.documents import Batches, doc_id, map_batches, text_bytes
 from claimloom.llm.tokenizing import share_tokenizer, worker_encoder
@@ -53,24 +53,28 @@ def pack_by_retrieval(
     corpus = spark.sparkContext.broadcast(corpus_statistics(rows))
     tokenizer = share_tokenizer(spark, tokenizer_file)
 
+    def pack_shard(shard: pa.RecordBatch, first_sequence: int) -> pa.RecordBatch:
+        ids, offsets = worker_encoder(tokenizer.value).encode(shard["text"], end_id)
+        release_memory()
+        filler = _WindowFiller(ShardIndex(shard["text"], corpus.value), shard["text_key"].to_numpy(), query_terms)
+        sizes = np.diff(offsets)
+        doc, start, length, sequence, offset = np.array(sorted(filler.pieces(sizes.tolist(), window))).T
+        columns = {
+            "doc_id": shard["doc_id"].take(doc),
+            "start": start,
+            "length": length,
+            "doc_tokens": sizes[doc],
+            "sequence_id": first_sequence + sequence,
+            "offset": offset,
+            "token_ids": as_binary(ids, offsets_of(length)),
+        }
+        return pa.record_batch(columns)
+
     def pack(batches: Batches) -> Batches:
         next_sequence = TaskContext.get().partitionId() << 32
         for shard in balanced_batches(batches, shard_bytes):
-            filler = _WindowFiller(ShardIndex(shard["text"], corpus.value), shard["text_key"].to_numpy(), query_terms)
-            ids, offsets = worker_encoder(tokenizer.value).encode(shard["text"], end_id)
-            sizes = np.diff(offsets)
-            doc, start, length, sequence, offset = np.array(sorted(filler.pieces(sizes.tolist(), window))).T
-            columns = {
-                "doc_id": shard["doc_id"].take(doc),
-                "start": start,
-                "length": length,
-                "doc_tokens": sizes[doc],
-                "sequence_id": next_sequence + sequence,
-                "offset": offset,
-                "token_ids": as_binary(ids, offsets_of(length)),
-            }
-            yield pa.record_batch(columns)
-            next_sequence += sequence.max() + 1
+            yield (pieces := pack_shard(shard, next_sequence))
+            next_sequence = pieces["sequence_id"].to_numpy().max() + 1
 
     return map_batches(_in_shard_order(rows, corpus, shard_bytes), pack, _PIECE_SCHEMA)
 
