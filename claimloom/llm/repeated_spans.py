@@ -40,7 +40,6 @@ SUFFIXES_PER_PASSAGE = 1 << 16
 _HASHED_BYTES, _SORTED_BYTES = 1 << 17, 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _PASSAGE_KEY = [*DOCUMENT_KEY, "origin"]
-_STRETCH = [*DOCUMENT_KEY, "start", "suffixes"]
 _STRETCH_SCHEMA = "id_key long, text_key long, start long, suffixes long"
 _RUN_SCHEMA = f"{_STRETCH_SCHEMA}, origin long, size long, copies long, bucket long, digest binary"
 _RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
@@ -90,7 +89,8 @@ def _repeated_stretches(passages: DataFrame, length: int, seed: int, max_bucket_
     one_place = [F.first(name).alias(name) for name in [*_PASSAGE_KEY, "start", "size", "bucket"]]
     distinct = materialize(runs.groupBy("digest").agg(F.sum("copies").alias("copies"), *one_place))
     copied = distinct.where("copies > 1").select("digest", "copies")
-    found = [BalancedJoin(["digest"], copied, weight="copies").join(runs, copied, anywhere, "left_semi")]
+    copies = BalancedJoin(["digest"], copied, weight="copies").join(runs, copied, anywhere, "left_semi")
+    found = [passes.materialize(copies.select(*DOCUMENT_KEY, "start", "suffixes"))]
 
     sizes = distinct.groupBy("bucket").agg(F.count("*").alias("runs"), F.min("copies").alias("fewest"))
     undecided = materialize(sizes.where("runs > 1 AND fewest = 1").drop("fewest"))
@@ -102,7 +102,7 @@ def _repeated_stretches(passages: DataFrame, length: int, seed: int, max_bucket_
         texts = texts.where(~is_crowded)
     buckets = texts.drop("runs").repartition("bucket").sortWithinPartitions("bucket")
     found.append(map_batches(buckets, partial(_sort_buckets, length=length), _STRETCH_SCHEMA))
-    return union_all(stretches.select(*_STRETCH) for stretches in found)
+    return union_all(found)
 
 
 def _with_text(runs: DataFrame, passages: DataFrame) -> DataFrame:
