@@ -20,9 +20,9 @@ from claimloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
 from claimloom.llm.documents import Batches, doc_id, map_batches, text_bytes
 from claimloom.llm.tokenizing import share_tokenizer, worker_encoder
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 # Tasks take few shards until there are many tasks; a shuffle into millions of partitions would be slow.
-FEWEST_SHARDS_PER_TASK, MOST_SHARDS_PER_TASK, MANY_TASKS = 4, 128, 20_000
+FEWEST_SHARDS_PER_TASK, MOST_SHARDS_PER_TASK, MANY_TASKS = 4, 256, 20_000
 DOCUMENTS_PER_SLICE = 256
 QUERY_TERMS = 64
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
