@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.frames import union_all
 from claimloom.functions.money import total
 from claimloom.functions.values import translate
-from claimloom.llm.documents import doc_id, text_bytes, wrapped
+from claimloom.llm.documents import doc_id, other_columns, text_bytes, wrapped
 from claimloom.operators.ordering import with_positions
 from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import Passes, materialize
@@ -50,17 +51,20 @@ def count_repetitions(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Words are split at ASCII white space, in the whole text; a null text has none. The null source is a source like
     any other, and one without words gives no documents. The draw depends only on the seed, the id and the text, so
-    reruns agree and rows that repeat both id and text are taken together. Other columns are ignored, and an empty
-    table gives no rows.
+    reruns agree. Rows that repeat both id and text share a draw; if the cut-off falls on it, only as many of them as
+    the target needs are taken once more. Other columns are ignored, and an empty table gives no rows.
     """
     sizes = materialize(docs.select(doc_id(), _source_key(), _draw(recipe), _size()))
     return _MixPlan(sizes, recipe).apply(sizes).select("doc_id", "size", "source_size", "target", "repetitions")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Every row, with all its columns, as many times as :func:`count_repetitions` says."""
+    """Every row, with all its columns, as many times as :func:`count_repetitions` says.
+
+    Where the cut-off divides rows with the same id and text, their other columns decide, alike in every run.
+    """
     plan = _MixPlan(materialize(docs.select(_source_key(), _draw(recipe), _size())), recipe)
-    counted = plan.apply(wrapped(docs, _source_key(), _draw(recipe)))
+    counted = plan.apply(wrapped(docs, _source_key(), _draw(recipe)), other_columns())
     return counted.selectExpr("row", "explode(array_repeat(0, int(repetitions)))").select("row.*")
 
 
@@ -100,22 +104,29 @@ class _MixPlan:
         for bin_bits in [*(_DRAW_BITS - _HISTOGRAM_BITS * (step + 1) for step in range(coarse_passes)), 0]:
             self._plan, range_bits = passes.materialize(self._narrowed(range_bits, bin_bits)), bin_bits
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the ``repetitions``. The document at the cut-off is taken if that comes nearer to the target."""
+    def apply(self, rows: DataFrame, *tie_order: Column) -> DataFrame:
+        """Add the ``repetitions``. Each row at the cut-off is taken in its turn if that comes nearer to the target."""
         planned = self._by_source.join(rows, self._plan, F.spark_partition_id())
-        return planned.withColumn("repetitions", F.expr("epochs + int(draw < low OR draw = low AND 2 * rest > words)"))
+        placed = planned.withColumn("position", F.lit(1))
+        if not self._plan.where("ties > 1").isEmpty():
+            is_tied = F.expr("draw = low AND ties > 1")
+            # Ordering equal rows by the split that they came from lets a very common row span several ranges.
+            tied = planned.where(is_tied).withColumn("split", F.spark_partition_id())
+            placed = union_all([placed.where(~is_tied), with_positions(tied, [*tie_order, "split"], ["source_key"])])
+        is_taken = "draw < low OR draw = low AND rest * ties > (position - 0.5D) * words"
+        return placed.withColumn("repetitions", F.expr(f"epochs + int({is_taken})"))
 
     def _narrowed(self, range_bits: int, bin_bits: int) -> DataFrame:
-        """Move on to the bin in which the ``rest`` runs out: it starts at the draw ``low`` and holds ``words``."""
+        """Move on to the bin in which the ``rest`` runs out: from the draw ``low``, ``ties`` rows with ``words``."""
         bins = (
             self._by_source.join(self._sizes, self._plan.select("source_key", "low", "rest"), F.spark_partition_id())
             .where(f"draw >> {range_bits} = low >> {range_bits}")
             .groupBy("source_key", "rest", F.expr(f"draw >> {bin_bits} << {bin_bits} AS low"))
-            .agg(F.sum("size").alias("words"))
+            .agg(F.sum("size").alias("words"), F.count("*").alias("ties"))
         )
         before = F.sum("words").over(Window.partitionBy("source_key").orderBy("low")) - F.col("words")
         reached = bins.withColumn("rest", F.col("rest") - before).where("rest >= 0 AND rest < words")
-        return self._plan.drop("low", "rest", "words").join(reached, "source_key", "left").fillna(0)
+        return self._plan.drop("low", "rest", "words", "ties").join(reached, "source_key", "left").fillna(0)
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

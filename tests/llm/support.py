@@ -15,6 +15,7 @@ _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "és", "ü", "ba", "sor", "vin", "t
 CLASHING_NAMES = [
     *"row hashed digest size score draw low rest words target repetitions source_key fingerprint keeper".split(),
     *"id_key text_key start length origin copies term salt labels quality _place _salt _block _bitmap".split(),
+    *"ties split position group_size".split(),
     "a.b",
     "two words",
 ]

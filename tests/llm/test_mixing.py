@@ -6,7 +6,8 @@ from fractions import Fraction
 import pytest
 
 from claimloom.llm.mixing import Recipe, count_repetitions, mix_sources
-from tests.llm.support import ODD_DOCUMENTS, assert_columns_survive, bag, documents
+from claimloom.runtime import materialize
+from tests.llm.support import ODD_DOCUMENTS, assert_columns_survive, bag, documents, with_clashing_columns
 from tests.support.results import keyed
 
 PATTERN = Recipe((5, 2, 1))
@@ -57,6 +58,20 @@ def test_a_hot_source_comes_within_half_a_document_of_its_target(spark):
     assert bag(count_repetitions(docs, Recipe((5, 2, 1), seed=1)), "doc_id", "repetitions") != repetitions
 
 
+def test_the_cut_off_divides_rows_with_the_same_id_and_text(spark):
+    rows = spark.range(140, numPartitions=3).selectExpr(
+        "if(id < 70, 1L, NULL) AS doc_id", "'two words' AS text", "if(id < 70, 'a', NULL) AS source", "100 + id AS line"
+    )
+    docs = materialize(with_clashing_columns(rows))
+    # The weights 5 and 2 share 280 words as 200 and 80, which are 100 and 40 rows.
+    counted = bag(count_repetitions(docs, PATTERN), "doc_id", "target", "repetitions")
+    assert counted == {(1, 200, 2): 30, (1, 200, 1): 40, (None, 80, 1): 40, (None, 80, 0): 30}
+
+    mixed = materialize(mix_sources(docs, PATTERN))
+    assert bag(mixed, "line") == Counter((line,) for line in [*range(100, 130), *range(100, 210)])
+    assert_columns_survive(mixed, docs)
+
+
 def test_odd_rows(odd_docs):
     sized = [(doc_id, len((text or "").encode().split()), source) for doc_id, text, source in ODD_DOCUMENTS]
     sizes = Counter()
