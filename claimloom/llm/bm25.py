@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from claimloom.llm.arrays import balanced_batches, changes, flatten, offsets_of, ranges, runs_of, words_at
+from claimloom.llm.arrays import as_binary, balanced_batches, changes, flatten, offsets_of, ranges, runs_of, words_at
 from claimloom.llm.documents import Batches, map_batches
 
 K1, B = 1.2, 0.75
 # Document frequencies are counted by the top bits of a term's hash, so their table has a fixed size of 8 MiB.
 SLOT_BITS = 20
+TERM_BYTES = 8
 # The low bits of an occurrence hold the number of its document within a batch, the others its term.
 _DOC_BITS = 22
 _DOC_MASK = (1 << _DOC_BITS) - 1
@@ -28,6 +29,9 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Terms are hashed side by side, eight bytes at a time; the few that are longer than this, one by one.
 _LONG_TERM_BYTES = 64
 _ODD = 0x9E3779B97F4A7C15
+# A term that more than one text in so many has is quicker to add as a whole row of scores than text by text.
+_COMMON_TERM = 16
+_SCORES_PER_STEP = 1 << 18
 
 
 def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,21 +86,43 @@ class CorpusStatistics:
 
     @cached_property
     def _draws(self) -> np.ndarray:
-        """By slot, a fixed exponential draw that is likelier to be low for a rare term, with the slot in its low bits.
+        """By slot, two fixed exponential draws that are likelier to be low for a rare term, the slot in their low bits.
 
         A term that only one document has cannot bring two together, and draws last.
         """
-        times = np.random.default_rng(0).standard_exponential(len(self.idf), np.float32) / self.idf**2
-        times[self.frequencies < 2] = np.inf
-        return times.view(np.int32).astype(np.int64) << SLOT_BITS | np.arange(len(times))
-
-    def key_terms(self, texts: pa.Array) -> np.ndarray:
-        """A weighted MinHash of each text: the slot of one term, which texts share as often as they share terms."""
-        hashes, offsets = term_hashes(texts)
-        keys, has_terms = np.zeros(len(texts), np.int64), np.diff(offsets) > 0
-        keys[has_terms] = np.minimum.reduceat(self._draws.take(_slots(hashes)), offsets[:-1][has_terms])
+        times = np.random.default_rng(0).standard_exponential((2, len(self.idf)), np.float32) / self.idf**2
+        times[:, self.frequencies < 2] = np.inf
+        return times.view(np.int32).astype(np.int64) << SLOT_BITS | np.arange(len(self.idf))
+
+    def key_terms(self, queries: pa.Array, draw: int) -> np.ndarray:
+        """A weighted MinHash of each query: the slot of one term, which queries share as often as they share terms."""
+        hashes, offsets = _read_queries(queries)
+        keys, has_terms = np.zeros(len(queries), np.int64), np.diff(offsets) > 0
+        keys[has_terms] = np.minimum.reduceat(self._draws[draw].take(_slots(hashes)), offsets[:-1][has_terms])
         return np.where(has_terms, keys % (1 << SLOT_BITS), -1)
 
+    def weights(self, postings: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What each posting adds to the score of its document, for a query that has its term."""
+        damping = (K1 * (1 - B + B * lengths * (self.documents / max(self.terms, 1)))).astype(np.float32)
+        docs, frequencies = (postings & _DOC_MASK).view(np.int64), frequencies.astype(np.float32)
+        return self.idf.take(_slots(postings)) * (frequencies * (K1 + 1) / (frequencies + damping.take(docs)))
+
+    def queries(self, texts: pa.Array, query_terms: int | None) -> pa.Array:
+        """The hashes of each text's ``query_terms`` heaviest terms, or of all, that another text may have too."""
+        postings, frequencies, lengths = _postings(texts)
+        shared = np.flatnonzero(self.frequencies.take(_slots(postings)) > 1)
+        postings, frequencies = postings.take(shared), frequencies.take(shared)
+        docs, weights = (postings & _DOC_MASK).view(np.int64), self.weights(postings, frequencies, lengths)
+        counts = np.bincount(docs, minlength=len(texts))
+        kept = counts if query_terms is None else counts.clip(max=query_terms)
+        heaviest = np.argsort(docs << 32 | weights.view(np.int32), kind="stable")[ranges(counts.cumsum() - kept, kept)]
+        return as_binary(postings.take(heaviest) & ~np.uint64(_DOC_MASK), offsets_of(kept))
+
+
+def _read_queries(queries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flatten(queries)
+    return data.view(np.uint64), offsets // TERM_BYTES
+
 
 def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     """Count over every binary ``text``. Each task adds up its own documents first."""
@@ -123,15 +149,13 @@ class ShardIndex:
         postings, frequencies, lengths = _postings(texts)
         _, sizes = runs_of(postings >> _DOC_BITS)
         shared = np.flatnonzero((sizes > 1).repeat(sizes))
-        postings, frequencies = postings.take(shared), frequencies.take(shared).astype(np.float32)
+        postings, frequencies = postings.take(shared), frequencies.take(shared)
 
         self._size, self._term_sizes = len(texts), sizes[sizes > 1]
         self._term_starts = offsets_of(self._term_sizes)
         self._terms = np.arange(len(self._term_sizes)).repeat(self._term_sizes)
         self._docs = (postings & _DOC_MASK).view(np.int64)
-        damping = (K1 * (1 - B + B * lengths * (corpus.documents / max(corpus.terms, 1)))).astype(np.float32)
-        saturation = frequencies * (K1 + 1) / (frequencies + damping.take(self._docs))
-        self._weights = corpus.idf.take(_slots(postings)) * saturation
+        self._weights = corpus.weights(postings, frequencies, lengths)
         self._by_doc = np.argsort(self._docs.astype(np.min_scalar_type(self._size)), kind="stable")
         self._doc_starts = offsets_of(np.bincount(self._docs, minlength=self._size)).tolist()
 
@@ -150,3 +174,49 @@ class ShardIndex:
         terms = self._terms.take(query)
         hits = ranges(self._term_starts.take(terms), self._term_sizes.take(terms))
         return np.bincount(self._docs.take(hits), self._weights.take(hits), self._size)
+
+
+class SearchIndex:
+    """An inverted index over all terms of some texts, which answers the queries of texts from anywhere."""
+
+    def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
+        parts, self._size = [], 0
+        for batch in balanced_batches([pa.record_batch({"text": texts})]):
+            postings, frequencies, lengths = _postings(batch["text"])
+            parts.append((postings + self._size, corpus.weights(postings, frequencies, lengths)))
+            self._size += len(batch)
+        postings, weights = map(np.concatenate, zip(*parts, strict=True))
+        postings, self._weights = postings.take(order := postings.argsort()), weights.take(order).astype(float)
+        self._docs, terms = (postings & _DOC_MASK).view(np.int64), postings & ~np.uint64(_DOC_MASK)
+        self._starts, self._sizes = runs_of(terms)
+        self._terms = pa.array(terms.take(self._starts))
+        self._is_common = self._sizes > max(self._size // _COMMON_TERM, _COMMON_TERM)
+        self._rows = {}
+        for term in np.flatnonzero(self._is_common).tolist():
+            hits = slice(self._starts[term], self._starts[term] + self._sizes[term])
+            self._rows[term] = np.bincount(self._docs[hits], self._weights[hits], self._size)
+
+    def best(self, queries: pa.Array, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's first text with the highest score, and that score. It skips its ``excluded`` text, if not -1."""
+        hashes, offsets = _read_queries(queries)
+        terms = pc.index_in(pa.array(hashes), self._terms).fill_null(-1).to_numpy()
+        known = np.flatnonzero(terms >= 0)
+        terms, offsets = terms.take(known), np.searchsorted(known, offsets)
+        askers, common = np.arange(len(queries)).repeat(np.diff(offsets)), self._is_common.take(terms)
+        starts, sizes = self._starts.take(terms), self._sizes.take(terms) * ~common
+        work = offsets_of(sizes)[offsets[:-1]] + np.arange(len(queries)) * self._size
+
+        texts, highest = np.zeros(len(queries), np.int64), np.zeros(len(queries))
+        for first, count in zip(*runs_of(work // _SCORES_PER_STEP), strict=True):
+            step, asked = slice(first, first + count), slice(offsets[first], offsets[first + count])
+            rows, hits = askers[asked] - first, ranges(starts[asked], sizes[asked])
+            cells = self._docs.take(hits) + (rows * self._size).repeat(sizes[asked])
+            scores = np.bincount(cells, self._weights.take(hits), count * self._size).astype(float, copy=False)
+            scores = scores.reshape(count, self._size)
+            for row, term in zip(rows[common[asked]].tolist(), terms[asked][common[asked]].tolist(), strict=True):
+                scores[row] += self._rows[term]
+            own = np.flatnonzero(excluded[step] >= 0)
+            scores[own, excluded[step][own]] = 0
+            texts[step] = scores.argmax(axis=1)
+            highest[step] = scores[np.arange(count), texts[step]]
+        return texts, highest

@@ -1,6 +1,6 @@
 """Packing documents into training sequences so that related texts share a context window.
 
-The corpus is cut into shards of bounded size, and texts that share rare terms tend to meet in one. Each shard has
+The corpus is cut into shards of bounded size, and each text is routed to that of its best neighbour. Each shard has
 its own BM25 index. A window starts with a seed document and is filled greedily with the seed's best unused
 neighbours. The document that does not fit is cut, and its rest seeds the next window, so only the last window of a
 shard is not full.
@@ -15,15 +15,15 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import ROW_BYTES, as_binary, balanced_batches, offsets_of, release_memory
-from claimloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
+from claimloom.llm.arrays import ROW_BYTES, as_binary, offsets_of, release_memory
+from claimloom.llm.bm25 import ShardIndex, corpus_statistics
 from claimloom.llm.documents import Batches, doc_id, map_batches, text_bytes
+from claimloom.llm.routing import shards_of, with_groups
 from claimloom.llm.tokenizing import share_tokenizer, worker_encoder
 
 SHARD_BYTES = 4 << 20
 # Tasks take few shards until there are many tasks; a shuffle into millions of partitions would be slow.
 FEWEST_SHARDS_PER_TASK, MOST_SHARDS_PER_TASK, MANY_TASKS = 4, 256, 20_000
-DOCUMENTS_PER_SLICE = 256
 QUERY_TERMS = 64
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -72,11 +72,11 @@ def pack_by_retrieval(
 
     def pack(batches: Batches) -> Batches:
         next_sequence = TaskContext.get().partitionId() << 32
-        for shard in balanced_batches(batches, shard_bytes):
+        for shard in shards_of(batches, shard_bytes):
             yield (pieces := pack_shard(shard, next_sequence))
             next_sequence = pieces["sequence_id"].to_numpy().max() + 1
 
-    return map_batches(_in_shard_order(rows, corpus, shard_bytes), pack, _PIECE_SCHEMA)
+    return map_batches(_in_shard_order(rows, corpus, query_terms, shard_bytes), pack, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -87,26 +87,16 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.selectExpr("sequence_id", "length", "pieces.doc_id AS doc_ids", joined)
 
 
-def _in_shard_order(rows: DataFrame, corpus: Broadcast, shard_bytes: int) -> DataFrame:
-    """Bring the documents with the same key term together, in an order that a repeated task sees again.
+def _in_shard_order(rows: DataFrame, corpus: Broadcast, query_terms: int, shard_bytes: int) -> DataFrame:
+    """Bring each group of neighbours together, in an order that a repeated task sees again.
 
-    No more documents can have a key term than have the term, so its frequency tells into how many slices to salt it.
+    A corpus that fits one shard is one group, since all its documents meet anyway.
     """
-
-    @F.arrow_udf("struct<term: long, slices: long>")
-    def route(texts: pa.Array) -> pa.Array:
-        statistics: CorpusStatistics = corpus.value
-        batches = balanced_batches([pa.record_batch({"text": texts})])
-        terms = np.concatenate([statistics.key_terms(batch["text"]) for batch in batches])
-        most = np.where(terms < 0, statistics.documents, statistics.frequencies[terms])
-        return pa.StructArray.from_arrays([terms, most // DOCUMENTS_PER_SLICE + 1], ["term", "slices"])
-
     shards = (corpus.value.text_bytes + corpus.value.documents * ROW_BYTES) // shard_bytes
     tasks = 1 + max(min(shards // FEWEST_SHARDS_PER_TASK, MANY_TASKS), shards // MOST_SHARDS_PER_TASK)
-    routed = rows.select("*", F.xxhash64("text").alias("text_key"), route("text").alias("route"))
-    salt = "pmod(xxhash64(coalesce(doc_id, spark_partition_id()), text_key), route.slices) AS salt"
-    keyed = routed.selectExpr("doc_id", "text", "text_key", "route.term", salt)
-    return keyed.repartition(tasks, "term", "salt").sortWithinPartitions("term", "text_key", "doc_id")
+    keyed = rows.withColumn("text_key", F.xxhash64("text"))
+    grouped = with_groups(keyed, corpus, query_terms, shard_bytes) if shards else keyed.withColumn("group", F.lit(0))
+    return grouped.repartition(tasks, "group").sortWithinPartitions("group", "text_key", "doc_id")
 
 
 class _WindowFiller:

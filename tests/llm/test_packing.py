@@ -1,6 +1,7 @@
 """Packing must place every id once and fill its windows, and BM25 must decide what shares one."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from claimloom.llm.bm25 import B, K1, ShardIndex, corpus_statistics
+from claimloom.llm.bm25 import B, K1, SLOT_BITS, ShardIndex, corpus_statistics, term_hashes
 from claimloom.llm.documents import text_bytes
 from claimloom.llm.packing import assemble_sequences, pack_by_retrieval
 from tests.llm.support import ODD_DOCUMENTS, bag, numbered, prose
@@ -70,6 +71,65 @@ def test_documents_on_one_topic_share_a_window(spark, byte_tokenizer):
     assert all(row.length == 18 and ids_of(row)[5::6] == [0, 0, 0] for row in sequences)
 
 
+def loosely_related_texts(count):
+    # Made up for the test: even the closest two texts share only a few of their words.
+    draws = random.Random(count)
+    words = (draws.sample(range(30), 6) + draws.sample(range(30, 4 * count), 30) for _ in range(count))
+    return [" ".join(f"word{number}" for number in numbers) for numbers in words]
+
+
+def best_by_brute_force(texts):
+    """The texts have equal lengths and no repeated term, so a BM25 score is the summed idf of the shared terms."""
+    holders, scores = defaultdict(list), np.zeros((len(texts), len(texts)))
+    for number, text in enumerate(texts):
+        for term in text.split():
+            holders[term].append(number)
+    # Document frequencies are counted by hash slot.
+    slots = (term_hashes(pa.array(list(holders)))[0] >> 64 - SLOT_BITS).astype(int)
+    frequencies = np.bincount(slots, list(map(len, holders.values())))[slots]
+    for docs, frequency in zip(holders.values(), frequencies, strict=True):
+        scores[np.ix_(docs, docs)] += math.log((len(texts) + 1) / (frequency + 0.5))
+    np.fill_diagonal(scores, 0)
+    return [np.flatnonzero(row > row.max() - 1e-4).tolist() for row in scores]
+
+
+def shards_by_document(docs, tokenizer, shard_bytes):
+    """With a window that no shard can fill, each shard is one sequence."""
+    pieces = pack_by_retrieval(docs, tokenizer, 0, 1 << 30, shard_bytes=shard_bytes)
+    return dict(pieces.select("doc_id", "sequence_id").collect())
+
+
+@pytest.mark.parametrize("count", [400, 4000])
+def test_the_best_neighbour_of_the_whole_corpus_is_in_the_same_shard(spark, byte_tokenizer, count):
+    texts = loosely_related_texts(count)
+    shard = shards_by_document(numbered(spark, texts), byte_tokenizer, 20_000)
+    assert len(shard) == count and len(set(shard.values())) >= count // 40
+    met = sum(shard[doc] in {shard[other] for other in best} for doc, best in enumerate(best_by_brute_force(texts)))
+    assert met == count
+
+
+def test_a_family_too_large_for_one_task_loses_no_row(spark, byte_tokenizer, monkeypatch):
+    monkeypatch.setattr("claimloom.llm.routing.TEXTS_PER_FAMILY", 50)
+    docs = numbered(spark, [f"ship sail sea own{doc}" for doc in range(500)])
+    pieces = pack_by_retrieval(docs, byte_tokenizer, 0, 64, shard_bytes=20_000)
+    assert bag(pieces.where("start = 0"), "doc_id") == bag(docs, "doc_id")
+
+
+def test_a_text_whose_heaviest_terms_match_only_its_copy_finds_a_neighbour_by_the_others(spark, byte_tokenizer):
+    texts = [" ".join([f"topic{text // 2}", *(f"own{text}x{word}" for word in range(70))]) for text in range(60)]
+    shard = shards_by_document(numbered(spark, texts * 2), byte_tokenizer, 10_000)
+    assert len(set(shard.values())) > 8 and all(shard[doc] == shard[doc ^ 1] for doc in shard)
+
+
+def test_only_a_family_larger_than_a_shard_is_divided(spark, byte_tokenizer):
+    # Made up for the test: three families of near copies that fit a shard, one that does not, and many exact copies.
+    families = [family for family, size in enumerate([300, 300, 300, 2000]) for _ in range(size)]
+    texts = [f"ship{family} sail{family} sea{family} own{doc}" for doc, family in enumerate(families)]
+    shard = shards_by_document(numbered(spark, texts + ["bread oven"] * 2000), byte_tokenizer, 100_000)
+    assert [len({shard[doc] for doc in range(first, first + 300)}) for first in (0, 300, 600)] == [1, 1, 1]
+    assert len(shard) == 4900 and max(Counter(shard.values()).values()) < 800
+
+
 def test_copies_keep_apart_and_the_result_ignores_the_partitioning(spark, byte_tokenizer):
     docs = numbered(spark, ["the ship", "the bread", "the star", "the goal"] * 2)
     pieces = pack_by_retrieval(docs, byte_tokenizer, 0, 12)
