@@ -11,8 +11,18 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from claimloom.llm.bm25 import B, K1, SLOT_BITS, ShardIndex, corpus_statistics, term_hashes
-from claimloom.llm.documents import text_bytes
+from claimloom.llm.bm25 import (
+    B,
+    K1,
+    SLOT_BITS,
+    SearchIndex,
+    ShardIndex,
+    best_matches,
+    corpus_statistics,
+    index_rows,
+    term_hashes,
+)
+from claimloom.llm.documents import map_batches, text_bytes
 from claimloom.llm.packing import assemble_sequences, pack_by_retrieval
 from tests.llm.support import ODD_DOCUMENTS, bag, numbered, prose
 
@@ -108,6 +118,32 @@ def test_the_best_neighbour_of_the_whole_corpus_is_in_the_same_shard(spark, byte
     assert met == count
 
 
+def test_deferring_common_terms_changes_no_best_match(spark):
+    texts = loosely_related_texts(1200) + ["", "alone"]
+    corpus, keys = corpus_statistics(numbered(spark, texts[:-2]).select(text_bytes())), np.arange(len(texts))
+    column, parts = pa.array(texts, pa.binary()), np.split(keys, [300, 600, 900, 1200, 1201])
+    indexes = [SearchIndex(index_rows(part, column.take(part), corpus)) for part in reversed(parts)]
+    matches, scores = best_matches(keys, corpus.queries(column, None), indexes, corpus)
+    assert all(match in best for match, best in zip(matches[:-2], best_by_brute_force(texts[:-2]), strict=True))
+    assert scores[-2:].tolist() == [0, 0]
+    at_once = best_matches(keys, corpus.queries(column, None), [SearchIndex(index_rows(keys, column, corpus))], corpus)
+    assert (matches[:-2].tolist(), scores.tolist()) == (at_once[0][:-2].tolist(), at_once[1].tolist())
+
+
+def test_the_search_gives_one_row_per_text_however_many_indexes_there_are(spark, byte_tokenizer, monkeypatch):
+    found = []
+
+    def counting(rows, task, schema):
+        mapped = map_batches(rows, task, schema)
+        if "neighbour" in mapped.columns:
+            found.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr("claimloom.llm.routing.map_batches", counting)
+    pack_by_retrieval(numbered(spark, loosely_related_texts(400)).repartition(6), byte_tokenizer, 0, 64, 64, 20_000)
+    assert found == [400]
+
+
 def test_a_family_too_large_for_one_task_loses_no_row(spark, byte_tokenizer, monkeypatch):
     monkeypatch.setattr("claimloom.llm.routing.TEXTS_PER_FAMILY", 50)
     docs = numbered(spark, [f"ship sail sea own{doc}" for doc in range(500)])
