@@ -1,20 +1,33 @@
 """Replacing faulty releases that are already staged by their corrected files."""
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.frames import merge_join, union_all
 from claimloom.jobs.load import replace_releases
-from claimloom.jobs.stage import stage_loaded_releases
+from claimloom.jobs.notes import CHANGED_RELEASES, STAGED_RELEASES
+from claimloom.jobs.stage import stage_loaded_releases, stageable_releases
 from claimloom.operators import settlement
-from claimloom.schema.layouts import ACCEPTED_KEY, ADJUSTMENTS, DETAIL_LAYOUTS, MAIN_CLAIMS, PHARMACY
-from claimloom.sources.staged import StageTables
+from claimloom.operators.skew import possible_matches
+from claimloom.runtime import materialize
+from claimloom.schema.layouts import (
+    ACCEPTED_KEY,
+    ADJUSTMENTS,
+    CLAIM_LAYOUTS,
+    DETAIL_LAYOUTS,
+    MAIN_CLAIMS,
+    PHARMACY,
+    Layout,
+)
+from claimloom.sources.staged import STAGED_LAYOUTS, StageTables
 from claimloom.sources.tables import WarehouseTables
 from claimloom.sources.warehouse import Warehouse
 
+_HASHED_KEY = f"xxhash64({', '.join(ACCEPTED_KEY)}) AS _key"
+
 
 def reload_releases(
     warehouse: Warehouse,
@@ -30,13 +43,18 @@ def reload_releases(
     The result has a row for each claim or fill that was ``removed``, ``changed``, ``added`` or, if it had been voided,
     ``restored``, with its release, its price and the number of its detail rows before and after.
     """
-    before = _live_records(StageTables(warehouse), "old")
+    before, faulty_keys, was_current = _staged_rows(warehouse), _hashed_keys(warehouse, folders), _is_current(warehouse)
     voided = settlement.voids(WarehouseTables(warehouse).raw(ADJUSTMENTS))
     with warehouse.publishing():
         replace_releases(warehouse, folders, load_date, feed_names)
         stage_loaded_releases(warehouse, load_date)
 
-    both = union_all([before, _live_records(StageTables(warehouse), "new")]).groupBy("claim_type", *ACCEPTED_KEY)
+    after = _staged_rows(warehouse)
+    if was_current:
+        # A record depends only on the raw rows with its key, so only the keys of the exchanged rows can differ.
+        touched = materialize(faulty_keys.union(_hashed_keys(warehouse, folders)).distinct())
+        before, after = _with_keys(before, touched), _with_keys(after, touched)
+    both = union_all([_live_records(before, "old"), _live_records(after, "new")]).groupBy("claim_type", *ACCEPTED_KEY)
     changed = both.agg(F.max("old").alias("old"), F.max("new").alias("new")).where("NOT old <=> new")
     change_type = (
         F.when(F.isnull("new"), "removed")
@@ -53,10 +71,31 @@ def reload_releases(
     )
 
 
-def _live_records(staged: StageTables, side: str) -> DataFrame:
+def _is_current(warehouse: Warehouse) -> bool:
+    """Whether the stage tables have taken in every change to the raw tables."""
+    return not warehouse.note(CHANGED_RELEASES) and warehouse.note(STAGED_RELEASES) == stageable_releases(warehouse)
+
+
+def _staged_rows(warehouse: Warehouse) -> dict[Layout, DataFrame]:
+    return {layout: StageTables(warehouse).read(layout) for layout in STAGED_LAYOUTS}
+
+
+def _hashed_keys(warehouse: Warehouse, releases: Collection[int]) -> DataFrame:
+    """A hash of the claim key of every raw row in some releases."""
+    tables, is_wanted = WarehouseTables(warehouse), F.col("release_num").isin(list(releases))
+    return union_all(tables.raw(layout).where(is_wanted).selectExpr(_HASHED_KEY) for layout in CLAIM_LAYOUTS)
+
+
+def _with_keys(staged: Mapping[Layout, DataFrame], keys: DataFrame) -> dict[Layout, DataFrame]:
+    """The rows with one of the hashed keys, and those of a few other keys, which are the same in every table."""
+    count, hashed = keys.count(), {layout: rows.selectExpr("*", _HASHED_KEY) for layout, rows in staged.items()}
+    return {layout: possible_matches(rows, keys, ["_key"], count).drop("_key") for layout, rows in hashed.items()}
+
+
+def _live_records(staged: Mapping[Layout, DataFrame], side: str) -> DataFrame:
     """Each live claim and fill with its release, price and number of details, as a struct named ``side``."""
-    details = union_all(staged.read(layout).select("pk") for layout in DETAIL_LAYOUTS).groupBy("pk").count()
-    claims = merge_join(staged.read(MAIN_CLAIMS), details, ["pk"], "left").withColumn("claim_type", F.lit("medical"))
-    fills = staged.read(PHARMACY).withColumn("claim_type", F.lit("pharmacy"))
+    details = union_all(staged[layout].select("pk") for layout in DETAIL_LAYOUTS).groupBy("pk").count()
+    claims = merge_join(staged[MAIN_CLAIMS], details, ["pk"], "left").withColumn("claim_type", F.lit("medical"))
+    fills = staged[PHARMACY].withColumn("claim_type", F.lit("pharmacy"))
     state = f"struct(release_num AS release, adjusted_price_amt AS price, coalesce(count, 0) AS details) AS {side}"
     return union_all([claims, fills]).selectExpr("claim_type", *ACCEPTED_KEY, state)

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.dates import day_or_today
-from claimloom.functions.frames import constant_rows, merge_join, union_all
+from claimloom.functions.frames import constant_rows, merge_join, tasks_for, union_all
 from claimloom.functions.money import total
 from claimloom.jobs.notes import CHANGED_RELEASES, STAGED_RELEASES, UNCATEGORIZED_RELEASES
 from claimloom.operators import settlement
 from claimloom.operators.categories import CATEGORY_TYPES, as_newly_staged
 from claimloom.operators.linking import link_to_claims
 from claimloom.operators.lookups import add_diagnosis_groups
-from claimloom.operators.records import first_copies, new_records
-from claimloom.operators.skew import BalancedJoin, possible_matches
+from claimloom.operators.records import first_copies, new_records, split_off_lone_rows
+from claimloom.operators.skew import BalancedJoin, possible_matches, spreads_evenly
 from claimloom.runtime import distinct_values, materialize, run_concurrently, scratch_scope
 from claimloom.schema.catalog import (
     AMENDMENT_SCHEMA,
@@ -129,41 +129,56 @@ class _StagingRun:
         else:
             for table in (*amendments, LINKED_ADJUSTMENTS, *map(waiting_table, DETAIL_LAYOUTS)):
                 self.warehouse.drop_releases(table, self.warehouse.releases(table))
-        fates, _ = run_concurrently(self.warehouse.spark, self._stage_medical_care, self._stage_fills)
-        return self._count(union_all(fates))
+        counts, _ = run_concurrently(self.warehouse.spark, self._stage_medical_care, self._stage_fills)
+        return counts
 
     def _stage_fills(self) -> None:
-        self._store(PHARMACY, self._settled(PHARMACY, self._arriving(self.tables.raw(PHARMACY), PHARMACY)))
+        self._store(PHARMACY, self._settled(PHARMACY, *self._arriving(self.tables.raw(PHARMACY), PHARMACY)))
         self._amend(PHARMACY, self._adjusted(self.tables.raw(PHARMACY), PHARMACY))
 
-    def _stage_medical_care(self) -> list[DataFrame]:
-        """Update the six claim tables, and return the :func:`_fates` of the rows that came or went."""
+    def _stage_medical_care(self) -> DataFrame:
+        """Update the six claim tables, and return the audit counts.
+
+        The claims' keys are shuffled once and cached as they lie, so each table that joins them moves only itself.
+        """
         spark, headers = self.warehouse.spark, settlement.accepted(self.tables.raw(MAIN_CLAIMS))
-        arriving, adjusted = run_concurrently(
-            spark, partial(self._arriving, headers, MAIN_CLAIMS), partial(self._adjusted, headers, MAIN_CLAIMS)
-        )
-        voids = settlement.voids(self._adjustments_of(arriving))
-        owners, amendments = run_concurrently(
-            spark,
-            partial(materialize, merge_join(arriving.select(*_OWNER_COLUMNS), voids, ACCEPTED_KEY, "left")),
-            partial(self._amend, MAIN_CLAIMS, adjusted),
-        )
-        withdrawn = amendments.where(F.col("change_type") == VOIDED)
-        _, _, *detail_fates = run_concurrently(
+        rows = union_all(self.tables.raw(layout).select("release_num") for layout in AUDITED_LAYOUTS)
+        (lone, others), adjusted, row_count = run_concurrently(
             spark,
-            partial(self._stage_claims, arriving),
-            partial(self._link_adjustments, union_all([owners, adjusted]).select(*_OWNER_COLUMNS)),
-            *(partial(self._stage_details, layout, owners, withdrawn) for layout in DETAIL_LAYOUTS),
+            partial(self._arriving, headers, MAIN_CLAIMS),
+            partial(self._adjusted, headers, MAIN_CLAIMS),
+            rows.where(self.is_unseen).count,
         )
-        return [_fates(MAIN_CLAIMS, union_all([owners, withdrawn])), *detail_fates]
+        tasks = tasks_for(spark, row_count // len(AUDITED_LAYOUTS))
+        voids = settlement.voids(self._adjustments_of(others))
+        keys = [merge_join(others.select(*_OWNER_COLUMNS), voids, ACCEPTED_KEY, "left"), lone.select(*_OWNER_COLUMNS)]
+        owners = union_all(keys).repartition(tasks, *ACCEPTED_KEY).persist()
+        try:
+            _, amendments = run_concurrently(spark, owners.count, partial(self._amend, MAIN_CLAIMS, adjusted))
+            withdrawn = amendments.where(F.col("change_type") == VOIDED)
+            _, _, *detail_fates = run_concurrently(
+                spark,
+                partial(self._stage_claims, lone, others),
+                partial(self._link_adjustments, union_all([owners, adjusted]).select(*_OWNER_COLUMNS)),
+                *(partial(self._stage_details, layout, owners, withdrawn, tasks) for layout in DETAIL_LAYOUTS),
+            )
+            fates = union_all([_fates(MAIN_CLAIMS, union_all([owners, withdrawn])), *detail_fates])
+            return materialize(self._count(fates))
+        finally:
+            owners.unpersist()
 
-    def _arriving(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        """The headers or fills whose first copy is in a new release."""
+    def _arriving(self, rows: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+        """The headers or fills whose first copy is in a new release: those known to be lone, and the others.
+
+        A lone record was sent once and never adjusted, as most are. It is staged where it is read, without a shuffle.
+        """
         is_new = F.col("release_num").isin(self.new)
         if not self.earlier:
-            return first_copies(rows, layout).where(is_new)
+            lone, others = split_off_lone_rows(rows, self.tables.raw(ADJUSTMENTS), ACCEPTED_KEY)
+            return lone.where(is_new), first_copies(others, layout).where(is_new)
         unseen, seen = rows.where(self.is_unseen), rows.where(~self.is_unseen)
-        return materialize(new_records(unseen, seen, ACCEPTED_KEY, ["release_num", layout.number]).where(is_new))
+        arriving = materialize(new_records(unseen, seen, ACCEPTED_KEY, ["release_num", layout.number]).where(is_new))
+        return arriving.limit(0), arriving
 
     def _adjusted(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """The first copies of the earlier headers or fills that may have a new adjustment."""
@@ -177,22 +192,25 @@ class _StagingRun:
         adjustments = self.tables.raw(ADJUSTMENTS)
         return possible_matches(adjustments, records, ACCEPTED_KEY) if self.earlier else adjustments
 
-    def _settled(self, layout: Layout, records: DataFrame) -> DataFrame:
-        settled = settlement.settle(records, self._adjustments_of(records), medical=layout is MAIN_CLAIMS)
-        return settlement.drop_voided(settled)
+    def _settled(self, layout: Layout, lone: DataFrame, others: DataFrame) -> DataFrame:
+        settle, adjustments = partial(settlement.settle, medical=layout is MAIN_CLAIMS), self._adjustments_of(others)
+        return settlement.drop_voided(union_all([settle(others, adjustments), settle(lone, adjustments.limit(0))]))
 
-    def _stage_claims(self, arriving: DataFrame) -> None:
-        claims = as_newly_staged(settlement.with_status(self._settled(MAIN_CLAIMS, arriving)))
+    def _stage_claims(self, lone: DataFrame, others: DataFrame) -> None:
+        claims = as_newly_staged(settlement.with_status(self._settled(MAIN_CLAIMS, lone, others)))
         if not self.earlier and self.warehouse.releases(STAGED_CLAIMS):
             carried = [*CATEGORY_TYPES, "prematurity_flag"]
-            stored = self.warehouse.read(STAGED_CLAIMS).select(*ACCEPTED_KEY, F.struct(*carried).alias("stored"))
-            joined = merge_join(claims, stored, ACCEPTED_KEY, "left")
-            claims = joined.withColumns({name: F.coalesce(f"stored.{name}", name) for name in carried}).drop("stored")
+            is_marked = " OR ".join([*(f"{name} IS NOT NULL" for name in CATEGORY_TYPES), "prematurity_flag <> 0"])
+            stored = self.warehouse.read(STAGED_CLAIMS).where(is_marked)
+            marked = stored.select(*ACCEPTED_KEY, F.struct(*carried).alias("stored"))
+            if not marked.isEmpty():
+                kept = {name: F.coalesce(f"stored.{name}", name) for name in carried}
+                claims = merge_join(claims, marked, ACCEPTED_KEY, "left").withColumns(kept).drop("stored")
         self._store(MAIN_CLAIMS, claims)
 
     def _store(self, layout: Layout, live: DataFrame) -> None:
         columns = dict.fromkeys([*layout.schema.names, "adjusted_price_amt", "price_rule", *live.columns])
-        self.warehouse.replace_releases(stage_table(layout), live.select(*columns), self.new)
+        self.warehouse.replace_releases(stage_table(layout), live.select(*columns), self.new, regroup=False)
 
     def _amend(self, layout: Layout, adjusted: DataFrame) -> DataFrame:
         """Record how the new adjustments change the earlier claims or fills that were live, and return that."""
@@ -229,20 +247,24 @@ class _StagingRun:
         linked = BalancedJoin(ACCEPTED_KEY, candidates).join(adjustments, claims, F.struct(*adjustments.columns))
         self._append(LINKED_ADJUSTMENTS, linked.where(self.is_unseen | F.col("claim_release").isin(self.new)))
 
-    def _stage_details(self, layout: Layout, owners: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    def _stage_details(self, layout: Layout, owners: DataFrame, withdrawn: DataFrame, tasks: int) -> DataFrame:
         """Add the details of the new claims, and return the fates of those and of the ``withdrawn`` claims' details.
 
         The rows that are not staged go to the null release of the same write, and are taken out of it again.
+        When all history is staged, one shuffle by claim serves to drop the resends and to link the rest. If a claim has
+        very many rows, the resends are dropped in a shuffle of their own, which combines them first.
         """
-        warehouse, table = self.warehouse, stage_table(layout)
-        linked = link_to_claims(first_copies(self._candidates(layout, owners), layout), owners)
+        warehouse, table, candidates = self.warehouse, stage_table(layout), self._candidates(layout, owners)
+        if not self.earlier and spreads_evenly(candidates, ACCEPTED_KEY, tasks):
+            candidates = candidates.repartition(tasks, *ACCEPTED_KEY)
+        linked = link_to_claims(first_copies(candidates, layout), owners)
         rows = settlement.with_status(linked.where("pk IS NULL OR release_num <= claim_release")).selectExpr(
             "pk", *layout.schema.names, "if(void_release IS NULL, claim_release, NULL) AS claim_release"
         )
         if layout is DIAGNOSIS:
             self._regroup_earlier_diagnoses()
             rows = add_diagnosis_groups(rows, self.tables.code_maps)
-        written = warehouse.replace_releases(table, rows, [*self.new, None])
+        written = warehouse.replace_releases(table, rows, [*self.new, None], regroup=False)
         warehouse.drop_releases(table, [None])
         staged, unstaged = (written.where(f"claim_release IS {test}") for test in ("NOT NULL", "NULL"))
         self._append(waiting_table(layout), unstaged.where("pk IS NULL").select(*layout.schema.names))

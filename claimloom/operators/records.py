@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.frames import union_all
 from claimloom.operators.skew import possible_matches
+from claimloom.runtime import materialize
 from claimloom.schema.layouts import Layout
 
 
@@ -55,6 +56,19 @@ def new_records(
     return winners.where("_record IS NOT NULL").selectExpr(*key, "_record.*").selectExpr(*incoming.columns)
 
 
+def split_off_lone_rows(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key surely comes neither again nor in ``others``, and the rest; null keys are equal.
+
+    Only hashes of the keys are shuffled. A row that shares its hash by chance goes to the rest.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*key))
+    repeated = hashed.groupBy("_key").count().where("count > 1").select("_key")
+    shared = materialize(repeated.union(others.select(F.xxhash64(*key))))
+    count = shared.count()
+    lone, rest = (possible_matches(hashed, shared, ["_key"], count, how) for how in ("left_anti", "left_semi"))
+    return lone.drop("_key"), rest.drop("_key")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows whose key is not among them; null keys are equal."""
     both = union_all([incoming, stored.withColumn("_stored", F.lit(True))])

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from claimloom.plans.index import all_queries
 from claimloom.runtime import build_session
 from tests.support.claim_set import ClaimSet
 from tests.support.messy import messy_claims
+from tests.support.plans import shuffles_of
 from tests.support.results import plain
 
 
@@ -67,3 +68,16 @@ def messy() -> ClaimSet:
 def messy_folder(store: Callable[[ClaimSet], str], messy: ClaimSet) -> str:
     """The messy claims as source tables."""
     return store(messy)
+
+
+@pytest.fixture
+def written_shuffles(monkeypatch: pytest.MonkeyPatch) -> dict[str, list[str]]:
+    """By table name, the shuffles of the last write to each warehouse table during a test."""
+    shuffles, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, **options: str) -> None:
+        shuffles[Path(path).parent.name] = shuffles_of(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return shuffles

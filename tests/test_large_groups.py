@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.ordering import discrete_median, with_positions, with_running_total
-from claimloom.operators.skew import MAX_BROADCAST_ROWS, BalancedJoin, possible_matches
+from claimloom.operators.records import split_off_lone_rows
+from claimloom.operators.skew import MAX_BROADCAST_ROWS, BalancedJoin, possible_matches, spreads_evenly
 from claimloom.runtime import materialize
 from tests.support.results import assert_same_rows, values
 
@@ -76,3 +77,16 @@ def test_running_totals_equal_those_of_one_window(rows):
 def test_the_median_from_a_histogram_is_exact(rows):
     expected = rows.groupBy("key").agg(F.median("amount").alias("median"))
     assert_same_rows(discrete_median(rows, ["key"], "amount"), expected)
+
+
+def test_no_repeated_or_wanted_key_is_taken_for_lone(spark):
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id >= 10 THEN id WHEN id >= 2 THEN id div 2 END AS key")
+    lone, rest = (values(part, "id") for part in split_off_lone_rows(rows, rows.where("id >= 2900"), ["key"]))
+    assert sorted(lone + rest) == list(range(3000))
+    assert set(lone) <= set(range(10, 2900)) and len(lone) > 2850
+
+
+def test_a_key_with_very_many_rows_does_not_spread_evenly(spark):
+    rows = spark.range(400_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    assert spreads_evenly(rows, ["id"], 8) and spreads_evenly(rows.limit(0), ["key"], 8)
+    assert not spreads_evenly(rows, ["key"], 8)

@@ -46,6 +46,14 @@ def test_both_ways_give_the_same_table(at_once, stepwise, table):
     assert_same_rows(StageTables(stepwise).read_table(table), at_once.read(table))
 
 
+def test_staging_all_history_shuffles_each_detail_table_once(spark, messy_folder, written_shuffles):
+    warehouse = Warehouse.scratch(spark)
+    stage_releases(SourceTables(spark, messy_folder), warehouse, LOADED_RELEASES)
+    for layout in layouts.DETAIL_LAYOUTS:
+        (shuffle,) = written_shuffles[stage_table(layout).name]
+        assert shuffle.startswith(f"hashpartitioning({', '.join(layouts.ACCEPTED_KEY)}")
+
+
 def test_each_adjustment_is_linked_once(at_once, stepwise):
     assert_same_rows(stepwise.read(LINKED_ADJUSTMENTS), at_once.read(LINKED_ADJUSTMENTS).drop("staged_in"))
 
