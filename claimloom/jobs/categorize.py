@@ -46,7 +46,7 @@ def categorize_new_releases(warehouse: Warehouse, floor_at_zero: bool = False) -
         views, stored = StagedViews(warehouse, only=releases), warehouse.read(STAGED_CLAIMS, releases)
         categorized = recategorized(stored, views.services, views.tables.code_maps, floor_at_zero)
         with warehouse.publishing():
-            warehouse.replace_releases(STAGED_CLAIMS, categorized, releases)
+            warehouse.replace_releases(STAGED_CLAIMS, categorized, releases, regroup=False)
             warehouse.set_note(UNCATEGORIZED_RELEASES, [])
 
 

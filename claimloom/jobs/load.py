@@ -25,6 +25,9 @@ from claimloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A file per task for each of so many releases costs less than shuffling the records by release.
+FEW_RELEASES = 4
+
 
 class Delivery(NamedTuple):
     """The parsed lines of one feed, how many each release has, and the months in which they were adjudicated."""
@@ -85,7 +88,7 @@ def replace_releases(
         records = first_rows(delivery.records, ["release_num", *layout.record_key], ["line_id"])
         if layout.number:
             records = renumber_records(records, replaced[layout], layout, _highest_number_given(warehouse, layout))
-        return warehouse.append(raw_table(layout), records)
+        return warehouse.append(raw_table(layout), records, len(delivery.lines_read) <= FEW_RELEASES)
 
     with warehouse.publishing():
         create_raw_tables(warehouse)
@@ -152,7 +155,7 @@ def append_new_records(warehouse: Warehouse, layout: Layout, delivery: Delivery)
     with warehouse.publishing(), scratch_scope(warehouse.spark):
         if layout.number:
             records = number_records(records, layout, _highest_number_given(warehouse, layout))
-        inserted = warehouse.append(table, records, len(delivery.lines_read) == 1 or bool(layout.number))
+        inserted = warehouse.append(table, records, len(delivery.lines_read) <= FEW_RELEASES or bool(layout.number))
         if layout in CLAIM_LAYOUTS:
             warehouse.add_to_note(CHANGED_RELEASES, warehouse.releases(table, since=before))
     return inserted
@@ -170,7 +173,8 @@ def import_raw_tables(
     """
 
     def copy(layout: Layout) -> DataFrame:
-        return _tally(warehouse.replace(raw_table(layout), tables.raw(layout)), layout, "lines_read", "inserted")
+        stored = warehouse.replace(raw_table(layout), tables.raw(layout), regroup=False)
+        return _tally(stored, layout, "lines_read", "inserted")
 
     absent = [layout for layout in layouts if not warehouse.has(raw_table(layout)) and tables.has(raw_table(layout))]
     if absent:

@@ -66,7 +66,7 @@ class StageTables:
             news = changes.select("pk", F.struct(*names).alias("news"))
             joined = BalancedJoin(["pk"], None, changes.count()).join(claims, news, "pk", "left")
             updated = joined.withColumns({name: F.expr(f"if(news IS NULL, {name}, news.{name})") for name in names})
-            self.warehouse.replace_releases(STAGED_CLAIMS, updated.select(*claims.columns), releases)
+            self.warehouse.replace_releases(STAGED_CLAIMS, updated.select(*claims.columns), releases, regroup=False)
 
     def fold_amendments(self, above_share: float = 0.0) -> None:
         """Rewrite the amended releases of claims and of fills, where the amendments exceed that share of the rows."""
