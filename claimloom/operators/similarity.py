@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.frames import spread, union_all
+from claimloom.functions.frames import spread, tasks_for, union_all
 from claimloom.functions.values import constant
-from claimloom.operators.ordering import ROWS_PER_BLOCK, with_positions
+from claimloom.operators.ordering import ROWS_PER_BLOCK, number_runs
 from claimloom.operators.records import first_rows
 from claimloom.operators.skew import BalancedJoin
 from claimloom.runtime import Passes, materialize
@@ -60,38 +60,53 @@ def _bit_sets(members: DataFrame, vocabulary: Sequence[str], words: Sequence[str
 
 
 def _neighbour_graph(sets: DataFrame, words: Sequence[str], set_count: int) -> DataFrame:
-    """The closest ``other`` sets found for each ``one``. A pass compares a fixed number of pairs per set."""
-    passes, pairs, reached = Passes(), _sorted_neighbours(sets), -1
+    """The closest ``other`` sets found for each ``one``. A pass compares at most a fixed number of pairs per set.
+
+    A set's neighbours only ever get closer, so a pair that has lost once would lose again. Only the paths with a link
+    that the last pass added are therefore followed.
+    """
+    passes, pairs, reached = Passes(), _sorted_neighbours(sets, set_count), -1
+    tasks = tasks_for(sets.sparkSession, set_count * NEIGHBOURS**2)
     while True:
         graph = passes.materialize(closest_pairs(pairs, words))
         previous, reached = reached, graph.where("rank = 1").agg(F.sum(F.floor(F.col("similarity") * 1e6))).first()[0]
         if reached == previous:
             return graph
-        there, on = graph.selectExpr("one", "other.first AS via"), graph.selectExpr("one.first AS via", "other")
-        further = BalancedJoin(["via"], there, set_count * NEIGHBOURS).join(there, on, "one.first")
-        pairs = union_all(rows.select("one", "other") for rows in (graph, further))
+        there = graph.selectExpr("one", "other.first AS via", "is_new AS leads_anew")
+        on = graph.selectExpr("one.first AS via", "other", "is_new")
+        paths = BalancedJoin(["via"], there, set_count * NEIGHBOURS).join(there, on, "one.first", tasks=tasks)
+        further = paths.where("leads_anew OR is_new")
+        both_ways = further.selectExpr("stack(2, one, other, other, one) AS (one, other)", "true AS is_new")
+        pairs = union_all([graph.selectExpr("one", "other", "false AS is_new"), both_ways])
 
 
-def _sorted_neighbours(sets: DataFrame) -> DataFrame:
-    """Each set with the next few in every order."""
+def _sorted_neighbours(sets: DataFrame, set_count: int) -> DataFrame:
+    """Each set with the few before and after it in every order, with all pairs of a set in one task."""
+    tasks, order = tasks_for(sets.sparkSession, set_count * ORDERS), ["ordering", "spelling", "one.first"]
     spelled = (
         spread(sets, "one")
         .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))))
         .selectExpr("one", "ordering", "sort_array(transform(items, item -> hash(ordering, item))) AS spelling")
     )
-    placed = with_positions(spelled, ["ordering", "spelling", "one.first"])
-    in_order = Window.partitionBy(F.floor(F.col("position") / ROWS_PER_BLOCK)).orderBy("position")
-    following = F.array(*(F.lead("one", step + 1).over(in_order) for step in range(COMPARED_PER_ORDER)))
-    return placed.select("one", following.alias("others")).select("one", F.explode("others").alias("other"))
+    ranges = spelled.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("one")
+    placed = number_runs(ranges, F.spark_partition_id()).withColumn("block", F.expr(f"position div {ROWS_PER_BLOCK}"))
+    in_order, steps = Window.partitionBy("block").orderBy("position"), range(1, COMPARED_PER_ORDER + 1)
+    around = F.array(*(beside("one", step).over(in_order) for beside in (F.lag, F.lead) for step in steps))
+    by_set = placed.repartition(tasks, "block").select("one", around.alias("others")).repartition(2 * tasks, "one")
+    return by_set.selectExpr("one", "explode(others) AS other", "true AS is_new")
 
 
 def closest_pairs(pairs: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Compare pairs of sets, and keep for each set on either side its most similar ones, with their ``rank``."""
+    """Compare pairs of sets, and keep for each ``one`` its most similar others, with their ``rank``.
+
+    A pair that comes several times ``is_new`` only if it is so each time.
+    """
 
     def bits(operator: str) -> Column:
         return F.expr(" + ".join(f"bit_count(one.{word} {operator} other.{word})" for word in words))
 
-    both_ways = pairs.where("one.first <> other.first").selectExpr("stack(2, one, other, other, one) AS (one, other)")
-    compared = both_ways.withColumns({"shared": bits("&"), "similarity": bits("&") / bits("|")})
+    measures = {"shared": bits("&"), "similarity": bits("&") / bits("|")}
+    compared = pairs.where("one.first <> other.first").withColumns(measures)
     rank = F.dense_rank().over(Window.partitionBy("one").orderBy(F.desc("similarity"), "other"))
-    return compared.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).distinct()
+    closest = compared.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS)
+    return closest.groupBy("one", "other", *measures, "rank").agg(F.bool_and("is_new").alias("is_new"))

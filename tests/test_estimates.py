@@ -61,6 +61,20 @@ def test_ten_times_the_sets_cost_far_less_than_a_hundred_times_the_comparisons(s
     assert comparisons(3000) < 20 * comparisons(300)
 
 
+def test_later_passes_do_not_repeat_the_comparisons_of_earlier_ones(spark, monkeypatch):
+    compared = []
+
+    def counting(pairs, words):
+        compared.append(pairs.count())
+        return closest_pairs(pairs, words)
+
+    monkeypatch.setattr("claimloom.operators.similarity.closest_pairs", counting)
+    members = spark.range(2400).selectExpr("string(id div 8) AS owner", "string(pmod(hash(id), 30)) AS item")
+    monkeypatch.setattr("claimloom.operators.similarity.ORDERS", 4)
+    close_matches(members.distinct(), list(map(str, range(30))))
+    assert len(compared) > 2 and compared[-1] < compared[1] / 2
+
+
 @pytest.mark.parametrize("scale", [None, "sf0.1"], ids=["messy", "sample"])
 def test_similar_patients_are_roster_patients_with_five_groups(spark, messy_folder, sample_folder, scale):
     folder = sample_folder(scale) if scale else messy_folder
