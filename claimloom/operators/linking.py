@@ -1,11 +1,11 @@
 """Tying every raw detail row and adjustment, live or not, to the claim header that it belongs to."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.frames import merge_join, union_all
+from claimloom.functions.frames import merge_join, named, tasks_for, union_all
 from claimloom.functions.money import total
 from claimloom.operators.records import first_copies
 from claimloom.operators.settlement import is_accepted, with_status
@@ -25,33 +25,47 @@ def _claim_keys(layout: Layout, rows: DataFrame) -> DataFrame:
 
 
 def _linked_counts(tables: Mapping[Layout, DataFrame], headers: DataFrame) -> DataFrame:
-    """Rows per table, claim key and release, with the ``pk`` and ``header_release`` of the key's header.
+    """Per claim key and release: the rows of each table under its name, and the header's ``pk`` and ``header_release``.
 
-    Counting comes first, so a key with very many rows joins as a few. Undated keys cannot match and are
-    still spread by their other four fields.
+    Counting comes first, so a key with very many rows joins as a few, once for all tables. Undated keys cannot match
+    and are still spread by their other four fields.
     """
     keys = union_all(_claim_keys(layout, rows) for layout, rows in tables.items())
+    per_table = (F.count_if(F.col("table_name") == name).alias(name) for name in _names(tables))
+    counts = keys.groupBy(*CLAIM_KEY, "release_num").agg(*per_table)
     firsts = first_copies(headers, MAIN_CLAIMS).select(*CLAIM_KEY, "pk", F.col("release_num").alias("header_release"))
-    return merge_join(keys.groupBy(*keys.columns).count(), firsts, CLAIM_KEY, "left")
+    tasks = tasks_for(headers.sparkSession, max(keys.count(), headers.count()))
+    return merge_join(counts.repartition(tasks, *CLAIM_KEY), firsts.repartition(tasks, *CLAIM_KEY), CLAIM_KEY, "left")
+
+
+def _names(tables: Mapping[Layout, DataFrame]) -> list[str]:
+    return [raw_table(layout).name for layout in tables]
+
+
+def _totals_per_table(
+    tables: Mapping[Layout, DataFrame], headers: DataFrame, group: Sequence[str], is_marked: Column
+) -> DataFrame:
+    """For each table with rows in a group of the linked counts: ``all_rows``, and the ``marked_rows`` among them."""
+    totals = (
+        F.struct(*named({"table_name": F.lit(name), "all_rows": total(name), "marked_rows": total(name, is_marked)}))
+        for name in _names(tables)
+    )
+    grouped = _linked_counts(tables, headers).groupBy(*group).agg(F.array(*totals).alias("totals"))
+    rows = grouped.select(*group, F.inline("totals")).where("all_rows > 0")
+    return rows.select("table_name", *group, "all_rows", "marked_rows")
 
 
 def link_report(tables: Mapping[Layout, DataFrame], headers: DataFrame) -> DataFrame:
     """Per table and claim key: its header of any status, its rows, and how many came after the header."""
     is_late = F.col("release_num") > F.col("header_release")
-    return (
-        _linked_counts(tables, headers)
-        .groupBy("table_name", *CLAIM_KEY, "pk", "header_release")
-        .agg(total("count").alias("row_count"), total("count", is_late).alias("late_rows"))
-    )
+    totals = _totals_per_table(tables, headers, [*CLAIM_KEY, "pk", "header_release"], is_late)
+    return totals.withColumnsRenamed({"all_rows": "row_count", "marked_rows": "late_rows"})
 
 
 def count_unlinked(tables: Mapping[Layout, DataFrame], headers: DataFrame) -> DataFrame:
     """Per table and release: its ``input_rows``, and the ``unlinked_rows`` that have no header of any status."""
-    return (
-        _linked_counts(tables, headers)
-        .groupBy("table_name", "release_num")
-        .agg(total("count").alias("input_rows"), total("count", F.col("pk").isNull()).alias("unlinked_rows"))
-    )
+    totals = _totals_per_table(tables, headers, ["release_num"], F.col("pk").isNull())
+    return totals.withColumnsRenamed({"all_rows": "input_rows", "marked_rows": "unlinked_rows"})
 
 
 def rows_of_claims(details: DataFrame, claims: DataFrame, claim_count: int | None = None) -> DataFrame:
