@@ -4,7 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from claimloom.llm.bm25 import (
     B,
+    INDEX_ROWS,
     K1,
     SLOT_BITS,
     SearchIndex,
@@ -20,6 +21,7 @@ from claimloom.llm.bm25 import (
     best_matches,
     corpus_statistics,
     index_rows,
+    merge_indexes,
     term_hashes,
 )
 from claimloom.llm.documents import map_batches, text_bytes
@@ -130,6 +132,47 @@ def test_deferring_common_terms_changes_no_best_match(spark):
     assert (matches[:-2].tolist(), scores.tolist()) == (at_once[0][:-2].tolist(), at_once[1].tolist())
 
 
+def best_by_scoring_every_text(column, keys, corpus):
+    """For queries of all their terms, the least other key with the highest score, and that score."""
+    index = ShardIndex(column, corpus)
+    scores = np.array([next(index.searches(seed, 1 << 30)) * (keys != key) for seed, key in enumerate(keys)])
+    return [keys[row == row.max()].min() for row in scores], scores.max(1).tolist()
+
+
+@pytest.mark.parametrize("row_cells", [1 << 24, 1000], ids=["rows for all common terms", "room for few rows"])
+@pytest.mark.parametrize(("limit", "most"), [("INDEX_TEXTS", 200), ("INDEX_POSTINGS", 9000)])
+def test_merged_indexes_and_rounded_weights_change_no_best_match(spark, monkeypatch, limit, most, row_cells):
+    # Made up for the test: near ties, many exact ties, queries too long for 16 bits, and copies in different parts.
+    texts = loosely_related_texts(300) + [prose(number, 10 + number) for number in range(100)]
+    texts += [f"ship sail sea own{doc}" for doc in range(100)]
+    texts += [" ".join(f"long{word}" for word in range(words)) for words in (3000, 3001, 3002)] + texts[::10]
+    random.Random(0).shuffle(texts)
+    corpus, column = corpus_statistics(numbered(spark, texts).select(text_bytes())), pa.array(texts, pa.binary())
+    keys = -column.dictionary_encode().indices.to_numpy().astype(int)
+    monkeypatch.setattr(f"claimloom.llm.bm25.{limit}", most)
+    monkeypatch.setattr("claimloom.llm.bm25._ROW_CELLS", row_cells)
+    parts = (index_rows(keys[part], column.take(part), corpus) for part in np.array_split(np.arange(len(texts)), 20))
+    indexes = [SearchIndex(pa.concat_batches(rows)) for rows in batched(merge_indexes(parts), INDEX_ROWS)]
+    assert 1 < len(indexes) < 8
+    matches, scores = best_matches(keys, corpus.queries(column, None), indexes, corpus)
+    assert (matches.tolist(), scores.tolist()) == best_by_scoring_every_text(column, keys, corpus)
+
+
+def test_small_input_partitions_share_an_index(spark, byte_tokenizer, monkeypatch):
+    indexes, cores = [], spark.sparkContext.defaultParallelism
+
+    def counting(rows, task, schema):
+        mapped = map_batches(rows, task, schema)
+        if "weights" in mapped.columns:
+            indexes.append(mapped.count() // INDEX_ROWS)
+        return mapped
+
+    monkeypatch.setattr("claimloom.llm.routing.map_batches", counting)
+    docs = numbered(spark, loosely_related_texts(400)).repartition(3 * cores)
+    pack_by_retrieval(docs, byte_tokenizer, 0, 64, shard_bytes=20_000)
+    assert len(indexes) == 1 and 0 < indexes[0] <= cores
+
+
 def test_the_search_gives_one_row_per_text_however_many_indexes_there_are(spark, byte_tokenizer, monkeypatch):
     found = []
 
