@@ -26,7 +26,9 @@ from claimloom.llm.bm25 import (
 )
 from claimloom.llm.documents import map_batches, text_bytes
 from claimloom.llm.packing import assemble_sequences, pack_by_retrieval
+from claimloom.runtime import materialize
 from tests.llm.support import ODD_DOCUMENTS, bag, numbered, prose
+from tests.support.plans import shuffles_of
 
 
 def ids_of(row):
@@ -187,6 +189,27 @@ def test_the_search_gives_one_row_per_text_however_many_indexes_there_are(spark,
     assert found == [400]
 
 
+def test_texts_are_shuffled_once_also_if_their_routes_are_too_many_to_broadcast(spark, byte_tokenizer, monkeypatch):
+    monkeypatch.setattr("claimloom.operators.skew.MAX_BROADCAST_ROWS", 10)
+    docs = materialize(numbered(spark, loosely_related_texts(100) * 2))
+    pieces = pack_by_retrieval(docs, byte_tokenizer, 0, 64, shard_bytes=10_000)
+    assert [shuffle.partition(",")[0] for shuffle in shuffles_of(pieces)] == ["hashpartitioning(group"]
+    assert bag(pieces.where("start = 0"), "doc_id") == bag(docs, "doc_id")
+
+
+def test_texts_keep_their_routes_if_the_input_is_partitioned_otherwise_when_read_again(spark, byte_tokenizer):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 2)
+    docs = materialize(numbered(session, loosely_related_texts(100) + ["bread oven"] * 100).repartition(6))
+    pieces = pack_by_retrieval(docs, byte_tokenizer, 0, 64, shard_bytes=10_000)
+    results = []
+    for partitions in (2, 6, 1):
+        session.conf.set("spark.sql.files.minPartitionNum", partitions)
+        assert docs.select("doc_id").rdd.getNumPartitions() == partitions
+        results.append(bag(pieces, "doc_id", "start", "sequence_id", "offset"))
+    assert results[0] == results[1] == results[2]
+
+
 def test_a_family_too_large_for_one_task_loses_no_row(spark, byte_tokenizer, monkeypatch):
     monkeypatch.setattr("claimloom.llm.routing.TEXTS_PER_FAMILY", 50)
     docs = numbered(spark, [f"ship sail sea own{doc}" for doc in range(500)])
