@@ -55,6 +55,22 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
         assert all((part <= scores + 1e-9).all() for part in narrower)
 
 
+def test_term_statistics_are_shuffled_in_few_rows_however_many_terms_there_are(spark, monkeypatch):
+    sent = []
+
+    def counting(rows, task, schema):
+        mapped = map_batches(rows, task, schema)
+        sent.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr("claimloom.llm.bm25.map_batches", counting)
+    terms = [f"word{number}" for number in range(20_000)]
+    corpus = corpus_statistics(numbered(spark, [" ".join(terms)] * 6).select(text_bytes()))
+    slots = (term_hashes(pa.array(terms))[0] >> 64 - SLOT_BITS).astype(int)
+    assert (corpus.frequencies == 6 * np.bincount(slots, minlength=1 << SLOT_BITS)).all()
+    assert sent[0] < len(terms) / 5
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 3000], ids=["one shard", "many shards"])
 def test_every_id_of_odd_rows_lies_in_one_piece(odd_docs, byte_tokenizer, shard_bytes):
     pieces = pack_by_retrieval(odd_docs, byte_tokenizer, 0, 128, shard_bytes=shard_bytes).collect()

@@ -1,6 +1,7 @@
 """Splitting texts and remembering pieces must never change what the library gives for a whole text."""
 
 import json
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import pairwise, product
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from claimloom.llm.arrays import ROW_BYTES, balanced_batches
+from claimloom.llm.piece_memory import PieceMemory
 from claimloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from claimloom.llm.token_counts import count_tokens
 from claimloom.llm.tokenizing import BatchEncoder, respects_boundaries
@@ -53,6 +55,38 @@ def test_long_texts_with_and_without_boundaries(name):
     assert_same_ids(*encoders(name, window_bytes=1000), ["", LONG_TEXT, "", "ab" * 3000, " " * 3000, ""])
 
 
+def test_a_remembered_word_takes_few_bytes(byte_tokenizer):
+    definition = Path(byte_tokenizer).read_text(encoding="utf-8")
+    words = pa.array([" " + "".join(letters) for letters in product("abcdefgh", repeat=5)], pa.binary())
+    # The first use imports modules, which must not be counted.
+    BatchEncoder(definition).count(words[:1])
+    tracemalloc.start()
+    try:
+        encoder = BatchEncoder(definition, remembered=len(words) + 1)
+        encoder.count(words)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held / len(words) < 80
+
+
+def test_pieces_that_differ_in_one_byte_or_in_length_are_remembered_apart():
+    pieces = [bytes(size) for size in range(1, 40)]
+    pieces += [bytes(before) + bytes([byte]) + bytes(after) for before, byte, after in product(range(1, 19), repeat=3)]
+    ids, memory = [b"%d" % number for number in range(len(pieces))], PieceMemory(len(pieces) // 2 + 1)
+    memory.add(pa.array(pieces[::2]), pa.array(ids[::2]))
+    assert memory.recall(pa.array(pieces)).to_pylist() == [None if place % 2 else own for place, own in enumerate(ids)]
+
+
+@pytest.mark.parametrize(("id_bytes", "kept"), [(0, 50), (4, 50), (48, 25)])
+def test_a_full_memory_keeps_its_earlier_half_and_takes_new_pieces(id_bytes, kept):
+    pieces, memory = pa.array([b"word%d" % number for number in range(130)]), PieceMemory(100)
+    ids = [bytes([number]) * id_bytes for number in range(130)]
+    memory.add(pieces[:120], pa.array(ids[:120]))
+    memory.add(pieces[120:], pa.array(ids[120:]))
+    assert memory.recall(pieces).to_pylist() == ids[:kept] + [None] * (120 - kept) + ids[120:]
+
+
 def test_a_tokenizer_that_looks_across_boundaries_gets_whole_texts(byte_tokenizer):
     definition = json.loads(Path(byte_tokenizer).read_text(encoding="utf-8"))
     assert respects_boundaries(definition)
