monthly_release_run: write by release without sorting a task's rows

Symptom: The monthly run spills to disk once its input splits are full.
Evidence: Every write by release sorted all rows of the task first. Importing one 16 MB split of diagnoses held 470 MB and spilled 55 MB with 450 MB per task; staging and categorizing end in the same sort.
Fix: While a step runs, a task keeps one file open per release, up to 64, with small pages and dictionaries. Settings of the caller's session win, and the session is left as it was.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3110 -> 3025 s, shuffle 5.95 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 7.89 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 914 -> 466 MB; at 6 GB of input CPU 12367 -> 12365 s, shuffle 43.44 -> 43.09 GB, spill 6.28 -> 0.00 GB, read 55.53 -> 47.70 GB, longest task 52 -> 30 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 3048 -> 2817 s, shuffle 5.75 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 8.98 -> 7.98 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 911 -> 413 MB.

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from claimloom.jobs import categorize, facts, load, profile, stage
 from claimloom.jobs.notes import LOADED_RELEASES, MONTHLY_PROGRESS
-from claimloom.runtime import run_concurrently
+from claimloom.runtime import default_settings, run_concurrently
 from claimloom.schema import catalog
 from claimloom.schema.layouts import LAYOUTS
 from claimloom.sources.feeds import release_folders
 from claimloom.sources.tables import SourceTables
-from claimloom.sources.warehouse import Warehouse
+from claimloom.sources.warehouse import UNSORTED_WRITES, Warehouse
 from claimloom.views import PublishedViews, StagedViews
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def run_releases(
             continue
         log.info("Running step %s.", name)
         done = [*done, name]
-        with warehouse.publishing():
+        with warehouse.publishing(), default_settings(warehouse.spark, UNSORTED_WRITES):
             step()
             warehouse.set_note(MONTHLY_PROGRESS, {"releases": list(folders), "done": done})
     return warehouse

@@ -31,6 +31,14 @@ from claimloom.schema.catalog import Table
 log = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
+# To write by release, Spark sorts all rows of a task, which take many times the room of their files. With these
+# settings a task keeps a file open for each release instead, and sorts only the rest if it meets too many releases.
+# Every open file holds a page and a dictionary for each column, so those are kept small.
+UNSORTED_WRITES = {
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    "parquet.page.size": str(128 * 1024),
+    "parquet.dictionary.page.size": str(128 * 1024),
+}
 
 
 def _release_of(folder: str) -> int | None:

@@ -2,7 +2,15 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def last_write_plan(spark: SparkSession, table: str) -> str:
+    """The physical plan of the latest write to a warehouse table, with the steps that Spark adds for writing."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(index).physicalPlanDescription() for index in reversed(range(executions.size())))
+    return next(plan for plan in plans if re.search(rf"Arguments: \S*/{table}/_write=", plan))
 
 
 def shuffles_of(rows: DataFrame) -> list[str]:

@@ -1,10 +1,16 @@
-"""The monthly run must not move whole tables only to lay them out by release."""
+"""The monthly run must not move or sort whole tables only to lay them out by release."""
+
+import re
+from collections import Counter
 
 from claimloom.jobs import monthly
-from claimloom.schema.catalog import STAGED_CLAIMS, raw_table
+from claimloom.runtime import default_settings
+from claimloom.schema.catalog import STAGED_CLAIMS, STAGED_DIAGNOSES, Table, raw_table
 from claimloom.schema.layouts import DIAGNOSIS, MAIN_CLAIMS
 from claimloom.sources.tables import SourceTables
+from claimloom.sources.warehouse import UNSORTED_WRITES, Warehouse
 from tests.support.claim_set import ClaimSet, render
+from tests.support.plans import last_write_plan
 from tests.support.results import values
 
 
@@ -22,3 +28,23 @@ def test_imported_loaded_and_categorized_rows_are_written_where_they_lie(spark,
     assert written_shuffles[raw_table(MAIN_CLAIMS).name] == []
     for table in (raw_table(DIAGNOSIS), STAGED_CLAIMS):
         assert not any("release_num" in shuffle for shuffle in written_shuffles[table.name])
+    for table in (raw_table(MAIN_CLAIMS), raw_table(DIAGNOSIS), STAGED_DIAGNOSES, STAGED_CLAIMS):
+        sort_by_release = rf"\[{table.release_column}#\d+L ASC NULLS FIRST\], false"
+        assert not re.search(sort_by_release, last_write_plan(spark, table.name))
+    assert not UNSORTED_WRITES.keys() & spark.conf.getAll.keys()
+
+
+def test_unsorted_writes_keep_null_and_repeated_rows_of_more_releases_than_open_files(spark):
+    warehouse, table = Warehouse.scratch(spark), Table("mixed", "release_num")
+    rows = spark.range(420, numPartitions=1).selectExpr("nullif(id % 3, 0) AS value", "nullif(id % 70, 0) release_num")
+    with default_settings(spark, UNSORTED_WRITES):
+        stored = warehouse.replace(table, rows, regroup=False)
+    assert Counter(stored.collect()) == Counter(rows.collect())
+
+
+def test_a_session_keeps_its_own_settings(spark):
+    session, writers = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.set(writers, "0")
+    with default_settings(session, UNSORTED_WRITES):
+        assert session.conf.get(writers) == "0"
+    assert session.conf.get(writers, None) == "0"
