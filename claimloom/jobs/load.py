@@ -4,7 +4,7 @@ import datetime
 import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -83,11 +83,13 @@ def replace_releases(
     it had before keep their numbers.
     """
     found, replaced = find_feed_files(warehouse.spark, folders, feed_names), {}
+    # Taking releases out does not lower it, so each table is searched once.
+    highest = cache(partial(_highest_number_given, warehouse))
 
     def store(layout: Layout, delivery: Delivery) -> DataFrame:
         records = first_rows(delivery.records, ["release_num", *layout.record_key], ["line_id"])
         if layout.number:
-            records = renumber_records(records, replaced[layout], layout, _highest_number_given(warehouse, layout))
+            records = renumber_records(records, replaced[layout], layout, highest(layout))
         return warehouse.append(raw_table(layout), records, len(delivery.lines_read) <= FEW_RELEASES)
 
     with warehouse.publishing():
@@ -96,7 +98,7 @@ def replace_releases(
         for release in folders:
             feeds = {file.feed for file in found if file.release_num == release}
             layouts = [layout for layout in LAYOUTS if layout in CLAIM_LAYOUTS or layout.feed in feeds]
-            _take_out(warehouse, release, layouts)
+            _take_out(warehouse, release, layouts, highest)
             _drop_audit(warehouse, release, layouts)
         warehouse.add_to_note(CHANGED_RELEASES, folders)
         return _load(warehouse, list(folders), found, store, load_date)
@@ -191,16 +193,16 @@ def roll_back_release(warehouse: Warehouse, release: int, only: Layout | None =
     The next monthly run also loads the later releases again, since their resends of it were ignored.
     """
     with warehouse.publishing():
-        _take_out(warehouse, release, [only] if only else LAYOUTS)
+        _take_out(warehouse, release, [only] if only else LAYOUTS, partial(_highest_number_given, warehouse))
         if only is None:
             _drop_audit(warehouse, release, LAYOUTS)
 
 
-def _take_out(warehouse: Warehouse, release: int, layouts: Sequence[Layout]) -> None:
+def _take_out(warehouse: Warehouse, release: int, layouts: Sequence[Layout], highest: Callable[[Layout], int]) -> None:
     layouts = [layout for layout in layouts if release in warehouse.releases(raw_table(layout))]
     for layout in layouts:
         if layout.number:
-            warehouse.set_note(f"{HIGHEST_NUMBER}.{layout.feed}", _highest_number_given(warehouse, layout))
+            warehouse.set_note(f"{HIGHEST_NUMBER}.{layout.feed}", highest(layout))
         if layout in CLAIM_LAYOUTS:
             warehouse.add_to_note(CHANGED_RELEASES, [release])
         warehouse.drop_releases(raw_table(layout), [release])

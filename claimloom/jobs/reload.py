@@ -53,7 +53,8 @@ def reload_releases(
     if was_current:
         # A record depends only on the raw rows with its key, so only the keys of the exchanged rows can differ.
         touched = materialize(faulty_keys.union(_hashed_keys(warehouse, folders)).distinct())
-        before, after = _with_keys(before, touched), _with_keys(after, touched)
+        count = touched.count()
+        before, after = _with_keys(before, touched, count), _with_keys(after, touched, count)
     both = union_all([_live_records(before, "old"), _live_records(after, "new")]).groupBy("claim_type", *ACCEPTED_KEY)
     changed = both.agg(F.max("old").alias("old"), F.max("new").alias("new")).where("NOT old <=> new")
     change_type = (
@@ -86,9 +87,9 @@ def _hashed_keys(warehouse: Warehouse, releases: Collection[int]) -> DataFrame:
     return union_all(tables.raw(layout).where(is_wanted).selectExpr(_HASHED_KEY) for layout in CLAIM_LAYOUTS)
 
 
-def _with_keys(staged: Mapping[Layout, DataFrame], keys: DataFrame) -> dict[Layout, DataFrame]:
-    """The rows with one of the hashed keys, and those of a few other keys, which are the same in every table."""
-    count, hashed = keys.count(), {layout: rows.selectExpr("*", _HASHED_KEY) for layout, rows in staged.items()}
+def _with_keys(staged: Mapping[Layout, DataFrame], keys: DataFrame, count: int) -> dict[Layout, DataFrame]:
+    """The rows with one of ``count`` hashed keys, and those of a few other keys, which are the same in every table."""
+    hashed = {layout: rows.selectExpr("*", _HASHED_KEY) for layout, rows in staged.items()}
     return {layout: possible_matches(rows, keys, ["_key"], count).drop("_key") for layout, rows in hashed.items()}
 
 

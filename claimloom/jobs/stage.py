@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from claimloom.operators.categories import CATEGORY_TYPES, as_newly_staged
 from claimloom.operators.linking import link_to_claims
 from claimloom.operators.lookups import add_diagnosis_groups
 from claimloom.operators.records import first_copies, new_records, split_off_lone_rows
-from claimloom.operators.skew import BalancedJoin, possible_matches, spreads_evenly
+from claimloom.operators.skew import BalancedJoin, KeyTally, possible_matches, spreads_evenly, tally_keys
 from claimloom.runtime import distinct_values, materialize, run_concurrently, scratch_scope
 from claimloom.schema.catalog import (
     AMENDMENT_SCHEMA,
@@ -142,31 +142,48 @@ class _StagingRun:
         The claims' keys are shuffled once and cached as they lie, so each table that joins them moves only itself.
         """
         spark, headers = self.warehouse.spark, settlement.accepted(self.tables.raw(MAIN_CLAIMS))
-        rows = union_all(self.tables.raw(layout).select("release_num") for layout in AUDITED_LAYOUTS)
-        (lone, others), adjusted, row_count = run_concurrently(
+        unseen = [self.tables.raw(layout).where(self.is_unseen) for layout in AUDITED_LAYOUTS]
+        (lone, others), adjusted, tallies = run_concurrently(
             spark,
             partial(self._arriving, headers, MAIN_CLAIMS),
             partial(self._adjusted, headers, MAIN_CLAIMS),
-            rows.where(self.is_unseen).count,
+            partial(tally_keys, unseen, ACCEPTED_KEY),
         )
-        tasks = tasks_for(spark, row_count // len(AUDITED_LAYOUTS))
-        voids = settlement.voids(self._adjustments_of(others))
-        keys = [merge_join(others.select(*_OWNER_COLUMNS), voids, ACCEPTED_KEY, "left"), lone.select(*_OWNER_COLUMNS)]
-        owners = union_all(keys).repartition(tasks, *ACCEPTED_KEY).persist()
+        tasks = tasks_for(spark, sum(tally.rows for tally in tallies) // len(tallies))
+        tally_of = dict(zip(AUDITED_LAYOUTS, tallies, strict=True))
+        owners = self._owners(headers, lone, others, tasks, tally_of[MAIN_CLAIMS]).persist()
         try:
             _, amendments = run_concurrently(spark, owners.count, partial(self._amend, MAIN_CLAIMS, adjusted))
             withdrawn = amendments.where(F.col("change_type") == VOIDED)
-            _, _, *detail_fates = run_concurrently(
+            stage_details = partial(self._stage_details, owners=owners, withdrawn=withdrawn, tasks=tasks)
+            _, _, *details = run_concurrently(
                 spark,
                 partial(self._stage_claims, lone, others),
                 partial(self._link_adjustments, union_all([owners, adjusted]).select(*_OWNER_COLUMNS)),
-                *(partial(self._stage_details, layout, owners, withdrawn, tasks) for layout in DETAIL_LAYOUTS),
+                *(partial(stage_details, layout, tally_of[layout]) for layout in DETAIL_LAYOUTS),
             )
-            fates = union_all([_fates(MAIN_CLAIMS, union_all([owners, withdrawn])), *detail_fates])
+            staged, lost = map(union_all, zip(*details, strict=True))
+            claims = union_all([owners, withdrawn]).select("pk", "release_num", "void_release")
+            lost_per_claim = lost.groupBy("table_name", "pk").agg(F.count("*").alias("nrows"))
+            deleted = merge_join(lost_per_claim, claims.where("void_release IS NOT NULL"), ["pk"])
+            fates = _fates(union_all([_of_table(MAIN_CLAIMS, claims), staged, deleted]))
             return materialize(self._count(fates))
         finally:
             owners.unpersist()
 
+    def _owners(self, headers: DataFrame, lone: DataFrame, others: DataFrame, tasks: int, tally: KeyTally) -> DataFrame:
+        """The key, number, release and ``void_release`` of each new claim, dealt out to so many tasks by the key.
+
+        When all history is staged, that shuffle also serves to drop the resends, unless a claim has very many.
+        """
+        voids = settlement.voids(self._adjustments_of(others))
+        if not self.earlier and spreads_evenly(headers, ACCEPTED_KEY, tasks, tally):
+            copies = headers.select(*_OWNER_COLUMNS).repartition(tasks, *ACCEPTED_KEY)
+            claims = first_copies(copies, MAIN_CLAIMS).where(F.col("release_num").isin(self.new))
+            return merge_join(claims, voids.repartition(tasks, *ACCEPTED_KEY), ACCEPTED_KEY, "left")
+        keys = [merge_join(others.select(*_OWNER_COLUMNS), voids, ACCEPTED_KEY, "left"), lone.select(*_OWNER_COLUMNS)]
+        return union_all(keys).repartition(tasks, *ACCEPTED_KEY)
+
     def _arriving(self, rows: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
         """The headers or fills whose first copy is in a new release: those known to be lone, and the others.
 
@@ -247,15 +264,17 @@ class _StagingRun:
         linked = BalancedJoin(ACCEPTED_KEY, candidates).join(adjustments, claims, F.struct(*adjustments.columns))
         self._append(LINKED_ADJUSTMENTS, linked.where(self.is_unseen | F.col("claim_release").isin(self.new)))
 
-    def _stage_details(self, layout: Layout, owners: DataFrame, withdrawn: DataFrame, tasks: int) -> DataFrame:
-        """Add the details of the new claims, and return the fates of those and of the ``withdrawn`` claims' details.
+    def _stage_details(
+        self, layout: Layout, tally: KeyTally, owners: DataFrame, withdrawn: DataFrame, tasks: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add the new claims' details. Return their count per release, and the ``pk`` of each possibly voided one.
 
         The rows that are not staged go to the null release of the same write, and are taken out of it again.
         When all history is staged, one shuffle by claim serves to drop the resends and to link the rest. If a claim has
         very many rows, the resends are dropped in a shuffle of their own, which combines them first.
         """
         warehouse, table, candidates = self.warehouse, stage_table(layout), self._candidates(layout, owners)
-        if not self.earlier and spreads_evenly(candidates, ACCEPTED_KEY, tasks):
+        if not self.earlier and spreads_evenly(candidates, ACCEPTED_KEY, tasks, tally):
             candidates = candidates.repartition(tasks, *ACCEPTED_KEY)
         linked = link_to_claims(first_copies(candidates, layout), owners)
         rows = settlement.with_status(linked.where("pk IS NULL OR release_num <= claim_release")).selectExpr(
@@ -264,17 +283,19 @@ class _StagingRun:
         if layout is DIAGNOSIS:
             self._regroup_earlier_diagnoses()
             rows = add_diagnosis_groups(rows, self.tables.code_maps)
-        written = warehouse.replace_releases(table, rows, [*self.new, None], regroup=False)
+        releases, written = [*self.new, None], Observation()
+        counters = (F.count_if(F.col("claim_release").eqNullSafe(release)).alias(str(release)) for release in releases)
+        warehouse.replace_releases(table, rows.observe(written, *counters), releases, regroup=False)
+        counts = [{"release_num": release, "nrows": written.get[str(release)]} for release in self.new]
+        unstaged = warehouse.read(table, [None])
         warehouse.drop_releases(table, [None])
-        staged, unstaged = (written.where(f"claim_release IS {test}") for test in ("NOT NULL", "NULL"))
         self._append(waiting_table(layout), unstaged.where("pk IS NULL").select(*layout.schema.names))
 
         lost = [unstaged.where("pk IS NOT NULL")]
         if self.earlier:
             lost.append(possible_matches(warehouse.read(table, self.earlier), withdrawn, ["pk"]))
-        voided = union_all([owners.where("void_release IS NOT NULL"), withdrawn])
-        deleted = merge_join(union_all(lost).groupBy("pk").agg(F.count("*").alias("nrows")), voided, ["pk"])
-        return _fates(layout, union_all([deleted, staged.selectExpr("claim_release AS release_num")]))
+        staged = constant_rows(warehouse.spark, counts, "release_num bigint, nrows bigint")
+        return _of_table(layout, staged), _of_table(layout, union_all(lost).select("pk"))
 
     def _candidates(self, layout: Layout, owners: DataFrame) -> DataFrame:
         """The new details, and those that came before their claim. A claim arrives once, so none is taken twice."""
@@ -321,8 +342,10 @@ class _StagingRun:
         )
 
 
-def _fates(layout: Layout, claims: DataFrame) -> DataFrame:
+def _of_table(layout: Layout, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("table_name", F.lit(stage_table(layout).name))
+
+
+def _fates(rows: DataFrame) -> DataFrame:
     """For ``nrows`` rows of a stage table, or else one: their claim's release, and the one that voided it, if any."""
-    nrows = "coalesce(nrows, 1L)" if "nrows" in claims.columns else "1L"
-    name = f"'{stage_table(layout).name}' AS table_name"
-    return claims.selectExpr(name, "release_num AS claim_release", "void_release", f"{nrows} AS nrows")
+    return rows.selectExpr("table_name", "release_num AS claim_release", "void_release", "coalesce(nrows, 1L) AS nrows")

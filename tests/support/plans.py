@@ -1,6 +1,8 @@
-"""What the tests read from physical plans."""
+"""What the tests read from physical plans and their counters."""
 
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,20 @@ def last_write_plan(spark: SparkSession, table: str) -> str:
     return next(plan for plan in plans if re.search(rf"Arguments: \S*/{table}/_write=", plan))
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all scans of an action read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def shuffles_of(rows: DataFrame) -> list[str]:
     """How each shuffle of a plan deals its rows, last one first. Those that fill a cached table are left out."""
     plan = rows._jdf.queryExecution().executedPlan().toString().partition("InMemoryRelation")[0]

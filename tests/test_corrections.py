@@ -13,6 +13,7 @@ from claimloom.statements import statement
 from claimloom.views import open_views
 from tests.support.claim_set import ClaimSet, render
 from tests.support.messy import LOADED_RELEASES
+from tests.support.plans import rows_read
 from tests.support.results import open_duckdb, plain, values
 
 
@@ -100,6 +101,24 @@ def test_a_corrected_release_undoes_the_faulty_one(spark, store, tmp_path):
     assert values(audit, "lines_read", "inserted") == [(4, 3)]
 
 
+def test_a_reload_reads_the_history_only_a_few_times(spark, store, tmp_path):
+    claims, warehouse, history = ClaimSet(), Warehouse.scratch(spark), 2000
+    claims.diagnosed("P1", *["A"] * history)
+    for release in (2, 3):
+        claims.line(release, "main_claims", render(MAIN_CLAIMS, claims.claim(release_num=release) | {"dcn": release}))
+    monthly.take_in_sources(SourceTables(spark, store(claims)), warehouse)
+    stage.stage_loaded_releases(warehouse)
+    delivery, changes = claims.deliver(tmp_path / "delivery"), []
+
+    def reloaded():
+        report = reload.reload_releases(warehouse, {release: f"{delivery}/{release}" for release in (2, 3)})
+        changes.extend(row.change_type for row in report.collect())
+
+    # The highest number takes one pass, staging four over the headers and two over the details, the report four.
+    assert history < rows_read(spark, reloaded) < 12 * history
+    assert sorted(changes) == ["added", "added", "removed", "removed"]
+
+
 def test_flags_are_backfilled_from_the_first_run_that_sets_them(answers):
     claims = newborn_claims()
     claims.claim(day="2016-07-30")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.ordering import discrete_median, with_positions, with_running_total
 from claimloom.operators.records import split_off_lone_rows
-from claimloom.operators.skew import MAX_BROADCAST_ROWS, BalancedJoin, possible_matches, spreads_evenly
+from claimloom.operators.skew import MAX_BROADCAST_ROWS, BalancedJoin, possible_matches, spreads_evenly, tally_keys
 from claimloom.runtime import materialize
 from tests.support.results import assert_same_rows, values
 
@@ -90,3 +90,8 @@ def test_a_key_with_very_many_rows_does_not_spread_evenly(spark):
     rows = spark.range(400_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
     assert spreads_evenly(rows, ["id"], 8) and spreads_evenly(rows.limit(0), ["key"], 8)
     assert not spreads_evenly(rows, ["key"], 8)
+
+
+def test_a_tally_counts_null_and_repeated_keys_and_empty_tables(spark):
+    rows = spark.range(10).selectExpr("nullif(id < 7, true) AS key")
+    assert tally_keys([rows, rows.limit(0), rows.dropna()], ["key"]) == [(10, 7), (0, 0), (3, 3)]

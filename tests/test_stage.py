@@ -54,6 +54,14 @@ def test_staging_all_history_shuffles_each_detail_table_once(spark, messy_folder
         assert shuffle.startswith(f"hashpartitioning({', '.join(layouts.ACCEPTED_KEY)}")
 
 
+def test_the_plan_for_hot_claims_gives_the_same_tables(spark, messy_folder, at_once, monkeypatch):
+    monkeypatch.setattr("claimloom.jobs.stage.spreads_evenly", lambda *_: False)
+    warehouse = Warehouse.scratch(spark)
+    stage_releases(SourceTables(spark, messy_folder), warehouse, LOADED_RELEASES, date(2017, 1, 1))
+    for table in (STAGED_DIAGNOSES, LINKED_ADJUSTMENTS, STAGE_AUDIT):
+        assert_same_rows(warehouse.read(table), at_once.read(table))
+
+
 def test_each_adjustment_is_linked_once(at_once, stepwise):
     assert_same_rows(stepwise.read(LINKED_ADJUSTMENTS), at_once.read(LINKED_ADJUSTMENTS).drop("staged_in"))
 
