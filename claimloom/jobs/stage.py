@@ -3,6 +3,7 @@
 import datetime
 from collections.abc import Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -92,10 +93,10 @@ def staging_report(warehouse: Warehouse, release: int | None) -> DataFrame:
     That is its audit counts, the rows now ``Stored`` in each table, and each older claim or fill that it has
     ``Voided`` or ``Repriced``, with its own release and its ``old_price`` and ``new_price``.
     """
-    number, parts = F.lit(release).cast("bigint"), []
+    number, staged, parts = F.lit(release).cast("bigint"), StageTables(warehouse), []
     for layout in STAGED_LAYOUTS:
         name = F.lit(stage_table(layout).name).alias("table_name")
-        size = StageTables(warehouse).read(layout).agg(F.count("*").alias("nrows"))
+        size = staged.read(layout).agg(F.count("*").alias("nrows"))
         parts.append(size.select(name, F.lit("Stored").alias("change_type"), number.alias("release_num"), "nrows"))
         if layout.number:
             amendments = warehouse.read(amendment_table(layout), [release])
@@ -106,6 +107,19 @@ def staging_report(warehouse: Warehouse, release: int | None) -> DataFrame:
     return rows.where(number.isNotNull()).select(*columns)
 
 
+class _Touched(NamedTuple):
+    """The headers or fills that a staging run deals with, and the ``adjustments`` of any release that may be theirs.
+
+    ``lone`` and ``others`` have their first copy in a new release. ``adjusted`` holds the keys and prices of the
+    earlier first copies that may have a new adjustment.
+    """
+
+    lone: DataFrame
+    others: DataFrame
+    adjusted: DataFrame
+    adjustments: DataFrame
+
+
 class _StagingRun:
     """Stages the ``new`` releases in one pass, with the outcome of staging them one after the other.
 
@@ -133,8 +147,9 @@ class _StagingRun:
         return counts
 
     def _stage_fills(self) -> None:
-        self._store(PHARMACY, self._settled(PHARMACY, *self._arriving(self.tables.raw(PHARMACY), PHARMACY)))
-        self._amend(PHARMACY, self._adjusted(self.tables.raw(PHARMACY), PHARMACY))
+        fills = self._touched(self.tables.raw(PHARMACY), PHARMACY)
+        self._store(PHARMACY, self._settled(PHARMACY, fills))
+        self._amend(PHARMACY, fills)
 
     def _stage_medical_care(self) -> DataFrame:
         """Update the six claim tables, and return the audit counts.
@@ -143,26 +158,25 @@ class _StagingRun:
         """
         spark, headers = self.warehouse.spark, settlement.accepted(self.tables.raw(MAIN_CLAIMS))
         unseen = [self.tables.raw(layout).where(self.is_unseen) for layout in AUDITED_LAYOUTS]
-        (lone, others), adjusted, tallies = run_concurrently(
-            spark,
-            partial(self._arriving, headers, MAIN_CLAIMS),
-            partial(self._adjusted, headers, MAIN_CLAIMS),
-            partial(tally_keys, unseen, ACCEPTED_KEY),
+        touched, tallies = run_concurrently(
+            spark, partial(self._touched, headers, MAIN_CLAIMS), partial(tally_keys, unseen, ACCEPTED_KEY)
         )
         tasks = tasks_for(spark, sum(tally.rows for tally in tallies) // len(tallies))
         tally_of = dict(zip(AUDITED_LAYOUTS, tallies, strict=True))
-        owners = self._owners(headers, lone, others, tasks, tally_of[MAIN_CLAIMS]).persist()
+        owners = self._owners(headers, touched, tasks, tally_of[MAIN_CLAIMS]).persist()
         try:
-            _, amendments = run_concurrently(spark, owners.count, partial(self._amend, MAIN_CLAIMS, adjusted))
+            claim_count, amendments = run_concurrently(spark, owners.count, partial(self._amend, MAIN_CLAIMS, touched))
             withdrawn = amendments.where(F.col("change_type") == VOIDED)
-            stage_details = partial(self._stage_details, owners=owners, withdrawn=withdrawn, tasks=tasks)
+            stage_details = partial(self._stage_details, owners=owners, claim_count=claim_count, tasks=tasks)
             _, _, *details = run_concurrently(
                 spark,
-                partial(self._stage_claims, lone, others),
-                partial(self._link_adjustments, union_all([owners, adjusted]).select(*_OWNER_COLUMNS)),
+                partial(self._stage_claims, touched),
+                partial(self._link_adjustments, owners, touched),
                 *(partial(stage_details, layout, tally_of[layout]) for layout in DETAIL_LAYOUTS),
             )
             staged, lost = map(union_all, zip(*details, strict=True))
+            if self.earlier:
+                lost = lost.unionByName(self._earlier_details_of(withdrawn))
             claims = union_all([owners, withdrawn]).select("pk", "release_num", "void_release")
             lost_per_claim = lost.groupBy("table_name", "pk").agg(F.count("*").alias("nrows"))
             deleted = merge_join(lost_per_claim, claims.where("void_release IS NOT NULL"), ["pk"])
@@ -171,50 +185,44 @@ class _StagingRun:
         finally:
             owners.unpersist()
 
-    def _owners(self, headers: DataFrame, lone: DataFrame, others: DataFrame, tasks: int, tally: KeyTally) -> DataFrame:
+    def _owners(self, headers: DataFrame, touched: _Touched, tasks: int, tally: KeyTally) -> DataFrame:
         """The key, number, release and ``void_release`` of each new claim, dealt out to so many tasks by the key.
 
         When all history is staged, that shuffle also serves to drop the resends, unless a claim has very many.
         """
-        voids = settlement.voids(self._adjustments_of(others))
+        voids = settlement.voids(touched.adjustments)
         if not self.earlier and spreads_evenly(headers, ACCEPTED_KEY, tasks, tally):
             copies = headers.select(*_OWNER_COLUMNS).repartition(tasks, *ACCEPTED_KEY)
             claims = first_copies(copies, MAIN_CLAIMS).where(F.col("release_num").isin(self.new))
             return merge_join(claims, voids.repartition(tasks, *ACCEPTED_KEY), ACCEPTED_KEY, "left")
-        keys = [merge_join(others.select(*_OWNER_COLUMNS), voids, ACCEPTED_KEY, "left"), lone.select(*_OWNER_COLUMNS)]
-        return union_all(keys).repartition(tasks, *ACCEPTED_KEY)
+        lone, others = touched.lone.select(*_OWNER_COLUMNS), touched.others.select(*_OWNER_COLUMNS)
+        return union_all([merge_join(others, voids, ACCEPTED_KEY, "left"), lone]).repartition(tasks, *ACCEPTED_KEY)
 
-    def _arriving(self, rows: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-        """The headers or fills whose first copy is in a new release: those known to be lone, and the others.
+    def _touched(self, rows: DataFrame, layout: Layout) -> _Touched:
+        """The headers or fills that the new releases bring or adjust.
 
         A lone record was sent once and never adjusted, as most are. It is staged where it is read, without a shuffle.
+        Earlier records and adjustments are each scanned once, for all keys that the new releases name.
         """
-        is_new = F.col("release_num").isin(self.new)
-        if not self.earlier:
-            lone, others = split_off_lone_rows(rows, self.tables.raw(ADJUSTMENTS), ACCEPTED_KEY)
-            return lone.where(is_new), first_copies(others, layout).where(is_new)
-        unseen, seen = rows.where(self.is_unseen), rows.where(~self.is_unseen)
-        arriving = materialize(new_records(unseen, seen, ACCEPTED_KEY, ["release_num", layout.number]).where(is_new))
-        return arriving.limit(0), arriving
-
-    def _adjusted(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        """The first copies of the earlier headers or fills that may have a new adjustment."""
+        is_new, adjustments = F.col("release_num").isin(self.new), self.tables.raw(ADJUSTMENTS)
         if not self.earlier:
-            return rows.limit(0)
-        touched = possible_matches(rows, self.tables.raw(ADJUSTMENTS).where(self.is_unseen), ACCEPTED_KEY)
-        return materialize(first_copies(touched, layout).where(F.col("release_num").isin(self.earlier)))
-
-    def _adjustments_of(self, records: DataFrame) -> DataFrame:
-        """The adjustments of any release that may belong to some records."""
-        adjustments = self.tables.raw(ADJUSTMENTS)
-        return possible_matches(adjustments, records, ACCEPTED_KEY) if self.earlier else adjustments
-
-    def _settled(self, layout: Layout, lone: DataFrame, others: DataFrame) -> DataFrame:
-        settle, adjustments = partial(settlement.settle, medical=layout is MAIN_CLAIMS), self._adjustments_of(others)
-        return settlement.drop_voided(union_all([settle(others, adjustments), settle(lone, adjustments.limit(0))]))
-
-    def _stage_claims(self, lone: DataFrame, others: DataFrame) -> None:
-        claims = as_newly_staged(settlement.with_status(self._settled(MAIN_CLAIMS, lone, others)))
+            lone, others = split_off_lone_rows(rows, adjustments, ACCEPTED_KEY)
+            return _Touched(lone.where(is_new), first_copies(others, layout).where(is_new), rows.limit(0), adjustments)
+        unseen, order = rows.where(self.is_unseen), ["release_num", layout.number]
+        keys = unseen.select(*ACCEPTED_KEY).union(adjustments.where(self.is_unseen).select(*ACCEPTED_KEY))
+        count, seen = keys.count(), rows.where(~self.is_unseen).select(*ACCEPTED_KEY, *order, *settlement.PRICE_INPUTS)
+        known = materialize(first_copies(possible_matches(seen, keys, ACCEPTED_KEY, count), layout))
+        arriving = materialize(new_records(unseen, known, ACCEPTED_KEY, order, count).where(is_new))
+        adjustments = materialize(possible_matches(adjustments, keys, ACCEPTED_KEY, count))
+        return _Touched(arriving.limit(0), arriving, known.where(F.col("release_num").isin(self.earlier)), adjustments)
+
+    def _settled(self, layout: Layout, touched: _Touched) -> DataFrame:
+        settle, adjustments = partial(settlement.settle, medical=layout is MAIN_CLAIMS), touched.adjustments
+        settled = [settle(touched.others, adjustments), settle(touched.lone, adjustments.limit(0))]
+        return settlement.drop_voided(union_all(settled))
+
+    def _stage_claims(self, touched: _Touched) -> None:
+        claims = as_newly_staged(settlement.with_status(self._settled(MAIN_CLAIMS, touched)))
         if not self.earlier and self.warehouse.releases(STAGED_CLAIMS):
             carried = [*CATEGORY_TYPES, "prematurity_flag"]
             is_marked = " OR ".join([*(f"{name} IS NOT NULL" for name in CATEGORY_TYPES), "prematurity_flag <> 0"])
@@ -229,12 +237,12 @@ class _StagingRun:
         columns = dict.fromkeys([*layout.schema.names, "adjusted_price_amt", "price_rule", *live.columns])
         self.warehouse.replace_releases(stage_table(layout), live.select(*columns), self.new, regroup=False)
 
-    def _amend(self, layout: Layout, adjusted: DataFrame) -> DataFrame:
+    def _amend(self, layout: Layout, touched: _Touched) -> DataFrame:
         """Record how the new adjustments change the earlier claims or fills that were live, and return that."""
         if not self.earlier:
             return self.warehouse.read(amendment_table(layout))
-        settle, adjustments = partial(settlement.settle, medical=layout is MAIN_CLAIMS), self._adjustments_of(adjusted)
-        before = settlement.drop_voided(settle(adjusted, adjustments.where(~self.is_unseen)))
+        settle, adjustments = partial(settlement.settle, medical=layout is MAIN_CLAIMS), touched.adjustments
+        before = settlement.drop_voided(settle(touched.adjusted, adjustments.where(~self.is_unseen)))
         before = before.withColumnsRenamed({"adjusted_price_amt": "old_price", "price_rule": "old_rule"})
         is_unchanged = "void_release IS NULL AND old_price <=> adjusted_price_amt AND old_rule = price_rule"
         amendments = (
@@ -257,23 +265,25 @@ class _StagingRun:
         stamped = rows.withColumn(table.release_column, F.lit(max(self.new, default=None)).cast("bigint"))
         return self.warehouse.append(table, stamped, in_release_order=True)
 
-    def _link_adjustments(self, owners: DataFrame) -> None:
+    def _link_adjustments(self, owners: DataFrame, touched: _Touched) -> None:
         """Give each adjustment its claim's number, in the run that brings the later of the two."""
-        candidates, claims = self._adjustments_of(owners), owners.withColumnRenamed("release_num", "claim_release")
+        keys = union_all([owners, touched.adjusted]).select(*_OWNER_COLUMNS)
+        candidates, claims = touched.adjustments, keys.withColumnRenamed("release_num", "claim_release")
         adjustments = first_copies(candidates, ADJUSTMENTS)
         linked = BalancedJoin(ACCEPTED_KEY, candidates).join(adjustments, claims, F.struct(*adjustments.columns))
         self._append(LINKED_ADJUSTMENTS, linked.where(self.is_unseen | F.col("claim_release").isin(self.new)))
 
     def _stage_details(
-        self, layout: Layout, tally: KeyTally, owners: DataFrame, withdrawn: DataFrame, tasks: int
+        self, layout: Layout, tally: KeyTally, owners: DataFrame, claim_count: int, tasks: int
     ) -> tuple[DataFrame, DataFrame]:
-        """Add the new claims' details. Return their count per release, and the ``pk`` of each possibly voided one.
+        """Add the new claims' details. Return their count per release, and the ``pk`` of each voided one.
 
         The rows that are not staged go to the null release of the same write, and are taken out of it again.
         When all history is staged, one shuffle by claim serves to drop the resends and to link the rest. If a claim has
         very many rows, the resends are dropped in a shuffle of their own, which combines them first.
         """
-        warehouse, table, candidates = self.warehouse, stage_table(layout), self._candidates(layout, owners)
+        warehouse, table = self.warehouse, stage_table(layout)
+        candidates = self._candidates(layout, owners, claim_count)
         if not self.earlier and spreads_evenly(candidates, ACCEPTED_KEY, tasks, tally):
             candidates = candidates.repartition(tasks, *ACCEPTED_KEY)
         linked = link_to_claims(first_copies(candidates, layout), owners)
@@ -291,18 +301,21 @@ class _StagingRun:
         warehouse.drop_releases(table, [None])
         self._append(waiting_table(layout), unstaged.where("pk IS NULL").select(*layout.schema.names))
 
-        lost = [unstaged.where("pk IS NOT NULL")]
-        if self.earlier:
-            lost.append(possible_matches(warehouse.read(table, self.earlier), withdrawn, ["pk"]))
         staged = constant_rows(warehouse.spark, counts, "release_num bigint, nrows bigint")
-        return _of_table(layout, staged), _of_table(layout, union_all(lost).select("pk"))
+        return _of_table(layout, staged), _of_table(layout, unstaged.select("pk").dropna())
+
+    def _earlier_details_of(self, claims: DataFrame) -> DataFrame:
+        """The ``pk`` and ``table_name`` of the earlier staged details that may belong to some claims."""
+        stored = {layout: self.warehouse.read(stage_table(layout), self.earlier) for layout in DETAIL_LAYOUTS}
+        details = union_all(_of_table(layout, rows.select("pk")) for layout, rows in stored.items())
+        return possible_matches(details, claims, ["pk"])
 
-    def _candidates(self, layout: Layout, owners: DataFrame) -> DataFrame:
+    def _candidates(self, layout: Layout, owners: DataFrame, claim_count: int) -> DataFrame:
         """The new details, and those that came before their claim. A claim arrives once, so none is taken twice."""
         rows = [self.tables.raw(layout).where(self.is_unseen)]
         if self.earlier:
             waiting = self.warehouse.read(waiting_table(layout)).drop("staged_in")
-            rows.append(possible_matches(waiting, owners, ACCEPTED_KEY))
+            rows.append(possible_matches(waiting, owners, ACCEPTED_KEY, claim_count))
         return settlement.accepted(union_all(rows))
 
     def _regroup_earlier_diagnoses(self) -> None:

@@ -21,6 +21,8 @@ CORRECTION = ""
 # Immunization claims can carry these stand-in encounter prices, which were never paid.
 PLACEHOLDER_PRICES = (Decimal("9999.99"), Decimal("99999.99"))
 IMMUNIZATION_SERVICES = ("30", "030")
+# What :func:`settle` reads of a claim or fill besides its key.
+PRICE_INPUTS = ("catg_of_service_cd", "net_liability_amt", "encounter_price_amt")
 
 
 def is_accepted() -> Column:

@@ -28,6 +28,7 @@ class StageTables:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self._amendment_counts: dict[frozenset[str], int] = {}
 
     def read(self, layout: Layout, releases: Collection[int] | None = None) -> DataFrame:
         """The live rows of a feed at their current prices, for the claims or fills of some releases or of all."""
@@ -37,7 +38,7 @@ class StageTables:
         if not later:
             return rows
         amendments, number = self.warehouse.read(table, later), layout.number or "pk"
-        by_number = BalancedJoin([number], None, amendments.count())
+        by_number = BalancedJoin([number], None, self._count(amendments))
         amendments = amendments.withColumnRenamed("pk", number)
         if layout in DETAIL_LAYOUTS:
             return by_number.join(rows, amendments.where(F.col("change_type") == VOIDED), number, "left_anti")
@@ -83,3 +84,10 @@ class StageTables:
                 with warehouse.publishing():
                     run_concurrently(warehouse.spark, *(partial(rewrite, one, releases) for one in (owner, *details)))
                     warehouse.drop_releases(table, warehouse.releases(table))
+
+    def _count(self, amendments: DataFrame) -> int:
+        """Six tables share the claims' amendments, and stored files never change, so they are counted once."""
+        files = frozenset(amendments.inputFiles())
+        if files not in self._amendment_counts:
+            self._amendment_counts[files] = amendments.count()
+        return self._amendment_counts[files]

@@ -18,11 +18,12 @@ from claimloom.schema.catalog import (
     stage_table,
 )
 from claimloom.sources.staged import STAGED_LAYOUTS, StageTables
-from claimloom.sources.tables import SourceTables
+from claimloom.sources.tables import SourceTables, WarehouseTables
 from claimloom.sources.warehouse import Warehouse
 from claimloom.statements import statement
 from tests.support.claim_set import ClaimSet
 from tests.support.messy import LOADED_RELEASES
+from tests.support.plans import rows_read
 from tests.support.results import assert_matches_sql, assert_same_rows, values
 
 
@@ -93,6 +94,28 @@ def test_a_release_writes_only_its_own_rows_and_its_amendments(spark, store):
     assert_current()
 
 
+def test_a_release_scans_the_earlier_headers_once(spark, store):
+    claims, warehouse, history = ClaimSet(), Warehouse.scratch(spark), 2000
+    for _ in range(history):
+        claims.correct(claim := claims.claim(), 1, 5)
+    undated = claims.fill(adjudicated_dt=None)
+    claims.void(claim, 2)
+    claims.void(undated, 2)
+    claims.add(layouts.MAIN_CLAIMS, claims.tables["raw_main_claims"][0], release_num=2)
+    claims.add(layouts.PHARMACY, undated, release_num=2)
+    claims.claim(release_num=2)
+    claims.fill(release_num=2)
+    import_raw_tables(SourceTables(spark, store(claims)), warehouse)
+    stage_releases(WarehouseTables(warehouse), warehouse, [1])
+
+    # One pass over the headers, and one over the adjustments each for claims and for fills.
+    assert history < rows_read(spark, lambda: stage_loaded_releases(warehouse)) < 4 * history
+    amendments = warehouse.read(amendment_table(layouts.MAIN_CLAIMS))
+    assert values(amendments, "pk", "change_type", "old_price") == [(history, "Voided", 5)]
+    assert values(StageTables(warehouse).read(layouts.MAIN_CLAIMS, [2]), "pk") == [history + 2]
+    assert values(StageTables(warehouse).read(layouts.PHARMACY), "id") == [1, 3]
+
+
 def test_the_stage_tables_hold_the_live_rows(stepwise, messy_folder):
     for layout in layouts.DETAIL_LAYOUTS:
         rows = StageTables(stepwise).read(layout).select("pk", *layout.schema.names)
